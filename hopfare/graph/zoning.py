@@ -1,0 +1,88 @@
+"""The part of zone planning that runs inside a task: split one bounded town into connected zones."""
+
+import heapq
+import math
+import sys
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from hopfare.graph.kernels import Area, Columns
+
+# Sent along with each task, so that executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# One more link between zones is as bad as this much more squared deviation from the mean volume.
+LINK_COST = 0.01
+MOST_BORDER_PASSES = 50
+
+
+def split_town(area: Area, rows: pa.Table, zone_size: int) -> Iterator[Columns]:
+    """Name each neighborhood's zone by its smallest id. ``rows`` has the ``orders`` of each."""
+    zones = math.ceil(area.size / zone_size)
+    # A neighborhood without orders still weighs a little, so that quiet towns split by size.
+    volume = np.full(area.size, 0.01)
+    volume[area.index(rows["source"])] += rows["orders"].to_numpy()
+    share = (volume * zones / volume.sum()).tolist()
+    neighbors = [heads.tolist() for heads in np.split(area.head, area.edges_end[:-1])]
+
+    zone = _merge_lightest(neighbors, share, zones)
+    _shift_borders(neighbors, share, zone)
+    _, smallest, member_of = np.unique(zone, return_index=True, return_inverse=True)
+    yield {"id": area.ids, "zone": area.ids.take(smallest[member_of])}
+
+
+def _merge_lightest(neighbors: list[list[int]], share: list[float], zones: int) -> list[int]:
+    """Start from single neighborhoods and merge the lightest zone into a light, well-linked one."""
+    members = {vertex: [vertex] for vertex in range(len(share))}
+    borders, load = [Counter(adjacent) for adjacent in neighbors], list(share)
+    lightest = sorted(zip(load, members))
+    while len(members) > zones:
+        weight, small = heapq.heappop(lightest)
+        if small not in members or weight != load[small]:
+            continue
+        host = max(borders[small], key=lambda z: borders[small][z] / (weight + load[z]) ** 2)
+        for other, links in borders[small].items():
+            del borders[other][small]
+            if other != host:
+                borders[other][host] += links
+                borders[host][other] += links
+        members[host] += members.pop(small)
+        load[host] += weight
+        heapq.heappush(lightest, (load[host], host))
+    zone_of = {vertex: zone for zone, vertices in members.items() for vertex in vertices}
+    return [zone_of[vertex] for vertex in range(len(share))]
+
+
+def _shift_borders(neighbors: list[list[int]], share: list[float], zone: list[int]) -> None:
+    """Move single neighborhoods across borders while that evens out volumes or saves links."""
+    load = np.bincount(zone, share, len(zone)).tolist()
+    for _ in range(MOST_BORDER_PASSES):
+        before = list(zone)
+        for vertex, weight in enumerate(share):
+            home, links = zone[vertex], Counter(zone[other] for other in neighbors[vertex])
+            gains = [
+                (2 * weight * (load[home] - weight - load[z]) + LINK_COST * (n - links[home]), z)
+                for z, n in links.items()
+                if z != home
+            ]
+            gain, host = max(gains, default=(0, home))
+            if gain > 1e-9 and _holds_together_without(vertex, neighbors, zone):
+                zone[vertex] = host
+                load[home] -= weight
+                load[host] += weight
+        if zone == before:
+            return
+
+
+def _holds_together_without(vertex: int, neighbors: list[list[int]], zone: list[int]) -> bool:
+    mates = [other for other in neighbors[vertex] if zone[other] == zone[vertex]]
+    seen, queue = {vertex, *mates[:1]}, mates[:1]
+    for current in queue:
+        found = [v for v in neighbors[current] if zone[v] == zone[vertex] and v not in seen]
+        seen.update(found)
+        queue += found
+    return bool(mates) and seen.issuperset(mates)
