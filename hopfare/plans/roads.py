@@ -24,14 +24,16 @@ def build_route_graph(spark: SparkSession, source: str, output: str | None = Non
     Links with an end that isn't a listed neighborhood go to ``dangling_links``.
     """
     tables, folder = Tables(spark, source), Output(spark, output)
-    links = join_ends(project_edges(tables["neighbors"]), tables["neighborhoods"])
-    edges, _, _ = concurrently(
+    edges = join_ends(symmetric_edges(project_edges(tables["neighbors"])), tables["neighborhoods"])
+    usable = edges.where("listed").select("src", "dst", "reversed", "distance", "src_name", "dst_name")
+    dangling = edges.where("NOT listed AND NOT reversed").select("src", "dst", "distance")
+    stored, _, _ = concurrently(
         spark,
-        lambda: folder.publish("edges", symmetric_edges(links.where("listed").drop("listed"))),
+        lambda: folder.publish("edges", usable),
         lambda: folder.publish("vertices", tables["neighborhoods"]),
-        lambda: folder.publish("dangling_links", links.where("NOT listed").drop("listed")),
+        lambda: folder.publish("dangling_links", dangling),
     )
-    return edges
+    return stored
 
 
 def append_new_links(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

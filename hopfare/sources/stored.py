@@ -133,7 +133,9 @@ class StoredTable:
         paths = [commit.path for commit in commits]
         options = {"basePath": self._folder.path} if commits else {}
         rows = self._spark.read.load(paths, self._format, self._schema, **options)
-        if self._partition_by and self._schema is not None and commits:
+        if "commit" not in rows.columns:
+            return rows.withColumn("commit", F.lit(""))
+        if self._partition_by and self._schema is not None:
             # Spark moves partition columns to the end.
             return rows.select(*self._schema.names, "commit")
         return rows
