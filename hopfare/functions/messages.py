@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from hopfare.functions.times import format_time, parse_time
 from hopfare.schemas import MONEY, TEXT
@@ -28,7 +28,14 @@ _NEXT_SCALAR = (
     rf"\G((?:[ \t\r\n{{}}\[\],]++|{_STRING}{_SPACE}:)*+)"
     rf'(?:"({_CHARACTERS})"|({_NUMBER}|-?Infinity|true|false|null))'
 )
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_EMPTY_OBJECT = rf"^{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
+
+_PARSED_SCHEMA = StructType([*MESSAGE_SCHEMA]).add("end", TEXT).add("syntax_error", TEXT)
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "syntax_error",
+}
 
 _DEEPEST_SKIPPED_VALUE = 16
 _NESTED_VALUE = reduce(
@@ -40,25 +47,25 @@ _MEMBER = rf'(?:[^"{{}}\[\],]++|{_STRING}|{_NESTED_VALUE})++,'
 _NEXT_PRICE_OR_STATE = rf'\G((?:(?!{_SPACE}"(?:price|state)"){_MEMBER})*+){_MEMBER}'
 
 
-def read_envelope(body: Column) -> Column:
-    """Parse a body into the value that :func:`is_malformed` and :func:`order_fields` take.
+def read_message(body: Column) -> Column:
+    """Parse a body into the struct that :func:`is_malformed` and :func:`order_fields` take.
 
-    Spark stops reading after the first JSON value. To notice what trails it, the body is read as
-    the first element of an array that must go on to an end mark. A body can't forge that mark,
-    because each of its wrapped scalars holds a colon.
+    Spark stops reading after the first JSON value. To notice anything that trails it, an end mark is
+    put inside the last closing brace. A body can't forge the mark: its scalars all hold a colon.
     """
-    wrapped = F.regexp_replace(body, _NEXT_SCALAR, '$1"$3:$2"')
-    document = F.concat(F.lit("["), wrapped, F.lit(',{"id":"end"}]'))
-    return F.from_json(document, ArrayType(MESSAGE_SCHEMA), _STANDARD_JSON)
+    with_member = F.when(body.rlike(_EMPTY_OBJECT), '{"": 0}').otherwise(body)
+    wrapped = F.regexp_replace(with_member, _NEXT_SCALAR, '$1"$3:$2"')
+    marked = F.regexp_replace(wrapped, rf"\}}{_SPACE}\z", ',"end":"end"}')
+    return F.from_json(marked, _PARSED_SCHEMA, _PARSER_OPTIONS)
 
 
-def is_malformed(envelope: Column) -> Column:
+def is_malformed(message: Column) -> Column:
     """True unless the body was exactly one JSON object."""
-    return F.get(envelope, 0).isNull() | ~F.get(envelope, 1)["id"].eqNullSafe("end")
+    return message["syntax_error"].isNotNull() | ~message["end"].eqNullSafe("end")
 
 
 def order_fields(message: Column) -> dict[str, Column]:
-    """The typed fields of an envelope's first element. An unusable value is null on its own."""
+    """The typed fields of a well-formed message. An unusable value is null on its own."""
     readers = {"date": _time, "quantity": _quantity, "price": _price}
     return {name: readers.get(name, _label)(message[name]) for name in MESSAGE_FIELDS}
 

@@ -25,6 +25,10 @@ _SCHEMAS = {
 }
 
 
+def _sources(network: RoadNetwork, landmarks: DataFrame) -> DataFrame:
+    return network.locate(landmarks.selectExpr("neighborhood_id AS source").distinct(), "source")
+
+
 def _search_by_joins(
     edges: DataFrame, sources: DataFrame, metric: Metric, targets: DataFrame | None = None
 ) -> DataFrame:
@@ -40,9 +44,8 @@ def landmark_distances(
 
     ``landmarks`` has a ``neighborhood_id`` column. Returns ``id``, ``landmark`` and the metric.
     """
-    sources = landmarks.selectExpr("neighborhood_id AS source").distinct()
     found = network.solve(
-        network.locate(sources, "source"),
+        _sources(network, landmarks),
         _SCHEMAS[metric],
         in_memory=partial(kernels.all_distances, weighted=metric == ROAD_LENGTH),
         by_joins=partial(_search_by_joins, metric=metric),
@@ -65,10 +68,17 @@ def trip_distances(network: RoadNetwork, trips: DataFrame, metric: Metric = HOPS
     return found.withColumnRenamed("distance", metric)
 
 
-def distance_maps(neighborhoods: DataFrame, hops: DataFrame) -> DataFrame:
-    """Give each neighborhood its landmark distances as one map, empty if it reaches none."""
-    entries = F.sort_array(F.collect_list(F.struct("landmark", "hops")))
-    maps = hops.groupBy("id").agg(F.map_from_entries(entries).alias("distances"))
+def distance_maps(network: RoadNetwork, neighborhoods: DataFrame, landmarks: DataFrame) -> DataFrame:
+    """Give each neighborhood its hops to the landmarks as one map, empty if it reaches none."""
+
+    def by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
+        found = union_all(breadth_first(edges, sources))
+        return found.selectExpr("id", "array(struct(source, hops)) AS entries")
+
+    schema = "id string, entries array<struct<source: string, hops: int>>"
+    pieces = network.solve(_sources(network, landmarks), schema, kernels.hops_by_place, by_joins)
+    whole = F.map_from_entries(F.sort_array(F.flatten(F.collect_list("entries"))))
+    maps = pieces.groupBy("id").agg(whole.alias("distances"))
     return (
         neighborhoods.join(maps, "id", "left")
         .withColumn("distances", F.coalesce("distances", F.create_map().cast("map<string,int>")))

@@ -155,6 +155,15 @@ def all_distances(area: Area, sources: pa.Table, weighted: bool) -> Iterator[Col
         }
 
 
+def hops_by_place(area: Area, sources: pa.Table) -> Iterator[Columns]:
+    for starts, _, _ in area.sweeps(sources):
+        hops = area.hops(starts).reshape(len(starts), area.size).T.ravel()
+        source = area.ids.take(np.tile(starts % area.size, area.size))
+        entries = pa.StructArray.from_arrays([source, hops], ["source", "hops"])
+        offsets = np.arange(area.size + 1) * len(starts)
+        yield {"id": area.ids, "entries": pa.ListArray.from_arrays(offsets, entries)}
+
+
 def trip_distances(area: Area, trips: pa.Table, weighted: bool) -> Iterator[Columns]:
     for starts, rows, origin in area.sweeps(trips):
         distance = area.road_length(starts) if weighted else area.hops(starts)

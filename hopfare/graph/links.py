@@ -80,22 +80,27 @@ def screen_appends(batch: DataFrame, stored: DataFrame) -> tuple[DataFrame, Data
     """Split a batch of links into those that keep the stored table's key unique, and the others.
 
     Of several rows for a new pair, one with the least distance is accepted. Rejected rows come with
-    their ``reason``, and identical ones are counted in ``copies``.
+    their ``reason``, identical ones counted in ``copies``. A row that ``stored`` marks as ``appended``
+    and that the batch would add again counts as done, so a repeated batch has the same rejects.
     """
-    reason = F.when(F.isnull(F.concat(*LINK_KEY)), "missing_id").when(F.col("taken"), "key_exists")
-    rows = materialize(
-        batch.groupBy(*LINK_KEY, "distance")
-        .agg(F.count("*").alias("copies"))
-        .join(stored.selectExpr(*LINK_KEY, "true AS taken"), LINK_KEY, "left")
-        .select(*LINK_KEY, "distance", "copies", reason.alias("reason"))
+    least = materialize(batch.groupBy(*LINK_KEY).agg(F.min("distance").alias("least")))
+    pairs = least.join(stored.withColumnRenamed("distance", "stored"), LINK_KEY, "left").selectExpr(
+        *LINK_KEY,
+        "least",
+        "appended IS NULL AS is_new",
+        "appended IS NULL OR (appended AND stored <=> least) AS is_ours",
     )
-    accepted = rows.where("reason IS NULL").groupBy(*LINK_KEY).agg(F.min("distance").alias("least"))
-    holds_accepted_copy = F.expr("reason IS NULL AND distance <=> least")
+    pairs = pairs.dropna(subset=LINK_KEY)
     rejected = (
-        rows.join(accepted, LINK_KEY, "left")
-        .withColumn("copies", F.col("copies") - holds_accepted_copy.cast("int"))
-        .where("copies > 0")
-        .fillna("repeated_in_batch", "reason")
-        .drop("least")
+        batch.groupBy(*LINK_KEY, "distance")
+        .count()
+        .join(pairs, LINK_KEY, "left")
+        .selectExpr(
+            *batch.columns,
+            "count - if(is_ours AND distance <=> least, 1, 0) AS copies",
+            """CASE WHEN is_ours THEN 'repeated_in_batch' WHEN NOT is_ours THEN 'key_exists'
+                    ELSE 'missing_id' END AS reason""",
+        )
     )
-    return accepted.withColumnRenamed("least", "distance"), rejected
+    accepted = pairs.where("is_new").selectExpr(*LINK_KEY, "least AS distance")
+    return accepted, rejected.where("copies > 0")

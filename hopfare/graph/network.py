@@ -7,10 +7,11 @@ and run until nothing changes, so a result is either complete or not returned at
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,7 +19,14 @@ from pyspark.sql.types import StructType
 from hopfare.graph.components import with_areas
 from hopfare.graph.kernels import Area, Columns
 from hopfare.graph.links import between_vertices, project_edges, symmetric_edges
-from hopfare.runtime import materialize, materialize_counted, rows_per_task, union_all
+from hopfare.runtime import (
+    in_background,
+    materialize,
+    materialize_counted,
+    materialize_with,
+    rows_per_task,
+    union_all,
+)
 
 SOURCES_PER_TASK = 256
 LINKS_PER_PARTITION = 50_000
@@ -28,43 +36,57 @@ Kernel = Callable[[Area, pa.Table], Iterator[Columns]]
 JoinSearch = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class RoadNetwork:
+class _Areas(NamedTuple):
     links: DataFrame
-    """``area, src, dst, length``: each linked pair once, and each neighborhood paired with itself.
+    link_count: int
+    most_places: int
+    oversized: DataFrame | None
+
+
+def _find_areas(neighborhoods: DataFrame, neighbors: DataFrame) -> _Areas:
+    limit = rows_per_task(neighborhoods.sparkSession)
+    roads = project_edges(neighbors).where("src <> dst")
+    roads = roads.selectExpr(
+        "least(src, dst) AS src",
+        "greatest(src, dst) AS dst",
+        "if(distance > 0, distance, NULL) AS length",
+    )
+    roads = between_vertices(roads, neighborhoods).groupBy("src", "dst")
+    loops = neighborhoods.selectExpr("id AS src", "id AS dst")
+    links = union_all([roads.agg(F.min("length").alias("length")), loops])
+    places = F.expr("count_if(src = dst)")
+
+    count = neighborhoods.select().union(neighbors.select()).count()
+    if count <= limit:
+        sized = with_areas(links, count).withColumn("places", places.over(Window.partitionBy("area")))
+        links, measured = materialize_with(sized, most=F.max("places"))
+        return _Areas(links.drop("places"), count, measured["most"] or 0, None)
+
+    links, count = materialize_counted(links)
+    links = materialize(with_areas(links, count))
+    sizes = links.groupBy("area").agg(places.alias("places"), (F.count("*") > limit).alias("over"))
+    sizes, measured = materialize_with(sizes, most=F.max("places"), over=F.count_if("over"))
+    oversized = sizes.where("over").select("area") if measured["over"] else None
+    return _Areas(links, count, measured["most"] or 0, oversized)
+
+
+class RoadNetwork:
+    """Neighborhoods and the two-way links between them. Links with an unlisted end are left out.
 
-    ``src`` is the smaller id. ``length`` is the least positive distance stored, if there is one.
+    The areas are found once, in the background, so the caller can meanwhile work on its orders.
     """
 
-    size: int
-    """An upper bound of the number of rows in ``links``."""
+    def __init__(self, neighborhoods: DataFrame, neighbors: DataFrame):
+        self._spark = neighborhoods.sparkSession
+        self._areas = in_background(self._spark, partial(_find_areas, neighborhoods, neighbors))
 
-    oversized: DataFrame | None
-    """The ``area`` of each area that doesn't fit a task, or None if all do."""
-
-    @classmethod
-    def build(cls, neighborhoods: DataFrame, neighbors: DataFrame) -> "RoadNetwork":
-        """Links can be used both ways. Those with an end that isn't listed are left out."""
-        limit = rows_per_task(neighborhoods.sparkSession)
-        roads = project_edges(neighbors).where("src <> dst")
-        roads = roads.selectExpr(
-            "least(src, dst) AS src",
-            "greatest(src, dst) AS dst",
-            "if(distance > 0, distance, NULL) AS length",
-        )
-        roads = between_vertices(roads, neighborhoods).groupBy("src", "dst")
-        loops = neighborhoods.selectExpr("id AS src", "id AS dst")
-        links = union_all([roads.agg(F.min("length").alias("length")), loops])
-
-        size = neighborhoods.select().union(neighbors.select()).count()
-        if size > limit:
-            links, size = materialize_counted(links)
-        links = materialize(with_areas(links, size))
-        if size <= limit:
-            return cls(links, size, None)
-        large = links.groupBy("area").count().where(F.col("count") > limit).select("area")
-        large, found = materialize_counted(large)
-        return cls(links, size, large if found else None)
+    @property
+    def links(self) -> DataFrame:
+        """``area, src, dst, length``: each linked pair once, and each neighborhood with itself.
+
+        ``src`` is the smaller id. ``length`` is the least positive distance stored, if there is one.
+        """
+        return self._areas.result().links
 
     @property
     def places(self) -> DataFrame:
@@ -100,28 +122,31 @@ class RoadNetwork:
         ``schema``.
 
         ``values`` holds facts about neighborhoods, by ``area`` and ``id``, that ``in_memory`` needs.
-        If they and ``rows`` have a ``part`` column, rows meet only the values of their own part.
+        Either there is at most one value per neighborhood and one row per pair of them, or both
+        tables have a ``part`` column, and rows meet only the values of their own part.
         """
-        if self.oversized is None:
+        oversized = self._areas.result().oversized
+        if oversized is None:
             return self._solve_in_memory(rows, schema, in_memory, values, split)
-        small = rows.join(self.oversized, "area", "left_anti")
+        small = rows.join(oversized, "area", "left_anti")
         solved = self._solve_in_memory(small, schema, in_memory, values, split)
-        edges = symmetric_edges(self.roads.join(self.oversized, "area", "left_semi"))
+        edges = symmetric_edges(self.roads.join(oversized, "area", "left_semi"))
         joined = by_joins(
             materialize(edges.select("src", "dst", "length")),
-            materialize(rows.join(self.oversized, "area", "left_semi").drop("area")),
+            materialize(rows.join(oversized, "area", "left_semi").drop("area")),
         )
         return solved.union(joined.select([F.col(f.name).cast(f.dataType) for f in solved.schema]))
 
     def _solve_in_memory(
         self, rows: DataFrame, schema: str, kernel: Kernel, values: DataFrame | None, split: bool
     ) -> DataFrame:
+        areas = self._areas.result()
         groups = [name for name in ("area", "part") if name in rows.columns]
         asked = [name for name in rows.columns if name not in groups]
         context = [self.links]
         if values is not None:
             context.append(values.withColumn("dst", F.col("id")).withColumnRenamed("id", "src"))
-        if split:
+        if split and ("part" in groups or areas.most_places**2 > rows_per_task(self._spark)):
             rows, *context = _deal_out(rows, context, groups)
             groups.append("share")
         result = to_arrow_schema(StructType.fromDDL(schema))
@@ -135,8 +160,8 @@ class RoadNetwork:
                     yield from found.to_batches(ROWS_PER_BATCH)
 
         # A search costs far more per byte than adaptive execution assumes when merging partitions.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = cores + self.size // LINKS_PER_PARTITION
+        cores = self._spark.sparkContext.defaultParallelism
+        partitions = max(cores, areas.link_count // LINKS_PER_PARTITION)
         work = union_all([rows, *context]).repartition(partitions, *groups)
         return work.groupBy(*groups).applyInArrow(answer, schema)
 

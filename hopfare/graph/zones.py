@@ -71,7 +71,7 @@ def _zone_districts(edges: DataFrame, volumes: DataFrame, zone_size: int) -> Dat
         .select("src", "dst", "length")
         .toDF(*LINK_KEY, "distance")
     )
-    districts = RoadNetwork.build(volumes.selectExpr("source AS id"), materialize(inner_links))
+    districts = RoadNetwork(volumes.selectExpr("source AS id"), materialize(inner_links))
 
     def as_one_zone(_: DataFrame, rest: DataFrame) -> DataFrame:
         return districts.locate(rest, "source").selectExpr("source AS id", "area AS zone")

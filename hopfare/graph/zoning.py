@@ -27,24 +27,40 @@ def split_town(area: Area, rows: pa.Table, zone_size: int) -> Iterator[Columns]:
     volume = np.full(area.size, 0.01)
     volume[area.index(rows["source"])] += rows["orders"].to_numpy()
     share = (volume * zones / volume.sum()).tolist()
-    neighbors = [heads.tolist() for heads in np.split(area.head, area.edges_end[:-1])]
+    borders = [Counter(heads.tolist()) for heads in np.split(area.head, area.edges_end[:-1])]
 
-    zone = _merge_lightest(neighbors, share, zones)
-    _shift_borders(neighbors, share, zone)
+    zone = _partition(borders, share, zones)
     _, smallest, member_of = np.unique(zone, return_index=True, return_inverse=True)
     yield {"id": area.ids, "zone": area.ids.take(smallest[member_of])}
 
 
-def _merge_lightest(neighbors: list[list[int]], share: list[float], zones: int) -> list[int]:
-    """Start from single neighborhoods and merge the lightest zone into a light, well-linked one."""
-    members = {vertex: [vertex] for vertex in range(len(share))}
-    borders, load = [Counter(adjacent) for adjacent in neighbors], list(share)
+def _partition(borders: list[Counter], share: list[float], zones: int) -> list[int]:
+    """Number each piece's zone: merge the pieces down to half, zone those, then tidy the borders.
+
+    ``borders`` counts each piece's links to the others. Tidying at every size lets whole quarters
+    change zone, where moving one neighborhood at a time would get stuck.
+    """
+    if len(share) <= zones:
+        return list(range(len(share)))
+    merged_into, *coarser = _merge_lightest(borders, share, max(zones, len(share) // 2))
+    coarse_zone = _partition(*coarser, zones)
+    zone = [coarse_zone[piece] for piece in merged_into]
+    _shift_borders(borders, share, zone)
+    return zone
+
+
+def _merge_lightest(
+    borders: list[Counter], share: list[float], pieces: int
+) -> tuple[list[int], list[Counter], list[float]]:
+    """Merge the lightest piece into a light, well-linked neighbor until ``pieces`` are left."""
+    members = {piece: [piece] for piece in range(len(share))}
+    borders, load = [Counter(links) for links in borders], list(share)
     lightest = sorted(zip(load, members))
-    while len(members) > zones:
+    while len(members) > pieces:
         weight, small = heapq.heappop(lightest)
         if small not in members or weight != load[small]:
             continue
-        host = max(borders[small], key=lambda z: borders[small][z] / (weight + load[z]) ** 2)
+        host = max(borders[small], key=lambda z: borders[small][z] / (weight + load[z]))
         for other, links in borders[small].items():
             del borders[other][small]
             if other != host:
@@ -53,36 +69,42 @@ def _merge_lightest(neighbors: list[list[int]], share: list[float], zones: int)
         members[host] += members.pop(small)
         load[host] += weight
         heapq.heappush(lightest, (load[host], host))
-    zone_of = {vertex: zone for zone, vertices in members.items() for vertex in vertices}
-    return [zone_of[vertex] for vertex in range(len(share))]
+    number = {piece: n for n, merged in enumerate(members.values()) for piece in merged}
+    return (
+        [number[piece] for piece in range(len(share))],
+        [Counter({number[z]: links for z, links in borders[host].items()}) for host in members],
+        [load[host] for host in members],
+    )
 
 
-def _shift_borders(neighbors: list[list[int]], share: list[float], zone: list[int]) -> None:
-    """Move single neighborhoods across borders while that evens out volumes or saves links."""
-    load = np.bincount(zone, share, len(zone)).tolist()
+def _shift_borders(borders: list[Counter], share: list[float], zone: list[int]) -> None:
+    """Move pieces across zone borders while that evens out volumes or saves links."""
+    load = np.bincount(zone, share).tolist()
     for _ in range(MOST_BORDER_PASSES):
         before = list(zone)
-        for vertex, weight in enumerate(share):
-            home, links = zone[vertex], Counter(zone[other] for other in neighbors[vertex])
+        for piece, weight in enumerate(share):
+            home, links = zone[piece], Counter()
+            for other, count in borders[piece].items():
+                links[zone[other]] += count
             gains = [
                 (2 * weight * (load[home] - weight - load[z]) + LINK_COST * (n - links[home]), z)
                 for z, n in links.items()
                 if z != home
             ]
             gain, host = max(gains, default=(0, home))
-            if gain > 1e-9 and _holds_together_without(vertex, neighbors, zone):
-                zone[vertex] = host
+            if gain > 1e-9 and _holds_together_without(piece, borders, zone):
+                zone[piece] = host
                 load[home] -= weight
                 load[host] += weight
         if zone == before:
             return
 
 
-def _holds_together_without(vertex: int, neighbors: list[list[int]], zone: list[int]) -> bool:
-    mates = [other for other in neighbors[vertex] if zone[other] == zone[vertex]]
-    seen, queue = {vertex, *mates[:1]}, mates[:1]
+def _holds_together_without(piece: int, borders: list[Counter], zone: list[int]) -> bool:
+    mates = [other for other in borders[piece] if zone[other] == zone[piece]]
+    seen, queue = {piece, *mates[:1]}, mates[:1]
     for current in queue:
-        found = [v for v in neighbors[current] if zone[v] == zone[vertex] and v not in seen]
+        found = [z for z in borders[current] if zone[z] == zone[piece] and z not in seen]
         seen.update(found)
         queue += found
     return bool(mates) and seen.issuperset(mates)

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopfare.operators.enrich import join_parties
+from hopfare.operators.enrich import PARTIES, join_parties
 from hopfare.operators.lifecycle import ORDER_TERMS, is_decision
-from hopfare.operators.skew import salted_join
+from hopfare.operators.skew import find_hot_keys, salted_join
 from hopfare.runtime import union_all
 from hopfare.schemas import MASTER_KEYS
 
@@ -92,7 +92,7 @@ def unresolved_ids(
     """One row per order and customer, store or product that it names but that doesn't exist."""
     named = ", ".join(
         f"struct('{entity}' AS entity, id_{entity} AS referenced_id, {entity}_known AS known)"
-        for entity in ("user", "store", "product")
+        for entity in PARTIES
     )
     reason = "if(referenced_id IS NULL, 'missing', 'unknown') AS reason"
     return (
@@ -104,6 +104,21 @@ def unresolved_ids(
     )
 
 
+def likely_ids(unresolved: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``likely_id`` to the unresolved ids that only padding or leading zeros keep from matching.
+
+    ``listed`` has every ``entity`` and ``id``. An id that could be either of two is left out.
+    """
+
+    def core(name: str) -> Column:
+        return F.regexp_replace(name, r"^\s*0*|\s+\z", "").alias("core")
+
+    matches = listed.groupBy("entity", core("id")).agg(F.min("id").alias("likely_id"), F.count("*").alias("ids"))
+    unambiguous = materialize(matches.where("ids = 1 AND core <> ''"))
+    joined = unresolved.select("*", core("referenced_id")).join(unambiguous, ["entity", "core"])
+    return joined.select("seq", "entity", "id", "referenced_id", "likely_id")
+
+
 def suspect_decisions(decisions: DataFrame, requests: DataFrame, replies: DataFrame) -> DataFrame:
     """The decisions that don't follow cleanly from a request and a quote, with what is wrong."""
     facts = [
@@ -124,7 +139,7 @@ def suspect_decisions(decisions: DataFrame, requests: DataFrame, replies: DataFr
         "contradicts": F.expr("NOT state <=> first_decision.state"),
     }
     return (
-        salted_join(decisions, firsts, ["id"])
+        salted_join(decisions, firsts, ["id"], find_hot_keys(decisions, ["id"]))
         .withColumns(flags)
         .where(" OR ".join(flags))
         .select("seq", "id", *flags)

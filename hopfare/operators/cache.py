@@ -170,3 +170,24 @@ def compare_versions(after: DataFrame, before: DataFrame, keys: Sequence[str]) -
         .withColumn("change", change)
         .drop("existed")
     )
+
+
+def drift(records: DataFrame, writes: DataFrame) -> DataFrame:
+    """The cached fields whose text isn't that of the master tables' ``records``."""
+    return (
+        latest_fields(field_updates(writes))
+        .join(records.withColumnRenamed("value", "stored_value"), FIELD_KEY, "left")
+        .where("NOT value <=> stored_value")
+        .selectExpr(*FIELD_KEY, "stored_value", "value AS cached_value", "written_at")
+    )
+
+
+def changed_values(after: DataFrame, before: DataFrame) -> DataFrame:
+    """One row per ``id`` and ``field`` that differs between two versions, with both values as text."""
+    pairs = ", ".join(
+        f"struct('{name}' AS field, string(previous_{name}) AS old_value, string({name}) AS new_value)"
+        for name in after.columns
+        if name != "id"
+    )
+    compared = compare_versions(after, before, ["id"]).selectExpr("id", f"inline(array({pairs}))")
+    return compared.where("NOT old_value <=> new_value")

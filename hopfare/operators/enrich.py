@@ -7,6 +7,9 @@ splits the partition of a busy store or product.
 
 from pyspark.sql import DataFrame
 
+# What an order names, each in a column ``id_<party>``.
+PARTIES = ("user", "store", "product")
+
 
 def join_user(orders: DataFrame, users: DataFrame) -> DataFrame:
     columns = users.selectExpr(

@@ -38,6 +38,14 @@ def apply_decisions(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
     return quotes.join(answers, "id", "left").withColumn("state", state).drop("answer")
 
 
+def decided_orders(requests: DataFrame, decisions: DataFrame, market: Marketplace) -> DataFrame:
+    """One row per order id: its first request, quoted, in the state that the customer left it in."""
+    quotes = quote(as_new_orders(requests), market).select(
+        "seq", "id", *ORDER_TERMS, "received_at", "quote_status", "price", "state"
+    )
+    return apply_decisions(first_requests(quotes), decisions).drop("seq")
+
+
 def final_orders(
     requests: DataFrame, decisions: DataFrame, stock: DataFrame, market: Marketplace
 ) -> DataFrame:
@@ -46,10 +54,7 @@ def final_orders(
     Only the first request and the first answer count, so redeliveries take no stock. The outcome is
     ``not_quoted``, ``undecided``, ``declined``, or that of settlement.
     """
-    quotes = quote(as_new_orders(requests), market).select(
-        "seq", "id", *ORDER_TERMS, "received_at", "quote_status", "price", "state"
-    )
-    decided = materialize(apply_decisions(first_requests(quotes), decisions).drop("seq"))
+    decided = materialize(decided_orders(requests, decisions, market))
     state = F.col("state")
     outcome = (
         F.when(state == CREATED, "not_quoted")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopfare.functions.messages import is_malformed, order_fields, read_envelope
+from hopfare.functions.messages import is_malformed, order_fields, read_message
 from hopfare.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, utc_day
 from hopfare.operators.settlement import has_valid_quantity
 from hopfare.schemas import MONEY
@@ -16,14 +16,13 @@ def parse_messages(messages: DataFrame, body: str = "body") -> DataFrame:
     """Add the order's typed fields and ``malformed``. A malformed message has all fields null."""
     # A one-row generator pins the parse in place. As a plain projection the optimizer would copy
     # it into every filter that is pushed down, and each body would be parsed several times.
-    envelope = F.explode(F.array(read_envelope(F.col(body))))
-    message = F.when(~F.col("malformed"), F.get("_envelope", 0))
+    message = F.col("_message")
     return (
-        messages.withColumn("_envelope", envelope)
-        .withColumn("malformed", is_malformed(F.col("_envelope")))
-        .withColumn("_message", message)
-        .withColumns(order_fields(F.col("_message")))
-        .drop("_envelope", "_message")
+        messages.withColumn("_message", F.explode(F.array(read_message(F.col(body)))))
+        .withColumn("malformed", is_malformed(message))
+        .withColumn("_message", F.when(~F.col("malformed"), message))
+        .withColumns(order_fields(message))
+        .drop("_message")
     )
 
 

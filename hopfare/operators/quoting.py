@@ -9,6 +9,8 @@ Every order is kept, and ``quote_status`` is the first of these that applies:
 ``ok``                the order has a price and becomes pending
 """
 
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,8 @@ from hopfare.graph.distances import HOPS, ROAD_LENGTH, Metric, trip_distances
 from hopfare.graph.network import RoadNetwork
 from hopfare.operators.enrich import join_parties
 from hopfare.operators.settlement import has_valid_quantity
-from hopfare.runtime import materialize
+from hopfare.operators.skew import count_keys, hot_among, salted_join
+from hopfare.runtime import materialize, materialize_with
 from hopfare.states import PENDING
 
 TRIP = ["store_neighborhood_id", "user_neighborhood_id"]
@@ -52,14 +55,19 @@ def fee_over(distance: str) -> Column:
     return delivery_fee(F.col("weight"), F.col("quantity"), F.col("weight_fee"), F.col(distance))
 
 
-def join_distance(orders: DataFrame, network: RoadNetwork, metric: Metric = HOPS) -> DataFrame:
-    """Add the distance from store to customer in a column named after the metric, null if no route.
+def join_distance(
+    orders: DataFrame, network: RoadNetwork, metrics: Sequence[Metric] = (HOPS,)
+) -> DataFrame:
+    """Add the distance from store to customer in a column per metric, null if there is no route.
 
-    Each pair of neighborhoods is measured once, and only if some order travels between them.
+    Each pair of neighborhoods is measured once, and only if some order travels between them. Counting
+    the pairs also shows which are so busy that their orders have to be dealt out by ``seq``.
     """
-    trips = orders.select(*TRIP).toDF("source", "id").distinct()
-    distances = trip_distances(network, trips, metric).toDF(*TRIP, metric)
-    return orders.join(distances, TRIP, "left")
+    counted, measured = materialize_with(count_keys(orders, TRIP), hot=F.expr("any(_tasks > 1)"))
+    trips = counted.select(*TRIP).toDF("source", "id")
+    found = [trip_distances(network, trips, metric).toDF(*TRIP, metric) for metric in metrics]
+    distances = materialize(reduce(lambda left, right: left.join(right, TRIP, "full"), found))
+    return salted_join(orders, distances, TRIP, hot_among(counted) if measured["hot"] else None)
 
 
 def apply_tariff(orders: DataFrame, metric: Metric = HOPS) -> DataFrame:
@@ -94,11 +102,11 @@ def mark_pending(quotes: DataFrame) -> DataFrame:
 
 
 def price_orders(orders: DataFrame, market: Marketplace, metric: Metric = HOPS) -> DataFrame:
-    """Price rows that have ``id_user``, ``id_store``, ``id_product`` and ``quantity``.
+    """Price rows that have ``seq``, ``id_user``, ``id_store``, ``id_product`` and ``quantity``.
 
     ``orders`` is read twice, once for the trips to measure. Materialize it first if it is costly.
     """
-    return apply_tariff(join_distance(market.join_to(orders), market.network, metric), metric)
+    return apply_tariff(join_distance(market.join_to(orders), market.network, [metric]), metric)
 
 
 def quote(orders: DataFrame, market: Marketplace, metric: Metric = HOPS) -> DataFrame:
@@ -115,13 +123,8 @@ def answer_messages(parsed: DataFrame, market: Marketplace) -> DataFrame:
 
 def compare_tariffs(orders: DataFrame, market: Marketplace) -> DataFrame:
     """The orders that can be priced, with their price by hops and by road length."""
-    joined = market.join_to(orders)
-    trips = materialize(joined.select(*TRIP).toDF("source", "id").distinct())
-    by_hops = trip_distances(market.network, trips, HOPS)
-    by_road = trip_distances(market.network, trips, ROAD_LENGTH)
-    both = by_hops.join(by_road, ["source", "id"], "left").toDF(*TRIP, HOPS, ROAD_LENGTH)
     return (
-        apply_tariff(joined.join(both, TRIP))
+        apply_tariff(join_distance(market.join_to(orders), market.network, [HOPS, ROAD_LENGTH]))
         .where(is_priced())
         .withColumnRenamed("price", "hop_price")
         .withColumn("road_price", total_price(F.col("base_price"), fee_over(ROAD_LENGTH)))

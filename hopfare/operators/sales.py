@@ -19,7 +19,7 @@ def _total(name: str) -> Column:
 def revenue_rollup(settled: DataFrame, market: Marketplace) -> DataFrame:
     """What the fulfilled orders brought in: by store and day, by store, and overall."""
     sales = settled.where(was_fulfilled()).select(
-        "id_user", "id_store", "id_product", "quantity", utc_day("decided_at").alias("day")
+        "seq", "id_user", "id_store", "id_product", "quantity", utc_day("decided_at").alias("day")
     )
     figures = price_orders(materialize(sales), market).select(
         "id_store",

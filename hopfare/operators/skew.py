@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from hopfare.runtime import materialize_with, rows_per_task
 
+MOST_BROADCAST_KEYS = 200_000
+
+# Salts land in partitions at random, so several small ones even out better than one large one.
+SALTS_PER_TASK = 8
+
 
 class HotKeys(NamedTuple):
     """The keys that are too large for one task."""
@@ -23,38 +28,50 @@ class HotKeys(NamedTuple):
     """The tasks that they need together."""
 
 
+def count_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with ``_tasks``, the number of tasks that its rows would fill."""
+    tasks = F.expr(f"int(ceil(count(*) / {rows_per_task(rows.sparkSession)})) AS _tasks")
+    return rows.groupBy(*keys).agg(tasks)
+
+
+def hot_among(counted: DataFrame) -> HotKeys:
+    """The hot ones among counted keys. They are broadcast unless there are too many even for that."""
+    hot = counted.where("_tasks > 1")
+    hot, measured = materialize_with(hot, keys=F.count("*"), tasks=F.sum("_tasks"))
+    few = measured["keys"] <= MOST_BROADCAST_KEYS
+    return HotKeys(F.broadcast(hot) if few else hot, measured["tasks"])
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys with more rows than a task should take, or None if there are none."""
-    limit = rows_per_task(rows.sparkSession)
-    tasks = F.ceil(F.count("*") / limit).cast("int").alias("_tasks")
-    hot = rows.groupBy(*keys).agg(tasks).where("_tasks > 1")
-    if hot.isEmpty():
-        return None
-    hot, measured = materialize_with(hot, keys=F.count("*"), tasks=F.sum("_tasks"))
-    return HotKeys(F.broadcast(hot) if measured["keys"] <= limit else hot, measured["tasks"])
+    counted = count_keys(rows, keys)
+    return None if counted.where("_tasks > 1").isEmpty() else hot_among(counted)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys | None,
+    deal_by: str = "seq",
+    how: str = "left",
 ) -> DataFrame:
     """Left- or inner-join ``rows`` to a ``table`` that holds each key once.
 
-    The rows of a hot key are dealt out over several tasks, and the table's row for that key is copied
-    to each of them. Keys must not be null. ``rows`` must be a scan of stored files: rows are dealt by
-    their position, which spreads even exact copies, and a repeated task has to deal them the same way.
+    The rows of a ``hot`` key are dealt out over several tasks by their ``deal_by`` column, and the
+    table's row for that key is copied to each of them. Nothing is random, so a task that runs again
+    deals the same way.
     """
     keys = list(keys)
-    hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
-    tasks = F.coalesce("_tasks", F.lit(1))
+    salts = F.coalesce(F.col("_tasks") * SALTS_PER_TASK, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot.keys, keys, "left").withColumn("_salt", salt).drop("_tasks")
 
-    numbered = rows.withColumn("_position", F.monotonically_increasing_id())
-    dealt = salted(numbered, F.pmod(F.hash("_position"), tasks)).drop("_position")
-    copied = salted(table, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    dealt = salted(rows, F.pmod(F.hash(deal_by), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -1,6 +1,6 @@
 """Reports on the competition for stock: queues, daily movements, stock-outs and redeliveries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopfare.functions.money import base_price
@@ -76,6 +76,24 @@ def stockouts(decisions: DataFrame, stock: DataFrame, products: DataFrame) -> Da
     return join_product(report, products).select(*report.columns, lost)
 
 
+def restock_needs(decisions: DataFrame, stock: DataFrame, recent: Column) -> DataFrame:
+    """The stock rows that couldn't serve their ``recent`` approved orders a second time.
+
+    Cancelled orders count as demand: going by sales alone would starve the rows that ran out.
+    """
+    return (
+        settle_claims(decisions.select(*CLAIM, recent.alias("recent")), stock)
+        .groupBy(*STOCK_KEY)
+        .agg(
+            F.min("stock_after").alias("on_hand"),
+            units_where(F.col("recent")).alias("recent_demand"),
+            units_where(F.col("recent") & was_cancelled()).alias("recent_lost_units"),
+        )
+        .withColumn("units_to_order", F.col("recent_demand") - F.greatest("on_hand", F.lit(0)))
+        .where("units_to_order > 0")
+    )
+
+
 def redelivery_impact(decisions: DataFrame, stock: DataFrame) -> DataFrame:
     """Settle with and without repeated approvals, and compare the stock rows that had any."""
     known_stock = stock.where("quantity IS NOT NULL")

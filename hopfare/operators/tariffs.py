@@ -1,15 +1,17 @@
 """Prices, fees and addresses as they changed over time, according to the cache log."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from hopfare.functions.cache import SEPARATOR, build_key, last_entry, parse_exact_decimal
+from hopfare.functions.cache import SEPARATOR, last_entry, parse_exact_decimal
+from hopfare.operators.enrich import PARTIES
 from hopfare.operators.quoting import Marketplace, apply_tariff, join_distance
 from hopfare.operators.timeline import Timeline, as_of, running_max, running_sum
-from hopfare.runtime import materialize, union_all
+from hopfare.runtime import concurrently, materialize, union_all
 from hopfare.schemas import UNIT_PRICE, WEIGHT, WEIGHT_FEE
 
 
@@ -78,31 +80,60 @@ def rate_versions(products: DataFrame, stores: DataFrame, writes: DataFrame) ->
     )
 
 
-def price_on_arrival(orders: DataFrame, writes: DataFrame, market: Marketplace) -> DataFrame:
-    """Price each order with the values in force at its ``received_at``.
+def with_current_rates(rows: DataFrame, writes: DataFrame, entity: str) -> DataFrame:
+    """The products or stores that the cache has news on, with the last usable value of each input."""
+    fields = [field for field in QUOTE_INPUTS.values() if field.entity == entity]
+    latest = [f"max_by({f.name}, if({f.name} IS NULL, NULL, seq)) AS new_{f.name}" for f in fields]
+    news = (
+        writes.where(F.col("cache_key").startswith(entity + SEPARATOR))
+        .withColumns({field.name: field.written() for field in fields})
+        .groupBy("cache_key")
+        .agg(*map(F.expr, latest))
+    )
+    return (
+        rows.join(news, build_key(entity, "id") == F.col("cache_key"))
+        .withColumns({field.name: F.coalesce(f"new_{field.name}", field.name) for field in fields})
+        .select(*rows.columns)
+    )
 
-    The value in force has the highest ``seq`` among those written by then, or is the master table's.
-    """
-    stamps = {name: F.when(F.isnotnull(name), F.struct("seq", name)) for name in QUOTE_INPUTS}
+
+def _cached_on_arrival(orders: DataFrame, writes: DataFrame, entity: str) -> DataFrame:
+    """Per order ``seq``: the entity's inputs that had been written by then, as ``cached_<name>``."""
+    key, prefix = f"id_{entity}", entity + SEPARATOR
+    fields = {name: field for name, field in QUOTE_INPUTS.items() if field.entity == entity}
     changes = materialize(
-        writes.withColumns({name: field.written() for name, field in QUOTE_INPUTS.items()})
-        .select("cache_key", F.col("written_at").alias("at"), "seq", *QUOTE_INPUTS)
-        .dropna(how="all", subset=list(QUOTE_INPUTS))
+        writes.where(F.col("cache_key").startswith(prefix))
+        .withColumns({name: field.written() for name, field in fields.items()})
+        .selectExpr(f"substr(cache_key, {len(prefix) + 1}) AS {key}", "written_at", "seq", *fields)
         .distinct()
-        .withColumns(stamps)
     )
-    keys = F.array(*[build_key(entity, f"id_{entity}") for entity in ("user", "store", "product")])
-    probes = orders.select("seq", "received_at", F.explode(keys)).toDF("seq", "at", "cache_key")
-    latest = {name: running_max(name) for name in QUOTE_INPUTS}
-    overrides = (
-        as_of(probes.dropna(subset="cache_key"), changes, ["cache_key"], "at", "seq", **latest)
-        .dropna(how="all", subset=list(QUOTE_INPUTS))
-        .groupBy("seq")
-        .agg(*[F.max(f"{name}.{name}").alias(f"new_{name}") for name in QUOTE_INPUTS])
+    stamped = [f"if({name} IS NULL, NULL, struct(seq, {name})) AS {name}" for name in fields]
+    changes = changes.dropna(how="all", subset=list(fields))
+    changes = changes.selectExpr(key, "written_at AS received_at", "seq", *stamped)
+    probes = orders.select(key, "received_at", "seq")
+    probes = probes.join(changes.select(key).distinct(), key, "left_semi")
+    latest = {name: running_max(name) for name in fields}
+    return (
+        as_of(probes, changes, [key], "received_at", "seq", **latest)
+        .selectExpr("seq", *[f"{name}.{name} AS cached_{name}" for name in fields])
+        .dropna(thresh=2)
     )
-    in_force = (
-        market.join_to(orders.join(overrides, "seq", "left"))
-        .withColumns({name: F.coalesce(f"new_{name}", name) for name in QUOTE_INPUTS})
-        .select(*orders.columns, *QUOTE_INPUTS, "user_known", "store_known", "product_known")
+
+
+def price_on_arrival(orders: DataFrame, writes: DataFrame, market: Marketplace) -> DataFrame:
+    """Price each order with the values in force at its ``received_at``.
+
+    The value in force has the highest ``seq`` among those written by then, or is the master table's.
+    """
+    lookups = [partial(_cached_on_arrival, orders, writes, entity) for entity in PARTIES]
+    joined = market.join_to(orders)
+    for cached in concurrently(orders.sparkSession, *lookups):
+        joined = joined.join(cached, "seq", "left")
+    in_force = joined.selectExpr(
+        "seq",
+        "id",
+        "quantity",
+        *[f"{entity}_known" for entity in PARTIES],
+        *[f"coalesce(cached_{name}, {name}) AS {name}" for name in QUOTE_INPUTS],
     )
     return apply_tariff(join_distance(materialize(in_force), market.network))

@@ -10,8 +10,8 @@ from hopfare.functions.times import (
     period_index,
     utc_hour,
 )
-from hopfare.operators.skew import salted_join
 from hopfare.operators.timeline import as_of, running_min
+from hopfare.runtime import materialize, union_all
 
 # Clients give up on a quote after this long.
 TIMEOUT_SECONDS = 60
@@ -19,15 +19,23 @@ _TIMEOUT_MICROS = TIMEOUT_SECONDS * MICROS_PER_SECOND
 
 
 def order_waits(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per order: when it was first ``received_at``, and first ``answered_at`` from then on, if ever."""
-    starts = requests.groupBy("id").agg(F.min("received_at").alias("received_at"))
-    answers = (
-        salted_join(replies.select("id", "replied_at"), starts, ["id"], how="inner")
-        .where("replied_at >= received_at")
+    """Per order: when it was first ``received_at``, and first ``answered_at`` from then on, if ever.
+
+    One aggregation settles every order whose earliest reply isn't before its request. Only the others
+    look through their replies again.
+    """
+    replies = replies.selectExpr("id", "replied_at AS answered_at")
+    firsts = materialize(
+        union_all([requests.select("id", "received_at"), replies])
         .groupBy("id")
-        .agg(F.min("replied_at").alias("answered_at"))
+        .agg(F.min("received_at").alias("received_at"), F.min("answered_at").alias("answered_at"))
+        .where("received_at IS NOT NULL")
+        .selectExpr("if(answered_at < received_at, id, NULL) AS open_id", "received_at", "answered_at")
     )
-    return starts.join(answers, "id", "left")
+    still_open = firsts.where("open_id IS NOT NULL").selectExpr("open_id AS id", "received_at")
+    later = replies.join(still_open, "id").where("answered_at >= received_at")
+    resolved = union_all([still_open, later]).groupBy("id", "received_at").agg(F.min("answered_at"))
+    return firsts.where("open_id IS NULL").drop("open_id").union(resolved.drop("id"))
 
 
 def hourly_backlog(waits: DataFrame) -> DataFrame:

@@ -2,21 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopfare.functions.cache import ENTITIES
 from hopfare.graph.links import between_vertices, project_edges, symmetric_edges
 from hopfare.operators.cache import (
     FIELD_KEY,
     apply_link_writes,
     apply_neighborhood_writes,
     apply_user_writes,
+    changed_values,
     compare_versions,
+    drift,
     field_updates,
     latest_counts,
     latest_fields,
     screen_stock_writes,
+    to_records,
     write_entries,
 )
-from hopfare.operators.tariffs import rate_versions
-from hopfare.runtime import concurrently
+from hopfare.operators.tariffs import rate_versions, with_current_rates
+from hopfare.runtime import concurrently, union_all
 from hopfare.schemas import STOCK_KEY
 from hopfare.sources.stored import Output
 from hopfare.sources.tables import Tables
@@ -86,3 +90,29 @@ def tariff_history(spark: SparkSession, source: str, output: str | None = None)
     tables = Tables(spark, source)
     history = rate_versions(tables["products"], tables["stores"], tables["cache_writes"])
     return Output(spark, output).publish("tariff_history", history)
+
+
+def merge_tariff_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Merge cached prices, weights, fees and store moves into ``products`` and ``stores``.
+
+    Returns each value that now differs from the source's, as text. Unusable values are passed over.
+    """
+    tables, folder = Tables(spark, source), Output(spark, output)
+
+    def merge(name: str) -> DataFrame:
+        original, entity = tables[name], ENTITIES[name]
+        stored = folder.table(name, original.schema, keys=["id"]).create(original)
+        stored.merge(with_current_rates(stored.read(), tables["cache_writes"], entity))
+        return changed_values(stored.read(), original).selectExpr(f"'{entity}' AS entity", "*")
+
+    return union_all(concurrently(spark, lambda: merge("products"), lambda: merge("stores")))
+
+
+def cache_drift_audit(spark: SparkSession, source: str) -> DataFrame:
+    """The fields on which the lookup cache and the master tables no longer agree.
+
+    A job that reads the master tables misses these until they are merged.
+    """
+    tables = Tables(spark, source)
+    records = union_all(to_records(name, tables[name]) for name in ENTITIES)
+    return drift(records, tables["cache_writes"])

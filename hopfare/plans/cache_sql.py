@@ -1,5 +1,6 @@
 """The results of the cache jobs, stated in DuckDB SQL."""
 
+from hopfare.plans.master_data_sql import PUBLISH_LOOKUP_CACHE
 from hopfare.plans.shared_sql import ENTRIES
 
 UPSERT_CACHE_RECORDS = f"""
@@ -90,3 +91,24 @@ SELECT entity, id, field, (row_number() OVER history - 1)::INT AS version, value
        written_at AS valid_from, lead(written_at) OVER history AS valid_to
 FROM changes WINDOW history AS (PARTITION BY entity, id, field ORDER BY seq NULLS FIRST)
 """
+
+MERGE_TARIFF_CHANGES = f"WITH {ENTRIES} " + " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, id, field, {column}::VARCHAR AS old_value,
+               arg_max(value, seq)::{kind}::VARCHAR AS new_value
+        FROM {entity}s JOIN {writes} ON cache_key = '{entity}:' || id AND field = '{column}'
+        WHERE value IS NOT NULL
+        GROUP BY ALL HAVING new_value IS DISTINCT FROM old_value"""
+    for entity, column, kind, writes in [
+        ("product", "price", "DECIMAL(12, 2)", "rate_writes"),
+        ("product", "weight", "DECIMAL(6, 1)", "rate_writes"),
+        ("store", "weight_fee", "DECIMAL(4, 1)", "rate_writes"),
+        ("store", "neighborhood_id", "VARCHAR", "last_entries"),
+    ]
+)
+
+CACHE_DRIFT_AUDIT = f"""
+WITH {ENTRIES}
+SELECT cache_key, field, r.value AS stored_value, w.value AS cached_value, written_at
+FROM winners w LEFT JOIN ({PUBLISH_LOOKUP_CACHE}) r USING (cache_key, field)
+WHERE w.value IS DISTINCT FROM r.value
+"""

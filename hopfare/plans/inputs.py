@@ -9,7 +9,7 @@ from hopfare.sources.tables import Tables
 
 
 def road_network(tables: Tables) -> RoadNetwork:
-    return RoadNetwork.build(tables["neighborhoods"], tables["neighbors"])
+    return RoadNetwork(tables["neighborhoods"], tables["neighbors"])
 
 
 def marketplace(tables: Tables, network: RoadNetwork | None = None) -> Marketplace:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopfare.functions.messages import MESSAGE_FIELDS, encode_order
 from hopfare.functions.times import format_time
-from hopfare.operators.audits import suspect_decisions, unresolved_ids
+from hopfare.operators.audits import likely_ids, suspect_decisions, unresolved_ids
 from hopfare.operators.enrich import join_neighborhood, join_parties
-from hopfare.operators.lifecycle import ORDER_TERMS
+from hopfare.operators.lifecycle import ORDER_TERMS, decided_orders
 from hopfare.operators.messages import as_new_orders, parse_messages
 from hopfare.operators.settlement import close_stock
-from hopfare.plans.inputs import finished_orders
+from hopfare.plans.inputs import finished_orders, marketplace
+from hopfare.plans.master_data import orderable_ids
 from hopfare.runtime import materialize, spread
 from hopfare.sources.stored import Output
 from hopfare.sources.tables import Tables
@@ -59,6 +60,11 @@ def unresolved_orders(spark: SparkSession, source: str) -> DataFrame:
     return unresolved_ids(tables["order_requests"], *masters)
 
 
+def repair_order_ids(spark: SparkSession, source: str) -> DataFrame:
+    """The listed id that a request probably meant, where it sent one padded or without its zeros."""
+    return likely_ids(unresolved_orders(spark, source), orderable_ids(spark, source))
+
+
 def decision_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     """The decisions that are unrequested, altered, unquoted, unreadable, repeated or contradictory.
 
@@ -69,6 +75,13 @@ def decision_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     return suspect_decisions(tables["order_decisions"], requests, replies)
 
 
+def apply_decisions(spark: SparkSession, source: str) -> DataFrame:
+    """Every order with its quote and the customer's answer, before stock has any say."""
+    tables = Tables(spark, source)
+    decided = decided_orders(tables["order_requests"], tables["order_decisions"], marketplace(tables))
+    return decided.select("id", "quote_status", "price", "state")
+
+
 def order_lifecycle(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Take every order through quote, decision and settlement; replace ``orders`` and ``stock``."""
     tables, folder = Tables(spark, source), Output(spark, output)

@@ -1,5 +1,6 @@
 """The results of the order jobs, stated in DuckDB SQL."""
 
+from hopfare.plans.master_data_sql import ORDERABLE_IDS
 from hopfare.plans.shared_sql import FINAL_ORDERS, FIRST_REQUESTS, PARSED
 
 PARSE_ORDER_MESSAGES = f"""
@@ -58,3 +59,16 @@ ORDER_LIFECYCLE = f"""
 WITH RECURSIVE {FINAL_ORDERS}
 SELECT * EXCLUDE (received_at) FROM final_orders
 """
+
+APPLY_DECISIONS = f"""
+WITH RECURSIVE {FINAL_ORDERS}
+SELECT id, quote_status, price, state FROM decided
+"""
+
+REPAIR_ORDER_IDS = f"""
+SELECT seq, u.entity, u.id, referenced_id, min(listed.id) AS likely_id
+FROM ({UNRESOLVED_ORDERS}) u JOIN ({ORDERABLE_IDS}) listed
+  ON listed.entity = u.entity
+ AND nullif(ltrim(trim(listed.id), '0'), '') = ltrim(trim(referenced_id), '0')
+GROUP BY ALL HAVING count(*) = 1
+"""

@@ -37,7 +37,7 @@ def quote_messages(
     """
     tables, folder = Tables(spark, source, queue_messages=messages), Output(spark, output)
     asked = parse_messages(spread(tables["queue_messages"].where(F.col("task") == QUOTE_TASK)))
-    asked, market = concurrently(spark, lambda: materialize(asked), lambda: marketplace(tables))
+    market, asked = marketplace(tables), materialize(asked)
     columns = ["seq", "id", "quote_status", "price", "reply"]
     unanswered_body = F.when(~is_priced(), F.col("body")).alias("body")
     answers = materialize(answer_messages(asked, market).select(*columns, unanswered_body))

@@ -24,8 +24,9 @@ from hopfare.sources.tables import Tables
 def store_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     """The goods revenue and delivery fees of fulfilled orders: by store and day, by store, in all."""
     tables = Tables(spark, source)
+    market = marketplace(tables)
     claims = tables["order_decisions"].select(*CLAIM, "id_user", "decided_at")
-    return revenue_rollup(settle_claims(claims, tables["stock"]), marketplace(tables))
+    return revenue_rollup(settle_claims(claims, tables["stock"]), market)
 
 
 def top_products_per_store(spark: SparkSession, source: str, count: int = 5) -> DataFrame:

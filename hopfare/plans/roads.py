@@ -43,12 +43,16 @@ def append_new_links(spark: SparkSession, source: str, output: str | None = None
     """
     tables, folder = Tables(spark, source), Output(spark, output)
     links = folder.table("neighbors", SCHEMAS["neighbors"]).create(tables["neighbors"])
-    accepted, rejected = screen_appends(tables["new_links"], links.read())
+
+    def all_links() -> DataFrame:
+        appended = links.added_in(*links.versions_after(0)).selectExpr("*", "true AS appended")
+        return links.read(version=0).selectExpr("*", "false AS appended").union(appended)
+
+    accepted, rejected = screen_appends(tables["new_links"], all_links())
     concurrently(
         spark, lambda: links.append(accepted), lambda: folder.publish("rejected_links", rejected)
     )
-    appended = links.added_in(*links.versions_after(0)).selectExpr("*", "true AS appended")
-    return links.read(version=0).selectExpr("*", "false AS appended").union(appended)
+    return all_links()
 
 
 def canonical_edges(spark: SparkSession, source: str) -> DataFrame:

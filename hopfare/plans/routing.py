@@ -26,9 +26,9 @@ from hopfare.sources.tables import Tables
 _TRIP_NAMES = {"source": "store_neighborhood_id", "id": "user_neighborhood_id", "trips": "requests"}
 
 
-def _network_and_trips(tables: Tables, orders: DataFrame) -> list:
-    trips = count_trips(orders, tables["app_users"], tables["stores"])
-    return concurrently(tables.spark, lambda: road_network(tables), lambda: materialize(trips))
+def _network_and_trips(tables: Tables, orders: DataFrame) -> tuple[RoadNetwork, DataFrame]:
+    network = road_network(tables)
+    return network, materialize(count_trips(orders, tables["app_users"], tables["stores"]))
 
 
 def landmark_hops(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -41,8 +41,7 @@ def landmark_hops(spark: SparkSession, source: str, output: str | None = None) -
 def landmark_distance_map(spark: SparkSession, source: str) -> DataFrame:
     """Every neighborhood with a map from each store neighborhood that it can reach to the hops."""
     tables = Tables(spark, source)
-    hops = landmark_distances(road_network(tables), tables["stores"])
-    return distance_maps(tables["neighborhoods"], hops)
+    return distance_maps(road_network(tables), tables["neighborhoods"], tables["stores"])
 
 
 def landmark_weighted(spark: SparkSession, source: str) -> DataFrame:
@@ -59,20 +58,16 @@ def refresh_hops_after_new_links(
     The table starts as that of the stored roads, and the list always compares with that start.
     """
     tables = Tables(spark, source)
+    before, stores = road_network(tables), tables["stores"]
+    after = RoadNetwork(tables["neighborhoods"], tables["neighbors"].union(tables["new_links"]))
     schema, keys = "id string, landmark string, hops int", ["id", "landmark"]
-    hops, stores = Output(spark, output).table("hops", schema, keys=keys), tables["stores"]
-
-    def store_old_distances() -> RoadNetwork:
-        network = road_network(tables)
-        hops.create(landmark_distances(network, stores))
-        return network
-
-    all_links = tables["neighbors"].union(tables["new_links"])
-    before, after = concurrently(
-        spark, store_old_distances, lambda: RoadNetwork.build(tables["neighborhoods"], all_links)
-    )
+    hops = Output(spark, output).table("hops", schema, keys=keys)
+    if hops.version is None:
+        hops.create(landmark_distances(before, stores))
     changes = materialize(shortened_hops(hops.read(version=0), before, after, stores))
-    hops.merge(changes.selectExpr(*keys, "new_hops AS hops"))
+    # Against the untouched table every change is known to differ, which saves comparing again.
+    write = hops.upsert if hops.version == 0 else hops.merge
+    write(changes.selectExpr(*keys, "new_hops AS hops"))
     return changes
 
 

@@ -24,6 +24,7 @@ from hopfare.operators.stock_reports import (
     daily_ledger,
     queue_places,
     redelivery_impact,
+    restock_needs,
     stockouts,
 )
 from hopfare.plans.inputs import marketplace
@@ -173,6 +174,14 @@ def stockout_report(spark: SparkSession, source: str) -> DataFrame:
     return stockouts(tables["order_decisions"], tables["stock"], tables["products"])
 
 
+def restock_plan(spark: SparkSession, source: str, days: int = 14) -> DataFrame:
+    """The units that each store must order for its stock to last ``days`` more days like the last."""
+    tables = Tables(spark, source)
+    decisions = tables["order_decisions"]
+    since = start_of_day((_latest_day(decisions) or date.max) - timedelta(days - 1))
+    return restock_needs(decisions, tables["stock"], F.col("decided_at") >= since)
+
+
 def redelivery_stock_impact(spark: SparkSession, source: str) -> DataFrame:
     """The stock that repeated approvals took again, and the orders cancelled because of it."""
     tables = Tables(spark, source)

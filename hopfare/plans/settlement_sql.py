@@ -104,6 +104,20 @@ WHERE first_cancelled IS NOT NULL
 GROUP BY id_product, id_store
 """
 
+RESTOCK_PLAN = f"""
+WITH RECURSIVE {SETTLED_DECISIONS},
+dated AS (
+    SELECT *, {utc_day("decided_at")} > max({utc_day("decided_at")}) OVER () - 14 AS recent
+    FROM settled
+)
+SELECT id_product, id_store, arg_max(stock_after, seq) AS on_hand,
+       sum(if(recent, quantity, 0))::BIGINT AS recent_demand,
+       sum(if(recent AND outcome <> 'fulfilled', quantity, 0))::BIGINT AS recent_lost_units,
+       recent_demand - greatest(arg_max(stock_after, seq), 0) AS units_to_order
+FROM dated WHERE stock_after IS NOT NULL
+GROUP BY id_product, id_store HAVING units_to_order > 0
+"""
+
 REDELIVERY_STOCK_IMPACT = f"""
 WITH RECURSIVE claims AS (
     SELECT d.*, seq > min(seq) OVER (PARTITION BY id) AS again

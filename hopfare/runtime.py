@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, reduce
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hopfare.sources.folders import ScratchFolder
 
 ROWS_PER_TASK_SETTING = "spark.hopfare.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
+DEFAULT_ROWS_PER_TASK = 1_000_000
 
 _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -102,9 +102,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Start a Spark action without waiting for it. It keeps the caller's job group and scope."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return running
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
-        return [action.result() for action in running]
+    """Run independent Spark actions side by side. All have ended before this returns or raises."""
+    running = [in_background(spark, action) for action in actions]
+    wait(running)
+    return [action.result() for action in running]

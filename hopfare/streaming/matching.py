@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopfare.functions.times import MICROS_PER_SECOND, MINUTE, millis_between, period_index
+from hopfare.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, millis_between, period_index
 from hopfare.operators.lifecycle import is_decision
 from hopfare.operators.waiting import TIMEOUT_SECONDS, timeout_verdicts
 from hopfare.runtime import concurrently, materialize_with, union_all
@@ -29,14 +29,13 @@ def match_decisions(
     if max_lateness:
         quotes = quotes.withWatermark("replied_at", max_lateness)
         answers = answers.withWatermark("decided_at", max_lateness)
-    # With the time slot in the join key, an id with very many rows is spread over the state stores.
-    slot = period_index("replied_at", QUOTE_VALID_SECONDS)
-    quotes = quotes.distinct().withColumn("valid_slot", F.explode(F.array(slot, slot + 1)))
-    answers = answers.withColumn("slot", period_index("decided_at", QUOTE_VALID_SECONDS))
-    in_time = F.expr(
-        "id = quoted_id AND slot = valid_slot AND decided_at >= replied_at"
-        f" AND decided_at <= replied_at + INTERVAL {QUOTE_VALID_SECONDS} SECONDS"
-    )
+    # With the hour in the join key, an id with very many rows is spread over the state stores.
+    expiry = F.expr(f"replied_at + INTERVAL {QUOTE_VALID_SECONDS} SECONDS")
+    hours = F.sequence(period_index("replied_at", HOUR), period_index(expiry, HOUR))
+    quotes = quotes.distinct().withColumn("valid_hour", F.explode(hours))
+    answers = answers.withColumn("hour", period_index("decided_at", HOUR))
+    same_key = F.expr("id = quoted_id AND hour = valid_hour")
+    in_time = same_key & F.col("decided_at").between(F.col("replied_at"), expiry)
     wait = millis_between("replied_at", "decided_at").alias("wait_ms")
     return quotes.join(answers, in_time).select("seq", "replied_at", "id", "state", "decided_at", wait)
 

@@ -4,15 +4,27 @@ Spark replays an unfinished micro-batch with the same number and rows after a re
 table ignores a version that it already has. Together that makes every write happen exactly once.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hopfare.runtime import scratch_scope
 from hopfare.sources.stored import Output
 
+# State grows with the logs, so it is kept on the executors' disks and not on their heaps.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
+
 
 class StreamJob(NamedTuple):
     """A running stream, and a function that reads the table it keeps as it stands now."""
@@ -26,10 +38,25 @@ class StreamJob(NamedTuple):
         return self.read()
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session lacks, for as long as a query takes to copy them."""
+    with _STARTING:
+        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_DEFAULTS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def launch(writer: DataStreamWriter, output: Output, interval: str | None) -> StreamingQuery:
     """Run a micro-batch every ``interval``, or without one, catch up with the input and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", output.path("_checkpoint")).trigger(**trigger).start()
+    with _state_defaults(output.spark):
+        return writer.trigger(**trigger).start(checkpointLocation=output.path("_checkpoint"))
 
 
 def for_each_version(

@@ -15,7 +15,7 @@ from tests.support import at
 LARGEST_INT = 2**31 - 1
 
 
-def awkward_tables(seed: int) -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     return _Generator(seed).tables()
 
 

@@ -1,7 +1,11 @@
 """Write small input tables, query them with DuckDB, and compare results."""
 
+import importlib
+import importlib.util
 import uuid
 from collections import Counter
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,9 +15,34 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hopfare.cli import find_jobs
 from hopfare.schemas import SCHEMAS
 
 START = datetime(2024, 3, 25, tzinfo=UTC)
+JOBS = find_jobs()
+
+
+def _statement(name: str) -> str | None:
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), name.upper(), None)
+    return None
+
+
+STATEMENTS = {name: _statement(name) for name in JOBS if _statement(name)}
+
+
+def run_together(names: Iterable[str], run: Callable[[str], object]) -> dict[str, Future]:
+    """Run jobs several at a time. On small tables each mostly waits, so this saves minutes."""
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def selected_jobs(request, **parameters) -> list[str]:
+    """The job ``name`` of each test in the requesting module that is going to run."""
+    cases = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in cases if hasattr(item, "callspec")]
+    return [case["name"] for case in cases if "name" in case and parameters.items() <= case.items()]
 
 
 def at(seconds: float = 0, **more: float) -> datetime:
@@ -38,7 +67,9 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
 def deliver(inbox: Path, **rows: list[tuple]) -> None:
     """Drop a new file for each given table into a stream's inbox."""
     for table, arrived in rows.items():
-        write_rows(inbox / table / f"{uuid.uuid4().hex}.parquet", table, arrived)
+        hidden = inbox / table / ".arriving"
+        write_rows(hidden, table, arrived)
+        hidden.rename(hidden.with_name(f"{uuid.uuid4().hex}.parquet"))
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,44 +1,37 @@
 """Every job whose result SQL can state is compared with that statement, row for row."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from hopfare.cli import find_jobs
-from tests.support import assert_matches_sql
-
-JOBS = find_jobs()
+from hopfare.runtime import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING
+from tests.support import JOBS, STATEMENTS, assert_matches_sql, run_together, selected_jobs
 
+# The tables and the rows per task. Tasks of 25 rows make several keys hot and one area oversized.
+SCENARIOS = {
+    "sample": ("sample", DEFAULT_ROWS_PER_TASK),
+    "awkward": ("awkward", DEFAULT_ROWS_PER_TASK),
+    "skewed": ("awkward", 25),
+    "empty": ("empty", DEFAULT_ROWS_PER_TASK),
+}
 
-def _statement(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return importlib.util.find_spec(module) and vars(importlib.import_module(module)).get(name.upper())
 
-
-STATEMENTS = {name: _statement(name) for name in JOBS if _statement(name)}
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark):
+    tables, rows_per_task = SCENARIOS[request.param]
+    source = request.getfixturevalue(tables)
+    spark.conf.set(ROWS_PER_TASK_SETTING, rows_per_task)
+    finished = run_together(
+        selected_jobs(request, comparisons=request.param),
+        lambda name: assert_matches_sql(JOBS[name](spark, source), source, STATEMENTS[name]),
+    )
+    spark.conf.unset(ROWS_PER_TASK_SETTING)
+    return finished
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), sample, STATEMENTS[name])
+def test_result_equals_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward, name):
-    assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_with_hot_keys_and_an_oversized_area(spark, awkward, task_size, name):
-    task_size(25)
-    assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty, STATEMENTS[name])
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - STATEMENTS.keys()))
+def test_other_jobs_return_nothing_for_empty_tables(spark, empty, job):
+    assert JOBS[job](spark, empty).collect() == []
