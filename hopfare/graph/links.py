@@ -57,7 +57,7 @@ def join_edge(pairs: DataFrame, edges: DataFrame, prefix: str) -> DataFrame:
     return pairs.join(edge, ["src", "dst"], "left").fillna(False, found)
 
 
-def judge_proposals(proposed: DataFrame, neighborhoods: DataFrame, links: DataFrame) -> DataFrame:
+def check_proposals(proposed: DataFrame, neighborhoods: DataFrame, links: DataFrame) -> DataFrame:
     """Tell for each proposed ordered pair whether it is sound and whether a road joins it already."""
     stored = project_edges(links)
     pairs = project_edges(proposed.dropna(subset=LINK_KEY)).groupBy("src", "dst").count()

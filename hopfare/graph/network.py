@@ -146,7 +146,8 @@ class RoadNetwork:
         context = [self.links]
         if values is not None:
             context.append(values.withColumn("dst", F.col("id")).withColumnRenamed("id", "src"))
-        if split and ("part" in groups or areas.most_places**2 > rows_per_task(self._spark)):
+        large = max(areas.link_count, areas.most_places**2) > rows_per_task(self._spark)
+        if split and (large or "part" in groups):
             rows, *context = _deal_out(rows, context, groups)
             groups.append("share")
         result = to_arrow_schema(StructType.fromDDL(schema))
@@ -167,11 +168,14 @@ class RoadNetwork:
 
 
 def _deal_out(rows: DataFrame, context: list[DataFrame], groups: list[str]) -> list[DataFrame]:
-    """Cut each group's rows into shares by source, and give every share a copy of its context."""
+    """Cut each group's rows into shares by source, and give every share a copy of its context.
+
+    An area without rows gets no share, so its links go no further.
+    """
     for_sources = F.count_distinct("source") / SOURCES_PER_TASK
     for_rows = F.count("*") / rows_per_task(rows.sparkSession)
     needed = F.ceil(F.greatest(for_sources, for_rows)).cast("int")
-    shares = rows.groupBy(*groups).agg(needed.alias("shares"))
+    shares = materialize(rows.groupBy(*groups).agg(needed.alias("shares")))
 
     def with_share(side: DataFrame, share: str) -> DataFrame:
         keys = [name for name in groups if name in side.columns]

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hopfare.graph import kernels
 from hopfare.graph.frontier import breadth_first
 from hopfare.graph.network import RoadNetwork
+from hopfare.operators.skew import count_keys
 from hopfare.operators.timeline import as_of, running_min, running_sum
-from hopfare.runtime import materialize, materialize_counted, rows_per_task, union_all
+from hopfare.runtime import concurrently, materialize, materialize_counted, union_all
 
 NEED = ["source", "id_product", "quantity"]
 
@@ -26,12 +27,15 @@ def best_suppliers(network: RoadNetwork, needs: DataFrame, offers: DataFrame) ->
     per hop. Returns each distinct need that can be met with its number of ``offers`` and the one with
     the least ``rate * hops``, then the smallest id: its ``supplier``, ``rate`` and ``supplier_hops``.
     """
-    needs = materialize(network.locate(needs.select(*NEED).distinct(), "source"))
-    offers = materialize(network.locate(offers.where("on_hand > 0"), "id"))
+    distinct_needs, in_stock = needs.select(*NEED).distinct(), offers.where("on_hand > 0")
+    needs, offers = concurrently(
+        needs.sparkSession,
+        lambda: materialize(network.locate(distinct_needs, "source")),
+        lambda: materialize(network.locate(in_stock, "id")),
+    )
 
     # An area's offers are cut into parts that fit a task, and its needs visit every part.
-    count = F.ceil(F.count("*") / rows_per_task(offers.sparkSession)).cast("int")
-    parts = offers.groupBy("area").agg(count.alias("parts"))
+    parts = materialize(count_keys(offers, ["area"]).toDF("area", "parts"))
     home_part = F.expr("pmod(hash(id_store, id_product), parts)")
     every_part = F.expr("explode(sequence(0, parts - 1))")
 

@@ -1,4 +1,4 @@
-"""Split a log by time, so that models are judged on days that they haven't seen."""
+"""Split a log by time, so that models are measured on days that they haven't seen."""
 
 from datetime import date, timedelta
 from typing import NamedTuple

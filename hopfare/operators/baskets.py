@@ -1,8 +1,8 @@
 """Products that customers ask for together.
 
 Counting how often two products share a basket has to meet each co-occurrence, so the aim here is to
-meet few of them and to shuffle none. Products too rare to qualify go first. Equal baskets are merged
-and counted once. What is left is summed inside the task that unfolds it.
+meet few of them and to shuffle none. Products too rare to qualify go first. The largest baskets are
+never unfolded. Equal baskets are unfolded once, and the pairs are summed in the task that does it.
 """
 
 import math
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hopfare.functions.times import utc_day
 from hopfare.operators.settlement import has_valid_quantity
-from hopfare.runtime import concurrently, materialize, materialize_counted, rows_per_task
+from hopfare.runtime import materialize, materialize_counted, rows_per_task
 
 BASKET = ["id_user", "id_store", "day"]
 
@@ -29,20 +29,31 @@ def basket_items(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def frequent_pairs(items: DataFrame, least_baskets: int) -> DataFrame:
-    """The pairs of products that share at least ``least_baskets`` baskets, with their lift."""
+    """The pairs of products that share at least ``least_baskets`` baskets, with their lift.
+
+    Such a pair also occurs outside any ``least_baskets - 1`` baskets. So that many of the largest are
+    left out of the search for pairs, and only looked up afterwards for the pairs that were found.
+    """
     items = materialize(items)
-    counts = items.groupBy("id_product").count().where(F.col("count") >= least_baskets)
-    (frequent, catalog_size), baskets = concurrently(
-        items.sparkSession,
-        lambda: materialize_counted(counts),
-        items.select(*BASKET).distinct().count,
+    sizes, baskets = materialize_counted(items.groupBy(*BASKET).count())
+    largest = sizes.orderBy(F.desc("count"), *BASKET).limit(least_baskets - 1)
+    largest = largest.select(*BASKET, F.to_json(F.struct(*BASKET)).alias("large"))
+    items = items.join(F.broadcast(largest), BASKET, "left")
+    frequent, catalog_size = materialize_counted(
+        items.groupBy("id_product", "large")
+        .count()
+        .groupBy("id_product")
+        .agg(F.sum("count").alias("baskets"), F.collect_list("large").alias("large"))
+        .where(F.col("baskets") >= least_baskets)
     )
-    shared = _shared_baskets(items.join(frequent, "id_product", "left_semi"), catalog_size)
+    ordinary = items.where("large IS NULL").join(frequent, "id_product", "left_semi")
     lift = f"double(baskets_both) * {baskets} / (double(baskets_a) * baskets_b) AS lift"
     return (
-        shared.where(F.col("baskets_both") >= least_baskets)
-        .join(frequent.toDF("product_a", "baskets_a"), "product_a")
-        .join(frequent.toDF("product_b", "baskets_b"), "product_b")
+        _shared_baskets(ordinary, catalog_size)
+        .join(frequent.toDF("product_a", "baskets_a", "large_a"), "product_a")
+        .join(frequent.toDF("product_b", "baskets_b", "large_b"), "product_b")
+        .withColumn("baskets_both", F.expr("shared + size(array_intersect(large_a, large_b))"))
+        .where(F.col("baskets_both") >= least_baskets)
         .selectExpr("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift)
     )
 
@@ -67,5 +78,5 @@ def _shared_baskets(items: DataFrame, catalog_size: int) -> DataFrame:
         .selectExpr("product_a", "explode(others) AS product_b", "count")
         .where("product_a < product_b")
         .groupBy("product_a", "product_b")
-        .agg(F.sum("count").alias("baskets_both"))
+        .agg(F.sum("count").alias("shared"))
     )

@@ -59,7 +59,7 @@ def join_stock(orders: DataFrame, stock: DataFrame) -> DataFrame:
     return orders.join(stock_on_hand(stock), STOCK_KEY, "left")
 
 
-def judge(orders: DataFrame) -> DataFrame:
+def with_outcome(orders: DataFrame) -> DataFrame:
     """Give the verdict on orders that know the ``on_hand`` quantity they meet."""
     outcome = (
         F.when(~is_approved(), "not_approved")
@@ -77,15 +77,15 @@ def judge(orders: DataFrame) -> DataFrame:
 
 
 def check_stock(orders: DataFrame, stock: DataFrame) -> DataFrame:
-    """Judge each order as if it were the only one."""
-    return judge(join_stock(orders, stock))
+    """Check each order as if it were the only one."""
+    return with_outcome(join_stock(orders, stock))
 
 
 def settle(orders: DataFrame, stock: DataFrame, order_by: Sequence[str] = ("seq",)) -> DataFrame:
-    """Judge all orders one after another, in ``order_by`` order. A repeated order counts again."""
+    """Settle all orders one after another, in ``order_by`` order. A repeated order counts again."""
     queued = is_approved() & names_stock_row()
     served = serve_in_order(orders.where(queued), stock_on_hand(stock), STOCK_KEY, order_by)
-    return judge(union_all([served, orders.where(~queued)]))
+    return with_outcome(union_all([served, orders.where(~queued)]))
 
 
 def settle_claims(
@@ -94,7 +94,7 @@ def settle_claims(
     """Like :func:`settle`, but return only the fulfilled and the cancelled orders."""
     claims = orders.where(is_approved() & names_stock_row() & has_valid_quantity())
     served = serve_in_order(claims, stock_on_hand(stock), STOCK_KEY, order_by)
-    return judge(served.where(F.isnotnull("on_hand")))
+    return with_outcome(served.where(F.isnotnull("on_hand")))
 
 
 def settle_parsed(messages: DataFrame, stock: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def settle_between_counts(
     counted = counts.selectExpr(*STOCK_KEY, "quantity AS on_hand", "string(seq) AS stretch")
     openings = counted.unionByName(stock_on_hand(stock).withColumn("stretch", F.lit("opening")))
     served = serve_in_order(placed, openings, [*STOCK_KEY, "stretch"], [at, "seq"])
-    return judge(union_all([served.drop("stretch"), orders.where(~queued)]))
+    return with_outcome(union_all([served.drop("stretch"), orders.where(~queued)]))
 
 
 def stock_left(settled: DataFrame) -> DataFrame:

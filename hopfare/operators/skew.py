@@ -34,18 +34,19 @@ def count_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(tasks)
 
 
-def hot_among(counted: DataFrame) -> HotKeys:
-    """The hot ones among counted keys. They are broadcast unless there are too many even for that."""
+def hot_among(counted: DataFrame) -> HotKeys | None:
+    """The hot ones among counted keys, broadcast if their number allows it."""
     hot = counted.where("_tasks > 1")
     hot, measured = materialize_with(hot, keys=F.count("*"), tasks=F.sum("_tasks"))
+    if not measured["keys"]:
+        return None
     few = measured["keys"] <= MOST_BROADCAST_KEYS
     return HotKeys(F.broadcast(hot) if few else hot, measured["tasks"])
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys with more rows than a task should take, or None if there are none."""
-    counted = count_keys(rows, keys)
-    return None if counted.where("_tasks > 1").isEmpty() else hot_among(counted)
+    return hot_among(count_keys(rows, keys))
 
 
 def salted_join(

@@ -14,7 +14,7 @@ from hopfare.operators.settlement import (
     stock_on_hand,
     was_cancelled,
 )
-from hopfare.runtime import materialize
+from hopfare.runtime import concurrently, materialize
 from hopfare.schemas import STOCK_KEY, WEIGHT_FEE
 
 _FEE_STEPS_PER_UNIT = 10**WEIGHT_FEE.scale
@@ -36,13 +36,16 @@ def cheapest_offers(orders: DataFrame, stock: DataFrame, market: Marketplace) ->
     )
     orders = orders.where(has_valid_quantity() & F.isnotnull("id_product"))
     needs = join_user(orders, market.users).withColumnRenamed("user_neighborhood_id", "source")
-    best = best_suppliers(market.network, needs, offers)
+    best, priced = concurrently(
+        orders.sparkSession,
+        lambda: best_suppliers(market.network, needs, offers),
+        lambda: price_orders(orders, market),
+    )
 
     signed_fee = (F.col("rate").cast("decimal(10,0)") / _FEE_STEPS_PER_UNIT).cast(WEIGHT_FEE)
     fee = delivery_fee(F.abs("weight"), F.col("quantity"), signed_fee, F.col("supplier_hops"))
     return (
-        price_orders(orders, market)
-        .withColumnRenamed("user_neighborhood_id", "source")
+        priced.withColumnRenamed("user_neighborhood_id", "source")
         .join(best, NEED)
         .withColumn("best_price", total_price(goods_value(), fee))
         .selectExpr(

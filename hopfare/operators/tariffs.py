@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from hopfare.functions.cache import SEPARATOR, last_entry, parse_exact_decimal
+from hopfare.functions.cache import SEPARATOR, build_key, last_entry, parse_exact_decimal
 from hopfare.operators.enrich import PARTIES
 from hopfare.operators.quoting import Marketplace, apply_tariff, join_distance
 from hopfare.operators.timeline import Timeline, as_of, running_max, running_sum
@@ -110,8 +110,7 @@ def _cached_on_arrival(orders: DataFrame, writes: DataFrame, entity: str) -> Dat
     stamped = [f"if({name} IS NULL, NULL, struct(seq, {name})) AS {name}" for name in fields]
     changes = changes.dropna(how="all", subset=list(fields))
     changes = changes.selectExpr(key, "written_at AS received_at", "seq", *stamped)
-    probes = orders.select(key, "received_at", "seq")
-    probes = probes.join(changes.select(key).distinct(), key, "left_semi")
+    probes = orders.select(key, "received_at", "seq").dropna(subset=key)
     latest = {name: running_max(name) for name in fields}
     return (
         as_of(probes, changes, [key], "received_at", "seq", **latest)

@@ -44,8 +44,7 @@ def publish_lookup_cache(spark: SparkSession, source: str, output: str | None =
     """
     tables = Tables(spark, source)
     records = union_all(to_records(name, tables[name]) for name in MASTER_KEYS)
-    by_key = records.repartition("cache_key").sortWithinPartitions("cache_key")
-    return Output(spark, output).publish("lookup_cache", by_key)
+    return Output(spark, output).publish("lookup_cache", records.sortWithinPartitions("cache_key"))
 
 
 def orderable_ids(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that learn from the order logs. Predictions are judged on the logs' last two weeks."""
+"""Jobs that learn from the order logs. Predictions are measured on the logs' last two weeks."""
 
 from pyspark.sql import DataFrame, SparkSession
 

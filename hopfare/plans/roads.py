@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopfare.graph.links import (
     canonical_links,
+    check_proposals,
     join_ends,
-    judge_proposals,
     project_edges,
     screen_appends,
     symmetric_edges,
@@ -63,7 +63,7 @@ def canonical_edges(spark: SparkSession, source: str) -> DataFrame:
 def check_proposed_links(spark: SparkSession, source: str) -> DataFrame:
     """Which proposed links exist already, in either direction, and with what distances."""
     tables = Tables(spark, source)
-    return judge_proposals(tables["new_links"], tables["neighborhoods"], tables["neighbors"])
+    return check_proposals(tables["new_links"], tables["neighborhoods"], tables["neighbors"])
 
 
 def degree_profile(spark: SparkSession, source: str) -> DataFrame:

@@ -32,13 +32,18 @@ def rows_per_task(spark: SparkSession) -> int:
     return rows
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hopfare-"))
     return context.getCheckpointDir()

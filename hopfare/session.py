@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one lets time filters skip whole Parquet row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch uses more generated classes than the default keeps, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows plan building tenfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

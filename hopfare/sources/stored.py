@@ -1,6 +1,6 @@
 """Result tables that can be replaced, appended to and upserted, and that survive a stopped job."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,20 +84,12 @@ class StoredTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows as of ``version``, by default the latest."""
-        commits = self._folder.live(version)
-        if self.keys and len(commits) > 1:
-            oldest, newer = self._scan(commits[:1]), self._scan(commits[1:])
-            untouched = oldest.join(newer, self.keys, "left_anti")
-            if len(commits) > 2:
-                newer = first_per_key(newer, self.keys, [F.desc("commit")])
-            rows = newer.unionByName(untouched).drop("commit")
-        else:
-            rows = self._scan(commits).drop("commit")
-        return rows.where(f"({self._deleted_if}) IS NOT TRUE") if self._deleted_if else rows
+        return self._resolve(version, self._scan)
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows whose keys occur in ``wanted``. Spark applies this before it merges commits."""
-        return self.read(version).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        """The rows whose keys occur in ``wanted``. The others are dropped as they are scanned."""
+        keys = wanted.select(*self.keys).distinct()
+        return self._resolve(version, lambda part: self._scan(part).join(keys, self.keys, "semi"))
 
     def versions_after(self, version: int | None) -> list[int]:
         """The table's later versions, oldest first; all of them after None."""
@@ -127,6 +119,19 @@ class StoredTable:
             rows.write.save(path, self._format, partitionBy=self._partition_by or None)
         self._schema = self._schema or rows.schema
 
+    def _resolve(self, version: int | None, scan: Callable[[list[Commit]], DataFrame]) -> DataFrame:
+        """Keep the latest row of each key. The oldest commit, which is the large one, isn't sorted."""
+        commits = self._folder.live(version)
+        if self.keys and len(commits) > 1:
+            newer = scan(commits[1:])
+            untouched = scan(commits[:1]).join(self._scan(commits[1:]), self.keys, "left_anti")
+            if len(commits) > 2:
+                newer = first_per_key(newer, self.keys, [F.desc("commit")])
+            rows = newer.unionByName(untouched).drop("commit")
+        else:
+            rows = scan(commits).drop("commit")
+        return rows.where(f"({self._deleted_if}) IS NOT TRUE") if self._deleted_if else rows
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits and self._schema is None:
             raise FileNotFoundError(f"No table has been committed at {self._folder.path}")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hopfare.runtime import scratch_scope
+from hopfare.runtime import is_local, scratch_scope
 from hopfare.sources.stored import Output
 
 # State grows with the logs, so it is kept on the executors' disks and not on their heaps.
@@ -41,11 +41,15 @@ class StreamJob(NamedTuple):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session lacks, for as long as a query takes to copy them."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Each shuffle partition gets a state store, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                spark.conf.set(name, STATE_DEFAULTS[name])
+                spark.conf.set(name, defaults[name])
             yield
         finally:
             for name in unset:

@@ -93,13 +93,14 @@ def start_worker(
 
     def write(batch: DataFrame, version: int) -> None:
         parsed = materialize(batch)
-        quotes = answer_messages(parsed.where(task == QUOTE_TASK), current_market())
-        decisions = parsed.where(task == SETTLE_TASK)
-        handled = [
-            quotes.withColumnRenamed("quote_status", "outcome"),
-            settle_parsed(decisions, balances.before(version, decisions)),
-            parsed.where(~known).select("seq", "task", "id", reason.alias("outcome")),
-        ]
+        asked, decided = parsed.where(task == QUOTE_TASK), parsed.where(task == SETTLE_TASK)
+        quotes, settled = concurrently(
+            output.spark,
+            lambda: answer_messages(asked, current_market()),
+            lambda: settle_parsed(decided, balances.before(version, decided)),
+        )
+        unknown = parsed.where(~known).select("seq", "task", "id", reason.alias("outcome"))
+        handled = [quotes.withColumnRenamed("quote_status", "outcome"), settled, unknown]
         done = outcomes.append(union_all(handled), version).added_in(version)
         refused = parsed.withColumn("reason", reason).dropna(subset="reason")
         concurrently(
