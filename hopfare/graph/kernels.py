@@ -79,8 +79,10 @@ class Area:
             starts = np.arange(len(chosen)) * self.size + chosen
             yield starts, rows.slice(low, high - low), (lane[low:high] - first) * self.size
 
-    def levels(self, starts: np.ndarray, radius: np.ndarray | None = None) -> Iterator[Level]:
-        """Search breadth first from each start cell, at most its ``radius`` far if one is given."""
+    def levels(
+        self, starts: np.ndarray, radius: np.ndarray | None = None, targets: np.ndarray | None = None
+    ) -> Iterator[Level]:
+        """Search breadth first from each start cell, up to its ``radius`` or its last target cell."""
         ticket = np.zeros(len(starts) * self.size, np.int32)
         ticket[starts] = 1
         level = Level(0, starts, starts[:0], starts[:0], starts[:0])
@@ -89,6 +91,10 @@ class Area:
             cells = level.cells
             if radius is not None:
                 cells = cells[radius[cells // self.size] > level.hops]
+            if targets is not None:
+                targets = targets[ticket[targets] == 0]
+                missing = np.bincount(targets // self.size, minlength=len(starts))
+                cells = cells[missing[cells // self.size] > 0]
             before, edge, after = self.step(cells)
             fresh = np.flatnonzero(ticket[after] == 0)
             after = after[fresh]
@@ -96,10 +102,10 @@ class Area:
             once = after[ticket[after] == fresh + 1]
             level = Level(level.hops + 1, once, before[fresh], edge[fresh], after)
 
-    def hops(self, starts: np.ndarray) -> np.ndarray:
-        """The fewest links to every cell."""
+    def hops(self, starts: np.ndarray, targets: np.ndarray | None = None) -> np.ndarray:
+        """The fewest links to every cell, or at least to the ``targets``."""
         best = np.full(len(starts) * self.size, UNREACHED)
-        for level in self.levels(starts):
+        for level in self.levels(starts, targets=targets):
             best[level.cells] = level.hops
         return best
 
@@ -145,6 +151,7 @@ def label_areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def all_distances(area: Area, sources: pa.Table, weighted: bool) -> Iterator[Columns]:
+    """The distance from each source to every neighborhood that it reaches."""
     for starts, _, _ in area.sweeps(sources):
         distance = area.road_length(starts) if weighted else area.hops(starts)
         reached = np.flatnonzero(distance != UNREACHED)
@@ -156,6 +163,7 @@ def all_distances(area: Area, sources: pa.Table, weighted: bool) -> Iterator[Col
 
 
 def hops_by_place(area: Area, sources: pa.Table) -> Iterator[Columns]:
+    """Every neighborhood with a list of its hops to the sources."""
     for starts, _, _ in area.sweeps(sources):
         hops = area.hops(starts).reshape(len(starts), area.size).T.ravel()
         source = area.ids.take(np.tile(starts % area.size, area.size))
@@ -165,32 +173,37 @@ def hops_by_place(area: Area, sources: pa.Table) -> Iterator[Columns]:
 
 
 def trip_distances(area: Area, trips: pa.Table, weighted: bool) -> Iterator[Columns]:
+    """The distance of each trip from ``source`` to ``id`` that has a route."""
     for starts, rows, origin in area.sweeps(trips):
-        distance = area.road_length(starts) if weighted else area.hops(starts)
-        found = distance[origin + area.index(rows["id"])]
+        targets = origin + area.index(rows["id"])
+        found = (area.road_length(starts) if weighted else area.hops(starts, targets))[targets]
         rows = rows.filter(found != UNREACHED)
         yield {"source": rows["source"], "id": rows["id"], "distance": found[found != UNREACHED]}
 
 
-def _search_tree(area: Area, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _search_tree(
+    area: Area, starts: np.ndarray, targets: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Each cell's hops, and the lowest cell from which a shortest route enters it."""
     hops, parent = np.full((2, len(starts) * area.size), UNREACHED)
     parent[starts] = starts
-    for level in area.levels(starts):
+    for level in area.levels(starts, targets=targets):
         hops[level.cells] = level.hops
         np.minimum.at(parent, level.after, level.before)
     return hops, parent
 
 
 def spanning_tree(area: Area, root: pa.Table) -> Iterator[Columns]:
+    """Every neighborhood but the root, with the next one on its way there."""
     hops, parent = _search_tree(area, area.index(root["source"]))
     yield {"id": area.ids.filter(hops > 0), "parent": area.ids.take(parent[hops > 0])}
 
 
 def trip_routes(area: Area, trips: pa.Table) -> Iterator[Columns]:
+    """The stops of each trip, filled in from its far end."""
     for starts, swept, origin in area.sweeps(trips):
-        hops, parent = _search_tree(area, starts)
         targets = origin + area.index(swept["id"])
+        hops, parent = _search_tree(area, starts, targets)
         at_once = max(1, CELLS_AT_ONCE // (hops[targets].max() + 1))
         for first in range(0, len(targets), at_once):
             rows, cells = swept.slice(first, at_once), targets[first : first + at_once]
@@ -205,15 +218,17 @@ def trip_routes(area: Area, trips: pa.Table) -> Iterator[Columns]:
 
 
 def link_loads(area: Area, trips: pa.Table) -> Iterator[Columns]:
+    """The trips on each used link, shared out in proportion to the number of shortest routes."""
     load = np.zeros(len(area.links))
     for starts, rows, origin in area.sweeps(trips):
-        levels = list(area.levels(starts))
+        targets = origin + area.index(rows["id"])
+        levels = list(area.levels(starts, targets=targets))
         log_routes = np.full(len(starts) * area.size, -np.inf)
         log_routes[starts] = 0
         for level in levels:
             np.logaddexp.at(log_routes, level.after, log_routes[level.before])
         arriving = np.zeros(len(log_routes))
-        np.add.at(arriving, origin + area.index(rows["id"]), rows["trips"].to_numpy())
+        np.add.at(arriving, targets, rows["trips"].to_numpy())
         for _, _, before, edge, after in reversed(levels):
             flow = arriving[after] * np.exp(log_routes[before] - log_routes[after])
             np.add.at(arriving, before, flow)
@@ -223,6 +238,7 @@ def link_loads(area: Area, trips: pa.Table) -> Iterator[Columns]:
 
 
 def nearest_labels(area: Area, seeds: pa.Table, keep: int) -> Iterator[Columns]:
+    """Spread the seeds' labels; a neighborhood takes and passes on the first ``keep`` of them."""
     seeds = seeds.sort_by("label")
     kept, held = np.full((area.size, keep), -1), np.zeros(area.size, np.int64)
     distance = np.zeros_like(kept)
@@ -248,6 +264,7 @@ def nearest_labels(area: Area, seeds: pa.Table, keep: int) -> Iterator[Columns]:
 
 
 def customer_rings(area: Area, sources: pa.Table) -> Iterator[Columns]:
+    """The customers at each distance from each source, and those whose nearest store is as far."""
     customers, nearest = area.values("customers"), area.values("nearest")
     for starts, rows, _ in area.sweeps(sources):
         rings = []
@@ -266,6 +283,7 @@ def customer_rings(area: Area, sources: pa.Table) -> Iterator[Columns]:
 
 
 def site_savings(area: Area, homes: pa.Table) -> Iterator[Columns]:
+    """The hops that a store in each neighborhood would save the homes that have it in radius."""
     saved = np.zeros(area.size, np.int64)
     for starts, rows, _ in area.sweeps(homes):
         customers, radius = rows["customers"].to_numpy(), rows["radius"].to_numpy()
@@ -276,6 +294,7 @@ def site_savings(area: Area, homes: pa.Table) -> Iterator[Columns]:
 
 
 def best_offers(area: Area, needs: pa.Table) -> Iterator[Columns]:
+    """For each need, the number of offers with enough on hand, and the cheapest of them."""
     offers = area.links.filter(area.links["id_store"].is_valid())
     offers = offers.sort_by([("id_product", "ascending"), ("id_store", "ascending")])
     products, sellers = pc.value_counts(offers["id_product"]).flatten()

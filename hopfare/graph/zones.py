@@ -30,8 +30,9 @@ def plan_zones(
     homes = join_user(orders, users).groupBy(F.col("user_neighborhood_id").alias("id"))
     volumes = network.places.join(homes.agg(F.count("*").alias("orders")), "id", "left").fillna(0)
     volumes = materialize(volumes)
+    sources = volumes.withColumnRenamed("id", "source")
     by_districts = partial(_zone_districts, zone_size=zone_size)
-    zoned = materialize(_zone(network, volumes.withColumnRenamed("id", "source"), zone_size, by_districts))
+    zoned = materialize(_zone(network, sources, zone_size, by_districts))
 
     borders = (
         symmetric_edges(network.roads)

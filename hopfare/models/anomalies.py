@@ -75,7 +75,7 @@ def score_customers(activity: DataFrame, threshold: float) -> DataFrame:
     for signal, (events, chances) in SIGNALS.items():
         rate = ((totals[events] or 0) + 0.5) / ((totals[chances] or 0) + 1)
         scores[f"{signal}_score"] = _excess(events, chances, rate)
-    strongest = F.greatest(*[F.struct(F.col(f"{s}_score").alias("score"), F.lit(s).alias("signal")) for s in SIGNALS])
+    strongest = F.greatest(*[F.expr(f"({s}_score AS score, '{s}' AS signal)") for s in SIGNALS])
     return (
         activity.withColumns(scores)
         .withColumn("score", F.sqrt(sum(F.pow(name, 2) for name in scores)))

@@ -113,7 +113,9 @@ def likely_ids(unresolved: DataFrame, listed: DataFrame) -> DataFrame:
     def core(name: str) -> Column:
         return F.regexp_replace(name, r"^\s*0*|\s+\z", "").alias("core")
 
-    matches = listed.groupBy("entity", core("id")).agg(F.min("id").alias("likely_id"), F.count("*").alias("ids"))
+    matches = listed.groupBy("entity", core("id")).agg(
+        F.min("id").alias("likely_id"), F.count("*").alias("ids")
+    )
     unambiguous = materialize(matches.where("ids = 1 AND core <> ''"))
     joined = unresolved.select("*", core("referenced_id")).join(unambiguous, ["entity", "core"])
     return joined.select("seq", "entity", "id", "referenced_id", "likely_id")

@@ -55,7 +55,8 @@ def refresh_hops_after_new_links(
 ) -> DataFrame:
     """Merge into ``hops`` the distances that the proposed links shorten or open up, and list them.
 
-    The table starts as that of the stored roads, and the list always compares with that start.
+    The list compares with the table for the stored roads, which ``landmark_hops`` leaves in the
+    same ``output``. It is computed here if it is missing.
     """
     tables = Tables(spark, source)
     before, stores = road_network(tables), tables["stores"]
@@ -64,9 +65,10 @@ def refresh_hops_after_new_links(
     hops = Output(spark, output).table("hops", schema, keys=keys)
     if hops.version is None:
         hops.create(landmark_distances(before, stores))
-    changes = materialize(shortened_hops(hops.read(version=0), before, after, stores))
-    # Against the untouched table every change is known to differ, which saves comparing again.
-    write = hops.upsert if hops.version == 0 else hops.merge
+    computed = hops.last_replaced()
+    changes = materialize(shortened_hops(hops.read(computed), before, after, stores))
+    # Against an untouched table every change is known to differ, which saves comparing again.
+    write = hops.upsert if hops.version == computed else hops.merge
     write(changes.selectExpr(*keys, "new_hops AS hops"))
     return changes
 

@@ -79,7 +79,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     sizes, where estimates would grow with every pass of a loop.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    # Dictionaries cost time, and can shrink millions of rows to a size that Spark would broadcast.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

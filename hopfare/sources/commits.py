@@ -57,6 +57,15 @@ class CommitFolder:
         start = max((place for place, commit in enumerate(commits) if commit.full), default=0)
         return commits[start:]
 
+    def superseded_paths(self) -> list[str]:
+        """The subfolders that a retention job may remove.
+
+        The version before the latest is spared: a restarted stream reads it again.
+        """
+        older = [commit for commit in self.commits if commit.version < self.version]
+        needed = self.live(older[-1].version) if older else []
+        return [commit.path for commit in older if commit not in needed]
+
     @contextmanager
     def commit(self, full: bool, version: int | None = None) -> Iterator[str]:
         """Yield a new path to write to, and commit it if the block ends without an error."""

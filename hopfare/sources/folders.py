@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,9 +25,18 @@ class Folder:
         """The bytes stored under this path."""
         return self._system.getContentSummary(self._root).getLength()
 
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._hadoop_path(self._root, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file. Fails if it exists."""
+        with closing(self._system.create(self._hadoop_path(self._root, name), False)) as stream:
+            stream.write(text.encode())
+
     def touch(self, name: str) -> None:
-        """Create an empty file. Fails if it exists."""
-        self._system.create(self._hadoop_path(self._root, name), False).close()
+        """Create an empty file, which is either there or not on every file system."""
+        self.write_text(name, "")
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._system.setTimes(self._hadoop_path(self._root, name), epoch_millis, -1)

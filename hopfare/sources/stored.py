@@ -1,6 +1,8 @@
 """Result tables that can be replaced, appended to and upserted, and that survive a stopped job."""
 
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,36 +11,45 @@ from pyspark.sql.types import StructType
 from hopfare.operators.skew import first_per_key
 from hopfare.runtime import materialize_counted, scratch_path
 from hopfare.sources.commits import Commit, CommitFolder
+from hopfare.sources.folders import Folder
 
 # A keyed table is rewritten whole after this many upserts, which keeps reading it cheap.
 UPSERTS_BETWEEN_REWRITES = 16
 
+_DESCRIPTION = "_table.json"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are kept.
+
+    With ``keys``, a row in a later commit replaces the row with the same key in earlier ones, or
+    deletes it if it meets the SQL condition ``deleted_if``.
+    """
+
+    keys: Sequence[str] = ()
+    deleted_if: str = "false"
+    partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
+
 
 class StoredTable:
-    """A table kept as a folder of commits.
+    """A table kept as a folder of commits. Written rows are cut and cast to its schema.
 
-    With a ``schema``, written rows are cut and cast to it. With ``keys``, a row in a later commit
-    replaces the row with the same key in earlier ones, or deletes it if it meets ``deleted_if``.
     Writes that carry a ``version`` happen once: repeating one after a restart does nothing.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str | None = None,
-        keys: Sequence[str] = (),
-        deleted_if: str | None = None,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ):
-        self._spark = spark
-        self._folder = CommitFolder(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._deleted_if = deleted_if
-        self.keys = list(keys)
-        self._partition_by = list(partition_by)
-        self._format = file_format
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, **layout):
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema, self.layout = declared.toNullable(), Layout(**layout)
+        self._spark, self._folder = spark, CommitFolder(spark, path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """An existing table, with the schema and layout that it was last written with."""
+        latest = Folder(spark, CommitFolder(spark, path).latest_path())
+        description = json.loads(latest.read_text(_DESCRIPTION))
+        return cls(spark, path, StructType.fromJson(description.pop("schema")), **description)
 
     @property
     def version(self) -> int | None:
@@ -49,6 +60,16 @@ class StoredTable:
         """Whether the table has reached ``version``."""
         return version is not None and self.version is not None and version <= self.version
 
+    def versions_after(self, version: int | None) -> list[int]:
+        """The table's later versions, oldest first; all of them after None."""
+        versions = {commit.version for commit in self._folder.commits}
+        return sorted(later for later in versions if version is None or later > version)
+
+    def last_replaced(self) -> int | None:
+        """The latest version that was made by :meth:`create` or :meth:`replace`."""
+        added = {commit.version for commit in self._folder.commits if not commit.full}
+        return max(set(self.versions_after(None)) - added, default=None)
+
     def create(self, rows: DataFrame) -> "StoredTable":
         """Store ``rows`` as version 0, unless the table exists."""
         return self if self.has(0) else self.replace(rows)
@@ -66,8 +87,8 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> "StoredTable":
         """Add or replace rows by key. ``rows`` must hold each key once, and no null key."""
-        if not self.keys:
-            raise ValueError(f"{self._folder.path} was opened without keys")
+        if not self.layout.keys:
+            raise ValueError(f"{self._folder.path} has no keys to upsert by")
         self.append(rows, version)
         if sum(not commit.full for commit in self._folder.live()) >= UPSERTS_BETWEEN_REWRITES:
             self._write(self.read(), full=True, version=self.version)
@@ -75,10 +96,8 @@ class StoredTable:
 
     def merge(self, rows: DataFrame) -> "StoredTable":
         """Upsert only the rows that differ from the stored ones; write nothing if none does."""
-        if self.version is None:
-            return self.replace(rows)
-        stored = self.read().select(*[F.col(name).alias(f"stored_{name}") for name in rows.columns])
-        same = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in rows.columns]
+        stored = self.read().toDF(*[f"stored_{name}" for name in self.schema.names])
+        same = F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in self.schema.names))
         changed, count = materialize_counted(rows.join(stored, same, "left_anti"))
         return self.upsert(changed) if count else self
 
@@ -88,62 +107,39 @@ class StoredTable:
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows whose keys occur in ``wanted``. The others are dropped as they are scanned."""
-        keys = wanted.select(*self.keys).distinct()
-        return self._resolve(version, lambda part: self._scan(part).join(keys, self.keys, "semi"))
-
-    def versions_after(self, version: int | None) -> list[int]:
-        """The table's later versions, oldest first; all of them after None."""
-        versions = {commit.version for commit in self._folder.commits}
-        return sorted(later for later in versions if version is None or later > version)
+        keys = wanted.select(*self.layout.keys).distinct()
+        return self._resolve(version, lambda part: self._scan(part).join(keys, keys.columns, "semi"))
 
     def added_in(self, *versions: int) -> DataFrame:
         """The rows that these appends or upserts wrote."""
         commits = [c for c in self._folder.commits if c.version in versions and not c.full]
-        return self._scan(commits).drop("commit")
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that a retention job may remove.
-
-        The version before the latest is spared: a restarted stream reads it again.
-        """
-        if self.version is None:
-            return []
-        needed = {*self._folder.live(), *self._folder.live(self.version - 1)}
-        older = [commit for commit in self._folder.commits if commit.version < self.version]
-        return [commit.path for commit in older if commit not in needed]
+        return self._scan(commits).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, full: bool, version: int | None = None) -> None:
-        if self._schema is not None:
-            rows = rows.to(self._schema.toNullable())
+        description = json.dumps({"schema": self.schema.jsonValue(), **asdict(self.layout)})
+        writer = rows.to(self.schema).write.partitionBy(*self.layout.partition_by)
         with self._folder.commit(full, version) as path:
-            rows.write.save(path, self._format, partitionBy=self._partition_by or None)
-        self._schema = self._schema or rows.schema
+            writer.save(path, self.layout.file_format)
+            Folder(self._spark, path).write_text(_DESCRIPTION, description)
 
     def _resolve(self, version: int | None, scan: Callable[[list[Commit]], DataFrame]) -> DataFrame:
-        """Keep the latest row of each key. The oldest commit, which is the large one, isn't sorted."""
-        commits = self._folder.live(version)
-        if self.keys and len(commits) > 1:
+        """Keep the latest row of each key, without sorting the oldest and largest commit."""
+        commits, keys = self._folder.live(version), list(self.layout.keys)
+        if keys and len(commits) > 1:
             newer = scan(commits[1:])
-            untouched = scan(commits[:1]).join(self._scan(commits[1:]), self.keys, "left_anti")
+            untouched = scan(commits[:1]).join(self._scan(commits[1:]), keys, "left_anti")
             if len(commits) > 2:
-                newer = first_per_key(newer, self.keys, [F.desc("commit")])
-            rows = newer.unionByName(untouched).drop("commit")
+                newer = first_per_key(newer, keys, [F.desc("commit")])
+            rows = newer.unionByName(untouched)
         else:
-            rows = scan(commits).drop("commit")
-        return rows.where(f"({self._deleted_if}) IS NOT TRUE") if self._deleted_if else rows
+            rows = scan(commits)
+        return rows.where(f"({self.layout.deleted_if}) IS NOT TRUE").select(*self.schema.names)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits and self._schema is None:
-            raise FileNotFoundError(f"No table has been committed at {self._folder.path}")
-        paths = [commit.path for commit in commits]
+        """The commits' rows. Spark adds each folder's name as the partition column ``commit``."""
         options = {"basePath": self._folder.path} if commits else {}
-        rows = self._spark.read.load(paths, self._format, self._schema, **options)
-        if "commit" not in rows.columns:
-            return rows.withColumn("commit", F.lit(""))
-        if self._partition_by and self._schema is not None:
-            # Spark moves partition columns to the end.
-            return rows.select(*self._schema.names, "commit")
-        return rows
+        paths = [commit.path for commit in commits]
+        return self._spark.read.load(paths, self.layout.file_format, self.schema, **options)
 
 
 class Output:
@@ -156,14 +152,18 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, schema: StructType | str | None = None, **layout) -> StoredTable:
-        """Open a table; ``layout`` takes the other arguments of :class:`StoredTable`."""
+    def table(self, name: str, schema: StructType | str, **layout) -> StoredTable:
+        """Declare a table to write to; ``layout`` takes the fields of :class:`Layout`."""
         return StoredTable(self.spark, self.path(name), schema, **layout)
 
     def lines(self, name: str) -> StoredTable:
-        """Open a table of one string column, stored as one line of text per row."""
+        """Declare a table of one string column ``value``, stored as one line of text per row."""
         return self.table(name, "value string", file_format="text")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return what was stored."""
-        return self.table(name).replace(rows).read()
+        return self.table(name, rows.schema).replace(rows).read()
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table that some job has stored here."""
+        return StoredTable.open(self.spark, self.path(name)).read()

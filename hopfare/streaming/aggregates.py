@@ -25,7 +25,7 @@ def _store_updates(
         if table.has(version):
             # Spark saves a batch's state as a side effect of computing it, so it can't be skipped.
             batch.write.format("noop").mode("append").save()
-        elif table.keys:
+        elif table.layout.keys:
             table.upsert(batch, version)
         else:
             table.append(batch, version)

@@ -18,8 +18,6 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # Replays of the small logs then cut their batches at the same rows every time.
-            "spark.sql.execution.rangeExchange.sampleSizePerPartition": "1000",
             # A zone with daylight saving and an odd offset exposes anything that isn't in UTC.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         },

@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from hopfare.plans import cache, master_data, orders, roads, routing, settlement
-from hopfare.schemas import MASTER_KEYS, STOCK_KEY
+from hopfare.schemas import MASTER_KEYS
+from hopfare.sources.commits import CommitFolder
 from hopfare.sources.snapshot import DuplicateKeyError, current_snapshot
 from hopfare.sources.stored import Output
 from hopfare.sources.tables import Tables
@@ -47,7 +48,7 @@ def test_every_proposed_link_is_appended_or_rejected(spark, tmp_path, output):
     links = roads.append_new_links(spark, source, output.folder)
     assert_rows(links, [("a", "b", 9, False), ("b", "a", 2, True)])
     assert_rows(
-        output.table("rejected_links").read(),
+        output.read("rejected_links"),
         [
             ("a", "b", 1, 1, "key_exists"),
             ("b", "a", 5, 1, "repeated_in_batch"),
@@ -59,16 +60,19 @@ def test_every_proposed_link_is_appended_or_rejected(spark, tmp_path, output):
 
 def test_the_stored_graph_keeps_lone_places_and_sets_dangling_links_aside(spark, awkward, output):
     roads.build_route_graph(spark, awkward, output.folder)
-    assert_matches_sql(output.table("vertices").read(), awkward, "FROM neighborhoods")
+    assert_matches_sql(output.read("vertices"), awkward, "FROM neighborhoods")
     dangling = "FROM neighbors WHERE 'nowhere' IN (neighborhood1_id, neighborhood2_id)"
-    assert_rows(output.table("dangling_links").read(), sql_rows(awkward, dangling))
+    assert_rows(output.read("dangling_links"), sql_rows(awkward, dangling))
 
 
-def test_a_refreshed_distance_table_equals_one_computed_afresh(spark, tmp_path, awkward, output):
-    routing.refresh_hops_after_new_links(spark, awkward, output.folder)
+def test_refreshed_distances_equal_those_computed_afresh(spark, tmp_path, empty, awkward, output):
+    for source in (empty, awkward):
+        routing.landmark_hops(spark, source, output.folder)
+    changes = routing.refresh_hops_after_new_links(spark, awkward, output.folder)
+    assert_matches_sql(changes, awkward, STATEMENTS["refresh_hops_after_new_links"])
     tables = awkward_tables()
     opened = write_tables(tmp_path, **tables | {"neighbors": tables["neighbors"] + tables["new_links"]})
-    stored = output.table("hops", keys=["id", "landmark"]).read()
+    stored = output.read("hops")
     assert_matches_sql(stored, opened, STATEMENTS["landmark_hops"])
 
 
@@ -78,12 +82,13 @@ def test_overlapping_cache_logs_are_applied_once(spark, tmp_path, awkward, outpu
         source = write_tables(tmp_path / name, cache_writes=part)
         records = cache.upsert_cache_records(spark, source, output.folder)
     assert_matches_sql(records, awkward, STATEMENTS["upsert_cache_records"])
-    unreadable = output.table("unreadable_values").read().select("bytes").distinct()
+    unreadable = output.read("unreadable_values").select("bytes").distinct()
     assert_rows(unreadable, [[b"\xff"], [b"\xed\xa0\x80"]])
 
 
 def test_refused_stock_writes_come_with_their_reason(spark, tmp_path, output):
-    counts = [("tea:shop", b"5"), ("shop:tea", b"5"), ("tea:inn", b"5"), ("tea:shop", b"x"), ("tea", b"5")]
+    counts = [("tea:shop", b"5"), ("shop:tea", b"5"), ("tea:inn", b"5")]
+    counts += [("tea:shop", b"many"), ("tea", b"5")]
     source = write_tables(
         tmp_path,
         products=[("tea", None, None, None)],
@@ -96,7 +101,7 @@ def test_refused_stock_writes_come_with_their_reason(spark, tmp_path, output):
     merged = cache.merge_stock_recounts(spark, source, output.folder)
     assert_rows(merged, [("tea", "shop", 5, None, "inserted")])
     reasons = ["unknown_product", "unknown_store", "unreadable_quantity", "malformed_key"]
-    refused = output.table("refused_stock_writes").read().select("seq", "reason")
+    refused = output.read("refused_stock_writes").select("seq", "reason")
     assert_rows(refused, list(enumerate(reasons, start=1)))
 
 
@@ -107,17 +112,17 @@ def test_settling_messages_stores_stock_and_quarantine(spark, awkward, output):
         SELECT id_product, id_store, coalesce(min(stock_after), min(stock.quantity))
         FROM stock LEFT JOIN ({outcomes} JOIN ({STATEMENTS["parse_order_messages"]}) USING (seq))
         USING (id_product, id_store) GROUP BY ALL"""
-    assert_rows(output.table("stock").read(), sql_rows(awkward, left))
+    assert_rows(output.read("stock"), sql_rows(awkward, left))
     unreadable = f"""SELECT seq, body FROM queue_messages JOIN {outcomes} USING (seq)
                      WHERE outcome = 'malformed'"""
-    assert_matches_sql(output.table("quarantine").read(), awkward, unreadable)
+    assert_matches_sql(output.read("quarantine"), awkward, unreadable)
 
 
 def test_the_lifecycle_takes_from_stock_what_it_fulfils(spark, awkward, output):
     final = orders.order_lifecycle(spark, awkward, output.folder)
     [(taken,)] = final.where("outcome = 'fulfilled'").selectExpr("sum(quantity)").collect()
     expected = sql_rows(awkward, f"SELECT count(*), sum(quantity) - {taken} FROM stock")
-    assert_rows(output.table("stock").read().selectExpr("count(*)", "sum(quantity)"), expected)
+    assert_rows(output.read("stock").selectExpr("count(*)", "sum(quantity)"), expected)
 
 
 def test_days_can_be_settled_in_any_number_of_runs(spark, awkward, output):
@@ -125,7 +130,7 @@ def test_days_can_be_settled_in_any_number_of_runs(spark, awkward, output):
         ledger = settlement.settle_days(spark, awkward, output.folder, last_day)
     statement = STATEMENTS["incremental_daily_settlement"]
     assert_matches_sql(ledger, awkward, statement)
-    assert len(output.table("ledger").versions_after(None)) == 3
+    assert len(CommitFolder(spark, output.path("ledger")).commits) == 3
     left = f"""SELECT id_product, id_store, coalesce(min(closing_quantity), min(quantity))
                FROM stock LEFT JOIN ({statement}) USING (id_product, id_store) GROUP BY ALL"""
-    assert_rows(output.table("stock", keys=STOCK_KEY).read(), sql_rows(awkward, left))
+    assert_rows(output.read("stock"), sql_rows(awkward, left))

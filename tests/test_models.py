@@ -48,7 +48,7 @@ def test_approval_is_ranked_well_and_calibrated(spark, source, tmp_path):
     area = (scored.probability.rank()[scored.approved].mean() - (approved + 1) / 2) / declined
     assert area >= 0.67 and scored.probability.between(0, 1).all()
     assert scored.probability.mean() == pytest.approx(scored.approved.mean(), abs=0.05)
-    reported = Output(spark, tmp_path).table("approval_quality").read().first()
+    reported = Output(spark, tmp_path).read("approval_quality").first()
     assert reported.area_under_roc == pytest.approx(area, abs=0.002)
 
 
@@ -71,7 +71,7 @@ def test_forecast_beats_each_stores_mean(spark, source, tmp_path):
 
     squared_error = sum((row.actual - row.forecast) ** 2 for row in rows)
     assert squared_error < sum((r.actual - earlier[r.id_store] / earlier_days) ** 2 for r in rows)
-    reported = Output(spark, tmp_path).table("forecast_error").read().first()
+    reported = Output(spark, tmp_path).read("forecast_error").first()
     assert reported.root_mean_squared_error == pytest.approx((squared_error / len(rows)) ** 0.5)
     assert reported.daily_total_error_share <= 0.2
 
@@ -116,7 +116,7 @@ def test_recommendations_beat_popularity(spark, source, tmp_path):
     hits = sum(bool(later[user].intersection(offered[user])) for user in earlier)
     popular = {user: [p for p in chart if p not in seen][:10] for user, seen in earlier.items()}
     assert hits > 1.1 * sum(bool(later[user].intersection(popular[user])) for user in earlier)
-    assert Output(spark, tmp_path).table("recommendation_hit_rate").read().first().hits == hits
+    assert Output(spark, tmp_path).read("recommendation_hit_rate").first().hits == hits
 
 
 @pytest.mark.parametrize("rows_per_task", [10_000, 5])
@@ -144,7 +144,7 @@ def test_segments_are_tight_and_settled(spark, source, tmp_path):
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert np.choose(segment.astype(int), distances.T).sum() <= 0.5 * (points**2).sum()
     assert (distances.argmin(axis=1) == segment).mean() >= 0.95
-    assert Output(spark, tmp_path).table("segment_centres").read().count() == 5
+    assert Output(spark, tmp_path).read("segment_centres").count() == 5
 
 
 def test_unusual_customers_stand_out(spark, tmp_path):

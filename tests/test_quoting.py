@@ -55,7 +55,7 @@ def test_messages_are_answered_once_or_quarantined(spark, request, tmp_path, tab
         assert json.loads(row.reply, parse_float=Decimal) == sent | changed
 
     folder = Output(spark, tmp_path)
-    assert_rows(folder.lines("replies").read(), [[row.reply] for row in priced])
+    assert_rows(folder.read("replies"), [[row.reply] for row in priced])
     refused = [(row.seq, bodies[row.seq], row.quote_status) for row in rows if row.reply is None]
     assert len(priced) + len(refused) == len(rows)
-    assert_rows(folder.table("quarantine").read(), refused)
+    assert_rows(folder.read("quarantine"), refused)

@@ -19,14 +19,8 @@ STOP = "stopped by the test"
 
 
 def stored_tables(spark, folder: Path) -> dict:
-    """All rows in the live commits of each table, so that anything written twice shows."""
-    output, tables = Output(spark, folder), {}
-    for table in (commits.parent for commits in folder.glob("*/_commits")):
-        if any(table.glob("*/*.txt")):
-            tables[table.name] = bag(output.lines(table.name).read())
-        elif table.name != "snapshot":
-            tables[table.name] = bag(output.table(table.name).read())
-    return tables
+    names = {markers.parent.name for markers in folder.glob("*/_commits")} - {"snapshot"}
+    return {name: bag(Output(spark, folder).read(name)) for name in names}
 
 
 @pytest.fixture(scope="module")

@@ -49,11 +49,10 @@ def test_running_aggregates_equal_plain_windows(skewed):
 def test_as_of_sees_the_events_up_to_and_including_its_time(skewed):
     timed = skewed.withColumn("time", F.expr("seq div 40"))
     probes, events = timed.where("seq % 7 > 0").drop("value"), timed.where("seq % 7 = 0")
-    seen = events.collect()
-    expected = [
-        (probe.seq, max((e.seq for e in seen if e.key == probe.key and e.time <= probe.time), default=None))
-        for probe in probes.collect()
-    ]
+    seen, expected = events.collect(), []
+    for probe in probes.collect():
+        before = [event.seq for event in seen if event.key == probe.key and event.time <= probe.time]
+        expected.append((probe.seq, max(before, default=None)))
     events = events.withColumn("event", F.col("seq"))
     found = as_of(probes, events, ["key"], "time", "seq", latest=running_max("event"))
     assert_rows(found.select("seq", "latest"), expected)

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from hopfare.sources import stored
+from hopfare.sources.commits import CommitFolder
 from hopfare.sources.stored import StoredTable
 from tests.support import assert_rows
 
@@ -23,7 +24,7 @@ def test_a_table_that_was_never_written(spark, tmp_path, reopen):
     assert reopen().version is None
     assert reopen().read().collect() == []
     with pytest.raises(FileNotFoundError):
-        StoredTable(spark, tmp_path).read()
+        StoredTable.open(spark, tmp_path)
 
 
 def test_a_replacement_leaves_a_running_reader_alone(reopen, rows):
@@ -55,7 +56,7 @@ def test_merging_the_same_rows_again_writes_nothing(reopen, rows):
     assert_rows(table.added_in(1), [(2, None), (3, "c")])
 
 
-def test_upserts_and_deletes_survive_rewrites_and_retention(monkeypatch, reopen, rows):
+def test_upserts_and_deletes_survive_rewrites(spark, tmp_path, monkeypatch, reopen, rows):
     monkeypatch.setattr(stored, "UPSERTS_BETWEEN_REWRITES", 3)
     layout = {"keys": ["id"], "deleted_if": "value = 'gone'"}
     states = [{0: "opening", 9: "untouched"}]
@@ -63,8 +64,9 @@ def test_upserts_and_deletes_survive_rewrites_and_retention(monkeypatch, reopen,
     for version in range(1, 8):
         change = {version % 4: "gone" if version % 5 == 0 else f"set in {version}"}
         states.append({id_: v for id_, v in (states[-1] | change).items() if v != "gone"})
-        table = reopen(**layout).upsert(rows(*change.items()), version)
-        removable = {Path(path).name for path in table.superseded_paths()}
+        reopen(**layout).upsert(rows(*change.items()), version)
+        table = StoredTable.open(spark, tmp_path)
+        removable = {Path(path).name for path in CommitFolder(spark, tmp_path).superseded_paths()}
         for needed in (version - 1, version):
             assert_rows(table.read(needed), list(states[needed].items()))
             assert removable.isdisjoint(Path(f).parent.name for f in table.read(needed).inputFiles())

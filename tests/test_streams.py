@@ -8,7 +8,6 @@ import pytest
 
 from hopfare.plans import streams
 from hopfare.runtime import in_background
-from hopfare.schemas import STOCK_KEY
 from hopfare.sources.folders import Folder
 from hopfare.sources.stored import Output
 from hopfare.streaming import inputs
@@ -151,7 +150,7 @@ def test_the_dashboard_follows_orders_and_recounts(spark, tmp_path, feed):
     shown = ["messages", "faulty_messages", "units_sold", "stock_rows_emptied", "stock_writes"]
     expected = [(at(), 3, 1, 12, 1, 0, 0.5), (at(hours=1), 1, 0, 5, 0, 1, 1.0)]
     assert_rows(hourly.select("hour_start", *shown, "fill_rate"), expected)
-    stock = Output(spark, tmp_path / "output").table("stock", keys=STOCK_KEY).read()
+    stock = Output(spark, tmp_path / "output").read("stock")
     assert_rows(stock, [("tea", "shop", 25)])
 
 
