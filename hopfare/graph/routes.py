@@ -6,21 +6,9 @@ from pyspark.sql import functions as F
 from hopfare.graph import kernels
 from hopfare.graph.frontier import CELL, breadth_first, step
 from hopfare.graph.network import RoadNetwork
-from hopfare.operators.enrich import join_store, join_user
 from hopfare.runtime import materialize, union_all
 
 
-def count_trips(orders: DataFrame, users: DataFrame, stores: DataFrame) -> DataFrame:
-    """The number of ``trips`` from each store's neighborhood (``source``) to a customer's (``id``)."""
-    return (
-        join_store(join_user(orders, users), stores)
-        .selectExpr("store_neighborhood_id AS source", "user_neighborhood_id AS id")
-        .dropna()
-        .groupBy(*CELL)
-        .agg(F.count("*").alias("trips"))
-    )
-
-
 def shortest_routes(network: RoadNetwork, trips: DataFrame) -> DataFrame:
     """Add a ``route`` with the fewest hops to each counted trip that has one, both ends included.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopfare.graph import kernels
 from hopfare.graph.frontier import breadth_first
 from hopfare.graph.network import RoadNetwork
-from hopfare.operators.skew import count_keys
+from hopfare.operators.skew import tasks_for
 from hopfare.operators.timeline import as_of, running_min, running_sum
 from hopfare.runtime import concurrently, materialize, materialize_counted, union_all
 
@@ -35,7 +35,8 @@ def best_suppliers(network: RoadNetwork, needs: DataFrame, offers: DataFrame) ->
     )
 
     # An area's offers are cut into parts that fit a task, and its needs visit every part.
-    parts = materialize(count_keys(offers, ["area"]).toDF("area", "parts"))
+    needed = tasks_for(offers.sparkSession, F.count("*"))
+    parts = materialize(offers.groupBy("area").agg(needed.alias("parts")))
     home_part = F.expr("pmod(hash(id_store, id_product), parts)")
     every_part = F.expr("explode(sequence(0, parts - 1))")
 

@@ -27,9 +27,12 @@ def plan_zones(
     Returns each neighborhood's ``town`` and ``zone`` (named by their smallest ids), its customers'
     ``orders``, its ``border_links`` into other zones, and the zone's totals.
     """
-    homes = join_user(orders, users).groupBy(F.col("user_neighborhood_id").alias("id"))
-    volumes = network.places.join(homes.agg(F.count("*").alias("orders")), "id", "left").fillna(0)
-    volumes = materialize(volumes)
+    by_home = (
+        join_user(orders.groupBy("id_user").count(), users)
+        .groupBy(F.col("user_neighborhood_id").alias("id"))
+        .agg(F.sum("count").alias("orders"))
+    )
+    volumes = materialize(network.places.join(by_home, "id", "left").fillna(0))
     sources = volumes.withColumnRenamed("id", "source")
     by_districts = partial(_zone_districts, zone_size=zone_size)
     zoned = materialize(_zone(network, sources, zone_size, by_districts))

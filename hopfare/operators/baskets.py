@@ -22,9 +22,9 @@ def basket_items(requests: DataFrame, products: DataFrame) -> DataFrame:
     return (
         requests.where(has_valid_quantity())
         .dropna(subset=["id_user", "id_store"])
-        .join(products.selectExpr("id AS id_product"), "id_product", "left_semi")
         .select("id_user", "id_store", utc_day("received_at").alias("day"), "id_product")
         .distinct()
+        .join(products.selectExpr("id AS id_product"), "id_product")
     )
 
 

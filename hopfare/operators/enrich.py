@@ -6,6 +6,7 @@ splits the partition of a busy store or product.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # What an order names, each in a column ``id_<party>``.
 PARTIES = ("user", "store", "product")
@@ -57,3 +58,18 @@ def join_parties(
 ) -> DataFrame:
     """Add each order's customer, store and product."""
     return join_product(join_store(join_user(orders, users), stores), products)
+
+
+def count_trips(orders: DataFrame, users: DataFrame, stores: DataFrame) -> DataFrame:
+    """The number of ``trips`` from each store's neighborhood (``source``) to a customer's (``id``).
+
+    Orders are counted by customer and store first, so only those counts go through the joins.
+    """
+    counted = orders.groupBy("id_user", "id_store").count()
+    return (
+        join_store(join_user(counted, users), stores)
+        .selectExpr("store_neighborhood_id AS source", "user_neighborhood_id AS id", "count")
+        .dropna()
+        .groupBy("source", "id")
+        .agg(F.sum("count").alias("trips"))
+    )

@@ -20,10 +20,10 @@ from hopfare.functions.messages import amend_message
 from hopfare.functions.money import base_price, delivery_fee, total_price
 from hopfare.graph.distances import HOPS, ROAD_LENGTH, Metric, trip_distances
 from hopfare.graph.network import RoadNetwork
-from hopfare.operators.enrich import join_parties
+from hopfare.operators.enrich import count_trips, join_parties
 from hopfare.operators.settlement import has_valid_quantity
-from hopfare.operators.skew import count_keys, hot_among, salted_join
-from hopfare.runtime import materialize, materialize_with
+from hopfare.operators.skew import hot_among, salted_join
+from hopfare.runtime import materialize, materialize_with, rows_per_task
 from hopfare.states import PENDING
 
 TRIP = ["store_neighborhood_id", "user_neighborhood_id"]
@@ -37,8 +37,12 @@ class Marketplace(NamedTuple):
     products: DataFrame
     network: RoadNetwork
 
-    def join_to(self, orders: DataFrame) -> DataFrame:
-        return join_parties(orders, self.users, self.stores, self.products)
+    def join_to(self, orders: DataFrame, *metrics: Metric) -> DataFrame:
+        """Add each order's customer, store and product, and its distance by any given metrics."""
+        joined = join_parties(orders, self.users, self.stores, self.products)
+        if not metrics:
+            return joined
+        return join_distance(joined, count_trips(orders, self.users, self.stores), self.network, metrics)
 
 
 def is_priced() -> Column:
@@ -56,18 +60,20 @@ def fee_over(distance: str) -> Column:
 
 
 def join_distance(
-    orders: DataFrame, network: RoadNetwork, metrics: Sequence[Metric] = (HOPS,)
+    orders: DataFrame, trips: DataFrame, network: RoadNetwork, metrics: Sequence[Metric] = (HOPS,)
 ) -> DataFrame:
     """Add the distance from store to customer in a column per metric, null if there is no route.
 
-    Each pair of neighborhoods is measured once, and only if some order travels between them. Counting
-    the pairs also shows which are so busy that their orders have to be dealt out by ``seq``.
+    ``trips`` counts the orders by ``source`` and ``id``. Only those pairs are measured, each once, and
+    the counts show which are so busy that their orders have to be dealt out over several tasks.
     """
-    counted, measured = materialize_with(count_keys(orders, TRIP), hot=F.expr("any(_tasks > 1)"))
-    trips = counted.select(*TRIP).toDF("source", "id")
-    found = [trip_distances(network, trips, metric).toDF(*TRIP, metric) for metric in metrics]
+    trips, measured = materialize_with(trips, busiest=F.max("trips"))
+    pairs = trips.select("source", "id")
+    found = [trip_distances(network, pairs, metric).toDF(*TRIP, metric) for metric in metrics]
     distances = materialize(reduce(lambda left, right: left.join(right, TRIP, "full"), found))
-    return salted_join(orders, distances, TRIP, hot_among(counted) if measured["hot"] else None)
+    any_hot = (measured["busiest"] or 0) > rows_per_task(orders.sparkSession)
+    hot = hot_among(trips.toDF(*TRIP, "count")) if any_hot else None
+    return salted_join(orders, distances, TRIP, hot)
 
 
 def apply_tariff(orders: DataFrame, metric: Metric = HOPS) -> DataFrame:
@@ -106,7 +112,7 @@ def price_orders(orders: DataFrame, market: Marketplace, metric: Metric = HOPS)
 
     ``orders`` is read twice, once for the trips to measure. Materialize it first if it is costly.
     """
-    return apply_tariff(join_distance(market.join_to(orders), market.network, [metric]), metric)
+    return apply_tariff(market.join_to(orders, metric), metric)
 
 
 def quote(orders: DataFrame, market: Marketplace, metric: Metric = HOPS) -> DataFrame:
@@ -124,7 +130,7 @@ def answer_messages(parsed: DataFrame, market: Marketplace) -> DataFrame:
 def compare_tariffs(orders: DataFrame, market: Marketplace) -> DataFrame:
     """The orders that can be priced, with their price by hops and by road length."""
     return (
-        apply_tariff(join_distance(market.join_to(orders), market.network, [HOPS, ROAD_LENGTH]))
+        apply_tariff(market.join_to(orders, HOPS, ROAD_LENGTH))
         .where(is_priced())
         .withColumnRenamed("price", "hop_price")
         .withColumn("road_price", total_price(F.col("base_price"), fee_over(ROAD_LENGTH)))

@@ -7,7 +7,7 @@ It can't do so for windows, or for a join whose other side is an aggregate on th
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopfare.runtime import materialize_with, rows_per_task
@@ -28,52 +28,50 @@ class HotKeys(NamedTuple):
     """The tasks that they need together."""
 
 
-def count_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key with ``_tasks``, the number of tasks that its rows would fill."""
-    tasks = F.expr(f"int(ceil(count(*) / {rows_per_task(rows.sparkSession)})) AS _tasks")
-    return rows.groupBy(*keys).agg(tasks)
+def tasks_for(spark: SparkSession, rows: Column) -> Column:
+    """The number of tasks that so many rows fill."""
+    return F.ceil(rows / rows_per_task(spark)).cast("int")
 
 
-def hot_among(counted: DataFrame) -> HotKeys | None:
-    """The hot ones among counted keys, broadcast if their number allows it."""
-    hot = counted.where("_tasks > 1")
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a narrow table of ``count`` rows for broadcast, unless that is too many."""
+    return F.broadcast(keys) if count <= MOST_BROADCAST_KEYS else keys
+
+
+def hot_among(counted: DataFrame, count: str = "count") -> HotKeys | None:
+    """The hot ones among keys that come with their ``count`` of rows, or None if there are none."""
+    tasks = tasks_for(counted.sparkSession, F.col(count))
+    hot = counted.withColumn("_tasks", tasks).where("_tasks > 1").drop(count)
     hot, measured = materialize_with(hot, keys=F.count("*"), tasks=F.sum("_tasks"))
     if not measured["keys"]:
         return None
-    few = measured["keys"] <= MOST_BROADCAST_KEYS
-    return HotKeys(F.broadcast(hot) if few else hot, measured["tasks"])
+    return HotKeys(broadcast_if_few(hot, measured["keys"]), measured["tasks"])
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys with more rows than a task should take, or None if there are none."""
-    return hot_among(count_keys(rows, keys))
+    return hot_among(rows.groupBy(*keys).count())
 
 
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    hot: HotKeys | None,
-    deal_by: str = "seq",
-    how: str = "left",
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None
 ) -> DataFrame:
-    """Left- or inner-join ``rows`` to a ``table`` that holds each key once.
+    """Left-join ``rows`` to a ``table`` that holds each key once.
 
-    The rows of a ``hot`` key are dealt out over several tasks by their ``deal_by`` column, and the
-    table's row for that key is copied to each of them. Nothing is random, so a task that runs again
-    deals the same way.
+    The rows of a ``hot`` key are dealt out over several tasks by their ``seq``, and the table's row for
+    that key is copied to each of them. Nothing is random, so a task that runs again deals the same way.
     """
     keys = list(keys)
     if hot is None:
-        return rows.join(table, keys, how)
+        return rows.join(table, keys, "left")
     salts = F.coalesce(F.col("_tasks") * SALTS_PER_TASK, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot.keys, keys, "left").withColumn("_salt", salt).drop("_tasks")
 
-    dealt = salted(rows, F.pmod(F.hash(deal_by), salts))
+    dealt = salted(rows, F.pmod(F.hash("seq"), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
 def top_per_key(

@@ -10,8 +10,9 @@ from hopfare.functions.times import (
     period_index,
     utc_hour,
 )
+from hopfare.operators.skew import MOST_BROADCAST_KEYS
 from hopfare.operators.timeline import as_of, running_min
-from hopfare.runtime import materialize, union_all
+from hopfare.runtime import materialize_with, union_all
 
 # Clients give up on a quote after this long.
 TIMEOUT_SECONDS = 60
@@ -25,15 +26,20 @@ def order_waits(requests: DataFrame, replies: DataFrame) -> DataFrame:
     look through their replies again.
     """
     replies = replies.selectExpr("id", "replied_at AS answered_at")
-    firsts = materialize(
+    firsts, measured = materialize_with(
         union_all([requests.select("id", "received_at"), replies])
         .groupBy("id")
         .agg(F.min("received_at").alias("received_at"), F.min("answered_at").alias("answered_at"))
         .where("received_at IS NOT NULL")
-        .selectExpr("if(answered_at < received_at, id, NULL) AS open_id", "received_at", "answered_at")
+        .selectExpr("if(answered_at < received_at, id, NULL) AS open_id", "received_at", "answered_at"),
+        open_orders=F.count("open_id"),
     )
     still_open = firsts.where("open_id IS NOT NULL").selectExpr("open_id AS id", "received_at")
-    later = replies.join(still_open, "id").where("answered_at >= received_at")
+    if measured["open_orders"] <= MOST_BROADCAST_KEYS:
+        heard = replies.join(F.broadcast(still_open), "id")
+    else:
+        heard = replies.distinct().join(still_open, "id")
+    later = heard.where("answered_at >= received_at")
     resolved = union_all([still_open, later]).groupBy("id", "received_at").agg(F.min("answered_at"))
     return firsts.where("open_id IS NULL").drop("open_id").union(resolved.drop("id"))
 

@@ -64,10 +64,10 @@ def recommend_products(
     requests, products = tables["order_requests"], tables["products"]
     held_out = Holdout.of(requests, "received_at").contains("received_at")
     asked = materialize(
-        requests.join(tables["app_users"].selectExpr("id AS id_user"), "id_user", "left_semi")
-        .join(products.selectExpr("id AS id_product"), "id_product", "left_semi")
-        .select("id_user", "id_store", "id_product", held_out.alias("held_out"))
+        requests.select("id_user", "id_store", "id_product", held_out.alias("held_out"))
         .distinct()
+        .join(tables["app_users"].selectExpr("id AS id_user"), "id_user")
+        .join(products.selectExpr("id AS id_product"), "id_product")
     )
     history, later = asked.where("NOT held_out"), asked.where("held_out")
     recommended = folder.publish("recommendations", recommend(history, products, count))

@@ -14,8 +14,9 @@ from hopfare.graph.distances import (
 )
 from hopfare.graph.frontier import CELL
 from hopfare.graph.network import RoadNetwork
-from hopfare.graph.routes import count_trips, shortest_routes, traffic_by_link
+from hopfare.graph.routes import shortest_routes, traffic_by_link
 from hopfare.graph.zones import plan_zones
+from hopfare.operators.enrich import count_trips
 from hopfare.operators.lifecycle import first_requests
 from hopfare.operators.settlement import is_approved
 from hopfare.plans.inputs import road_network

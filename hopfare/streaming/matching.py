@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hopfare.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, millis_between, period_index
 from hopfare.operators.lifecycle import is_decision
+from hopfare.operators.skew import broadcast_if_few
 from hopfare.operators.waiting import TIMEOUT_SECONDS, timeout_verdicts
 from hopfare.runtime import concurrently, materialize_with, union_all
 from hopfare.sources.stored import Output
@@ -69,19 +70,23 @@ def start_timeout_watch(
 
     def write(batch: DataFrame, version: int) -> None:
         spans = batch.groupBy("id").agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
-        ids, span = materialize_with(spans, start=F.min("first") - margin, end=F.max("last") + margin)
-        bounds = [F.timestamp_micros(F.lit(span[end]).cast("bigint")) for end in ("start", "end")]
+        ids, seen = materialize_with(
+            spans, ids=F.count("*"), start=F.min("first") - margin, end=F.max("last") + margin
+        )
+        ids = broadcast_if_few(ids.select("id"), seen["ids"])
+        bounds = [F.timestamp_micros(F.lit(seen[end]).cast("bigint")) for end in ("start", "end")]
 
         def concerned(stored: DataFrame, time: str) -> DataFrame:
+            """The batch's rows of one kind, and the stored ones near enough to pair with it."""
             nearby = stored.where(F.col(time).between(*bounds)).join(ids, "id", "left_semi")
-            return union_all([nearby, batch.dropna(subset=time)])
+            return union_all([nearby, batch.where(F.isnotnull(time))])
 
         asked = concerned(verdicts.read(version - 1), "received_at")
         answered = concerned(heard.read(version - 1), "replied_at")
         concurrently(
             output.spark,
             lambda: verdicts.upsert(timeout_verdicts(asked, answered), version),
-            lambda: heard.append(batch.dropna(subset="replied_at"), version),
+            lambda: heard.append(batch.where("replied_at IS NOT NULL").distinct(), version),
         )
 
     events = union_all([requests.select("seq", "id", "received_at"), replies.select("id", "replied_at")])
