@@ -23,7 +23,7 @@ from hopfare.graph.network import RoadNetwork
 from hopfare.operators.enrich import count_trips, join_parties
 from hopfare.operators.settlement import has_valid_quantity
 from hopfare.operators.skew import hot_among, salted_join
-from hopfare.runtime import materialize, materialize_with, rows_per_task
+from hopfare.runtime import materialize_counted, materialize_with, rows_per_task
 from hopfare.states import PENDING
 
 TRIP = ["store_neighborhood_id", "user_neighborhood_id"]
@@ -70,10 +70,11 @@ def join_distance(
     trips, measured = materialize_with(trips, busiest=F.max("trips"))
     pairs = trips.select("source", "id")
     found = [trip_distances(network, pairs, metric).toDF(*TRIP, metric) for metric in metrics]
-    distances = materialize(reduce(lambda left, right: left.join(right, TRIP, "full"), found))
+    distances = reduce(lambda left, right: left.join(right, TRIP, "full"), found)
+    distances, count = materialize_counted(distances)
     any_hot = (measured["busiest"] or 0) > rows_per_task(orders.sparkSession)
     hot = hot_among(trips.toDF(*TRIP, "count")) if any_hot else None
-    return salted_join(orders, distances, TRIP, hot)
+    return salted_join(orders, distances, TRIP, hot, count)
 
 
 def apply_tariff(orders: DataFrame, metric: Metric = HOPS) -> DataFrame:

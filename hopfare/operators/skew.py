@@ -4,6 +4,7 @@ Joins against stored tables need none of this: adaptive execution splits their s
 It can't do so for windows, or for a join whose other side is an aggregate on the join key.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -33,9 +34,23 @@ def tasks_for(spark: SparkSession, rows: Column) -> Column:
     return F.ceil(rows / rows_per_task(spark)).cast("int")
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a narrow table of ``count`` rows for broadcast, unless that is too many."""
-    return F.broadcast(keys) if count <= MOST_BROADCAST_KEYS else keys
+def can_broadcast(spark: SparkSession, count: float) -> bool:
+    """Whether so many rows of a few short columns are few enough to send to every executor."""
+    return count <= min(MOST_BROADCAST_KEYS, rows_per_task(spark))
+
+
+def as_lookup(table: DataFrame, count: float) -> DataFrame:
+    """Choose how to join to a narrow table of ``count`` rows with unique keys.
+
+    It is broadcast if small, and hashed per partition if each share fits a task, which spares the
+    large side a sort. Beyond that Spark sorts both sides and can spill.
+    """
+    spark = table.sparkSession
+    if can_broadcast(spark, count):
+        return F.broadcast(table)
+    if count <= rows_per_task(spark) * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return table.hint("shuffle_hash")
+    return table
 
 
 def hot_among(counted: DataFrame, count: str = "count") -> HotKeys | None:
@@ -45,7 +60,7 @@ def hot_among(counted: DataFrame, count: str = "count") -> HotKeys | None:
     hot, measured = materialize_with(hot, keys=F.count("*"), tasks=F.sum("_tasks"))
     if not measured["keys"]:
         return None
-    return HotKeys(broadcast_if_few(hot, measured["keys"]), measured["tasks"])
+    return HotKeys(as_lookup(hot, measured["keys"]), measured["tasks"])
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -54,16 +69,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None, count: float = math.inf
 ) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that holds each key once.
+    """Left-join ``rows`` to a ``table`` that holds each key once, in ``count`` rows if that is known.
 
     The rows of a ``hot`` key are dealt out over several tasks by their ``seq``, and the table's row for
     that key is copied to each of them. Nothing is random, so a task that runs again deals the same way.
     """
     keys = list(keys)
-    if hot is None:
-        return rows.join(table, keys, "left")
+    if hot is None or can_broadcast(rows.sparkSession, count):
+        return rows.join(as_lookup(table, count), keys, "left")
     salts = F.coalesce(F.col("_tasks") * SALTS_PER_TASK, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -71,7 +86,7 @@ def salted_join(
 
     dealt = salted(rows, F.pmod(F.hash("seq"), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
+    return dealt.join(as_lookup(copied, count), [*keys, "_salt"], "left").drop("_salt")
 
 
 def top_per_key(

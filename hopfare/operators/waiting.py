@@ -10,7 +10,7 @@ from hopfare.functions.times import (
     period_index,
     utc_hour,
 )
-from hopfare.operators.skew import MOST_BROADCAST_KEYS
+from hopfare.operators.skew import can_broadcast
 from hopfare.operators.timeline import as_of, running_min
 from hopfare.runtime import materialize_with, union_all
 
@@ -35,7 +35,7 @@ def order_waits(requests: DataFrame, replies: DataFrame) -> DataFrame:
         open_orders=F.count("open_id"),
     )
     still_open = firsts.where("open_id IS NOT NULL").selectExpr("open_id AS id", "received_at")
-    if measured["open_orders"] <= MOST_BROADCAST_KEYS:
+    if can_broadcast(replies.sparkSession, measured["open_orders"]):
         heard = replies.join(F.broadcast(still_open), "id")
     else:
         heard = replies.distinct().join(still_open, "id")
@@ -80,13 +80,12 @@ def hourly_backlog(waits: DataFrame) -> DataFrame:
 
 
 def timeout_verdicts(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """For each request, whether a reply with its id came within the timeout, and how soon."""
+    """Add to each request whether it ``timed_out``, or else the ``latency_ms`` of its first reply."""
     # Going back in time, the last reply seen before a request is the first one sent after it.
-    probes = requests.selectExpr("seq", "id", "received_at", "-unix_micros(received_at) AS age")
+    probes = requests.withColumn("age", -F.unix_micros("received_at"))
     events = replies.selectExpr("id", "replied_at", "-unix_micros(replied_at) AS age").distinct()
     answered = as_of(probes, events, ["id"], "age", "seq", answered_at=running_min("replied_at"))
     in_time = micros_between("received_at", "answered_at") <= _TIMEOUT_MICROS
     latency = F.when(in_time, millis_between("received_at", "answered_at"))
-    return answered.select(
-        "seq", "id", "received_at", latency.isNull().alias("timed_out"), latency.alias("latency_ms")
-    )
+    verdict = {"timed_out": latency.isNull(), "latency_ms": latency}
+    return answered.withColumns(verdict).drop("age", "answered_at")

@@ -1,11 +1,19 @@
-"""Pair the events of one order across streams: request with reply, and reply with decision."""
+"""Pair the events of one order across streams: request with reply, and reply with decision.
+
+A watermarked stream-stream join loses late rows, and its outer form holds back the newest ones. So
+the events are kept in a stored table instead, and each micro-batch is joined with the stored events
+that share its ids and lie near it in time.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from hopfare.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, millis_between, period_index
+from hopfare.functions.times import MICROS_PER_SECOND, MINUTE, millis_between, period_index
 from hopfare.operators.lifecycle import is_decision
-from hopfare.operators.skew import broadcast_if_few
+from hopfare.operators.skew import as_lookup
 from hopfare.operators.waiting import TIMEOUT_SECONDS, timeout_verdicts
 from hopfare.runtime import concurrently, materialize_with, union_all
 from hopfare.sources.stored import Output
@@ -14,31 +22,61 @@ from hopfare.streaming.runner import StreamJob, for_each_version, launch
 # A decision answers a quote if it comes at most this long after it.
 QUOTE_VALID_SECONDS = 10 * MINUTE
 
+MATCHES = (
+    "seq bigint, replied_at timestamp, id string, state string, decided_at timestamp, wait_ms bigint"
+)
 VERDICTS = "seq bigint, id string, received_at timestamp, timed_out boolean, latency_ms bigint"
 
 
-def match_decisions(
-    replies: DataFrame, decisions: DataFrame, max_lateness: str | None = None
-) -> DataFrame:
-    """Join each distinct quote to the decisions on its order that came while it was valid.
+def _with_history(
+    streams: dict[str, DataFrame],
+    reach_seconds: int,
+    write: Callable[[DataFrame, int], object],
+    output: Output,
+    interval: str | None,
+) -> StreamingQuery:
+    """Call ``write`` with each micro-batch and the earlier events in reach, told apart by ``is_new``.
 
-    With ``max_lateness``, such as ``"3 days"``, older state is let go and rows later than that are
-    lost. Without it every row can match, and the state holds both logs.
+    ``streams`` maps each stream's time column to the stream. All events are kept in ``history``.
     """
-    quotes = replies.selectExpr("id AS quoted_id", "replied_at")
-    answers = decisions.where(is_decision()).select("seq", "id", "state", "decided_at")
-    if max_lateness:
-        quotes = quotes.withWatermark("replied_at", max_lateness)
-        answers = answers.withWatermark("decided_at", max_lateness)
-    # With the hour in the join key, an id with very many rows is spread over the state stores.
-    expiry = F.expr(f"replied_at + INTERVAL {QUOTE_VALID_SECONDS} SECONDS")
-    hours = F.sequence(period_index("replied_at", HOUR), period_index(expiry, HOUR))
-    quotes = quotes.distinct().withColumn("valid_hour", F.explode(hours))
-    answers = answers.withColumn("hour", period_index("decided_at", HOUR))
-    same_key = F.expr("id = quoted_id AND hour = valid_hour")
-    in_time = same_key & F.col("decided_at").between(F.col("replied_at"), expiry)
-    wait = millis_between("replied_at", "decided_at").alias("wait_ms")
-    return quotes.join(answers, in_time).select("seq", "replied_at", "id", "state", "decided_at", wait)
+    events = union_all(streams.values()).withColumn("micros", F.unix_micros(F.coalesce(*streams)))
+    history, reach = output.table("history", events.schema), reach_seconds * MICROS_PER_SECOND
+
+    def earlier(batch: DataFrame, version: int) -> DataFrame:
+        spans = batch.groupBy("id").agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
+        ids, seen = materialize_with(
+            spans, ids=F.count("*"), start=F.min("first") - reach, end=F.max("last") + reach
+        )
+        nearby = history.read(version - 1).where(F.col("micros").between(seen["start"], seen["end"]))
+        return nearby.join(as_lookup(ids.select("id"), seen["ids"]), "id", "left_semi")
+
+    def process(batch: DataFrame, version: int) -> None:
+        known, _ = concurrently(
+            output.spark,
+            lambda: earlier(batch, version),
+            lambda: history.append(batch.distinct(), version),
+        )
+        both = [batch.selectExpr("*", "true AS is_new"), known.selectExpr("*", "false AS is_new")]
+        write(union_all(both), version)
+
+    return for_each_version(events, process, output, interval)
+
+
+def match_decisions(quotes: DataFrame, answers: DataFrame) -> DataFrame:
+    """Join distinct quotes to the answers on their order that came while they were valid.
+
+    The time slot is part of the join key, so an id with very many rows is spread over many tasks.
+    """
+    slot = period_index("replied_at", QUOTE_VALID_SECONDS)
+    quotes = quotes.withColumnRenamed("id", "quoted_id")
+    quotes = quotes.withColumn("valid_slot", F.explode(F.array(slot, slot + 1)))
+    answers = answers.withColumn("slot", period_index("decided_at", QUOTE_VALID_SECONDS))
+    in_time = F.expr(
+        "id = quoted_id AND slot = valid_slot AND decided_at >= replied_at"
+        f" AND decided_at <= replied_at + INTERVAL {QUOTE_VALID_SECONDS} SECONDS"
+    )
+    wait = millis_between("replied_at", "decided_at")
+    return quotes.join(answers, in_time).withColumn("wait_ms", wait)
 
 
 def start_decision_matching(
@@ -48,10 +86,32 @@ def start_decision_matching(
     interval: str | None = None,
     max_lateness: str | None = None,
 ) -> StreamJob:
-    """Append the pairs of :func:`match_decisions` to the Parquet folder ``matches``."""
-    matches, path = match_decisions(replies, decisions, max_lateness), output.path("matches")
-    query = launch(matches.writeStream.format("parquet").option("path", path), output, interval)
-    return StreamJob(query, lambda: output.spark.read.schema(matches.schema).parquet(path))
+    """Append each pair of a quote and a timely decision to ``matches``, once.
+
+    With ``max_lateness``, such as ``"3 days"``, no history is stored. A watermarked join keeps only
+    that much state and writes the plain Parquet folder ``timely_matches``; later rows are lost.
+    """
+    quotes = replies.select("id", "replied_at")
+    answers = decisions.where(is_decision()).select("seq", "id", "state", "decided_at")
+    matches = output.table("matches", MATCHES)
+    if max_lateness:
+        pairs = match_decisions(
+            quotes.withWatermark("replied_at", max_lateness).distinct(),
+            answers.withWatermark("decided_at", max_lateness),
+        )
+        path = output.path("timely_matches")
+        writer = pairs.select(*matches.schema.names).writeStream.format("parquet").option("path", path)
+        query = launch(writer, output, interval)
+        return StreamJob(query, lambda: output.spark.read.schema(MATCHES).parquet(path))
+
+    def write(events: DataFrame, version: int) -> None:
+        quoted = events.where("replied_at IS NOT NULL").groupBy(*quotes.columns)
+        answered = events.where("decided_at IS NOT NULL").select(*answers.columns, "is_new")
+        pairs = match_decisions(quoted.agg(F.bool_and("is_new").alias("is_new_quote")), answered)
+        matches.append(pairs.where("is_new OR is_new_quote"), version)
+
+    streams = {"replied_at": quotes, "decided_at": answers}
+    return StreamJob(_with_history(streams, QUOTE_VALID_SECONDS, write, output, interval), matches.read)
 
 
 def start_timeout_watch(
@@ -59,35 +119,19 @@ def start_timeout_watch(
 ) -> StreamJob:
     """Keep a verdict for every request in ``verdicts``: answered in time, or timed out.
 
-    A watermarked outer join would drop late replies and hold back the newest requests. Here a request
-    is stored at once as timed out unless its answer is known, and corrected when the answer turns up.
-    So a verdict younger than the timeout is provisional.
+    A request is stored at once as timed out unless its answer is known, and corrected when the answer
+    turns up. So a verdict younger than the timeout is provisional.
     """
     verdicts = output.table("verdicts", VERDICTS, keys=["seq"])
-    heard = output.table("replies", "id string, replied_at timestamp")
-    micros = F.unix_micros(F.coalesce("received_at", "replied_at"))
-    margin = TIMEOUT_SECONDS * MICROS_PER_SECOND
-
-    def write(batch: DataFrame, version: int) -> None:
-        spans = batch.groupBy("id").agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
-        ids, seen = materialize_with(
-            spans, ids=F.count("*"), start=F.min("first") - margin, end=F.max("last") + margin
-        )
-        ids = broadcast_if_few(ids.select("id"), seen["ids"])
-        bounds = [F.timestamp_micros(F.lit(seen[end]).cast("bigint")) for end in ("start", "end")]
-
-        def concerned(stored: DataFrame, time: str) -> DataFrame:
-            """The batch's rows of one kind, and the stored ones near enough to pair with it."""
-            nearby = stored.where(F.col(time).between(*bounds)).join(ids, "id", "left_semi")
-            return union_all([nearby, batch.where(F.isnotnull(time))])
-
-        asked = concerned(verdicts.read(version - 1), "received_at")
-        answered = concerned(heard.read(version - 1), "replied_at")
-        concurrently(
-            output.spark,
-            lambda: verdicts.upsert(timeout_verdicts(asked, answered), version),
-            lambda: heard.append(batch.where("replied_at IS NOT NULL").distinct(), version),
-        )
 
-    events = union_all([requests.select("seq", "id", "received_at"), replies.select("id", "replied_at")])
-    return StreamJob(for_each_version(events, write, output, interval), verdicts.read)
+    def write(events: DataFrame, version: int) -> None:
+        asked = events.where("received_at IS NOT NULL").select("seq", "id", "received_at", "is_new")
+        found = timeout_verdicts(asked, events.where("replied_at IS NOT NULL"))
+        # An earlier request's answer may lie beyond the batch's reach, so finding none says nothing.
+        verdicts.upsert(found.where("is_new OR NOT timed_out"), version)
+
+    streams = {
+        "received_at": requests.select("seq", "id", "received_at"),
+        "replied_at": replies.select("id", "replied_at"),
+    }
+    return StreamJob(_with_history(streams, TIMEOUT_SECONDS, write, output, interval), verdicts.read)

@@ -103,6 +103,13 @@ def test_a_late_reply_corrects_a_timeout(feed):
     assert_rows(verdicts([], [("o1", at(0.0019), None)]), [(1, False, 1), (2, False, 60_000)])
 
 
+def test_a_late_event_does_not_undo_an_answer_that_lies_beyond_its_reach(feed):
+    job = streams.stream_quote_timeouts
+    feed(job, order_requests=[request(1, at(50))], quote_replies=[("o1", at(100), None)])
+    verdicts = feed(job, quote_replies=[("o1", at(), None)])
+    assert_rows(verdicts.select("timed_out", "latency_ms"), [(False, 50_000)])
+
+
 @pytest.mark.parametrize("max_lateness, matches", [(None, 1), ("40 days", 1), ("1 day", 0)])
 def test_a_late_quote_matches_within_the_allowed_lateness(feed, max_lateness, matches):
     job, options = streams.stream_decisions, {"max_lateness": max_lateness}
