@@ -28,7 +28,9 @@ from hopfare.runtime import (
     union_all,
 )
 
+# A task searches from about this many neighborhoods of one area; more are shared with other tasks.
 SOURCES_PER_TASK = 256
+
 LINKS_PER_PARTITION = 50_000
 ROWS_PER_BATCH = 50_000
 
@@ -44,6 +46,7 @@ class _Areas(NamedTuple):
 
 
 def _find_areas(neighborhoods: DataFrame, neighbors: DataFrame) -> _Areas:
+    """Label each link with its area. A link from every neighborhood to itself keeps the lone ones."""
     limit = rows_per_task(neighborhoods.sparkSession)
     roads = project_edges(neighbors).where("src <> dst")
     roads = roads.selectExpr(
@@ -58,6 +61,7 @@ def _find_areas(neighborhoods: DataFrame, neighbors: DataFrame) -> _Areas:
 
     count = neighborhoods.select().union(neighbors.select()).count()
     if count <= limit:
+        # No area can be oversized, and labelling and sizing the areas take a single job.
         sized = with_areas(links, count).withColumn("places", places.over(Window.partitionBy("area")))
         links, measured = materialize_with(sized, most=F.max("places"))
         return _Areas(links.drop("places"), count, measured["most"] or 0, None)
@@ -140,6 +144,7 @@ class RoadNetwork:
     def _solve_in_memory(
         self, rows: DataFrame, schema: str, kernel: Kernel, values: DataFrame | None, split: bool
     ) -> DataFrame:
+        """Shuffle rows and links together by area. In a group, the rows are those without a ``src``."""
         areas = self._areas.result()
         groups = [name for name in ("area", "part") if name in rows.columns]
         asked = [name for name in rows.columns if name not in groups]

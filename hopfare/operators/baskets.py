@@ -31,7 +31,7 @@ def basket_items(requests: DataFrame, products: DataFrame) -> DataFrame:
 def frequent_pairs(items: DataFrame, least_baskets: int) -> DataFrame:
     """The pairs of products that share at least ``least_baskets`` baskets, with their lift.
 
-    Such a pair also occurs outside any ``least_baskets - 1`` baskets. So that many of the largest are
+    Such a pair still occurs if the ``least_baskets - 1`` largest baskets are set aside. So those are
     left out of the search for pairs, and only looked up afterwards for the pairs that were found.
     """
     items = materialize(items)

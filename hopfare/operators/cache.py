@@ -21,7 +21,7 @@ from hopfare.functions.cache import (
 )
 from hopfare.functions.times import parse_date
 from hopfare.operators.enrich import join_product, join_store
-from hopfare.schemas import LINK_KEY, MASTER_KEYS, STOCK_KEY
+from hopfare.schemas import LINK_KEY, MASTER_KEYS, SCHEMAS, STOCK_KEY
 
 FIELD_KEY = ["cache_key", "field"]
 USER_FIELDS = ["name", "last_name", "birth_date", "neighborhood_id"]
@@ -46,6 +46,26 @@ def to_records(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def from_records(table: str, records: DataFrame) -> DataFrame:
+    """The records of a master table as typed rows: the inverse of :func:`to_records`.
+
+    The ids come from the key. Other fields than the table's are ignored, and text that can't be read as
+    its column's type becomes null.
+    """
+    entity, ids = ENTITIES[table], MASTER_KEYS[table]
+    values = [
+        F.max(F.when(F.col("field") == column.name, F.col("value").try_cast(column.dataType)))
+        for column in SCHEMAS[table]
+        if column.name not in ids
+    ]
+    return (
+        records.where(is_key_of(F.col("cache_key"), entity, len(ids)))
+        .groupBy(*[key_part("cache_key", position + 1) for position in range(len(ids))])
+        .agg(*values)
+        .toDF(*SCHEMAS[table].names)
+    )
+
+
 def write_entries(writes: DataFrame) -> DataFrame:
     """One row per entry that has a name and ``bytes``. ``value`` is null if they aren't UTF-8."""
     write = ["seq", "written_at", "cache_key"]
@@ -172,6 +192,12 @@ def compare_versions(after: DataFrame, before: DataFrame, keys: Sequence[str]) -
     )
 
 
+def current_records(records: DataFrame, writes: DataFrame) -> DataFrame:
+    """Published ``records`` with the writes applied on top."""
+    written = latest_fields(field_updates(writes)).select(*records.columns)
+    return records.join(written, FIELD_KEY, "left_anti").union(written)
+
+
 def drift(records: DataFrame, writes: DataFrame) -> DataFrame:
     """The cached fields whose text isn't that of the master tables' ``records``."""
     return (

@@ -53,10 +53,10 @@ def as_lookup(table: DataFrame, count: float) -> DataFrame:
     return table
 
 
-def hot_among(counted: DataFrame, count: str = "count") -> HotKeys | None:
+def hot_among(counted: DataFrame) -> HotKeys | None:
     """The hot ones among keys that come with their ``count`` of rows, or None if there are none."""
-    tasks = tasks_for(counted.sparkSession, F.col(count))
-    hot = counted.withColumn("_tasks", tasks).where("_tasks > 1").drop(count)
+    tasks = tasks_for(counted.sparkSession, F.col("count"))
+    hot = counted.withColumn("_tasks", tasks).where("_tasks > 1").drop("count")
     hot, measured = materialize_with(hot, keys=F.count("*"), tasks=F.sum("_tasks"))
     if not measured["keys"]:
         return None

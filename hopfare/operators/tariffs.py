@@ -115,7 +115,7 @@ def _cached_on_arrival(orders: DataFrame, writes: DataFrame, entity: str) -> Dat
     return (
         as_of(probes, changes, [key], "received_at", "seq", **latest)
         .selectExpr("seq", *[f"{name}.{name} AS cached_{name}" for name in fields])
-        .dropna(thresh=2)
+        .dropna(how="all", subset=[f"cached_{name}" for name in fields])
     )
 
 

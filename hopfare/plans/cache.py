@@ -11,8 +11,10 @@ from hopfare.operators.cache import (
     apply_user_writes,
     changed_values,
     compare_versions,
+    current_records,
     drift,
     field_updates,
+    from_records,
     latest_counts,
     latest_fields,
     screen_stock_writes,
@@ -48,6 +50,15 @@ def upsert_cache_records(spark: SparkSession, source: str, output: str | None =
     return records.read()
 
 
+def scan_entities(spark: SparkSession, source: str, table: str = "stores") -> DataFrame:
+    """One master table as a reader of the cache sees it now: the snapshot with every write applied.
+
+    Nothing is screened, so this shows the unknown ids and unreadable values that the merges pass over.
+    """
+    tables = Tables(spark, source)
+    return from_records(table, current_records(to_records(table, tables[table]), tables["cache_writes"]))
+
+
 def merge_user_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge cached sign-ups, moves and edits into ``app_users``, and tell what changed for whom."""
     tables = Tables(spark, source)

@@ -8,6 +8,18 @@ WITH {ENTRIES}
 SELECT cache_key, field, value, seq AS last_seq, written_at, writes FROM winners
 """
 
+SCAN_ENTITIES = f"""
+WITH {ENTRIES},
+cached AS (
+    SELECT parts[2] AS id, map(list(field), list(value)) AS text FROM winners
+    WHERE regexp_full_match(cache_key, 'store:[^:]+') GROUP BY 1
+)
+SELECT id, coalesce(text['cnpj'], cnpj) AS cnpj, coalesce(text['name'], name) AS name,
+       coalesce(text['neighborhood_id'], neighborhood_id) AS neighborhood_id,
+       try_cast(coalesce(text['weight_fee'], weight_fee::VARCHAR) AS DECIMAL(4, 1)) AS weight_fee
+FROM (FROM stores WHERE regexp_full_match(id, '[^:]+')) published FULL JOIN cached USING (id)
+"""
+
 MERGE_USER_CHANGES = f"""
 WITH {ENTRIES},
 cached AS (

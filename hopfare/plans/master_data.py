@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hopfare.functions.cache import ENTITIES
 from hopfare.operators.assortment import full_assortment
 from hopfare.operators.audits import column_profile, describe_duplicates, master_data_problems
-from hopfare.operators.cache import to_records
+from hopfare.operators.cache import FIELD_KEY, to_records
 from hopfare.runtime import union_all
 from hopfare.schemas import LINK_KEY, MASTER_KEYS
 from hopfare.sources.snapshot import replace_snapshot
@@ -44,7 +44,8 @@ def publish_lookup_cache(spark: SparkSession, source: str, output: str | None =
     """
     tables = Tables(spark, source)
     records = union_all(to_records(name, tables[name]) for name in MASTER_KEYS)
-    return Output(spark, output).publish("lookup_cache", records.sortWithinPartitions("cache_key"))
+    cache = Output(spark, output).table("lookup_cache", records.schema, keys=FIELD_KEY)
+    return cache.replace(records.sortWithinPartitions("cache_key")).read()
 
 
 def orderable_ids(spark: SparkSession, source: str) -> DataFrame:

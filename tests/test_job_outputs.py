@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from hopfare.operators.cache import from_records
 from hopfare.plans import cache, master_data, orders, roads, routing, settlement
 from hopfare.schemas import MASTER_KEYS
 from hopfare.sources.commits import CommitFolder
@@ -42,6 +43,12 @@ def test_products_may_call_their_weight_a_fee(spark, tmp_path, file_format):
     assert_rows(products, rows)
 
 
+def test_published_records_read_back_as_the_master_tables(spark, sample, output):
+    master_data.publish_lookup_cache(spark, sample, output.folder)
+    for table in MASTER_KEYS:
+        assert_matches_sql(from_records(table, output.read("lookup_cache")), sample, f"FROM {table}")
+
+
 def test_every_proposed_link_is_appended_or_rejected(spark, tmp_path, output):
     proposed = [("a", "b", 1), ("b", "a", 5), ("b", "a", 2), ("b", "a", 2), (None, "a", 1)]
     source = write_tables(tmp_path, neighbors=[("a", "b", 9)], new_links=proposed)
