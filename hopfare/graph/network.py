@@ -151,10 +151,15 @@ class RoadNetwork:
         context = [self.links]
         if values is not None:
             context.append(values.withColumn("dst", F.col("id")).withColumnRenamed("id", "src"))
+        # A search costs far more per byte than adaptive execution assumes when merging partitions.
+        cores = self._spark.sparkContext.defaultParallelism
+        partitions = max(cores, areas.link_count // LINKS_PER_PARTITION)
         large = max(areas.link_count, areas.most_places**2) > rows_per_task(self._spark)
         if split and (large or "part" in groups):
-            rows, *context = _deal_out(rows, context, groups)
+            shares, extra_shares = _count_shares(rows, groups)
+            rows, *context = _deal_out(rows, context, shares)
             groups.append("share")
+            partitions += extra_shares
         result = to_arrow_schema(StructType.fromDDL(schema))
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,25 +170,28 @@ class RoadNetwork:
                     found = pa.table(columns).select(result.names).cast(result)
                     yield from found.to_batches(ROWS_PER_BATCH)
 
-        # A search costs far more per byte than adaptive execution assumes when merging partitions.
-        cores = self._spark.sparkContext.defaultParallelism
-        partitions = max(cores, areas.link_count // LINKS_PER_PARTITION)
         work = union_all([rows, *context]).repartition(partitions, *groups)
         return work.groupBy(*groups).applyInArrow(answer, schema)
 
 
-def _deal_out(rows: DataFrame, context: list[DataFrame], groups: list[str]) -> list[DataFrame]:
-    """Cut each group's rows into shares by source, and give every share a copy of its context.
+def _count_shares(rows: DataFrame, groups: list[str]) -> tuple[DataFrame, int]:
+    """The ``shares`` that each group's rows need, and how many more there are than groups."""
+    for_sources = F.count_distinct("source") / SOURCES_PER_TASK
+    for_rows = F.count("*") / rows_per_task(rows.sparkSession)
+    needed = F.ceil(F.greatest(for_sources, for_rows)).cast("int").alias("shares")
+    shares = rows.groupBy(*groups).agg(needed)
+    shares, measured = materialize_with(shares, extra=F.expr("sum(shares - 1)"))
+    return shares, measured["extra"] or 0
+
+
+def _deal_out(rows: DataFrame, context: list[DataFrame], shares: DataFrame) -> list[DataFrame]:
+    """Cut each group's rows into its shares by source, and give every share a copy of the context.
 
     An area without rows gets no share, so its links go no further.
     """
-    for_sources = F.count_distinct("source") / SOURCES_PER_TASK
-    for_rows = F.count("*") / rows_per_task(rows.sparkSession)
-    needed = F.ceil(F.greatest(for_sources, for_rows)).cast("int")
-    shares = materialize(rows.groupBy(*groups).agg(needed.alias("shares")))
 
     def with_share(side: DataFrame, share: str) -> DataFrame:
-        keys = [name for name in groups if name in side.columns]
+        keys = [name for name in shares.columns if name in side.columns]
         return side.join(shares, keys).withColumn("share", F.expr(share)).drop("shares")
 
     copies = [with_share(side, "explode(sequence(0, shares - 1))") for side in context]

@@ -3,6 +3,8 @@
 Customers return to a few stores, and a store sells a small part of the catalog. So a product scores
 by how much of the customer's custom each store gets, times the product's share at that store. A small
 term for overall popularity orders the products that none of the customer's stores is known for.
+
+The best products under that score are found exactly, without scoring the catalog for every customer.
 """
 
 from pyspark.sql import DataFrame
@@ -36,20 +38,22 @@ def recommend(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
         .join(signatures, "id_store")
         .selectExpr("id_user", "id_product", "sqrt(count) * share AS score")
     )
-    # Among its first seen + count products, the chart is sure to hold count new ones.
+    # The chart's first seen + count products hold count new ones, which no other can beat on fame alone.
     from_chart = (
         seen.groupBy("id_user")
         .count()
         .selectExpr("id_user", f"explode(sequence(1, count + {count})) AS rank")
         .join(chart, "rank")
-        .selectExpr("id_user", "id_product", f"{POPULARITY_SCORE}D / rank AS score")
+        .selectExpr("id_user", "id_product", "0D AS score")
     )
     scores = (
         union_all([from_stores, from_chart, seen.withColumn("seen", F.lit(True))])
         .groupBy("id_user", "id_product")
         # Fixed-point sums don't depend on the order of their terms, so reruns rank ties alike.
-        .agg(F.expr("sum(bigint(score * 1e9)) AS score"), F.bool_or("seen").alias("seen"))
+        .agg(F.expr("sum(bigint(score * 1e9)) / 1e9 AS score"), F.bool_or("seen").alias("seen"))
         .where("seen IS NULL")
+        .join(chart, "id_product")
+        .selectExpr("id_user", "id_product", f"score + {POPULARITY_SCORE}D / rank AS score")
     )
     best = top_per_key(scores, ["id_user"], [F.desc("score"), "id_product"], count)
     return best.select("id_user", "place", "id_product")
