@@ -49,7 +49,7 @@ def hourly_backlog(waits: DataFrame) -> DataFrame:
 
     Open waits are a running sum of starts and ends. No wait outlasts the timeout, so time is cut into
     slots of that length, and a wait that runs into the next slot starts again at its first instant.
-    Each slot can then be summed on its own.
+    Each slot can then be summed on its own, with one row per instant however many waits share it.
     """
     start, slot = F.unix_micros("received_at"), period_index("received_at", TIMEOUT_SECONDS)
     spans = waits.select(

@@ -1,0 +1,40 @@
+"""Read a table from a SQLite file in parallel, to move master data out of one."""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+ROWS_PER_RANGE = 100_000
+
+
+def read_sqlite(spark: SparkSession, path: str, table: str, schema: StructType) -> DataFrame:
+    """A table's columns, by position, cast to ``schema``. Each task reads its own ranges of row ids.
+
+    The file must be mounted at the same path on every executor. It is opened read-only.
+    """
+    uri = f"{Path(path).resolve().as_uri()}?mode=ro"
+    with closing(sqlite3.connect(uri, uri=True)) as file:
+        stored = [column[1] for column in file.execute(f'PRAGMA table_info("{table}")')]
+        first, last = file.execute(f'SELECT min(rowid), max(rowid) FROM "{table}"').fetchone()
+    if len(stored) != len(schema):
+        raise ValueError(f"{path} has the columns {stored}, where {schema.names} are expected")
+    # SQLite lets any column hold any type, so everything is fetched as text and typed by Spark.
+    as_text = ", ".join(f'CAST("{name}" AS TEXT)' for name in stored)
+    statement, names = f'SELECT {as_text} FROM "{table}" WHERE rowid BETWEEN ? AND ?', schema.names
+
+    def fetch(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(sqlite3.connect(uri, uri=True)) as file:
+            for start in (start for batch in ranges for start in batch["id"].to_pylist()):
+                rows = file.execute(statement, (start, start + ROWS_PER_RANGE - 1)).fetchall()
+                if rows:
+                    yield pa.record_batch([pa.array(texts, pa.string()) for texts in zip(*rows)], names)
+
+    ranges = spark.range(first or 0, (last or 0) + 1, ROWS_PER_RANGE)
+    texts = ranges.mapInArrow(fetch, ", ".join(f"{name} string" for name in names))
+    return texts.select([F.col(column.name).cast(column.dataType) for column in schema])

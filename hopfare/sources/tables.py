@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from hopfare.functions.cache import ENTITIES
 from hopfare.schemas import SCHEMAS, WEIGHT
 from hopfare.sources.folders import Folder
+from hopfare.sources.sqlite import read_sqlite
 
 # Text formats fail on a value of the wrong type instead of turning it into null.
 _READ_OPTIONS = {
@@ -17,7 +19,9 @@ _READ_OPTIONS = {
 class Tables:
     """The tables in one folder, each a file or folder named ``<table>.<file_format>``.
 
-    A keyword argument named after a table gives that table another location.
+    A keyword argument named after a table gives that table another location. The format ``sqlite3``
+    is for the master tables alone: a file each, with file and table named after the entity, as in
+    ``user.sqlite3``.
     """
 
     def __init__(
@@ -36,13 +40,16 @@ class Tables:
         self._locations = locations
 
     def location(self, table: str) -> str:
-        return self._locations.get(table) or f"{self._folder}/{table}.{self._format}"
+        name = ENTITIES[table] if self._format == "sqlite3" else table
+        return self._locations.get(table) or f"{self._folder}/{name}.{self._format}"
 
     def size(self, table: str) -> int:
         """The bytes that the table takes up in storage."""
         return Folder(self.spark, self.location(table)).size()
 
     def __getitem__(self, table: str) -> DataFrame:
+        if self._format == "sqlite3":
+            return read_sqlite(self.spark, self.location(table), ENTITIES[table], SCHEMAS[table])
         if table == "products" and self._format != "csv":
             return self._products()
         return self._load(table, SCHEMAS[table])

@@ -1,19 +1,31 @@
 """What the batch jobs store besides their results, and how later runs build on it."""
 
+import sqlite3
+from contextlib import closing
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from hopfare.functions.cache import ENTITIES
 from hopfare.operators.cache import from_records
 from hopfare.plans import cache, master_data, orders, roads, routing, settlement
 from hopfare.schemas import MASTER_KEYS
+from hopfare.sources import sqlite
 from hopfare.sources.commits import CommitFolder
 from hopfare.sources.snapshot import DuplicateKeyError, current_snapshot
 from hopfare.sources.stored import Output
 from hopfare.sources.tables import Tables
 from tests.awkward import awkward_tables
-from tests.support import STATEMENTS, assert_matches_sql, assert_rows, at, sql_rows, write_tables
+from tests.support import (
+    STATEMENTS,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    run_sql,
+    sql_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -43,6 +55,21 @@ def test_products_may_call_their_weight_a_fee(spark, tmp_path, file_format):
     assert_rows(products, rows)
 
 
+def test_master_tables_load_from_sqlite_files(spark, tmp_path, monkeypatch, awkward, output):
+    monkeypatch.setattr(sqlite, "ROWS_PER_RANGE", 16)
+    as_stored = {Decimal: float, date: date.isoformat}
+    for table, entity in ENTITIES.items():
+        names, rows = run_sql(awkward, f"FROM {table}")
+        values = [[as_stored.get(type(v), lambda same: same)(v) for v in row] for row in rows]
+        with closing(sqlite3.connect(tmp_path / f"{entity}.sqlite3")) as file, file:
+            file.execute(f"CREATE TABLE {entity} ({', '.join(names)})")
+            file.executemany(f"INSERT INTO {entity} VALUES ({', '.join('?' * len(names))})", values)
+    master_data.load_master_tables(spark, tmp_path, output.folder, file_format="sqlite3")
+    snapshot = current_snapshot(spark, output.path("snapshot"))
+    for table in MASTER_KEYS:
+        assert_matches_sql(snapshot[table], awkward, f"FROM {table}")
+
+
 def test_published_records_read_back_as_the_master_tables(spark, sample, output):
     master_data.publish_lookup_cache(spark, sample, output.folder)
     for table in MASTER_KEYS:
