@@ -1,45 +1,65 @@
-"""Find the connected areas of the road graph by randomised contraction.
+"""Find the connected areas of the road graph.
 
-Every vertex joins the group of whichever of itself and its neighbors has the least hash. That
-shrinks any graph, long chains included, by a constant factor, so the number of passes is
-logarithmic. Small areas vanish altogether. What is left once it fits a task is labelled there.
+Each task first joins up the links in its own range of ids. Nearby places tend to have nearby ids, so
+that usually leaves only a few seams, where a neighborhood lies in pieces of different tasks.
 
-See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+The seams form a graph of their own, which randomised contraction shrinks however the ids are spread:
+every vertex joins the group of whichever of itself and its neighbors has the least hash. Each pass
+cuts the vertices by a constant factor, on long chains too, until what is left fits a task. See
+Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hopfare.graph import kernels
 from hopfare.graph.links import symmetric_edges
-from hopfare.runtime import materialize, materialize_counted, rows_per_task
-
+from hopfare.runtime import materialize, materialize_counted, materialize_with, rows_per_task
 
-def with_areas(links: DataFrame, link_count: int, seed: int = 0) -> DataFrame:
-    """Add ``area`` to undirected ``src``-``dst`` links: the smallest id that each one can reach.
 
-    ``link_count`` is the number of links, or any upper bound of it.
-    """
-    if link_count <= rows_per_task(links.sparkSession):
-        labelled = StructType([*links.schema, StructField("area", StringType())])
-        return links.repartition(1).mapInArrow(kernels.label_areas, labelled)
-
-    groups = materialize(_group_with_neighbors(links, seed))
-    contracted, remaining = materialize_counted(
-        links.join(groups.toDF("src", "one"), "src")
-        .join(groups.toDF("dst", "other"), "dst")
-        .where("one <> other")
-        .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
-        .distinct()
+def with_areas(links: DataFrame) -> DataFrame:
+    """Store undirected ``src``-``dst`` links with their ``area``: the smallest id that they reach."""
+    in_ranges = links.repartitionByRange("src", "dst").sortWithinPartitions("src")
+    pieces, measured = materialize_with(
+        _label_pieces(in_ranges).withColumn("task", F.spark_partition_id()),
+        links=F.count("*"),
+        last_task=F.max("task"),
     )
-    group_areas = with_areas(contracted, remaining, seed + 1)
-    group_areas = group_areas.selectExpr("explode(array(src, dst)) AS leader", "area").distinct()
-    return (
-        links.join(groups.toDF("src", "leader"), "src", "left")
-        .join(materialize(group_areas), "leader", "left")
-        .select(*links.columns, F.coalesce("area", "leader", "src").alias("area"))
+    pieces = pieces.drop("task")
+    if not measured["last_task"] and measured["links"] <= rows_per_task(links.sparkSession):
+        return pieces
+    seams = (
+        pieces.selectExpr("explode(array(src, dst)) AS id", "area")
+        .groupBy("id")
+        .agg(F.collect_set("area").alias("names"))
+        .selectExpr("array_min(names) AS src", "explode(names) AS dst")
     )
+    return materialize(_merge_areas(pieces, seams, seed=0))
+
+
+def _label_pieces(links: DataFrame) -> DataFrame:
+    """Add the ``area`` of each link as far as the links in its own task tell."""
+    label = partial(kernels.label_pieces, most_links=rows_per_task(links.sparkSession))
+    return links.mapInArrow(label, StructType([*links.schema, StructField("area", StringType())]))
+
+
+def _merge_areas(rows: DataFrame, seams: DataFrame, seed: int) -> DataFrame:
+    """Rename each row's ``area`` to the smallest one that a chain of ``seams`` joins it to."""
+    seams = seams.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    seams, count = materialize_counted(seams.where("src <> dst").distinct())
+    if count <= rows_per_task(rows.sparkSession):
+        labelled = _label_pieces(seams.coalesce(1))
+    else:
+        groups = materialize(_group_with_neighbors(seams, seed))
+        grouped = seams.join(groups.toDF("src", "area"), "src")
+        contracted = grouped.join(groups.toDF("dst", "other"), "dst").select("area", "other")
+        labelled = _merge_areas(grouped, contracted.toDF("src", "dst"), seed + 1)
+    names = labelled.selectExpr("explode(array(src, dst)) AS old_area", "area AS new_area").distinct()
+    renamed = rows.join(materialize(names), F.col("area") == F.col("old_area"), "left")
+    return renamed.withColumn("area", F.coalesce("new_area", "area")).select(*rows.columns)
 
 
 def _group_with_neighbors(links: DataFrame, seed: int) -> DataFrame:

@@ -135,11 +135,19 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return ordered[np.diff(ordered, prepend=-1) != 0]
 
 
-def label_areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each link the smallest id among the vertices that it is connected with."""
-    batches = list(batches)
-    if not batches:
-        return
+def label_pieces(batches: Iterator[pa.RecordBatch], most_links: int) -> Iterator[pa.RecordBatch]:
+    """Take up to ``most_links`` links at a time, and add the smallest id that each reaches in them."""
+    held = []
+    for part in (b.slice(n, most_links) for b in batches for n in range(0, len(b), most_links)):
+        if sum(map(len, held)) + len(part) > most_links:
+            yield from _label(held)
+            held = []
+        held.append(part)
+    if held:
+        yield from _label(held)
+
+
+def _label(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     graph = Area(pa.Table.from_batches(batches))
     label = np.arange(graph.size)
     while (label[graph.src] != label[graph.dst]).any():

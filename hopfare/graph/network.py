@@ -11,7 +11,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,14 +19,7 @@ from pyspark.sql.types import StructType
 from hopfare.graph.components import with_areas
 from hopfare.graph.kernels import Area, Columns
 from hopfare.graph.links import between_vertices, project_edges, symmetric_edges
-from hopfare.runtime import (
-    in_background,
-    materialize,
-    materialize_counted,
-    materialize_with,
-    rows_per_task,
-    union_all,
-)
+from hopfare.runtime import in_background, materialize, materialize_with, rows_per_task, union_all
 
 # A task searches from about this many neighborhoods of one area; more are shared with other tasks.
 SOURCES_PER_TASK = 256
@@ -56,22 +49,16 @@ def _find_areas(neighborhoods: DataFrame, neighbors: DataFrame) -> _Areas:
     )
     roads = between_vertices(roads, neighborhoods).groupBy("src", "dst")
     loops = neighborhoods.selectExpr("id AS src", "id AS dst")
-    links = union_all([roads.agg(F.min("length").alias("length")), loops])
-    places = F.expr("count_if(src = dst)")
-
-    count = neighborhoods.select().union(neighbors.select()).count()
-    if count <= limit:
-        # No area can be oversized, and labelling and sizing the areas take a single job.
-        sized = with_areas(links, count).withColumn("places", places.over(Window.partitionBy("area")))
-        links, measured = materialize_with(sized, most=F.max("places"))
-        return _Areas(links.drop("places"), count, measured["most"] or 0, None)
-
-    links, count = materialize_counted(links)
-    links = materialize(with_areas(links, count))
-    sizes = links.groupBy("area").agg(places.alias("places"), (F.count("*") > limit).alias("over"))
-    sizes, measured = materialize_with(sizes, most=F.max("places"), over=F.count_if("over"))
-    oversized = sizes.where("over").select("area") if measured["over"] else None
-    return _Areas(links, count, measured["most"] or 0, oversized)
+    links = with_areas(union_all([roads.agg(F.min("length").alias("length")), loops]))
+
+    sizes = links.groupBy("area").agg(
+        F.expr("count(*) AS links"), F.expr("count_if(src = dst) AS places")
+    )
+    count, most_links, most_places = sizes.selectExpr(
+        "ifnull(sum(links), 0)", "ifnull(max(links), 0)", "ifnull(max(places), 0)"
+    ).first()
+    oversized = sizes.where(F.col("links") > limit).select("area")
+    return _Areas(links, count, most_places, materialize(oversized) if most_links > limit else None)
 
 
 class RoadNetwork:

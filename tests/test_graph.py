@@ -64,8 +64,10 @@ def test_a_chain_of_thousands_of_hops(spark):
     assert_rows(bridges(chain, located_at(spark, 2_000), store), cuts)
 
 
-def test_contraction_labels_chains_stars_and_loose_ends(spark, task_size):
-    task_size(60)
+@pytest.mark.parametrize("rows_per_task", [10_000, 60], ids=["seams fit a task", "seams are contracted"])
+def test_areas_that_are_scattered_over_all_ranges_of_ids(spark, configure, task_size, rows_per_task):
+    task_size(rows_per_task)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     vertices = list(range(1_500))
     random.Random(5).shuffle(vertices)
     links = [
