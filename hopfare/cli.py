@@ -27,6 +27,13 @@ from hopfare.session import build_session
 
 _MODULES = [master_data, cache, roads, routing, orders, quoting, settlement, reports, models, streams]
 
+_OPTION_HELP = {
+    "output": "the folder for the tables that the job stores; without it they last for this run only",
+    "inbox": "follow the Parquet files that arrive in INBOX/<table> instead of playing back the source",
+    "interval": 'keep running with a micro-batch this often, such as "30 seconds"',
+    "last_day": "as yyyy-mm-dd; without it, every day up to the latest decision",
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
@@ -53,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{option.name.replace('_', '-')}",
                 type=date.fromisoformat if kind is date else kind,
                 default=option.default,
-                help=None if option.default is None else f"default: {option.default}",
+                help=_OPTION_HELP.get(option.name, option.default and f"default: {option.default}"),
             )
     return parser
 

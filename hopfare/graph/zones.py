@@ -22,7 +22,7 @@ _ZONED = "id string, zone string"
 def plan_zones(
     network: RoadNetwork, users: DataFrame, orders: DataFrame, zone_size: int
 ) -> DataFrame:
-    """Put every neighborhood in a zone. A town gets one zone per ``zone_size`` neighborhoods.
+    """Put every neighborhood in a zone. A large town gets one per ``zone_size`` neighborhoods.
 
     Returns each neighborhood's ``town`` and ``zone`` (named by their smallest ids), its customers'
     ``orders``, its ``border_links`` into other zones, and the zone's totals.

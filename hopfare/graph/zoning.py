@@ -19,10 +19,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LINK_COST = 0.01
 MOST_BORDER_PASSES = 50
 
+# A town of at least this many neighborhoods gets two zones or more.
+SMALLEST_SPLIT_TOWN = 8
+
 
 def split_town(area: Area, rows: pa.Table, zone_size: int) -> Iterator[Columns]:
     """Name each neighborhood's zone by its smallest id. ``rows`` has the ``orders`` of each."""
-    zones = math.ceil(area.size / zone_size)
+    zones = max(math.ceil(area.size / zone_size), 2 if area.size >= SMALLEST_SPLIT_TOWN else 1)
     # A neighborhood without orders still weighs a little, so that quiet towns split by size.
     volume = np.full(area.size, 0.01)
     volume[area.index(rows["source"])] += rows["orders"].to_numpy()

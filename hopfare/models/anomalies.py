@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopfare.operators.lifecycle import is_decision
-from hopfare.operators.settlement import is_approved
+from hopfare.operators.settlement import has_valid_quantity, is_approved, units_where
 from hopfare.runtime import materialize_with, union_all
 
 # The most units that an ordinary order asks for.
@@ -31,6 +31,7 @@ _COUNTS = {
     "repeated_requests": "sum(greatest(requests - 1, 0))",
     "approvals": "sum(approvals)",
     "bulk_approvals": "sum(bulk)",
+    "approved_units": "sum(units)",
     "repeated_approvals": "sum(greatest(approvals - 1, 0))",
     "unrequested_approvals": "sum(if(requests = 0, approvals, 0))",
 }
@@ -45,12 +46,13 @@ def customer_activity(requests: DataFrame, decisions: DataFrame, users: DataFram
     }
     events = [
         requests.selectExpr("id_user", "id", "true AS requests"),
-        decisions.withColumns(marks).select("id_user", "id", *marks),
+        decisions.withColumns(marks).select("id_user", "id", "quantity", *marks),
     ]
+    units = units_where(F.col("approvals") & has_valid_quantity()).alias("units")
     activity = (
         union_all(events)
         .groupBy("id_user", "id")
-        .agg(*[F.count_if(name).alias(name) for name in ("requests", *marks)])
+        .agg(*[F.count_if(name).alias(name) for name in ("requests", *marks)], units)
         .groupBy("id_user")
         .agg(*[F.expr(count).alias(name) for name, count in _COUNTS.items()])
     )
@@ -68,6 +70,12 @@ def _excess(events: str, chances: str, rate: float) -> Column:
     return F.when(hits > tries * rate, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0)
 
 
+def _excess_size(usual_units: float) -> Column:
+    """Likewise for the units per approval, taken as exponential, so one huge approval stands out too."""
+    ratio = F.try_divide("approved_units", F.col("approvals") * usual_units)
+    return F.when(ratio > 1, F.sqrt(2 * F.col("approvals") * (ratio - 1 - F.log(ratio)))).otherwise(0.0)
+
+
 def score_customers(activity: DataFrame, threshold: float) -> DataFrame:
     """Add a ``score``, the strongest signal as ``reason``, and whether the customer is ``flagged``."""
     activity, totals = materialize_with(activity, **{name: F.sum(name) for name in _COUNTS})
@@ -75,6 +83,9 @@ def score_customers(activity: DataFrame, threshold: float) -> DataFrame:
     for signal, (events, chances) in SIGNALS.items():
         rate = ((totals[events] or 0) + 0.5) / ((totals[chances] or 0) + 1)
         scores[f"{signal}_score"] = _excess(events, chances, rate)
+    usual_units = ((totals["approved_units"] or 0) + 1) / ((totals["approvals"] or 0) + 1)
+    oversize = _excess_size(min(usual_units, LARGEST_USUAL_ORDER))
+    scores["bulk_approvals_score"] = F.greatest(scores["bulk_approvals_score"], oversize)
     strongest = F.greatest(*[F.expr(f"({s}_score AS score, '{s}' AS signal)") for s in SIGNALS])
     return (
         activity.withColumns(scores)

@@ -124,7 +124,7 @@ def approx_customer_reach(spark: SparkSession, source: str, radius: int = 5) ->
     return customer_reach(road_network(tables), tables["app_users"], radius)
 
 
-def delivery_zones(spark: SparkSession, source: str, zone_size: int = 14) -> DataFrame:
+def delivery_zones(spark: SparkSession, source: str, zone_size: int = 30) -> DataFrame:
     """Split each town into connected zones of similar order volume, with few links between them."""
     tables = Tables(spark, source)
     orders = first_requests(tables["order_requests"])

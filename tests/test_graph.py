@@ -191,4 +191,4 @@ def test_zones_are_balanced_and_cut_few_links(spark, data_dir):
         for orders in zones.values()
     ]
     assert sum(0.7 <= ratio <= 1.3 for ratio in ratios) >= 0.9 * len(ratios)
-    assert sum(row.border_links for row in places) <= 0.35 * len(stored_edges(source))
+    assert sum(row.border_links for row in places) <= 0.3 * len(stored_edges(source))

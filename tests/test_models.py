@@ -148,12 +148,13 @@ def test_segments_are_tight_and_settled(spark, source, tmp_path):
 
 
 def test_unusual_customers_stand_out(spark, tmp_path):
-    """Among ordinary customers, one of them very busy, three made-up ones misbehave."""
+    """Among ordinary customers, one of them very busy, four made-up ones misbehave."""
     usual = {"orders": 10, "answer_every": 1, "quantity": 2, "approvals": 1}
     habits = {f"ordinary {n}": usual for n in range(150)} | {
         "busy": usual | {"orders": 400},
         "harvester": usual | {"orders": 60, "answer_every": 30},
         "hoarder": usual | {"quantity": 500},
+        "raider": usual | {"orders": 1, "quantity": 900},
         "replayer": usual | {"approvals": 4},
     }
     requests, decisions = [], []
@@ -172,6 +173,7 @@ def test_unusual_customers_stand_out(spark, tmp_path):
     assert dict(scores.where("flagged").select("id_user", "reason").collect()) == {
         "harvester": "quote_harvesting",
         "hoarder": "bulk_approvals",
+        "raider": "bulk_approvals",
         "replayer": "repeated_approvals",
     }
 
