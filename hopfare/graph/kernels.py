@@ -109,8 +109,8 @@ class Area:
             best[level.cells] = level.hops
         return best
 
-    def road_length(self, starts: np.ndarray) -> np.ndarray:
-        """The least summed length to every cell, over the links that have a length."""
+    def road_length(self, starts: np.ndarray, targets: np.ndarray | None = None) -> np.ndarray:
+        """Likewise the least summed length, over the links that have a length."""
         length = self.links["length"].fill_null(0).to_numpy()[self.link_of_edge]
         best = np.full(len(starts) * self.size, UNREACHED)
         best[starts] = 0
@@ -121,6 +121,10 @@ class Area:
             better = (length[edge] > 0) & (offer < best[after])
             np.minimum.at(best, after[better], offer[better])
             improved = _distinct(after[better])
+            if targets is not None:
+                farthest = np.zeros(len(starts), np.int64)
+                np.maximum.at(farthest, targets // self.size, best[targets])
+                improved = improved[best[improved] < farthest[improved // self.size]]
         return best
 
 
@@ -184,7 +188,7 @@ def trip_distances(area: Area, trips: pa.Table, weighted: bool) -> Iterator[Colu
     """The distance of each trip from ``source`` to ``id`` that has a route."""
     for starts, rows, origin in area.sweeps(trips):
         targets = origin + area.index(rows["id"])
-        found = (area.road_length(starts) if weighted else area.hops(starts, targets))[targets]
+        found = (area.road_length if weighted else area.hops)(starts, targets)[targets]
         rows = rows.filter(found != UNREACHED)
         yield {"source": rows["source"], "id": rows["id"], "distance": found[found != UNREACHED]}
 

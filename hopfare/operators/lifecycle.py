@@ -1,5 +1,7 @@
 """Follow each order from its request through quote, decision and settlement."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from hopfare.operators.quoting import Marketplace, quote
 from hopfare.operators.settlement import settle
 from hopfare.operators.skew import first_per_key
 from hopfare.runtime import materialize
+from hopfare.schemas import STOCK_KEY
 from hopfare.states import CREATED, DECISIONS, DECLINED, PENDING
 
 ORDER_TERMS = ["id_user", "id_store", "id_product", "quantity"]
@@ -47,14 +50,20 @@ def decided_orders(requests: DataFrame, decisions: DataFrame, market: Marketplac
 
 
 def final_orders(
-    requests: DataFrame, decisions: DataFrame, stock: DataFrame, market: Marketplace
+    requests: DataFrame,
+    decisions: DataFrame,
+    stock: DataFrame,
+    market: Marketplace,
+    keep: Sequence[str] = ("id", "id_user", "quote_status", "price"),
 ) -> DataFrame:
-    """One row per order id with its quote, final ``state`` and ``outcome``.
+    """One row per order id with its product, store, quantity, final ``state`` and ``outcome``.
 
     Only the first request and the first answer count, so redeliveries take no stock. The outcome is
-    ``not_quoted``, ``undecided``, ``declined``, or that of settlement.
+    ``not_quoted``, ``undecided``, ``declined``, or that of settlement. ``keep`` names the other columns
+    of :func:`decided_orders` to carry along, since Spark can't prune them through settlement.
     """
-    decided = materialize(decided_orders(requests, decisions, market))
+    decided = decided_orders(requests, decisions, market)
+    decided = materialize(decided.select(*keep, *STOCK_KEY, "quantity", "state", "decision_seq"))
     state = F.col("state")
     outcome = (
         F.when(state == CREATED, "not_quoted")

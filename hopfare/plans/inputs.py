@@ -18,6 +18,7 @@ def marketplace(tables: Tables, network: RoadNetwork | None = None) -> Marketpla
     return Marketplace(tables["app_users"], tables["stores"], tables["products"], network)
 
 
-def finished_orders(tables: Tables) -> DataFrame:
+def finished_orders(tables: Tables, *keep: str) -> DataFrame:
+    """Every order at the end of its life, with the given columns besides its outcome."""
     requests, decisions = tables["order_requests"], tables["order_decisions"]
-    return final_orders(requests, decisions, tables["stock"], marketplace(tables))
+    return final_orders(requests, decisions, tables["stock"], marketplace(tables), keep)

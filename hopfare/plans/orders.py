@@ -86,7 +86,8 @@ def order_lifecycle(spark: SparkSession, source: str, output: str | None = None)
     """Take every order through quote, decision and settlement; replace ``orders`` and ``stock``."""
     tables, folder = Tables(spark, source), Output(spark, output)
     columns = ["id", *ORDER_TERMS, "quote_status", "price", "outcome", "state"]
-    orders = folder.publish("orders", finished_orders(tables).select(*columns))
+    finished = finished_orders(tables, "id", "id_user", "quote_status", "price")
+    orders = folder.publish("orders", finished.select(*columns))
     opening = tables["stock"]
     folder.table("stock", opening.schema).replace(close_stock(opening, orders))
     return orders

@@ -39,13 +39,14 @@ def top_products_per_store(spark: SparkSession, source: str, count: int = 5) ->
 def order_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Per store and week: the orders requested, quoted, decided, approved, fulfilled and cancelled."""
     tables = Tables(spark, source)
-    return weekly_funnel(finished_orders(tables), tables["stores"])
+    return weekly_funnel(finished_orders(tables, "received_at"), tables["stores"])
 
 
 def customer_order_summary(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's orders, spending, first and last activity, and usual store."""
     tables = Tables(spark, source)
-    return customer_summaries(finished_orders(tables), tables["app_users"])
+    orders = finished_orders(tables, "id_user", "price", "received_at")
+    return customer_summaries(orders, tables["app_users"])
 
 
 def approval_by_fee_share(spark: SparkSession, source: str) -> DataFrame:

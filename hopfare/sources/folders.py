@@ -39,7 +39,11 @@ class Folder:
         self.write_text(name, "")
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._system.setTimes(self._hadoop_path(self._root, name), epoch_millis, -1)
+        """Set a file's time. Object stores ignore that silently, so it is checked."""
+        file = self._hadoop_path(self._root, name)
+        self._system.setTimes(file, epoch_millis, -1)
+        if self._system.getFileStatus(file).getModificationTime() != epoch_millis:
+            raise OSError(f"The file system of {self.path} can't set modification times")
 
 
 class ScratchFolder(Folder):

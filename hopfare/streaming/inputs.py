@@ -44,15 +44,17 @@ def open_streams(tables: Tables, output: Output, inbox: str | None, *logs: str)
 def follow(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, with a table's declared schema."""
     batch_bytes = spark.sparkContext.defaultParallelism * LARGEST_FILE_BYTES
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+    # By default Spark passes over a file that arrives with a time more than a week old.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
 def replay(log: DataFrame, order: Sequence[str], size: int, folder: str) -> DataFrame:
     """Play a stored log of about ``size`` bytes back as a stream, for a backfill.
 
     The log is copied to ``folder`` as files of consecutive rows, once: a stream that resumes finds
-    the same files. A micro-batch takes at most one file per core, so it stays bounded.
+    the same files. A micro-batch takes at most one file per core, so it stays bounded. The folder
+    must be on a file system that can set modification times, such as HDFS.
     """
     spark = log.sparkSession
     worth_splitting = math.ceil(size / FEWEST_BATCHES / SMALLEST_FILE_BYTES)

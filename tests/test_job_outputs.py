@@ -74,6 +74,9 @@ def test_published_records_read_back_as_the_master_tables(spark, sample, output)
     master_data.publish_lookup_cache(spark, sample, output.folder)
     for table in MASTER_KEYS:
         assert_matches_sql(from_records(table, output.read("lookup_cache")), sample, f"FROM {table}")
+    for file in output.read("lookup_cache").inputFiles():
+        keys = [row.cache_key for row in spark.read.parquet(file).collect()]
+        assert keys == sorted(keys)
 
 
 def test_every_proposed_link_is_appended_or_rejected(spark, tmp_path, output):

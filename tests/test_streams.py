@@ -1,5 +1,6 @@
 """Streams fed file by file through an inbox, and restarted for every delivery."""
 
+import os
 import time
 from decimal import Decimal
 from pathlib import Path
@@ -55,6 +56,14 @@ def test_a_stored_log_is_played_back_in_order_over_several_batches(spark, tmp_pa
     assert len(batches) == 3 and sum(batches, []) == list(range(5_000))
 
 
+def test_a_file_with_an_old_date_is_still_read(tmp_path, feed):
+    feed(streams.stream_store_demand, order_requests=[request(1, at())])
+    restored = tmp_path / "inbox" / "order_requests" / "restored.parquet"
+    write_rows(restored, "order_requests", [request(2, at())])
+    os.utime(restored, (at().timestamp(), at().timestamp()))
+    assert_rows(feed(streams.stream_store_demand).select("requests"), [[2]])
+
+
 def test_the_worker_carries_stock_across_restarts(feed, awkward):
     messages = awkward_tables()["queue_messages"]
     for part in (messages[:1], messages[1:250], messages[250:]):
