@@ -13,7 +13,7 @@ from hopfare.operators.enrich import join_user
 from hopfare.runtime import materialize, rows_per_task
 from hopfare.schemas import LINK_KEY
 
-# A town too large for a task is first cut into districts of about this share of a task's rows.
+# A town too large for a task is first cut into districts, about this many of which would fill one.
 DISTRICTS_PER_TASK = 100
 
 _ZONED = "id string, zone string"

@@ -42,7 +42,8 @@ class Marketplace(NamedTuple):
         joined = join_parties(orders, self.users, self.stores, self.products)
         if not metrics:
             return joined
-        return join_distance(joined, count_trips(orders, self.users, self.stores), self.network, metrics)
+        trips = count_trips(orders, self.users, self.stores)
+        return join_distance(joined, trips, self.network, metrics)
 
 
 def is_priced() -> Column:

@@ -57,8 +57,15 @@ class StoredTable:
         return self._folder.version
 
     def has(self, version: int | None) -> bool:
-        """Whether the table has reached ``version``."""
-        return version is not None and self.version is not None and version <= self.version
+        """Whether this write is being repeated after a restart. Only the latest one can be."""
+        if version is None or self.version is None:
+            return False
+        if version < self.version:
+            raise ValueError(
+                f"{self._folder.path} is at version {self.version}, past {version}:"
+                " it belongs to another job, or its stream has lost its checkpoint"
+            )
+        return version == self.version
 
     def versions_after(self, version: int | None) -> list[int]:
         """The table's later versions, oldest first; all of them after None."""
@@ -72,7 +79,7 @@ class StoredTable:
 
     def create(self, rows: DataFrame) -> "StoredTable":
         """Store ``rows`` as version 0, unless the table exists."""
-        return self if self.has(0) else self.replace(rows)
+        return self.replace(rows) if self.version is None else self
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the whole table."""

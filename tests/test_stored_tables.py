@@ -48,6 +48,12 @@ def test_a_version_is_written_once(reopen, rows):
     assert_rows(reopen().added_in(2), [(2, "second")])
 
 
+def test_a_writer_that_is_behind_the_table_is_refused_rather_than_ignored(reopen, rows):
+    reopen().append(rows((1, "from an earlier stream")), version=5)
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        reopen().append(rows((2, "new")), version=1)
+
+
 def test_merging_the_same_rows_again_writes_nothing(reopen, rows):
     table = reopen(keys=["id"]).create(rows((1, None), (2, "b")))
     for _ in range(2):
