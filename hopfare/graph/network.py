@@ -24,6 +24,9 @@ from hopfare.runtime import in_background, materialize, materialize_with, rows_p
 # A task searches from about this many neighborhoods of one area; more are shared with other tasks.
 SOURCES_PER_TASK = 256
 
+# Every share gets a copy of its area, so sources aren't cut finer than keeps all cores busy.
+MOST_SHARES_PER_CORE = 4
+
 LINKS_PER_PARTITION = 50_000
 ROWS_PER_BATCH = 50_000
 
@@ -163,7 +166,8 @@ class RoadNetwork:
 
 def _count_shares(rows: DataFrame, groups: list[str]) -> tuple[DataFrame, int]:
     """The ``shares`` that each group's rows need, and how many more there are than groups."""
-    for_sources = F.count_distinct("source") / SOURCES_PER_TASK
+    enough = rows.sparkSession.sparkContext.defaultParallelism * MOST_SHARES_PER_CORE
+    for_sources = F.least(F.count_distinct("source") / SOURCES_PER_TASK, F.lit(enough))
     for_rows = F.count("*") / rows_per_task(rows.sparkSession)
     needed = F.ceil(F.greatest(for_sources, for_rows)).cast("int").alias("shares")
     shares = rows.groupBy(*groups).agg(needed)
