@@ -3,11 +3,10 @@
 Clients are loose about types: ids come as numbers, quantities as text, prices as ``""``. Spark's
 JSON reader either rejects such a message or, read as all strings, forgets whether ``true`` or
 ``1.0`` had quotes and how a number was written. So every scalar is first wrapped in a string that
-keeps both facts: the string ``"7"`` becomes ``":7"`` and the bare token ``7`` becomes ``"7:"``.
+keeps both facts: the string ``"7"`` becomes ``":7"`` and the bare token ``7`` becomes ``"7:"``. A
+bare token in the place of a name is left as it is, for the reader to reject.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -26,7 +25,7 @@ _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_SCALAR = (
     rf"\G((?:[ \t\r\n{{}}\[\],]++|{_STRING}{_SPACE}:)*+)"
-    rf'(?:"({_CHARACTERS})"|({_NUMBER}|-?Infinity|true|false|null))'
+    rf'(?:"({_CHARACTERS})"|({_NUMBER}|-?Infinity|NaN|true|false|null))(?!{_SPACE}:)'
 )
 _EMPTY_OBJECT = rf"^{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
 
@@ -37,14 +36,12 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "syntax_error",
 }
 
-_DEEPEST_SKIPPED_VALUE = 16
-_NESTED_VALUE = reduce(
-    lambda inner, _: rf'[{{\[](?:[^"{{}}\[\]]++|{_STRING}|{inner})*+[}}\]]',
-    range(_DEEPEST_SKIPPED_VALUE),
-    "(?!)",
+_UP_TO_COMMA = rf'(?:[^",]++|{_STRING})*+,'
+
+# The names that a reply sets, with each letter written plainly or as an escape.
+_AMENDED_NAMES = "|".join(
+    "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in name) for name in ("price", "state")
 )
-_MEMBER = rf'(?:[^"{{}}\[\],]++|{_STRING}|{_NESTED_VALUE})++,'
-_NEXT_PRICE_OR_STATE = rf'\G((?:(?!{_SPACE}"(?:price|state)"){_MEMBER})*+){_MEMBER}'
 
 
 def read_message(body: Column) -> Column:
@@ -113,11 +110,26 @@ def encode_order() -> Column:
 def amend_message(body: Column, price: Column, state: str) -> Column:
     """A well-formed body on one line, with a new price and state and all other text as it came.
 
-    The old top-level members are cut out and the new ones go last. An old member that is spelled
-    with escapes, or follows a value nested over 16 deep, stays; the later one overrides it.
+    The old top-level members are cut out and the new ones go last. The body is read from comma to comma
+    with a count of the open brackets, so values may be nested to any depth.
     """
+
+    def copy(so_far: Column, part: Column) -> Column:
+        amended = part.rlike(rf'^ *+(?:,|"(?:{_AMENDED_NAMES})")')
+        skipping = F.when(so_far["depth"] == 0, amended).otherwise(so_far["skipping"])
+        opened, closed = (
+            F.length(F.regexp_replace(part, rf'{_STRING}|[^"{brackets}]++', ""))
+            for brackets in (r"{\[", r"}\]")
+        )
+        kept = F.when(skipping, so_far["kept"]).otherwise(F.concat(so_far["kept"], part))
+        return progress(so_far["depth"] + opened - closed, skipping, kept)
+
+    def progress(depth: Column, skipping: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), skipping.alias("skipping"), kept.alias("kept"))
+
     one_line = F.btrim(F.regexp_replace(body, r"[\t\r\n]", " "))
     members = F.regexp_replace(F.substr(one_line, F.lit(2)), r"\}\z", ",")
-    others = F.regexp_replace(members, rf"^ *+,|{_NEXT_PRICE_OR_STATE}", "$1")
+    parts = F.regexp_extract_all(members, F.lit(_UP_TO_COMMA), 0)
+    others = F.aggregate(parts, progress(F.lit(0), F.lit(False), F.lit("")), copy)["kept"]
     ending = F.lit(f' "state": "{state}", "price": ')
     return F.concat(F.lit("{"), others, ending, price.cast("string"), F.lit("}"))

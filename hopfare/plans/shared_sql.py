@@ -166,7 +166,7 @@ def _label(name: str) -> str:
     return f"max(text) FILTER (key = '{name}' AND type IN ('VARCHAR', 'BIGINT', 'UBIGINT')) AS {name}"
 
 
-# DuckDB also accepts NaN and trailing commas, and reads long numbers as doubles. The tests check
+# DuckDB also accepts nan, inf and trailing commas, and reads long numbers as doubles. The tests check
 # such bodies against Python's JSON parser instead.
 PARSED = f"""
 objects AS (

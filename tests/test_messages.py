@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hopfare.functions.messages import MESSAGE_FIELDS, amend_message, encode_order
 from hopfare.operators.messages import parse_messages
-from tests.support import assert_rows, at, bag
+from hopfare.sources.stored import Output
+from tests.support import JOBS, assert_rows, at, bag, write_tables
 
 INTEGER = r"-?(0|[1-9][0-9]*)"
 NUMBER = INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
@@ -19,7 +20,7 @@ NUMBER = INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 SCALARS = r"""
     7 -0 007 2147483647 2147483648 -2147483648 123456789012345678901234567890 3.0 1e2 1E+2 1. .5 +1
     0.005 -0.005 0.00499999999999999999 1e35 1e36 1e400 1e-400 0e99 12345678901234567.895
-    true false null NaN Infinity -Infinity +Infinity INF True
+    true false null NaN -NaN nan Infinity -Infinity +Infinity INF True
     "" "7" "007" "-3" "+3" "3.0" "1e2" "12,50" "Infinity" "true" "null" ":7" "7:" "7\n" "\u0037"
     "end" "{}" "a\"b" "a\\" "\x" "$1" "é😀" "\ud83d\ude00" '7'
     [] [3] [1,] {} {"id":1,"state":"beta","price":{"a":["}"]}} {"a":1,} {"a"}
@@ -40,6 +41,7 @@ WHOLE_BODIES = [
     *[None, "", " ", "null", "7", '"{}"', "[]", "[{}]", "{}", " { } \n", "{}{}", "{},{}", "{} x"],
     *["{}]", "{,}", "{", "}", "\ufeff{}", "{} // note", "{}\x00", "\x0c{}", '[{"id":1}', '{"id":1}}'],
     *['{"end":"end"} x', '{"id":x,"end":"end"} x', '{"id":[1}]}', '{"syntax_error":"no","id":1}'],
+    *["{1: 2}", '{"id":"a", true: 1}', '{null:1,"end":"end"} junk', '{"state":"Aprovado",1:2}'],
     '{"note": "' + '\\u00e3 \\"x\\" ' * 20_000 + '", "id": "after a long note"}',
     '{"deep": ' + "[" * 200 + "]" * 200 + ', "price": 1, "state": "old"}',
     '{"price": 1e-999999999, "pr\\u0069ce": 2.5}',
@@ -51,15 +53,9 @@ class Bare(str):
     """A number exactly as it was written."""
 
 
-def _infinity_only(token: str) -> float:
-    if token == "NaN":
-        raise ValueError(token)
-    return float(token)
-
-
 def load(body: str | None) -> dict | None:
     try:
-        message = json.loads(body, parse_int=Bare, parse_float=Bare, parse_constant=_infinity_only)
+        message = json.loads(body, parse_int=Bare, parse_float=Bare)
     except (TypeError, ValueError):
         return None
     return message if isinstance(message, dict) else None
@@ -92,11 +88,13 @@ def bodies() -> list[str | None]:
     single = [f'{{"{name}": {scalar}}}' for name in MESSAGE_FIELDS for scalar in SCALARS]
     sound = [body[1:-1] for body in single if load(body)] + ['"ID":"x"', '"":0', '"state"\n:\t1']
     mixed = ["{" + ",\r\n".join(chance.choices(sound, k=6)) + "}" for _ in range(1500)]
+    places = ["{%s: 1}", '{"id": "a", %s\n: 1}', '{"app": [{%s:1}]}', '{"id": %s: 1}']
+    as_names = [place % scalar for place in places for scalar in SCALARS]
     damaged = []
     for body in mixed:
         cut = chance.randrange(len(body))
         damaged.append(body[:cut] + chance.choice(['"', *"{}[],:\\ 0e-", ""]) + body[cut + 1 :])
-    return [*WHOLE_BODIES, *single, *mixed, *damaged]
+    return [*WHOLE_BODIES, *single, *as_names, *mixed, *damaged]
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -126,6 +124,13 @@ def test_a_reply_holds_price_and_state_once(spark):
     assert members == [("app", [("state", "beta")]), ("state", "Pendente"), ("price", 1.0)]
 
 
+def test_a_reply_holds_them_once_after_deep_values_and_escaped_names(spark):
+    deep = '[{"price": "],", "a": ' * 100 + "0" + "}]" * 100
+    body = f'{{"app": {deep}, "st\\u0061te": "Criado", "price": {deep}, "id": 1}}'
+    reply = spark.range(1).select(amend_message(F.lit(body), F.lit(2), "Pendente")).first()[0]
+    assert reply == f'{{"app": {deep}, "id": 1, "state": "Pendente", "price": 2}}'
+
+
 def test_encoding_then_parsing_loses_nothing(spark):
     rows = [
         ("o1", at(5), "007", " padded ", 'line\nand "quote" 😀', 2, "Criado", None),
@@ -140,3 +145,13 @@ def test_encoding_then_parsing_loses_nothing(spark):
     first = json.loads(messages.first().body)
     assert list(first) == MESSAGE_FIELDS
     assert (first["date"], first["price"]) == ("2024-03-25 00:00:05", "")
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job.endswith(("messages", "intake", "worker"))])
+def test_a_message_with_a_bare_name_is_quarantined(spark, tmp_path, job):
+    body = '{"id_store": "shop", "id_product": "tea", "quantity": 3, "state": "Aprovado",1:2}'
+    message = (1, at(), "quote" if job == "quote_messages" else "settle", body)
+    source = write_tables(tmp_path, queue_messages=[message], stock=[("tea", "shop", 10)])
+    [row] = JOBS[job](spark, source, tmp_path / "output").collect()
+    assert row.asDict().get("malformed") or "malformed" in tuple(row)
+    assert_rows(Output(spark, tmp_path / "output").read("quarantine").select("body"), [(body,)])
