@@ -26,6 +26,7 @@ EXAMPLE_COLUMNS = (*PARTIES, "quantity", "hops", "delivery_fee", "price", "user_
 # The inverse variance assumed for a party's offset; larger values shrink the offsets more.
 OFFSET_PRECISION = {"id_user": 4.0, "id_store": 20.0}
 TYPICAL_AGE = 42.0
+MOST_ITERATIONS = 1000
 
 
 def features(at: str) -> dict[str, Column]:
@@ -67,7 +68,10 @@ class ApprovalModel:
                 array_to_vector(F.array(*inputs.values())).alias("features"),
                 F.col("approved").cast("double").alias("label"),
             )
-            fitted = LogisticRegression(regParam=1 / total, tol=1e-4, maxIter=50).fit(examples)
+            regression = LogisticRegression(regParam=1 / total, tol=1e-4, maxIter=MOST_ITERATIONS)
+            fitted = regression.fit(examples)
+            if fitted.summary.totalIterations >= MOST_ITERATIONS:
+                raise RuntimeError(f"The approval model didn't converge in {MOST_ITERATIONS} iterations")
             weights = dict(zip(inputs, map(float, fitted.coefficients)), intercept=fitted.intercept)
 
         scored = quotes.withColumn("p", _sigmoid(_log_odds(weights, at)))

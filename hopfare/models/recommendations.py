@@ -2,7 +2,7 @@
 
 Customers return to a few stores, and a store sells a small part of the catalog. So a product scores
 by how much of the customer's custom each store gets, times the product's share at that store. A small
-term for overall popularity orders the products that none of the customer's stores is known for.
+term for overall popularity orders the products that nobody has asked any of the customer's stores for.
 
 The best products under that score are found exactly, without scoring the catalog for every customer.
 """
@@ -14,9 +14,6 @@ from hopfare.operators.skew import top_per_key
 from hopfare.operators.timeline import Timeline, running_sum
 from hopfare.runtime import concurrently, materialize, union_all
 
-# A store is known for the products that make up at least this share of its demand.
-SIGNATURE_SHARE = 0.01
-
 # The score of the most popular product overall; the n-th gets an n-th of it.
 POPULARITY_SCORE = 0.02
 
@@ -27,15 +24,15 @@ def recommend(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
     ``history`` has each ``id_user, id_store, id_product`` that was asked for, once.
     """
     seen = history.select("id_user", "id_product").distinct()
-    signatures, chart = concurrently(
+    shares, chart = concurrently(
         history.sparkSession,
-        lambda: materialize(_signature_products(history)),
+        lambda: materialize(_demand_shares(history)),
         lambda: materialize(popularity_chart(seen, products)),
     )
     from_stores = (
         history.groupBy("id_user", "id_store")
         .count()
-        .join(signatures, "id_store")
+        .join(shares, "id_store")
         .selectExpr("id_user", "id_product", "sqrt(count) * share AS score")
     )
     # The chart's first seen + count products hold count new ones, which no other can beat on fame alone.
@@ -59,11 +56,10 @@ def recommend(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
     return best.select("id_user", "place", "id_product")
 
 
-def _signature_products(history: DataFrame) -> DataFrame:
+def _demand_shares(history: DataFrame) -> DataFrame:
     demand = history.dropna(subset="id_store").groupBy("id_store", "id_product").count()
     totals = materialize(history.groupBy("id_store").agg(F.count("*").alias("total")))
-    shares = demand.join(totals, "id_store").withColumn("share", F.col("count") / F.col("total"))
-    return shares.where(F.col("share") >= SIGNATURE_SHARE).select("id_store", "id_product", "share")
+    return demand.join(totals, "id_store").selectExpr("id_store", "id_product", "count / total AS share")
 
 
 def popularity_chart(seen: DataFrame, products: DataFrame) -> DataFrame:

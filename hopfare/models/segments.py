@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hopfare.operators.quoting import is_priced
 
 SEED = 20240304
+MOST_ITERATIONS = 1000
 
 
 def customer_habits(quotes: DataFrame) -> DataFrame:
@@ -45,8 +46,10 @@ def assign_segments(habits: DataFrame, segments: int) -> DataFrame:
     if not any(varies for _, _, varies in moments):
         return points.withColumn("segment", F.lit(0))
     points = points.withColumn("features", array_to_vector(F.array(*scaled)))
-    clustering = KMeans(k=segments, seed=SEED, maxIter=100, tol=0.005, predictionCol="segment")
-    return clustering.fit(points).transform(points).drop("features")
+    fitted = KMeans(k=segments, seed=SEED, maxIter=MOST_ITERATIONS, tol=0.005).fit(points)
+    if fitted.summary.numIter >= MOST_ITERATIONS:
+        raise RuntimeError(f"The segments didn't converge in {MOST_ITERATIONS} iterations")
+    return fitted.setPredictionCol("segment").transform(points).drop("features")
 
 
 def segment_centres(assigned: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Monitoring figures from mergeable sketches, whose size doesn't grow with a group's rows."""
+"""Monitoring figures from sketches and counts, which tasks combine before anything is shuffled."""
 
 from collections.abc import Mapping
 
@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from hopfare.functions.times import utc_day
 from hopfare.operators.timeline import Timeline, running_sum
-from hopfare.runtime import materialize, materialize_with
+from hopfare.runtime import materialize
 from hopfare.schemas import STOCK_KEY
 
 # Sketches with 2^14 registers count distinct values with a standard error of about 0.8%.
 SKETCH_BITS = 14
 
-# A quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 2_000
-
-# Spark's quantile sketch holds doubles, which keep every cent of the amounts below this.
-_LARGEST_SKETCHED_VALUE = 10**13
-
 
 def active_customers(requests: DataFrame, days: int) -> DataFrame:
     """Per store and day with requests: their number, and the distinct customers of the last ``days``.
@@ -55,26 +49,11 @@ def hot_stock_keys(requests: DataFrame, one_in: int) -> DataFrame:
 
 
 def quantiles(rows: DataFrame, key: str, value: str, shares: Mapping[str, float]) -> DataFrame:
-    """Per key: the ``count`` of its values and the named quantiles, each one of those values."""
-    estimates = F.percentile_approx(value, list(shares.values()), QUANTILE_ACCURACY)
-    too_large = F.bool_or(F.abs(value) >= _LARGEST_SKETCHED_VALUE)
-    sketched, measured = materialize_with(
-        rows.groupBy(key).agg(
-            F.count("*").alias("count"),
-            *[estimates[position].alias(name) for position, name in enumerate(shares)],
-            too_large.alias("too_large"),
-        ),
-        blurred=F.count_if("too_large"),
-    )
-    usable = sketched.where("NOT too_large").drop("too_large")
-    if not measured["blurred"]:
-        return usable
-    blurred = rows.join(sketched.where("too_large"), key, "left_semi")
-    return usable.unionByName(exact_quantiles(blurred, key, value, shares))
+    """Per key: the ``count`` of its values and the named quantiles, each one of those values.
 
-
-def exact_quantiles(rows: DataFrame, key: str, value: str, shares: Mapping[str, float]) -> DataFrame:
-    """Like :func:`quantiles`, from a running count over each key's distinct values."""
+    They come from a running count over each key's distinct values, so they are exact for values of any
+    size. Spark's quantile sketch holds doubles, which would lose the cents of large amounts.
+    """
     histogram = materialize(rows.groupBy(key, value).count())
     totals = materialize(histogram.groupBy(key).agg(F.sum("count").alias("total")))
     ranked = Timeline.of(histogram.join(totals, key), [key], [value])

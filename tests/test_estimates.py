@@ -58,3 +58,11 @@ def test_active_customers_of_a_very_busy_store(spark):
     )
     estimates = [row.customers_7d for row in sorted(active_customers(requests, 7).collect())]
     assert estimates == pytest.approx([30_000 + 10_000 * min(n, 6) for n in range(10)], rel=0.05)
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000, 2])
+def test_quantiles_keep_the_cents_of_huge_amounts(spark, task_size, rows_per_task):
+    task_size(rows_per_task)
+    values = spark.range(1, 11).selectExpr("0 AS key", f"id * 0.01 + {10**17} AS value")
+    [row] = quantiles(values, "key", "value", {"p50": 0.5, "p99": 0.99}).collect()
+    assert list(map(str, row)) == ["0", "10", "100000000000000000.05", "100000000000000000.10"]

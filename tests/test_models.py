@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hopfare.models.recommendations import recommend
 from hopfare.plans import models
 from hopfare.plans.shared_sql import FIRST_DECISIONS, FIRST_REQUESTS, quoted, utc_day
 from hopfare.sources.stored import Output
@@ -189,3 +190,21 @@ def test_unusual_customers_stand_out(spark, tmp_path):
 )
 def test_models_cope_with_awkward_tables(spark, awkward, job, sound):
     assert job(spark, awkward).selectExpr(sound).distinct().collect() == [(True,)]
+
+
+def test_a_store_with_a_wide_even_range_still_speaks_for_its_products(spark):
+    wide = [(f"buyer {n}", "wide", f"w{n:03d}") for n in range(150)]
+    popular = [(f"fan {n}", "other", "hit") for n in range(20)]
+    own = [("ana", "wide", f"w{n:03d}") for n in range(20)]
+    history = spark.createDataFrame(wide + popular + own, ["id_user", "id_store", "id_product"])
+    offered = offered_to(recommend(history, history.selectExpr("id_product AS id").distinct(), 1))
+    assert offered["ana"] == ["w020"]
+
+
+@pytest.mark.parametrize(
+    "module, job", [("segments", models.segment_customers), ("approval", models.predict_quote_approval)]
+)
+def test_a_model_that_has_not_converged_is_refused(spark, sample, monkeypatch, module, job):
+    monkeypatch.setattr(f"hopfare.models.{module}.MOST_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="converge"):
+        job(spark, sample)
