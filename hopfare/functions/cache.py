@@ -6,7 +6,9 @@ values are bytes, meant to be UTF-8 text.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType
+
+from hopfare.functions.times import parse_date
 
 # The word that starts the cache keys of each master table.
 ENTITIES = {
@@ -64,3 +66,13 @@ def parse_exact_decimal(text: Column, kind: DecimalType) -> Column:
     whole = rf"[0-9]{{1,{kind.precision - kind.scale}}}"
     significant = rf"^0*({whole}\z|{whole}\.[0-9]{{1,{kind.scale}}}(?=0*\z))"
     return F.nullif(F.regexp_extract(text, significant, 1), F.lit("")).cast(kind)
+
+
+def parse_value(text: Column, kind: DataType) -> Column:
+    """Text as a value of a master table's column; null unless it states one plainly and exactly."""
+    if isinstance(kind, DecimalType):
+        negative = -parse_exact_decimal(F.substr(text, F.lit(2)), kind)
+        return F.when(text.startswith("-"), negative).otherwise(parse_exact_decimal(text, kind))
+    if isinstance(kind, IntegralType):
+        return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(kind))
+    return parse_date(text) if isinstance(kind, DateType) else text

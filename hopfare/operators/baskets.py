@@ -75,8 +75,7 @@ def _shared_baskets(items: DataFrame, catalog_size: int) -> DataFrame:
         blocks.groupBy("some", "others")
         .count()
         .selectExpr("explode(some) AS product_a", "others", "count")
-        .selectExpr("product_a", "explode(others) AS product_b", "count")
-        .where("product_a < product_b")
+        .selectExpr("product_a", "explode(filter(others, b -> b > product_a)) AS product_b", "count")
         .groupBy("product_a", "product_b")
         .agg(F.sum("count").alias("shared"))
     )

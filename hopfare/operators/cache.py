@@ -18,6 +18,7 @@ from hopfare.functions.cache import (
     last_entry,
     last_readable_entry,
     parse_digits,
+    parse_value,
 )
 from hopfare.functions.times import parse_date
 from hopfare.operators.enrich import join_product, join_store
@@ -49,12 +50,12 @@ def to_records(table: str, rows: DataFrame) -> DataFrame:
 def from_records(table: str, records: DataFrame) -> DataFrame:
     """The records of a master table as typed rows: the inverse of :func:`to_records`.
 
-    The ids come from the key. Other fields than the table's are ignored, and text that can't be read as
-    its column's type becomes null.
+    The ids come from the key. Other fields than the table's are ignored, and text that doesn't fit its
+    column's type exactly becomes null.
     """
     entity, ids = ENTITIES[table], MASTER_KEYS[table]
     values = [
-        F.max(F.when(F.col("field") == column.name, F.col("value").try_cast(column.dataType)))
+        F.max(F.when(F.col("field") == column.name, parse_value(F.col("value"), column.dataType)))
         for column in SCHEMAS[table]
         if column.name not in ids
     ]
@@ -199,11 +200,25 @@ def current_records(records: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def drift(records: DataFrame, writes: DataFrame) -> DataFrame:
-    """The cached fields whose text isn't that of the master tables' ``records``."""
+    """The cached fields whose value isn't that of the master tables' ``records``, or is unreadable.
+
+    Values are compared in their column's type, so ``308`` equals ``308.00``. Keys and fields that have
+    no place in any master table are left out.
+    """
+    key, field = F.col("cache_key"), F.col("field")
+    readings = [
+        F.when(
+            (field == column.name) & is_key_of(key, entity, len(MASTER_KEYS[table])),
+            F.array(parse_value(F.col("value"), column.dataType).cast("string")),
+        )
+        for table, entity in ENTITIES.items()
+        for column in SCHEMAS[table]
+    ]
     return (
         latest_fields(field_updates(writes))
+        .withColumn("as_stored", F.explode(F.coalesce(*readings)))
         .join(records.withColumnRenamed("value", "stored_value"), FIELD_KEY, "left")
-        .where("NOT value <=> stored_value")
+        .where("(as_stored = stored_value) IS NOT TRUE")
         .selectExpr(*FIELD_KEY, "stored_value", "value AS cached_value", "written_at")
     )
 

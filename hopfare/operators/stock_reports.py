@@ -49,10 +49,24 @@ def daily_ledger(decisions: DataFrame, stock: DataFrame) -> DataFrame:
             F.min("stock_after").alias("closing_quantity"),
             F.count_if(was_fulfilled()).alias("fulfilled_orders"),
             F.count_if(was_cancelled()).alias("cancelled_orders"),
+            F.max("seq").alias("last_seq"),
         )
     )
 
 
+def missed_claims(decisions: DataFrame, stock: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Among the decisions of closed days, the claims that arrived after their day's last settled one."""
+    closings = ledger.groupBy("day").agg(F.max("last_seq").alias("last_seq"))
+    return (
+        decisions.where(is_approved() & has_valid_quantity())
+        .withColumn("day", utc_day("decided_at"))
+        .join(F.broadcast(closings), "day", "left")
+        .where("last_seq IS NULL OR seq > last_seq")
+        .join(stock.where("quantity IS NOT NULL"), STOCK_KEY, "left_semi")
+        .selectExpr(*decisions.columns, "'day_already_settled' AS reason")
+    )
+
+
 def stockouts(decisions: DataFrame, stock: DataFrame, products: DataFrame) -> DataFrame:
     """For each stock row that had to cancel an order: when it first did, and what was lost."""
     settled = materialize(settle_claims(decisions.select(*CLAIM, "decided_at"), stock))
@@ -79,7 +93,8 @@ def stockouts(decisions: DataFrame, stock: DataFrame, products: DataFrame) -> Da
 def restock_needs(decisions: DataFrame, stock: DataFrame, recent: Column) -> DataFrame:
     """The stock rows that couldn't serve their ``recent`` approved orders a second time.
 
-    Cancelled orders count as demand: going by sales alone would starve the rows that ran out.
+    Cancelled orders count as demand: going by sales alone would starve the rows that ran out. A negative
+    balance has to be made good first, as settlement serves nothing from it.
     """
     return (
         settle_claims(decisions.select(*CLAIM, recent.alias("recent")), stock)
@@ -89,8 +104,8 @@ def restock_needs(decisions: DataFrame, stock: DataFrame, recent: Column) -> Dat
             units_where(F.col("recent")).alias("recent_demand"),
             units_where(F.col("recent") & was_cancelled()).alias("recent_lost_units"),
         )
-        .withColumn("units_to_order", F.col("recent_demand") - F.greatest("on_hand", F.lit(0)))
-        .where("units_to_order > 0")
+        .withColumn("units_to_order", F.col("recent_demand") - F.col("on_hand"))
+        .where("recent_demand > 0 AND units_to_order > 0")
     )
 
 

@@ -3,6 +3,12 @@
 from hopfare.plans.master_data_sql import PUBLISH_LOOKUP_CACHE
 from hopfare.plans.shared_sql import ENTRIES
 
+
+def _exact_decimal(text: str, precision: int, scale: int) -> str:
+    plain = f"regexp_full_match({text}, '-?[0-9]+([.][0-9]{{1,{scale}}}0*)?')"
+    return f"if({plain}, try_cast({text} AS DECIMAL({precision}, {scale})), NULL)"
+
+
 UPSERT_CACHE_RECORDS = f"""
 WITH {ENTRIES}
 SELECT cache_key, field, value, seq AS last_seq, written_at, writes FROM winners
@@ -16,7 +22,7 @@ cached AS (
 )
 SELECT id, coalesce(text['cnpj'], cnpj) AS cnpj, coalesce(text['name'], name) AS name,
        coalesce(text['neighborhood_id'], neighborhood_id) AS neighborhood_id,
-       try_cast(coalesce(text['weight_fee'], weight_fee::VARCHAR) AS DECIMAL(4, 1)) AS weight_fee
+       {_exact_decimal("coalesce(text['weight_fee'], weight_fee::VARCHAR)", 4, 1)} AS weight_fee
 FROM (FROM stores WHERE regexp_full_match(id, '[^:]+')) published FULL JOIN cached USING (id)
 """
 
@@ -122,5 +128,16 @@ CACHE_DRIFT_AUDIT = f"""
 WITH {ENTRIES}
 SELECT cache_key, field, r.value AS stored_value, w.value AS cached_value, written_at
 FROM winners w LEFT JOIN ({PUBLISH_LOOKUP_CACHE}) r USING (cache_key, field)
-WHERE w.value IS DISTINCT FROM r.value
+WHERE regexp_full_match(cache_key || ':' || field,
+          'neighborhood:[^:]+:(id|name)|user:[^:]+:(id|name|last_name|birth_date|neighborhood_id)'
+          || '|store:[^:]+:(id|cnpj|name|neighborhood_id|weight_fee)'
+          || '|product:[^:]+:(id|name|price|weight)|stock:[^:]+:[^:]+:(id_product|id_store|quantity)'
+          || '|neighbors:[^:]+:[^:]+:(neighborhood[12]_id|distance)')
+  AND NOT contains(field, ':')
+  AND (r.value = CASE
+          WHEN field = 'price' THEN {_exact_decimal("w.value", 12, 2)}::VARCHAR
+          WHEN field IN ('weight', 'weight_fee') THEN {_exact_decimal("w.value", 6, 1)}::VARCHAR
+          WHEN field NOT IN ('quantity', 'distance') THEN w.value
+          WHEN regexp_full_match(w.value, '-?[0-9]+') THEN try_cast(w.value AS BIGINT)::VARCHAR
+      END) IS NOT TRUE
 """

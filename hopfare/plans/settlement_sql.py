@@ -113,9 +113,9 @@ dated AS (
 SELECT id_product, id_store, arg_max(stock_after, seq) AS on_hand,
        sum(if(recent, quantity, 0))::BIGINT AS recent_demand,
        sum(if(recent AND outcome <> 'fulfilled', quantity, 0))::BIGINT AS recent_lost_units,
-       recent_demand - greatest(arg_max(stock_after, seq), 0) AS units_to_order
+       recent_demand - arg_max(stock_after, seq) AS units_to_order
 FROM dated WHERE stock_after IS NOT NULL
-GROUP BY id_product, id_store HAVING units_to_order > 0
+GROUP BY id_product, id_store HAVING recent_demand > 0 AND units_to_order > 0
 """
 
 REDELIVERY_STOCK_IMPACT = f"""
