@@ -22,6 +22,7 @@ from hopfare.operators.sourcing import reroute_cancelled
 from hopfare.operators.stock_reports import (
     CLAIM,
     daily_ledger,
+    missed_claims,
     queue_places,
     redelivery_impact,
     restock_needs,
@@ -36,7 +37,7 @@ from hopfare.states import SETTLE_TASK
 
 LEDGER = (
     "id_product string, id_store string, day date, opening_quantity bigint,"
-    " closing_quantity bigint, fulfilled_orders bigint, cancelled_orders bigint"
+    " closing_quantity bigint, fulfilled_orders bigint, cancelled_orders bigint, last_seq bigint"
 )
 
 
@@ -101,7 +102,8 @@ def settle_days(
 
     A run is one commit to ``ledger``, numbered by its last day, and the same number goes to ``stock``
     once the closing quantities are merged. A run that stopped in between is completed by the next.
-    Days after the latest decision are left open.
+    Days after the latest decision are left open. A settled day is never reopened: approvals that turn up
+    for it later are listed in ``late_decisions`` instead.
     """
     tables, folder = Tables(spark, source), Output(spark, output)
     ledger = folder.table("ledger", LEDGER, partition_by=["day"])
@@ -114,8 +116,11 @@ def settle_days(
 
     merge_closings()
     due, decided_at = tables["order_decisions"], F.col("decided_at")
+    closed = due.limit(0)
     if ledger.version is not None:
-        due = due.where(decided_at >= start_of_day(date.fromordinal(ledger.version + 1)))
+        is_open = decided_at >= start_of_day(date.fromordinal(ledger.version + 1))
+        closed, due = due.where(~is_open), due.where(is_open)
+    folder.publish("late_decisions", missed_claims(closed, stock.read(), ledger.read()))
     if last_day is not None:
         due = due.where(decided_at < start_of_day(last_day + timedelta(1)))
     through = _latest_day(due)
@@ -123,7 +128,7 @@ def settle_days(
         entries = daily_ledger(due, stock.read()).hint("rebalance", "day")
         ledger.append(entries, through.toordinal())
         merge_closings()
-    return ledger.read()
+    return ledger.read().drop("last_seq")
 
 
 def _latest_day(decisions: DataFrame) -> date | None:
