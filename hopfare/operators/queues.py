@@ -7,6 +7,7 @@ A queue that fits one task is folded there. A longer one is cut into blocks, the
 start of each block is worked out from per-block totals, and all blocks are then folded in parallel.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,15 +21,20 @@ from hopfare.runtime import materialize, materialize_with, union_all
 
 
 def serve_in_order(
-    claims: DataFrame, balances: DataFrame, keys: Sequence[str], order: Sequence[str]
+    claims: DataFrame,
+    balances: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    count: float = math.inf,
 ) -> DataFrame:
     """Add ``on_hand`` to each claim: what remains of its key's balance when its turn comes.
 
     ``claims`` has non-null ``keys`` and a ``quantity``; one that isn't positive takes nothing.
     ``balances`` has one row per key with the opening ``on_hand``. Without one, it stays null.
+    ``count`` is the most claims that there can be, if that is known.
     """
     keys = list(keys)
-    queues = Timeline.of(claims, keys, order)
+    queues = Timeline.of(claims, keys, order, count)
     served = _fold(queues.light.join(balances, keys, "left"), keys, order)
     if queues.heavy is None:
         return served
@@ -53,6 +59,25 @@ def _fold(claims: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     Spark sorts, and spills if it must. The task holds one Arrow batch and one number.
     """
 
+    def units_taken(queue: np.ndarray, quantities: np.ndarray, balances: np.ndarray) -> np.ndarray:
+        """Serve all queues of a batch at once, drawing their ``balances`` down.
+
+        A running sum settles each queue up to its first refusal, and most have none. The next pass looks
+        only at the later claims that are small enough for what is then left.
+        """
+        taken, waiting = np.zeros_like(quantities), np.flatnonzero(quantities > 0)
+        while len(waiting := waiting[quantities[waiting] <= balances[queue[waiting]]]):
+            own, wanted = queue[waiting], quantities[waiting]
+            fits = sums_before(own, wanted) + wanted <= balances[own]
+            taken[waiting[fits]] = wanted[fits]
+            np.subtract.at(balances, own[fits], wanted[fits])
+            waiting = waiting[~fits]
+        return taken
+
+    def sums_before(queue: np.ndarray, units: np.ndarray) -> np.ndarray:
+        before = np.cumsum(units) - units
+        return before - np.maximum.accumulate(before * (np.diff(queue, prepend=-1) > 0))
+
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, balance = None, 0
         for batch in filter(len, batches):
@@ -63,15 +88,13 @@ def _fold(claims: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
                 starts[1:] |= pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
             last_key = queue[-1:].to_pylist()
 
-            openings = batch["on_hand"].fill_null(0).to_numpy().tolist()
-            quantities = batch["quantity"].fill_null(0).to_numpy().tolist()
-            met = []
-            for start, opening, quantity in zip(starts.tolist(), openings, quantities):
-                if start:
-                    balance = opening
-                met.append(balance)
-                if 0 < quantity <= balance:
-                    balance -= quantity
+            number = np.append(0, np.cumsum(starts[1:]))
+            openings = batch["on_hand"].fill_null(0).to_numpy()[np.append(True, starts[1:])]
+            if not starts[0]:
+                openings[0] = balance
+            left = openings.copy()
+            taken = units_taken(number, batch["quantity"].fill_null(0).to_numpy().astype(np.int64), left)
+            met, balance = openings[number] - sums_before(number, taken), left[-1]
 
             unknown = batch["on_hand"].is_null().to_numpy(zero_copy_only=False)
             position = batch.schema.get_field_index("on_hand")

@@ -13,6 +13,7 @@ first of these that applies:
 ``stock_after`` is what remains after the order for the last two outcomes, else null.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -81,27 +82,32 @@ def check_stock(orders: DataFrame, stock: DataFrame) -> DataFrame:
     return with_outcome(join_stock(orders, stock))
 
 
-def settle(orders: DataFrame, stock: DataFrame, order_by: Sequence[str] = ("seq",)) -> DataFrame:
-    """Settle all orders one after another, in ``order_by`` order. A repeated order counts again."""
+def settle(
+    orders: DataFrame, stock: DataFrame, order_by: Sequence[str] = ("seq",), count: float = math.inf
+) -> DataFrame:
+    """Settle all orders one after another, in ``order_by`` order. A repeated order counts again.
+
+    Giving the ``count`` of orders, where it is known, can save a pass over them.
+    """
     queued = is_approved() & names_stock_row()
-    served = serve_in_order(orders.where(queued), stock_on_hand(stock), STOCK_KEY, order_by)
+    served = serve_in_order(orders.where(queued), stock_on_hand(stock), STOCK_KEY, order_by, count)
     return with_outcome(union_all([served, orders.where(~queued)]))
 
 
 def settle_claims(
-    orders: DataFrame, stock: DataFrame, order_by: Sequence[str] = ("seq",)
+    orders: DataFrame, stock: DataFrame, order_by: Sequence[str] = ("seq",), count: float = math.inf
 ) -> DataFrame:
     """Like :func:`settle`, but return only the fulfilled and the cancelled orders."""
     claims = orders.where(is_approved() & names_stock_row() & has_valid_quantity())
-    served = serve_in_order(claims, stock_on_hand(stock), STOCK_KEY, order_by)
+    served = serve_in_order(claims, stock_on_hand(stock), STOCK_KEY, order_by, count)
     return with_outcome(served.where(F.isnotnull("on_hand")))
 
 
-def settle_parsed(messages: DataFrame, stock: DataFrame) -> DataFrame:
+def settle_parsed(messages: DataFrame, stock: DataFrame, count: float = math.inf) -> DataFrame:
     """Settle parsed queue messages. The outcome of an unreadable one is ``malformed``."""
     orders = messages.select("seq", "task", "malformed", "id", *STOCK_KEY, "quantity", "state")
     outcome = F.when(F.col("malformed"), "malformed").otherwise(F.col("outcome"))
-    return settle(orders, stock).withColumn("outcome", outcome)
+    return settle(orders, stock, count=count).withColumn("outcome", outcome)
 
 
 def settle_between_counts(

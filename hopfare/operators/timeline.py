@@ -4,6 +4,7 @@ An ordinary key is a plain window. The rows of a hot key are cut into consecutiv
 gets its own window, and a second, tiny window over per-block totals carries values between blocks.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hopfare.operators.skew import find_hot_keys
-from hopfare.runtime import materialize, union_all
+from hopfare.runtime import materialize, rows_per_task, union_all
 
 BLOCK = "_block"
 
@@ -56,10 +57,15 @@ class Timeline:
     heavy: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Keys must not be null, and ``order`` must tell the rows of a key apart."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: float = math.inf
+    ) -> "Timeline":
+        """Keys must not be null, and ``order`` must tell the rows of a key apart.
+
+        Where ``count`` shows that all rows together fit a task, no hot keys are looked for.
+        """
         keys, order = list(keys), list(order)
-        hot = find_hot_keys(rows, keys)
+        hot = find_hot_keys(rows, keys) if count > rows_per_task(rows.sparkSession) else None
         if hot is None:
             return cls(keys, order, rows, None)
         ranges = rows.join(hot.keys, keys, "left_semi").repartitionByRange(hot.tasks, *keys, *order)
