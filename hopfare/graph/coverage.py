@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopfare.graph import kernels
-from hopfare.graph.frontier import breadth_first, relax, step
+from hopfare.graph.frontier import breadth_first, passing_levels, relax, step
+from hopfare.graph.links import symmetric_edges
 from hopfare.graph.network import RoadNetwork
 from hopfare.graph.structure import count_by_place
 from hopfare.operators.skew import first_per_key, top_per_key
-from hopfare.runtime import materialize, union_all
+from hopfare.runtime import LoopScratch, materialize, union_all
 
 # Sketches with 2^13 registers count distinct values with a standard error of about 1%.
 SKETCH_BITS = 13
 
-_RINGS = "source string, hops int, customers bigint"
-
 
 def nearest_seeds(network: RoadNetwork, seeds: DataFrame, count: int) -> DataFrame:
     """Each neighborhood's ``count`` nearest seeds by hops, ties going to the smaller label.
@@ -68,7 +67,7 @@ def catchments(network: RoadNetwork, users: DataFrame, stores: DataFrame) -> Dat
 
     sites = stores.selectExpr("id AS id_store", "neighborhood_id AS source")
     sources = network.locate(sites.selectExpr("source", "int(NULL) AS radius").distinct(), "source")
-    schema = f"{_RINGS}, nearest_for bigint"
+    schema = "source string, hops int, customers bigint, nearest_for bigint"
     rings = network.solve(sources, schema, kernels.customer_rings, by_joins, values=homes)
     within = F.sum("customers").over(Window.partitionBy("source").orderBy("hops"))
     return sites.join(materialize(rings.withColumn("customers_within", within)), "source").select(
@@ -100,8 +99,11 @@ def best_sites(network: RoadNetwork, users: DataFrame, stores: DataFrame) -> Dat
     )
 
     def by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
-        reached = union_all(breadth_first(edges, sources)).join(sources, "source")
-        return reached.selectExpr("id", "customers * (radius + 1 - hops) AS saved")
+        saved = F.expr("sum(customers * (radius + 1 - hops)) AS saved")
+        return union_all(
+            materialize(level.join(sources, "source").groupBy("id").agg(saved))
+            for level in passing_levels(edges, sources)
+        )
 
     savings = network.solve(homes, "id string, saved bigint", kernels.site_savings, by_joins)
     candidates = (
@@ -120,34 +122,27 @@ def best_sites(network: RoadNetwork, users: DataFrame, stores: DataFrame) -> Dat
 
 
 def customer_reach(network: RoadNetwork, users: DataFrame, radius: int) -> DataFrame:
-    """The customers within 1 to ``radius`` hops of every neighborhood.
+    """About how many customers live within 1 to ``radius`` hops of every neighborhood.
 
-    The numbers are exact in areas that fit a task. In larger ones they are estimates: every
-    neighborhood merges its neighbors' distinct-count sketches once per hop (Boldi, Rosa and Vigna,
+    Every neighborhood merges its neighbors' distinct-count sketches once per hop (Boldi, Rosa and Vigna,
     "HyperANF", 2011), which is linear in the links however many customers are in reach.
     """
-
-    def by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
-        residents = users.join(sources.selectExpr("source AS neighborhood_id"), "neighborhood_id")
-        sketch = F.hll_sketch_agg(F.xxhash64("id"), SKETCH_BITS)
-        balls = [materialize(residents.groupBy("neighborhood_id").agg(sketch).toDF("id", "sketch"))]
-        for _ in range(radius):
-            near = balls[-1].union(step(balls[-1], edges).select("id", "sketch"))
-            balls.append(materialize(near.groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))))
-        estimates = union_all(
-            ball.selectExpr("id AS source", f"{hops} AS hops", "hll_sketch_estimate(sketch) AS size")
-            for hops, ball in enumerate(balls)
-        )
-        inner = Window.partitionBy("source").orderBy("hops").rowsBetween(-radius, -1)
-        gained = F.col("size") - F.coalesce(F.max("size").over(inner), F.lit(0))
-        return estimates.withColumn("customers", F.greatest(gained, F.lit(0)))
-
-    sources = network.places.selectExpr("id AS source", "area", f"{radius} AS radius")
-    homes = network.locate(count_by_place(users, "customers"), "id").withColumn("nearest", F.lit(0))
-    rings = network.solve(sources, _RINGS, kernels.customer_rings, by_joins, values=homes)
+    places, edges = network.places.select("id"), symmetric_edges(network.roads)
+    residents = users.selectExpr("neighborhood_id AS id", "xxhash64(id) AS customer")
+    grown = residents.groupBy("id").agg(F.hll_sketch_agg("customer", SKETCH_BITS).alias("sketch"))
+    grown = grown.join(places, "id", "left_semi")
+    sizes = [places.selectExpr("id", "0 AS hops", "0L AS size")]
+    scratch = LoopScratch(users.sparkSession)
+    for hops in range(radius + 1):
+        with scratch.next_pass():
+            balls = materialize(grown)
+        size = F.hll_sketch_estimate("sketch").alias("size")
+        sizes.append(materialize(balls.select("id", F.lit(hops).alias("hops"), size)))
+        near = balls.union(step(balls, edges).select("id", "sketch"))
+        grown = near.groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
     return (
-        rings.union(sources.selectExpr("source", "0 AS hops", "0L AS customers"))
+        union_all(sizes)
         .withColumn("radius", F.expr(f"explode(sequence(greatest(hops, 1), {radius}))"))
-        .groupBy(F.col("source").alias("id"), "radius")
-        .agg(F.sum("customers").alias("customers"))
+        .groupBy("id", "radius")
+        .agg(F.max("size").alias("customers"))
     )

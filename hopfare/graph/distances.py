@@ -1,7 +1,8 @@
 """Shortest distances, by number of links or by road length."""
 
-from functools import partial
-from typing import Literal
+from collections.abc import Callable
+from functools import cache, partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from hopfare.graph import kernels
 from hopfare.graph.frontier import CELL, breadth_first, relax
 from hopfare.graph.network import RoadNetwork
-from hopfare.runtime import union_all
+from hopfare.runtime import lasting_scratch, materialize, materialize_counted, union_all
 
 Metric = Literal["hops", "road_length"]
 
@@ -68,6 +69,16 @@ def trip_distances(network: RoadNetwork, trips: DataFrame, metric: Metric = HOPS
     return found.withColumnRenamed("distance", metric)
 
 
+def hops_within(network: RoadNetwork, sources: DataFrame, radius: int) -> DataFrame:
+    """The ``id`` and ``hops`` of all that lies within ``radius`` of each ``source`` in its ``area``."""
+    return network.solve(
+        sources.select("area", "source", F.lit(radius).alias("radius")).distinct(),
+        "source string, id string, hops int",
+        in_memory=kernels.surroundings,
+        by_joins=lambda edges, starts: union_all(breadth_first(edges, starts)),
+    )
+
+
 def distance_maps(network: RoadNetwork, neighborhoods: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Give each neighborhood its hops to the landmarks as one map, empty if it reaches none."""
 
@@ -103,3 +114,40 @@ def shortened_hops(
         .where("old_hops IS NULL OR new_hops < old_hops")
         .select("id", "landmark", "old_hops", "new_hops")
     )
+
+
+class KnownHops(NamedTuple):
+    """A stored table of ``source``, ``id`` and ``hops``, and its number of rows."""
+
+    rows: DataFrame
+    count: int
+
+
+class LandmarkHops:
+    """The hops to every landmark that has been asked for, on roads that don't change.
+
+    ``stored`` is a result of :func:`landmark_distances` to start from. The network is built only if some
+    landmark isn't in it, and each landmark is searched from once.
+    """
+
+    def __init__(self, build_network: Callable[[], RoadNetwork], stored: DataFrame | None = None):
+        self._network, self._known, self._searched = cache(build_network), None, None
+        if stored is not None:
+            self._known = KnownHops(stored.withColumnRenamed("landmark", "source"), stored.count())
+            self._searched = materialize(stored.where("hops = 0").selectExpr("id AS neighborhood_id"))
+
+    def covering(self, landmarks: DataFrame) -> KnownHops:
+        """The table, once it has every ``neighborhood_id`` of ``landmarks``."""
+        new = landmarks.select("neighborhood_id").dropna()
+        if self._known:
+            new = new.join(self._searched, "neighborhood_id", "left_anti")
+            if new.isEmpty():
+                return self._known
+        with lasting_scratch():
+            searched = materialize(new.distinct())
+            rows = landmark_distances(self._network(), searched).withColumnRenamed("landmark", "source")
+            if self._known:
+                rows = rows.unionByName(self._known.rows)
+                searched = materialize(searched.union(self._searched))
+            self._known, self._searched = KnownHops(*materialize_counted(rows)), searched
+        return self._known

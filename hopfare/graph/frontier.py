@@ -4,11 +4,14 @@
 written to the shared folder, so a lost executor costs one hop and plans stay short.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopfare.operators.skew import top_per_key
-from hopfare.runtime import materialize, materialize_counted, materialize_with, union_all
+from hopfare.runtime import LoopScratch, materialize, materialize_counted, materialize_with, union_all
 
 CELL = ["source", "id"]
 
@@ -27,25 +30,41 @@ def breadth_first(
     A search ends at its ``radius``, if ``sources`` has that column and it isn't null, or once it has
     found all of its ``targets``, if those are given as ``source, id``.
     """
+    return list(_levels(edges, sources, targets, nullcontext))
+
+
+def passing_levels(edges: DataFrame, sources: DataFrame) -> Iterator[DataFrame]:
+    """The same levels one at a time. Each is removed again once the search has moved on."""
+    return _levels(edges, sources, None, LoopScratch(edges.sparkSession, keep=2).next_pass)
+
+
+def _levels(
+    edges: DataFrame,
+    sources: DataFrame,
+    targets: DataFrame | None,
+    next_pass: Callable[[], AbstractContextManager],
+) -> Iterator[DataFrame]:
     radius = "radius" if "radius" in sources.columns else "int(NULL) AS radius"
-    start = ["source", "source AS id", "0 AS hops", "string(NULL) AS parent", radius]
-    levels = [materialize(sources.selectExpr(*start).distinct())]
+    reached = sources.selectExpr("source", "source AS id", "string(NULL) AS parent", radius).distinct()
+    levels = []
     while True:
-        frontier = levels[-1].where("radius IS NULL OR hops < radius")
+        with next_pass():
+            level, found = materialize_counted(reached.withColumn("hops", F.lit(len(levels))))
+        if levels and not found:
+            return
+        levels.append(level)
+        yield level.drop("radius")
+        frontier = level.where("radius IS NULL OR hops < radius")
         if targets is not None:
-            targets = materialize(targets.select(*CELL).join(levels[-1], CELL, "left_anti"))
+            targets = materialize(targets.select(*CELL).join(level, CELL, "left_anti"))
             frontier = frontier.join(targets.select("source").distinct(), "source", "left_semi")
         # Links go both ways, so a step can only fall back into one of the last two levels.
-        level, found = materialize_counted(
+        reached = (
             step(frontier, edges)
             .groupBy(*CELL)
             .agg(F.min("parent").alias("parent"), F.min("radius").alias("radius"))
             .join(union_all(levels[-2:]), CELL, "left_anti")
-            .withColumn("hops", F.lit(len(levels)))
         )
-        if not found:
-            return [level.drop("radius") for level in levels]
-        levels.append(level)
 
 
 def relax(edges: DataFrame, seeds: DataFrame, keep: int | None = None) -> DataFrame:
@@ -56,6 +75,7 @@ def relax(edges: DataFrame, seeds: DataFrame, keep: int | None = None) -> DataFr
     """
     edges = edges.where("length IS NOT NULL")
     best = seeds.selectExpr(*CELL, "0L AS distance", "true AS improved")
+    scratch = LoopScratch(edges.sparkSession)
     while True:
         known = best.selectExpr(*CELL, "distance", "distance AS known")
         offers = step(best.where("improved"), edges).selectExpr(*CELL, "distance + length AS distance")
@@ -67,6 +87,7 @@ def relax(edges: DataFrame, seeds: DataFrame, keep: int | None = None) -> DataFr
         )
         if keep is not None:
             merged = top_per_key(merged, ["id"], ["distance", "source"], keep)
-        best, measured = materialize_with(merged, changes=F.count_if("improved"))
+        with scratch.next_pass():
+            best, measured = materialize_with(merged, changes=F.count_if("improved"))
         if not measured["changes"]:
             return best.drop("improved")

@@ -174,6 +174,15 @@ def all_distances(area: Area, sources: pa.Table, weighted: bool) -> Iterator[Col
         }
 
 
+def surroundings(area: Area, sources: pa.Table) -> Iterator[Columns]:
+    """The neighborhoods within each source's ``radius``, with their hops."""
+    for starts, rows, _ in area.sweeps(sources):
+        for level in area.levels(starts, rows["radius"].to_numpy()):
+            lane, vertex = np.divmod(level.cells, area.size)
+            hops = np.full(len(lane), level.hops)
+            yield {"source": rows["source"].take(lane), "id": area.ids.take(vertex), "hops": hops}
+
+
 def hops_by_place(area: Area, sources: pa.Table) -> Iterator[Columns]:
     """Every neighborhood with a list of its hops to the sources."""
     for starts, _, _ in area.sweeps(sources):
@@ -303,32 +312,3 @@ def site_savings(area: Area, homes: pa.Table) -> Iterator[Columns]:
             lane, vertex = np.divmod(level.cells, area.size)
             np.add.at(saved, vertex, customers[lane] * (radius[lane] + 1 - level.hops))
     yield {"id": area.ids.filter(saved > 0), "saved": saved[saved > 0]}
-
-
-def best_offers(area: Area, needs: pa.Table) -> Iterator[Columns]:
-    """For each need, the number of offers with enough on hand, and the cheapest of them."""
-    offers = area.links.filter(area.links["id_store"].is_valid())
-    offers = offers.sort_by([("id_product", "ascending"), ("id_store", "ascending")])
-    products, sellers = pc.value_counts(offers["id_product"]).flatten()
-    sellers, site = sellers.to_numpy(), area.index(offers["src"])
-    on_hand, rate = offers["on_hand"].to_numpy(), offers["rate"].to_numpy()
-    for starts, swept, origin in area.sweeps(needs.filter(pc.is_in(needs["id_product"], products))):
-        hops, at_once = area.hops(starts), max(1, CELLS_AT_ONCE // sellers.max())
-        for first in range(0, len(swept), at_once):
-            rows = swept.slice(first, at_once)
-            product = pc.index_in(rows["id_product"], products).to_numpy()
-            offer = _ranges(np.cumsum(sellers)[product], sellers[product])
-            need = np.repeat(np.arange(len(rows)), sellers[product])
-            enough = on_hand[offer] >= rows["quantity"].to_numpy()[need]
-            offer, need = offer[enough], need[enough]
-            cost = rate[offer] * hops[origin[first + need] + site[offer]]
-            ranking = np.full(len(rows), UNREACHED)
-            np.minimum.at(ranking, need, cost * len(offers) + offer)
-            met = np.flatnonzero(ranking != UNREACHED)
-            best = ranking[met] % len(offers)
-            yield {name: rows[name].take(met) for name in rows.column_names} | {
-                "offers": np.bincount(need)[met],
-                "id_store": offers["id_store"].take(best),
-                "rate": rate[best],
-                "hops": hops[origin[first + met] + site[best]],
-            }

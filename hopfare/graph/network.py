@@ -11,7 +11,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from hopfare.graph.components import with_areas
 from hopfare.graph.kernels import Area, Columns
 from hopfare.graph.links import between_vertices, project_edges, symmetric_edges
+from hopfare.operators.skew import tasks_for
 from hopfare.runtime import in_background, materialize, materialize_with, rows_per_task, union_all
 
 # A task searches from about this many neighborhoods of one area; more are shared with other tasks.
@@ -116,8 +117,7 @@ class RoadNetwork:
         ``schema``.
 
         ``values`` holds facts about neighborhoods, by ``area`` and ``id``, that ``in_memory`` needs.
-        Either there is at most one value per neighborhood and one row per pair of them, or both
-        tables have a ``part`` column, and rows meet only the values of their own part.
+        There is at most one value per neighborhood, and one row per pair of them.
         """
         oversized = self._areas.result().oversized
         if oversized is None:
@@ -136,8 +136,7 @@ class RoadNetwork:
     ) -> DataFrame:
         """Shuffle rows and links together by area. In a group, the rows are those without a ``src``."""
         areas = self._areas.result()
-        groups = [name for name in ("area", "part") if name in rows.columns]
-        asked = [name for name in rows.columns if name not in groups]
+        groups, asked = ["area"], rows.drop("area").columns
         context = [self.links]
         if values is not None:
             context.append(values.withColumn("dst", F.col("id")).withColumnRenamed("id", "src"))
@@ -145,8 +144,8 @@ class RoadNetwork:
         cores = self._spark.sparkContext.defaultParallelism
         partitions = max(cores, areas.link_count // LINKS_PER_PARTITION)
         large = max(areas.link_count, areas.most_places**2) > rows_per_task(self._spark)
-        if split and (large or "part" in groups):
-            shares, extra_shares = _count_shares(rows, groups)
+        if split and large:
+            shares, extra_shares = _count_shares(rows)
             rows, *context = _deal_out(rows, context, shares)
             groups.append("share")
             partitions += extra_shares
@@ -164,26 +163,31 @@ class RoadNetwork:
         return work.groupBy(*groups).applyInArrow(answer, schema)
 
 
-def _count_shares(rows: DataFrame, groups: list[str]) -> tuple[DataFrame, int]:
-    """The ``shares`` that each group's rows need, and how many more there are than groups."""
-    enough = rows.sparkSession.sparkContext.defaultParallelism * MOST_SHARES_PER_CORE
-    for_sources = F.least(F.count_distinct("source") / SOURCES_PER_TASK, F.lit(enough))
-    for_rows = F.count("*") / rows_per_task(rows.sparkSession)
-    needed = F.ceil(F.greatest(for_sources, for_rows)).cast("int").alias("shares")
-    shares = rows.groupBy(*groups).agg(needed)
+def _count_shares(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The ``shares`` that each area's rows need, and how many more there are than areas.
+
+    ``splits`` is the number of shares that the rows of the area's busiest source need.
+    """
+    spark = rows.sparkSession
+    enough = spark.sparkContext.defaultParallelism * MOST_SHARES_PER_CORE
+    for_sources = F.least(F.ceil(F.count("*") / SOURCES_PER_TASK), F.lit(enough))
+    needed = F.greatest(for_sources, tasks_for(spark, F.sum("count"))).cast("int").alias("shares")
+    splits = tasks_for(spark, F.max("count")).alias("splits")
+    shares = rows.groupBy("area", "source").count().groupBy("area").agg(needed, splits)
     shares, measured = materialize_with(shares, extra=F.expr("sum(shares - 1)"))
     return shares, measured["extra"] or 0
 
 
 def _deal_out(rows: DataFrame, context: list[DataFrame], shares: DataFrame) -> list[DataFrame]:
-    """Cut each group's rows into its shares by source, and give every share a copy of the context.
+    """Cut each area's rows into its shares, and give every share a copy of the context.
 
+    The rows of a source stay in as few shares as can hold them, since each share searches from it anew.
     An area without rows gets no share, so its links go no further.
     """
 
-    def with_share(side: DataFrame, share: str) -> DataFrame:
-        keys = [name for name in shares.columns if name in side.columns]
-        return side.join(shares, keys).withColumn("share", F.expr(share)).drop("shares")
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        return side.join(shares, "area").withColumn("share", share).drop("shares", "splits")
 
-    copies = [with_share(side, "explode(sequence(0, shares - 1))") for side in context]
-    return [with_share(rows, "pmod(hash(source), shares)"), *copies]
+    own = F.pmod(F.hash("source").cast("long") + F.pmod(F.hash(*rows.columns), "splits"), "shares")
+    copies = [with_share(side, F.expr("explode(sequence(0L, shares - 1))")) for side in context]
+    return [with_share(rows, own), *copies]

@@ -1,21 +1,22 @@
-"""Find, for each need, the reachable stores that can meet it and the best one among them."""
+"""Find, for each need, the reachable stores that can meet it and the best one among them.
 
-from pyspark.sql import Column, DataFrame
+No need is paired with every offer. Offers are counted in one sort by quantity. The best is sought only
+among those that no other offer in their neighborhood beats, within a radius that doubles until all of
+these have been seen or none farther out could be cheaper.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopfare.graph import kernels
-from hopfare.graph.frontier import breadth_first
+from hopfare.graph.distances import hops_within
 from hopfare.graph.network import RoadNetwork
-from hopfare.operators.skew import tasks_for
-from hopfare.operators.timeline import as_of, running_min, running_sum
-from hopfare.runtime import concurrently, materialize, materialize_counted, union_all
+from hopfare.operators.timeline import Timeline, as_of, running_min, running_sum
+from hopfare.runtime import concurrently, materialize, materialize_with, union_all
 
 NEED = ["source", "id_product", "quantity"]
 
-_FOUND = (
-    "source string, id_product string, quantity int,"
-    " offers bigint, id_store string, rate int, hops int"
-)
 _FIRST_RADIUS = 4
 
 
@@ -31,63 +32,54 @@ def best_suppliers(network: RoadNetwork, needs: DataFrame, offers: DataFrame) ->
     needs, offers = concurrently(
         needs.sparkSession,
         lambda: materialize(network.locate(distinct_needs, "source")),
-        lambda: materialize(network.locate(in_stock, "id")),
-    )
-
-    # An area's offers are cut into parts that fit a task, and its needs visit every part.
-    needed = tasks_for(offers.sparkSession, F.count("*"))
-    parts = materialize(offers.groupBy("area").agg(needed.alias("parts")))
-    home_part = F.expr("pmod(hash(id_store, id_product), parts)")
-    every_part = F.expr("explode(sequence(0, parts - 1))")
-
-    def by_joins(edges: DataFrame, rows: DataFrame) -> DataFrame:
-        once = network.locate(rows.where("part = 0").select(*NEED), "source")
-        return _search_outwards(edges, once, offers)
-
-    found = network.solve(
-        needs.join(parts, "area").withColumn("part", every_part).drop("parts"),
-        _FOUND,
-        kernels.best_offers,
-        by_joins,
-        values=offers.join(parts, "area").withColumn("part", home_part).drop("parts"),
+        lambda: materialize(_mark_contenders(materialize(network.locate(in_stock, "id")))),
     )
-    best = _cheapest(found, F.sum("offers").alias("offers"))
-    return materialize(best.withColumnsRenamed({"id_store": "supplier", "hops": "supplier_hops"}))
+    contenders = offers.where("contends").select("id", "id_product", "id_store", "on_hand", "rate")
+    sites = contenders.select("id").distinct()
+    waiting, matched = materialize(_count_offers(needs, offers)), []
+    cheapest = F.expr("min(struct(bigint(rate) * hops AS cost, id_store, rate, hops)) AS best")
+    for radius in (_FIRST_RADIUS << doublings for doublings in count()):
+        nearby = hops_within(network, waiting, radius).join(sites, "id", "left_semi")
+        found = (
+            waiting.join(nearby, "source")
+            .join(contenders, ["id", "id_product"])
+            .where("on_hand >= quantity")
+            .groupBy(*NEED)
+            .agg(cheapest, F.count("*").alias("seen"))
+        )
+        certain = f"seen = contenders OR (least_rate > 0 AND best.cost < least_rate * {radius + 1}L)"
+        judged = waiting.join(found, NEED, "left").withColumn("certain", F.expr(f"({certain}) IS TRUE"))
+        judged, measured = materialize_with(judged, waiting=F.count_if(~F.col("certain")))
+        matched.append(judged.where("certain"))
+        waiting = judged.where("NOT certain").select(*waiting.columns)
+        if not measured["waiting"]:
+            best = ["best.id_store AS supplier", "best.rate", "best.hops AS supplier_hops"]
+            return union_all(matched).selectExpr(*NEED, "offers", *best)
 
 
-def _cheapest(found: DataFrame, *totals: Column) -> DataFrame:
-    best = F.expr("min(struct(bigint(rate) * hops AS cost, id_store, rate, hops)) AS best")
-    return found.groupBy(*NEED).agg(best, *totals).select("*", "best.*").drop("best")
+def _mark_contenders(offers: DataFrame) -> DataFrame:
+    """An offer ``contends`` unless others in its neighborhood have as much and win at every distance.
 
+    From afar the lower rate wins. On the spot nothing is charged, so the smaller id does.
+    """
+    terms = F.struct("rate", "id_store")
+    by_size = offers.withColumn("size", -F.col("on_hand"))
+    ranked = Timeline.of(by_size, ["id", "id_product"], ["size", "rate", "id_store"])
+    rivals = ranked.with_earlier(afar=running_min(terms), on_the_spot=running_min("id_store")).rows
+    beaten = (F.col("afar") < terms) & (F.col("on_the_spot") < F.col("id_store"))
+    return rivals.select(*by_size.columns, F.coalesce(~beaten, F.lit(True)).alias("contends"))
 
-def _search_outwards(edges: DataFrame, needs: DataFrame, offers: DataFrame) -> DataFrame:
-    """Match needs in a large area without pairing each with every offer.
 
-    Offers are counted in one sort by quantity. The best is then sought within a radius that doubles,
-    until all of a need's offers have been seen or none farther out could be cheaper.
-    """
-    waiting = as_of(
+def _count_offers(needs: DataFrame, offers: DataFrame) -> DataFrame:
+    """The needs that can be met, with their ``offers``, ``contenders`` and ``least_rate``."""
+    counted = as_of(
         needs.selectExpr("*", "-bigint(quantity) AS size", "source AS name"),
-        offers.selectExpr("area", "id_product", "rate", "-on_hand AS size", "id_store AS name"),
+        offers.selectExpr("area", "id_product", "rate", "contends", "size", "id_store AS name"),
         ["area", "id_product"],
         at="size",
         tiebreak="name",
         offers=running_sum(F.isnotnull("rate").cast("int")),
+        contenders=running_sum(F.col("contends").cast("int")),
         least_rate=running_min("rate"),
     )
-    waiting = waiting.where("offers > 0").select(*NEED, "offers", "least_rate")
-    certain = F.expr("seen = offers OR (least_rate > 0 AND cost < least_rate * (radius + 1L))")
-    carried = [F.max(name).alias(name) for name in ("offers", "least_rate", "radius")]
-
-    matched = []
-    waiting = materialize(waiting.withColumn("radius", F.lit(_FIRST_RADIUS)))
-    while True:
-        nearby = union_all(breadth_first(edges, waiting)).join(offers, "id")
-        usable = waiting.join(nearby, ["source", "id_product"]).where("on_hand >= quantity")
-        best = _cheapest(usable, F.count("*").alias("seen"), *carried)
-        matched.append(materialize(best.where(certain)))
-        waiting, remaining = materialize_counted(
-            waiting.join(matched[-1], NEED, "left_anti").withColumn("radius", F.col("radius") * 2)
-        )
-        if not remaining:
-            return union_all(matched)
+    return counted.where("offers > 0").drop("size", "name")

@@ -1,28 +1,38 @@
-"""Plan delivery zones: connected, of similar order volume, with few links between them."""
+"""Plan delivery zones: connected, of similar order volume, with few links between them.
 
-from functools import partial
+Every neighborhood starts as a zone of its own. In each pass a zone picks the neighboring zone that is
+lightest and best linked to it. Two that pick each other merge, and take in others that picked the
+heavier of them while there is room. Zones only ever merge along links, so they stay connected. The
+passes run on the shrinking graph of zones until no merge helps.
 
-from pyspark.sql import DataFrame
+Where that ends up depends on early, close choices. So a few trials with slightly different tastes run
+side by side in the same tables, and each town takes the trial that suits it best.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopfare.graph.frontier import relax
 from hopfare.graph.links import symmetric_edges
-from hopfare.graph.network import JoinSearch, RoadNetwork
-from hopfare.graph.zoning import split_town
+from hopfare.graph.network import RoadNetwork
 from hopfare.operators.enrich import join_user
-from hopfare.runtime import materialize, rows_per_task
-from hopfare.schemas import LINK_KEY
+from hopfare.operators.skew import as_lookup, first_per_key
+from hopfare.runtime import LoopScratch, materialize, materialize_counted
+
+TRIALS = 5
 
-# A town too large for a task is first cut into districts, about this many of which would fill one.
-DISTRICTS_PER_TASK = 100
+# One more link between zones is as bad as this much more squared deviation from the ideal volume.
+LINK_COST = 0.01
 
-_ZONED = "id string, zone string"
+# A town of at least this many neighborhoods aims at two zones or more.
+SMALLEST_SPLIT_TOWN = 8
 
+# Weights are whole numbers, so that their sums don't depend on order. An ideal zone weighs this much.
+_IDEAL = 1_000_000
+_ROOMY = 1.2 * _IDEAL
 
-def plan_zones(
-    network: RoadNetwork, users: DataFrame, orders: DataFrame, zone_size: int
-) -> DataFrame:
-    """Put every neighborhood in a zone. A large town gets one per ``zone_size`` neighborhoods.
+
+def plan_zones(network: RoadNetwork, users: DataFrame, orders: DataFrame, zone_size: int) -> DataFrame:
+    """Put every neighborhood in a zone. A large town gets about one per ``zone_size`` neighborhoods.
 
     Returns each neighborhood's ``town`` and ``zone`` (named by their smallest ids), its customers'
     ``orders``, its ``border_links`` into other zones, and the zone's totals.
@@ -33,51 +43,102 @@ def plan_zones(
         .agg(F.sum("count").alias("orders"))
     )
     volumes = materialize(network.places.join(by_home, "id", "left").fillna(0))
-    sources = volumes.withColumnRenamed("id", "source")
-    by_districts = partial(_zone_districts, zone_size=zone_size)
-    zoned = materialize(_zone(network, sources, zone_size, by_districts))
+    edges = symmetric_edges(network.roads).select("area", "src", "dst")
+    zoned = materialize(_best_trials(*_grow_zones(materialize(_weigh(volumes, zone_size)), edges)))
 
     borders = (
-        symmetric_edges(network.roads)
-        .join(zoned.toDF("src", "here"), "src")
+        edges.join(zoned.toDF("src", "here"), "src")
         .join(zoned.toDF("dst", "there"), "dst")
         .groupBy(F.col("src").alias("id"))
         .agg(F.expr("count_if(here <> there) AS border_links"))
     )
     places = materialize(zoned.join(volumes, "id").join(borders, "id", "left").fillna(0))
     totals = places.groupBy("zone").agg(
-        F.count("*").alias("zone_neighborhoods"), F.sum("orders").alias("zone_orders")
+        F.min("id").alias("name"),
+        F.count("*").alias("zone_neighborhoods"),
+        F.sum("orders").alias("zone_orders"),
     )
+    figures = ["orders", "border_links", "zone_neighborhoods", "zone_orders"]
     return places.join(materialize(totals), "zone").selectExpr(
-        "id", "area AS town", "zone", "orders", "border_links", "zone_neighborhoods", "zone_orders"
+        "id", "area AS town", "name AS zone", *figures
     )
 
 
-def _zone(network: RoadNetwork, volumes: DataFrame, zone_size: int, by_joins: JoinSearch) -> DataFrame:
-    in_memory = partial(split_town, zone_size=zone_size)
-    return network.solve(volumes, _ZONED, in_memory, by_joins, split=False)
-
-
-def _zone_districts(edges: DataFrame, volumes: DataFrame, zone_size: int) -> DataFrame:
-    """Cut oversized towns into the districts nearest to scattered centres, and zone each district.
-
-    A district that is still oversized has grown around a hub, which no cut can share out evenly. It
-    stays one zone.
-    """
-    district_size = max(zone_size, rows_per_task(edges.sparkSession) // DISTRICTS_PER_TASK)
-    centres = volumes.where(F.pmod(F.xxhash64("source"), F.lit(district_size)) == 0)
-    centres = centres.selectExpr("source", "source AS id")
-    nearest = relax(edges.withColumn("length", F.lit(1)), centres, keep=1).select("id", "source")
-    inner_links = (
-        edges.join(nearest.toDF("src", "here"), "src", "left")
-        .join(nearest.toDF("dst", "there"), "dst", "left")
-        .where("src < dst AND here <=> there")
-        .select("src", "dst", "length")
-        .toDF(*LINK_KEY, "distance")
+def _weigh(volumes: DataFrame, zone_size: int) -> DataFrame:
+    """A neighborhood without orders still weighs a little, so that quiet towns split by size."""
+    volume, places = F.col("orders") * 100 + 1, F.count("*")
+    zones = F.greatest(F.ceil(places / zone_size), F.when(places >= SMALLEST_SPLIT_TOWN, 2))
+    towns = materialize(volumes.groupBy("area").agg((zones * _IDEAL / F.sum(volume)).alias("scale")))
+    weight = F.ceil(volume * F.col("scale")).alias("weight")
+    return volumes.join(towns, "area").select("area", "id", weight)
+
+
+def _grow_zones(places: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For every trial: the ``zone`` of each place, and the ``links`` from zone ``src`` to ``dst``."""
+    trial = F.explode(F.sequence(F.lit(1), F.lit(TRIALS))).alias("trial")
+    members = places.select("*", trial, F.col("id").alias("zone"))
+    borders = edges.select("*", trial, F.lit(1).cast("long").alias("links"))
+    for end in ("src", "dst"):
+        borders = borders.join(places.selectExpr(f"id AS {end}", f"weight AS {end}_weight"), end)
+    scratch = LoopScratch(places.sparkSession)
+    while True:
+        with scratch.next_pass():
+            borders = materialize(borders)
+        merges, count = materialize_counted(_merges(borders))
+        if not count:
+            return materialize(members), borders
+        members = _renamed(members, "zone", as_lookup(merges, count)).drop("merged_weight")
+        for end in ("src", "dst"):
+            weight = F.coalesce("merged_weight", f"{end}_weight")
+            renamed = _renamed(borders, end, as_lookup(merges, count))
+            borders = renamed.withColumn(f"{end}_weight", weight).drop("merged_weight")
+        between = borders.where("src <> dst").groupBy(*borders.drop("links").columns)
+        borders = between.agg(F.sum("links").alias("links"))
+
+
+def _renamed(rows: DataFrame, zone: str, merges: DataFrame) -> DataFrame:
+    joined = rows.join(merges.withColumnRenamed("src", zone), ["trial", zone], "left")
+    return joined.withColumn(zone, F.coalesce("host", zone)).drop("host")
+
+
+def _evens_out(weight: Column, other: Column) -> Column:
+    """Whether two zones together deviate less from the ideal, in squares, than they do apart."""
+    return weight.cast("double") * other < _IDEAL**2 / 2
+
+
+def _merges(borders: DataFrame) -> DataFrame:
+    """The zones (``src``) that merge in this pass, each with its ``host`` and the ``merged_weight``."""
+    own, other = F.col("src_weight"), F.col("dst_weight")
+    pair = F.array_sort(F.array("src", "dst"))
+    taste = 2 + F.pmod(F.xxhash64("trial", pair), F.lit(1000)) / 1000
+    affinity = F.col("links") * taste / (own.cast("double") * other)
+    appeal = F.struct((own + other <= _ROOMY).alias("fits"), affinity, pair)
+    options = borders.withColumn("appeal", appeal).where(F.col("appeal.fits") | _evens_out(own, other))
+    picks = first_per_key(options, ["trial", "src"], [F.desc("appeal")])
+
+    # Both ends see each pick. The most appealing one at a zone is its own, and comes twice if mutual.
+    at_host = Window.partitionBy("trial", "host").orderBy(F.desc("appeal"), "is_guest")
+    heavier = (other > own) | ((other == own) & (F.col("dst") > F.col("src")))
+    returned = F.col("is_guest") & (F.col("appeal") == F.first("appeal").over(at_host)) & heavier
+    together = F.col("together")
+    stranded = ~F.col("appeal.fits") & _evens_out(own, together - own)
+    return (
+        picks.withColumn("host", F.explode(F.array("src", "dst")))
+        .withColumn("is_guest", F.col("host") == F.col("dst"))
+        .withColumns({"returned": returned, "together": F.sum(own).over(at_host)})
+        .withColumn("hosting", F.max("returned").over(Window.partitionBy("trial", "host")))
+        .where("hosting")
+        .where(~F.col("is_guest") | F.col("returned") | (together <= _IDEAL) | stranded)
+        .withColumn("merged_weight", F.sum(own).over(Window.partitionBy("trial", "host")))
+        .select("trial", "src", "host", "merged_weight")
     )
-    districts = RoadNetwork(volumes.selectExpr("source AS id"), materialize(inner_links))
 
-    def as_one_zone(_: DataFrame, rest: DataFrame) -> DataFrame:
-        return districts.locate(rest, "source").selectExpr("source AS id", "area AS zone")
 
-    return _zone(districts, districts.locate(volumes, "source"), zone_size, as_one_zone)
+def _best_trials(members: DataFrame, borders: DataFrame) -> DataFrame:
+    zones = members.groupBy("area", "trial", "zone").agg(F.sum("weight").alias("weight"))
+    uneven = zones.select("area", "trial", ((F.col("weight") / _IDEAL - 1) ** 2).alias("cost"))
+    cut = borders.select("area", "trial", F.col("links") / 2 * LINK_COST)
+    cost = F.sum(F.floor(F.col("cost") * _IDEAL).cast("decimal(38,0)")).alias("cost")
+    trials = uneven.union(cut).groupBy("area", "trial").agg(cost)
+    best = first_per_key(trials, ["area"], ["cost", "trial"])
+    return members.join(materialize(best), ["area", "trial"], "left_semi").select("id", "zone")

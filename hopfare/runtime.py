@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, reduce
 from typing import Any
@@ -54,24 +54,55 @@ def _session_scratch(spark: SparkSession, parent: str) -> ScratchFolder:
     return ScratchFolder(spark, parent)
 
 
+def _current_scratch(spark: SparkSession) -> ScratchFolder:
+    return _scope.get() or _session_scratch(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, removed with its scope or with the application."""
-    folder = _scope.get() or _session_scratch(spark, shared_folder(spark))
-    return f"{folder.path}/{uuid.uuid4().hex}"
+    return f"{_current_scratch(spark).path}/{uuid.uuid4().hex}"
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables written inside the block, so that a stream can run for ever."""
-    folder = ScratchFolder(spark, shared_folder(spark))
+def _writing_to(folder: ScratchFolder | None) -> Iterator[None]:
     token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables written inside the block, so that a stream can run for ever."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    try:
+        with _writing_to(folder):
+            yield
+    finally:
         folder.remove()
 
 
+def lasting_scratch() -> AbstractContextManager[None]:
+    """Keep the scratch tables written inside the block beyond any scope around it."""
+    return _writing_to(None)
+
+
+class LoopScratch:
+    """Scratch space for a loop that needs only what its last ``keep`` passes wrote."""
+
+    def __init__(self, spark: SparkSession, keep: int = 1):
+        self._spark, self._keep, self._folders = spark, keep, []
+
+    @contextmanager
+    def next_pass(self) -> Iterator[None]:
+        self._folders.append(ScratchFolder(self._spark, _current_scratch(self._spark).path))
+        with _writing_to(self._folders[-1]):
+            yield
+        if len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of that copy.
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from hopfare.graph.coverage import closest_stores
-from hopfare.graph.distances import ROAD_LENGTH, landmark_distances
+from hopfare.graph.distances import ROAD_LENGTH, landmark_distances, trip_distances
 from hopfare.graph.network import RoadNetwork
 from hopfare.graph.routes import traffic_by_link
 from hopfare.graph.structure import bridges
@@ -93,6 +93,14 @@ def test_an_area_with_many_sources_is_shared_among_tasks(spark):
     assert found.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_the_rows_of_one_hot_source_are_shared_among_tasks(spark, task_size):
+    task_size(100)
+    trips = spark.range(5_000).selectExpr("'00000' AS source", "lpad(id % 20, 5, '0') AS id", "id AS n")
+    found = trip_distances(network_of(spark, 20, pairwise(range(20))), trips)
+    assert_rows(found, [(name(0), name(n % 20), n % 20) for n in range(5_000)])
+    assert max(Counter(found.selectExpr("spark_partition_id()").collect()).values()) < 1_000
+
+
 def test_traffic_with_more_routes_than_a_float_can_count(spark):
     """Each of 1,100 diamonds in a row doubles the routes, and each side carries half the trips."""
     corners = range(0, 3_300, 3)
@@ -102,7 +110,7 @@ def test_traffic_with_more_routes_than_a_float_can_count(spark):
     assert [row.trips for row in loads] == pytest.approx([3.0] * len(links))
 
 
-@pytest.mark.parametrize("rows_per_task", [1_000, 90, 30], ids=["whole", "in parts", "by joins"])
+@pytest.mark.parametrize("rows_per_task", [1_000, 90, 30], ids=["whole", "in shares", "by joins"])
 def test_best_suppliers_equal_trying_every_offer(spark, task_size, rows_per_task):
     task_size(rows_per_task)
     chance, size = random.Random(9), 30
@@ -192,3 +200,10 @@ def test_zones_are_balanced_and_cut_few_links(spark, data_dir):
     ]
     assert sum(0.7 <= ratio <= 1.3 for ratio in ratios) >= 0.9 * len(ratios)
     assert sum(row.border_links for row in places) <= 0.3 * len(stored_edges(source))
+
+
+@pytest.mark.parametrize("job", [routing.delivery_zones, routing.approx_customer_reach])
+def test_zones_and_reach_are_the_same_at_any_task_size(spark, awkward, task_size, job):
+    whole = job(spark, awkward).collect()
+    task_size(25)
+    assert_rows(job(spark, awkward), whole)

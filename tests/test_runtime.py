@@ -4,7 +4,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from hopfare.runtime import concurrently, materialize, rows_per_task, scratch_scope, shared_folder
+from hopfare.runtime import (
+    LoopScratch,
+    concurrently,
+    materialize,
+    rows_per_task,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def local_path(uri: str) -> Path:
@@ -20,6 +27,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert lasting.exists() and not passing.exists()
 
 
+def test_a_loop_frees_each_pass_once_the_next_is_written(spark):
+    scratch, rows, files = LoopScratch(spark), spark.range(3), []
+    for _ in range(3):
+        with scratch.next_pass():
+            rows = materialize(rows)
+        files.append(local_path(rows.inputFiles()[0]))
+    assert [file.exists() for file in files] == [False, False, True] and rows.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
