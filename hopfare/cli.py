@@ -7,6 +7,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -31,24 +32,26 @@ _OPTION_HELP = {
     "output": "the folder for the tables that the job stores; without it they last for this run only",
     "inbox": "follow the Parquet files that arrive in INBOX/<table> instead of playing back the source",
     "interval": 'keep running with a micro-batch this often, such as "30 seconds"',
+    "inbox_format": "parquet, or lines for JSON messages in INBOX/queue_messages/<task>",
+    "stored": "an output folder whose app_users, stores, products and hops replace those of the source",
     "last_day": "as yyyy-mm-dd; without it, every day up to the latest decision",
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hopfare", description="Run a marketplace job on Spark.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="hopfare", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -65,9 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run one job of the ``modules``, then save its result or show the first rows."""
+    options = vars(build_parser(modules).parse_args(arguments))
     job, target = options.pop("job"), options.pop("save")
     result = job(build_session(f"hopfare {job.__name__}"), **options)
     if target:

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopfare.graph.distances import HOPS
 from hopfare.operators.messages import as_new_orders
-from hopfare.operators.quoting import Marketplace, quote
+from hopfare.operators.quoting import Marketplace, apply_tariff, mark_pending
 from hopfare.operators.settlement import settle
 from hopfare.operators.skew import first_per_key
-from hopfare.runtime import materialize
+from hopfare.runtime import materialize_counted
 from hopfare.schemas import STOCK_KEY
 from hopfare.states import CREATED, DECISIONS, DECLINED, PENDING
 
@@ -43,10 +44,10 @@ def apply_decisions(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def decided_orders(requests: DataFrame, decisions: DataFrame, market: Marketplace) -> DataFrame:
     """One row per order id: its first request, quoted, in the state that the customer left it in."""
-    quotes = quote(as_new_orders(requests), market).select(
-        "seq", "id", *ORDER_TERMS, "received_at", "quote_status", "price", "state"
-    )
-    return apply_decisions(first_requests(quotes), decisions).drop("seq")
+    orders = as_new_orders(first_requests(requests))
+    quotes = mark_pending(apply_tariff(market.join_to(orders, HOPS, trips_of=requests)))
+    columns = ["id", *ORDER_TERMS, "received_at", "quote_status", "price", "state"]
+    return apply_decisions(quotes.select(*columns), decisions)
 
 
 def final_orders(
@@ -63,7 +64,9 @@ def final_orders(
     of :func:`decided_orders` to carry along, since Spark can't prune them through settlement.
     """
     decided = decided_orders(requests, decisions, market)
-    decided = materialize(decided.select(*keep, *STOCK_KEY, "quantity", "state", "decision_seq"))
+    decided = decided.select(*keep, *STOCK_KEY, "quantity", "state", "decision_seq")
+    # Sorted by state, the approved claims lie in pages of their own, and settlement reads only those.
+    decided, count = materialize_counted(decided.sortWithinPartitions("state"))
     state = F.col("state")
     outcome = (
         F.when(state == CREATED, "not_quoted")
@@ -71,4 +74,4 @@ def final_orders(
         .when(state == DECLINED, "declined")
         .otherwise(F.col("outcome"))
     )
-    return settle(decided, stock, ["decision_seq"]).withColumn("outcome", outcome)
+    return settle(decided, stock, ["decision_seq"], count).withColumn("outcome", outcome)

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from hopfare.functions.messages import amend_message
 from hopfare.functions.money import base_price, delivery_fee, total_price
-from hopfare.graph.distances import HOPS, ROAD_LENGTH, Metric, trip_distances
+from hopfare.graph.distances import HOPS, ROAD_LENGTH, KnownHops, Metric, trip_distances
 from hopfare.graph.network import RoadNetwork
 from hopfare.operators.enrich import count_trips, join_parties
 from hopfare.operators.settlement import has_valid_quantity
-from hopfare.operators.skew import hot_among, salted_join
+from hopfare.operators.skew import as_lookup, can_broadcast, hot_among, salted_join
 from hopfare.runtime import materialize_counted, materialize_with, rows_per_task
 from hopfare.states import PENDING
 
@@ -35,14 +35,26 @@ class Marketplace(NamedTuple):
     users: DataFrame
     stores: DataFrame
     products: DataFrame
-    network: RoadNetwork
+    network: RoadNetwork | KnownHops
+    """The roads to search; or the hops to all store neighborhoods, which is enough to quote by hops."""
 
-    def join_to(self, orders: DataFrame, *metrics: Metric) -> DataFrame:
-        """Add each order's customer, store and product, and its distance by any given metrics."""
+    def join_to(
+        self, orders: DataFrame, *metrics: Metric, trips_of: DataFrame | None = None
+    ) -> DataFrame:
+        """Add each order's customer, store and product, and its distance by any given metrics.
+
+        ``trips_of`` is a superset of the orders that is cheaper to read the trips from.
+        """
         joined = join_parties(orders, self.users, self.stores, self.products)
         if not metrics:
             return joined
-        trips = count_trips(orders, self.users, self.stores)
+        known = isinstance(self.network, KnownHops)
+        if known and metrics != (HOPS,):
+            raise ValueError("A table of hops can't measure road lengths")
+        if known and can_broadcast(orders.sparkSession, self.network.count):
+            hops = self.network.rows.select("source", "id", HOPS).toDF(*TRIP, HOPS)
+            return joined.join(F.broadcast(hops), TRIP, "left")
+        trips = count_trips(orders if trips_of is None else trips_of, self.users, self.stores)
         return join_distance(joined, trips, self.network, metrics)
 
 
@@ -61,18 +73,24 @@ def fee_over(distance: str) -> Column:
 
 
 def join_distance(
-    orders: DataFrame, trips: DataFrame, network: RoadNetwork, metrics: Sequence[Metric] = (HOPS,)
+    orders: DataFrame,
+    trips: DataFrame,
+    network: RoadNetwork | KnownHops,
+    metrics: Sequence[Metric] = (HOPS,),
 ) -> DataFrame:
     """Add the distance from store to customer in a column per metric, null if there is no route.
 
     ``trips`` counts the orders by ``source`` and ``id``. Only those pairs are measured, each once, and
     the counts show which are so busy that their orders have to be dealt out over several tasks.
     """
-    trips, measured = materialize_with(trips, busiest=F.max("trips"))
+    trips, measured = materialize_with(trips, busiest=F.max("trips"), pairs=F.count("*"))
     pairs = trips.select("source", "id")
-    found = [trip_distances(network, pairs, metric).toDF(*TRIP, metric) for metric in metrics]
-    distances = reduce(lambda left, right: left.join(right, TRIP, "full"), found)
-    distances, count = materialize_counted(distances)
+    if isinstance(network, KnownHops):
+        found = [network.rows.join(as_lookup(pairs, measured["pairs"]), pairs.columns, "left_semi")]
+    else:
+        found = [trip_distances(network, pairs, metric) for metric in metrics]
+    distances = reduce(lambda left, right: left.join(right, pairs.columns, "full"), found)
+    distances, count = materialize_counted(distances.toDF(*TRIP, *metrics))
     any_hot = (measured["busiest"] or 0) > rows_per_task(orders.sparkSession)
     hot = hot_among(trips.toDF(*TRIP, "count")) if any_hot else None
     return salted_join(orders, distances, TRIP, hot, count)

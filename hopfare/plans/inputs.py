@@ -1,10 +1,16 @@
 """What several jobs first assemble from the input tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from hopfare.graph.distances import LandmarkHops
 from hopfare.graph.network import RoadNetwork
 from hopfare.operators.lifecycle import final_orders
 from hopfare.operators.quoting import Marketplace
+from hopfare.runtime import in_background
+from hopfare.sources.stored import Output
 from hopfare.sources.tables import Tables
 
 
@@ -12,10 +18,36 @@ def road_network(tables: Tables) -> RoadNetwork:
     return RoadNetwork(tables["neighborhoods"], tables["neighbors"])
 
 
-def marketplace(tables: Tables, network: RoadNetwork | None = None) -> Marketplace:
-    """The customers, stores and products as stored now, on the given network or a fresh one."""
-    network = network or road_network(tables)
-    return Marketplace(tables["app_users"], tables["stores"], tables["products"], network)
+def marketplace(tables: Tables, stored: str | None = None) -> Marketplace:
+    """The customers, stores, products and roads. See :func:`live_marketplace` for ``stored``."""
+    if stored:
+        return live_marketplace(tables, stored)()
+    return Marketplace(tables["app_users"], tables["stores"], tables["products"], road_network(tables))
+
+
+def live_marketplace(tables: Tables, stored: str | None = None) -> Callable[[], Marketplace]:
+    """A function that gives the customers, stores and products as they are when it is called.
+
+    The roads are fixed, so the hops are worked out once, and later only for new store neighborhoods.
+    ``stored`` is an output folder of the merge jobs and of ``landmark_hops``. Whichever of the tables
+    ``app_users``, ``stores``, ``products`` and ``hops`` it has take the place of the source's.
+    """
+
+    def is_stored(name: str) -> bool:
+        return bool(stored) and Output(tables.spark, stored).has(name)
+
+    def latest(name: str) -> DataFrame:
+        return Output(tables.spark, stored).read(name) if is_stored(name) else tables[name]
+
+    hops = LandmarkHops(partial(road_network, tables), latest("hops") if is_stored("hops") else None)
+    prepared = in_background(tables.spark, lambda: hops.covering(latest("stores")))
+
+    def current() -> Marketplace:
+        prepared.result()
+        stores = latest("stores")
+        return Marketplace(latest("app_users"), stores, latest("products"), hops.covering(stores))
+
+    return current
 
 
 def finished_orders(tables: Tables, *keep: str) -> DataFrame:

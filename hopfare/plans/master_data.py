@@ -28,7 +28,7 @@ def load_master_tables(
     """Replace the stored ``snapshot`` of the master tables, and profile its columns.
 
     A load in which a key repeats is refused. ``file_format`` is that of the source: ``parquet``,
-    ``orc``, ``json``, ``csv`` or ``sqlite3``.
+    ``orc``, ``json`` or ``csv``.
     """
     folder = Output(spark, output).path("snapshot")
     snapshot = replace_snapshot(Tables(spark, source, file_format), folder)

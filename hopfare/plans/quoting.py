@@ -1,4 +1,8 @@
-"""Jobs that price orders."""
+"""Jobs that price orders.
+
+``stored`` is an output folder of the merge jobs and of ``landmark_hops``, whose tables are then used in
+place of the source's.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +19,28 @@ from hopfare.states import QUOTE_TASK
 
 
 def quote_orders(
-    spark: SparkSession, source: str, output: str | None = None, orders: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    orders: str | None = None,
+    stored: str | None = None,
 ) -> DataFrame:
     """Price every request and replace ``quotes``. Orders without a price are kept, with the reason.
 
     ``orders`` is where the requests are, if not with the master tables in ``source``.
     """
     tables = Tables(spark, source, order_requests=orders)
-    quotes = quote(as_new_orders(tables["order_requests"]), marketplace(tables))
+    quotes = quote(as_new_orders(tables["order_requests"]), marketplace(tables, stored))
     columns = ["seq", "id", "quote_status", "state", "hops", "base_price", "delivery_fee", "price"]
     return Output(spark, output).publish("quotes", quotes.select(*columns))
 
 
 def quote_messages(
-    spark: SparkSession, source: str, output: str | None = None, messages: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    messages: str | None = None,
+    stored: str | None = None,
 ) -> DataFrame:
     """Answer the queue's requests for a quote, and replace ``replies`` with the lines of JSON.
 
@@ -37,7 +49,7 @@ def quote_messages(
     """
     tables, folder = Tables(spark, source, queue_messages=messages), Output(spark, output)
     asked = parse_messages(spread(tables["queue_messages"].where(F.col("task") == QUOTE_TASK)))
-    market, asked = marketplace(tables), materialize(asked)
+    market, asked = marketplace(tables, stored), materialize(asked)
     columns = ["seq", "id", "quote_status", "price", "reply"]
     unanswered_body = F.when(~is_priced(), F.col("body")).alias("body")
     answers = materialize(answer_messages(asked, market).select(*columns, unanswered_body))

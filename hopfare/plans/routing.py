@@ -20,7 +20,8 @@ from hopfare.operators.enrich import count_trips
 from hopfare.operators.lifecycle import first_requests
 from hopfare.operators.settlement import is_approved
 from hopfare.plans.inputs import road_network
-from hopfare.runtime import materialize
+from hopfare.runtime import materialize, union_all
+from hopfare.schemas import LINK_KEY
 from hopfare.sources.stored import Output
 from hopfare.sources.tables import Tables
 
@@ -57,16 +58,21 @@ def refresh_hops_after_new_links(
     """Merge into ``hops`` the distances that the proposed links shorten or open up, and list them.
 
     The list compares with the table for the stored roads, which ``landmark_hops`` leaves in the
-    same ``output``. It is computed here if it is missing.
+    same ``output``. It is computed here if it is missing. The links of earlier refreshes of that table
+    are kept in ``opened_links`` and still count, so hops never rise.
     """
-    tables = Tables(spark, source)
+    tables, folder = Tables(spark, source), Output(spark, output)
     before, stores = road_network(tables), tables["stores"]
-    after = RoadNetwork(tables["neighborhoods"], tables["neighbors"].union(tables["new_links"]))
     schema, keys = "id string, landmark string, hops int", ["id", "landmark"]
-    hops = Output(spark, output).table("hops", schema, keys=keys)
+    hops = folder.table("hops", schema, keys=keys)
     if hops.version is None:
         hops.create(landmark_distances(before, stores))
     computed = hops.last_replaced()
+
+    proposed = tables["new_links"].select(*LINK_KEY, F.lit(computed).alias("since")).dropna().distinct()
+    opened = folder.table("opened_links", proposed.schema, keys=LINK_KEY).merge(proposed).read()
+    links = union_all([tables["neighbors"], opened.where(F.col("since") == computed).drop("since")])
+    after = RoadNetwork(tables["neighborhoods"], links)
     changes = materialize(shortened_hops(hops.read(computed), before, after, stores))
     # Against an untouched table every change is known to differ, which saves comparing again.
     write = hops.upsert if hops.version == computed else hops.merge

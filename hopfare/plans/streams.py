@@ -3,13 +3,19 @@
 With ``inbox``, a job follows the Parquet files that arrive in ``<inbox>/<table>``, and running it
 again with the same ``output`` takes up where it left off. With ``interval`` as well, such as
 ``"30 seconds"``, it keeps running. Without an inbox it plays back the logs stored in ``source``.
+
+With the ``inbox_format`` ``lines``, queue messages arrive as lines of JSON in
+``<inbox>/queue_messages/<task>``. ``stored`` is an output folder of the merge jobs and of
+``landmark_hops``, whose tables quoting then uses in place of the source's.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hopfare.plans.inputs import marketplace, road_network
+from hopfare.plans.inputs import live_marketplace
 from hopfare.sources.stored import Output
 from hopfare.sources.tables import Tables
 from hopfare.streaming.aggregates import (
@@ -19,25 +25,64 @@ from hopfare.streaming.aggregates import (
 )
 from hopfare.streaming.cache import start_cache_upsert
 from hopfare.streaming.dashboard import operations_log, start_dashboard
-from hopfare.streaming.inputs import open_streams, replay
+from hopfare.streaming.inputs import ARRIVAL_TIMES, follow, follow_lines, replay
 from hopfare.streaming.matching import start_decision_matching, start_timeout_watch
+from hopfare.streaming.runner import StreamJob
 from hopfare.streaming.settlement import start_settlement, start_stock_alerts
 from hopfare.streaming.visits import start_visits
 from hopfare.streaming.worker import start_intake, start_quoting, start_worker
 
 
+class _Feed:
+    """The input and output of one run of a streaming job."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str | None,
+        inbox: str | None,
+        interval: str | None,
+        inbox_format: str = "parquet",
+    ):
+        if inbox_format not in ("parquet", "lines"):
+            raise ValueError(f"inbox_format must be parquet or lines, not {inbox_format}")
+        if interval and not inbox:
+            raise ValueError("An interval needs an inbox to follow")
+        self.tables, self._output = Tables(spark, source), Output(spark, output)
+        self._inbox, self._interval, self._as_lines = inbox, interval, inbox_format == "lines"
+
+    def run(self, start: Callable[..., StreamJob], *logs: str, by_seq: bool = False) -> DataFrame:
+        """Start the job on a stream of each log. Playback goes ``by_seq``, or else by arrival time."""
+        spark = self.tables.spark
+        if self._inbox and self._as_lines:
+            parts = [[follow_lines(spark, f"{self._inbox}/{log}") for log in logs]]
+        elif self._inbox:
+            parts = [[follow(spark, f"{self._inbox}/{log}", log) for log in logs]]
+        else:
+            parts = replay(
+                {log: self.tables[log] for log in logs},
+                {log: F.col("seq") if by_seq else F.unix_micros(ARRIVAL_TIMES[log]) for log in logs},
+                sum(map(self.tables.size, logs)),
+                self._output.path("_replay/logs"),
+            )
+        for streams in parts:
+            job = start(*streams, output=self._output, interval=self._interval)
+            job.query.awaitTermination()
+        return job.read()
+
+
 def stream_order_intake(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     inbox: str | None = None,
     interval: str | None = None,
+    inbox_format: str = "parquet",
 ) -> DataFrame:
     """Land sound messages as typed rows and quarantine the rest; return each message's verdict."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    [messages] = open_streams(tables, folder, inbox, "queue_messages")
-    verdicts = start_intake(messages, folder, interval).finish()
-    return verdicts.select("seq", "id", "day", "verdict", "late")
+    feed = _Feed(spark, source, output, inbox, interval, inbox_format)
+    return feed.run(start_intake, "queue_messages").select("seq", "id", "day", "verdict", "late")
 
 
 def stream_quotes(
@@ -46,13 +91,12 @@ def stream_quotes(
     output: str | None = None,
     inbox: str | None = None,
     interval: str | None = None,
+    stored: str | None = None,
 ) -> DataFrame:
     """Quote requests as they arrive. The roads are fixed for a run; other master data is current."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    [requests] = open_streams(tables, folder, inbox, "order_requests")
-    current_market = partial(marketplace, tables, road_network(tables))
-    quotes = start_quoting(requests, current_market, folder, interval).finish()
-    return quotes.select("seq", "id", "quote_status", "state", "price")
+    feed = _Feed(spark, source, output, inbox, interval)
+    start = partial(start_quoting, current_market=live_marketplace(feed.tables, stored))
+    return feed.run(start, "order_requests").select("seq", "id", "quote_status", "state", "price")
 
 
 def stream_order_worker(
@@ -61,12 +105,14 @@ def stream_order_worker(
     output: str | None = None,
     inbox: str | None = None,
     interval: str | None = None,
+    inbox_format: str = "parquet",
+    stored: str | None = None,
 ) -> DataFrame:
     """Run the worker: route each queued message to quoting or to settlement."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    [messages] = open_streams(tables, folder, inbox, "queue_messages")
-    current_market = partial(marketplace, tables, road_network(tables))
-    outcomes = start_worker(messages, current_market, tables["stock"], folder, interval).finish()
+    feed = _Feed(spark, source, output, inbox, interval, inbox_format)
+    market = live_marketplace(feed.tables, stored)
+    start = partial(start_worker, current_market=market, stock=feed.tables["stock"])
+    outcomes = feed.run(start, "queue_messages", by_seq=True)
     return outcomes.select("seq", "task", "id", "outcome", "state", "price", "stock_after")
 
 
@@ -78,9 +124,9 @@ def stream_settlement(
     interval: str | None = None,
 ) -> DataFrame:
     """Settle decisions as they arrive, carrying the stock across batches and restarts."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    [decisions] = open_streams(tables, folder, inbox, "order_decisions")
-    outcomes = start_settlement(decisions, tables["stock"], folder, interval).finish()
+    feed = _Feed(spark, source, output, inbox, interval)
+    start = partial(start_settlement, stock=feed.tables["stock"])
+    outcomes = feed.run(start, "order_decisions", by_seq=True)
     return outcomes.select("seq", "id", "outcome", "state", "stock_after")
 
 
@@ -92,9 +138,9 @@ def stream_low_stock_alerts(
     interval: str | None = None,
 ) -> DataFrame:
     """Raise an alert when a stock row can no longer cover ten units, and another when it is empty."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    [decisions] = open_streams(tables, folder, inbox, "order_decisions")
-    return start_stock_alerts(decisions, tables["stock"], folder, interval).finish()
+    feed = _Feed(spark, source, output, inbox, interval)
+    start = partial(start_stock_alerts, stock=feed.tables["stock"])
+    return feed.run(start, "order_decisions", by_seq=True)
 
 
 def stream_first_deliveries(
@@ -105,9 +151,8 @@ def stream_first_deliveries(
     interval: str | None = None,
 ) -> DataFrame:
     """Pass each decision on only once, so that a redelivered message can't take stock twice."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    [decisions] = open_streams(tables, folder, inbox, "order_decisions")
-    return start_first_deliveries(decisions, folder, interval).finish()
+    feed = _Feed(spark, source, output, inbox, interval)
+    return feed.run(start_first_deliveries, "order_decisions", by_seq=True)
 
 
 def stream_decisions(
@@ -116,15 +161,10 @@ def stream_decisions(
     output: str | None = None,
     inbox: str | None = None,
     interval: str | None = None,
-    max_lateness: str | None = None,
 ) -> DataFrame:
-    """Match each quote with the decisions that come within ten minutes of it.
-
-    ``max_lateness``, such as ``"3 days"``, bounds the state at the price of losing later rows.
-    """
-    tables, folder = Tables(spark, source), Output(spark, output)
-    streams = open_streams(tables, folder, inbox, "quote_replies", "order_decisions")
-    return start_decision_matching(*streams, folder, interval, max_lateness).finish()
+    """Match each quote with the decisions that come within ten minutes of it."""
+    feed = _Feed(spark, source, output, inbox, interval)
+    return feed.run(start_decision_matching, "quote_replies", "order_decisions")
 
 
 def stream_quote_timeouts(
@@ -135,9 +175,8 @@ def stream_quote_timeouts(
     interval: str | None = None,
 ) -> DataFrame:
     """Pair requests with their replies, and flag those left unanswered for 60 seconds."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    streams = open_streams(tables, folder, inbox, "order_requests", "quote_replies")
-    return start_timeout_watch(*streams, folder, interval).finish()
+    feed = _Feed(spark, source, output, inbox, interval)
+    return feed.run(start_timeout_watch, "order_requests", "quote_replies")
 
 
 def stream_order_status(
@@ -148,9 +187,8 @@ def stream_order_status(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep a live table of every order's state from its requests, replies and decisions."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    logs = "order_requests", "quote_replies", "order_decisions"
-    return start_order_status(*open_streams(tables, folder, inbox, *logs), folder, interval).finish()
+    feed = _Feed(spark, source, output, inbox, interval)
+    return feed.run(start_order_status, "order_requests", "quote_replies", "order_decisions")
 
 
 def stream_store_demand(
@@ -161,9 +199,8 @@ def stream_store_demand(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each store's hourly demand current. A late request corrects the hour it was made in."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    [requests] = open_streams(tables, folder, inbox, "order_requests")
-    return start_store_demand(requests, folder, interval).finish()
+    feed = _Feed(spark, source, output, inbox, interval)
+    return feed.run(start_store_demand, "order_requests", by_seq=True)
 
 
 def stream_customer_sessions(
@@ -174,9 +211,8 @@ def stream_customer_sessions(
     interval: str | None = None,
 ) -> DataFrame:
     """Group each customer's requests into visits that end after 30 idle minutes."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    [requests] = open_streams(tables, folder, inbox, "order_requests")
-    return start_visits(requests, folder, interval).finish()
+    feed = _Feed(spark, source, output, inbox, interval)
+    return feed.run(start_visits, "order_requests", by_seq=True)
 
 
 def stream_cache_upsert(
@@ -187,9 +223,8 @@ def stream_cache_upsert(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the lookup records current from partial writes that may repeat or come out of order."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    [writes] = open_streams(tables, folder, inbox, "cache_writes")
-    return start_cache_upsert(writes, folder, interval).finish().drop("field_seqs")
+    feed = _Feed(spark, source, output, inbox, interval)
+    return feed.run(start_cache_upsert, "cache_writes").drop("field_seqs")
 
 
 def live_dashboard_feed(
@@ -200,12 +235,9 @@ def live_dashboard_feed(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep hourly figures on queue traffic, settlement, stock and cache writes for a dashboard."""
-    tables, folder = Tables(spark, source), Output(spark, output)
-    feeds = "queue_messages", "cache_writes"
-    if inbox:
-        events = operations_log(*open_streams(tables, folder, inbox, *feeds))
-    else:
-        # Counts and orders act on the same stock, so both feeds are played back on one clock.
-        log = operations_log(*[tables[feed] for feed in feeds])
-        events = replay(log, ["at"], sum(map(tables.size, feeds)), folder.path("_replay/operations"))
-    return start_dashboard(events, tables["stock"], folder, interval).finish()
+    feed = _Feed(spark, source, output, inbox, interval)
+
+    def start(messages: DataFrame, writes: DataFrame, **options) -> StreamJob:
+        return start_dashboard(operations_log(messages, writes), feed.tables["stock"], **options)
+
+    return feed.run(start, "queue_messages", "cache_writes")

@@ -13,21 +13,38 @@ overwritten or removed, so a replacement never disturbs a reader. A folder has o
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from hopfare.sources.folders import Folder
 
+FULL, DELTA, _MERGED = "full", "delta", "merged"
+
 
 class Commit(NamedTuple):
-    """One finished write. A ``full`` commit replaces all before it; any other adds to them."""
+    """One finished write.
+
+    A ``full`` commit replaces all before it and a ``delta`` adds to them. A merged one stands in for the
+    commits from the version in its ``kind`` up to its own.
+    """
 
     version: int
-    full: bool
+    kind: str
     path: str
 
+    @property
+    def merged(self) -> bool:
+        return self.kind.startswith(_MERGED)
+
+    @property
+    def first(self) -> int:
+        """The earliest version whose rows are in this commit or void because of it."""
+        if self.merged:
+            return int(self.kind.removeprefix(_MERGED))
+        return 0 if self.kind == FULL else self.version
+
 
 class CommitFolder:
     """The commits that a folder held when it was opened, and those made through this object."""
@@ -39,7 +56,7 @@ class CommitFolder:
 
     def _parse(self, name: str) -> Commit:
         version, kind, _ = name.split("-")
-        return Commit(int(version), kind == "full", f"{self.path}/commit={name}")
+        return Commit(int(version), kind, f"{self.path}/commit={name}")
 
     @property
     def version(self) -> int | None:
@@ -53,12 +70,15 @@ class CommitFolder:
 
     def live(self, version: int | None = None) -> list[Commit]:
         """The commits that make up the contents at ``version``, by default the latest."""
-        commits = [c for c in self.commits if version is None or c.version <= version]
-        start = max((place for place, commit in enumerate(commits) if commit.full), default=0)
-        return commits[start:]
+        found = []
+        for commit in reversed(self.commits):
+            if version is None or commit.version <= version:
+                found.append(commit)
+                version = commit.first - 1
+        return found[::-1]
 
     def superseded_paths(self) -> list[str]:
-        """The subfolders that a retention job may remove.
+        """The subfolders that a retention job may remove, together with their markers.
 
         The version before the latest is spared: a restarted stream reads it again.
         """
@@ -66,12 +86,19 @@ class CommitFolder:
         needed = self.live(older[-1].version) if older else []
         return [commit.path for commit in older if commit not in needed]
 
-    @contextmanager
-    def commit(self, full: bool, version: int | None = None) -> Iterator[str]:
+    def commit(self, full: bool, version: int | None = None) -> AbstractContextManager[str]:
         """Yield a new path to write to, and commit it if the block ends without an error."""
         if version is None:
             version = self.version + 1 if self.commits else 0
-        name = f"{version:010d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
+        return self._commit(version, FULL if full else DELTA)
+
+    def commit_merged(self, oldest: Commit) -> AbstractContextManager[str]:
+        """Likewise for a commit that stands in for ``oldest`` and all after it."""
+        return self._commit(self.version, f"{_MERGED}{oldest.first}")
+
+    @contextmanager
+    def _commit(self, version: int, kind: str) -> Iterator[str]:
+        name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         commit = self._parse(name)
         yield commit.path
         self._markers.touch(name)

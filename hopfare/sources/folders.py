@@ -38,13 +38,6 @@ class Folder:
         """Create an empty file, which is either there or not on every file system."""
         self.write_text(name, "")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's time. Object stores ignore that silently, so it is checked."""
-        file = self._hadoop_path(self._root, name)
-        self._system.setTimes(file, epoch_millis, -1)
-        if self._system.getFileStatus(file).getModificationTime() != epoch_millis:
-            raise OSError(f"The file system of {self.path} can't set modification times")
-
 
 class ScratchFolder(Folder):
     """A new folder with a random name: the only kind of folder that this library removes."""

@@ -1,33 +1,46 @@
-"""Result tables that can be replaced, appended to and upserted, and that survive a stopped job."""
+"""Result tables that can be replaced, appended to and upserted, and that survive a stopped job.
+
+A table that is written often has its newest commits merged now and then. An older commit joins a merge
+only once the newer ones are as large, so a row is rewritten a logarithmic number of times and a reader
+opens a logarithmic number of commits. Merged rows are filed by key bucket or by day, so that a reader
+can leave out the parts that it has no use for.
+"""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopfare.operators.skew import first_per_key
 from hopfare.runtime import materialize_counted, scratch_path
-from hopfare.sources.commits import Commit, CommitFolder
+from hopfare.sources.commits import DELTA, FULL, Commit, CommitFolder
 from hopfare.sources.folders import Folder
 
-# A keyed table is rewritten whole after this many upserts, which keeps reading it cheap.
-UPSERTS_BETWEEN_REWRITES = 16
+WRITES_BETWEEN_MERGES = 8
+BUCKET_BYTES = 64 << 20
 
 _DESCRIPTION = "_table.json"
 
+# A bucket is named by a one followed by the leading bits of its keys' hashes, so 1 holds every row.
+_PART, _WHOLE, _MOST_BUCKET_BITS = "part", 1, 18
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are kept.
 
     With ``keys``, a row in a later commit replaces the row with the same key in earlier ones, or
-    deletes it if it meets the SQL condition ``deleted_if``.
+    deletes it if it meets the SQL condition ``deleted_if``. Rows are looked up by all their keys, or
+    by those in ``lookup_by``. A table without keys can be read by the day numbers in a ``day_column``.
     """
 
     keys: Sequence[str] = ()
+    lookup_by: Sequence[str] = ()
+    day_column: str | None = None
     deleted_if: str = "false"
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
@@ -43,6 +56,7 @@ class StoredTable:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema, self.layout = declared.toNullable(), Layout(**layout)
         self._spark, self._folder = spark, CommitFolder(spark, path)
+        self._sizes: dict[Commit, int] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -74,8 +88,7 @@ class StoredTable:
 
     def last_replaced(self) -> int | None:
         """The latest version that was made by :meth:`create` or :meth:`replace`."""
-        added = {commit.version for commit in self._folder.commits if not commit.full}
-        return max(set(self.versions_after(None)) - added, default=None)
+        return max((c.version for c in self._folder.commits if c.kind == FULL), default=None)
 
     def create(self, rows: DataFrame) -> "StoredTable":
         """Store ``rows`` as version 0, unless the table exists."""
@@ -83,22 +96,28 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the whole table."""
-        self._write(rows, full=True)
+        self._write(rows, self._folder.commit(full=True))
         return self
 
     def append(self, rows: DataFrame, version: int | None = None) -> "StoredTable":
         """Add ``rows`` without touching the stored files."""
         if not self.has(version):
-            self._write(rows, full=False, version=version)
+            self._write(rows, self._folder.commit(full=False, version=version))
+        if version is not None or self.layout.keys:
+            self._merge_if_due()
         return self
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> "StoredTable":
         """Add or replace rows by key. ``rows`` must hold each key once, and no null key."""
         if not self.layout.keys:
             raise ValueError(f"{self._folder.path} has no keys to upsert by")
-        self.append(rows, version)
-        if sum(not commit.full for commit in self._folder.live()) >= UPSERTS_BETWEEN_REWRITES:
-            self._write(self.read(), full=True, version=self.version)
+        return self.append(rows, version)
+
+    def in_buckets(self) -> "StoredTable":
+        """File a large, newly created table by key bucket now, ahead of many lookups."""
+        commits = self._folder.live()
+        if commits[0].kind == FULL and self._size(commits[:1]) > BUCKET_BYTES:
+            self._merge(commits)
         return self
 
     def merge(self, rows: DataFrame) -> "StoredTable":
@@ -110,43 +129,107 @@ class StoredTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows as of ``version``, by default the latest."""
-        return self._resolve(version, self._scan)
+        return self._present(self._latest_rows(self._folder.live(version)))
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows whose keys occur in ``wanted``. The others are dropped as they are scanned."""
-        keys = wanted.select(*self.layout.keys).distinct()
-        return self._resolve(version, lambda part: self._scan(part).join(keys, keys.columns, "semi"))
+        """The rows whose keys occur in ``wanted``. Only the buckets of those keys are read."""
+        commits = self._folder.live(version)
+        keys = wanted.to(StructType([self.schema[name] for name in self._lookup_keys])).distinct()
+        rows = self._scan(commits)
+        if self._size([commit for commit in commits if commit.merged]) > BUCKET_BYTES:
+            finest = keys.select(self._bucket(_MOST_BUCKET_BITS)).distinct().collect()
+            levels = range(_MOST_BUCKET_BITS + 1)
+            rows = rows.where(_among(_PART, {bucket >> up for (bucket,) in finest for up in levels}))
+        rows = rows.join(keys, keys.columns, "left_semi")
+        if len(commits) > 1:
+            rows = first_per_key(rows, self.layout.keys, [F.desc("commit")])
+        return self._present(rows)
+
+    def read_days(self, days: Collection[int], version: int | None = None) -> DataFrame:
+        """The rows of these days. Of all but the newest commits, no other day's files are opened."""
+        rows = self._scan(self._folder.live(version)).where(_among(self.layout.day_column, days))
+        return self._present(rows.where(_among(_PART, {_WHOLE, *days})))
 
     def added_in(self, *versions: int) -> DataFrame:
         """The rows that these appends or upserts wrote."""
-        commits = [c for c in self._folder.commits if c.version in versions and not c.full]
+        commits = [c for c in self._folder.commits if c.version in versions and c.kind == DELTA]
         return self._scan(commits).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, full: bool, version: int | None = None) -> None:
-        description = json.dumps({"schema": self.schema.jsonValue(), **asdict(self.layout)})
-        writer = rows.to(self.schema).write.partitionBy(*self.layout.partition_by)
-        with self._folder.commit(full, version) as path:
+    @property
+    def _lookup_keys(self) -> Sequence[str]:
+        return self.layout.lookup_by or self.layout.keys
+
+    @property
+    def _has_parts(self) -> bool:
+        return bool(self.layout.keys or self.layout.day_column)
+
+    def _bucket(self, bits: int) -> Column:
+        marked = F.xxhash64(*self._lookup_keys).bitwiseOR(F.lit(-(1 << 63)))
+        return F.shiftrightunsigned(marked, 63 - bits)
+
+    def _size(self, commits: Sequence[Commit]) -> int:
+        for commit in set(commits) - self._sizes.keys():
+            self._sizes[commit] = Folder(self._spark, commit.path).size()
+        return sum(self._sizes[commit] for commit in commits)
+
+    def _merge_if_due(self) -> None:
+        commits = self._folder.live()
+        if sum(commit.kind == DELTA for commit in commits) >= WRITES_BETWEEN_MERGES:
+            start = [commit.kind for commit in commits].index(DELTA)
+            while start and self._size([commits[start - 1]]) <= self._size(commits[start:]):
+                start -= 1
+            self._merge(commits[start:])
+
+    def _merge(self, commits: Sequence[Commit]) -> None:
+        rows, folders = self._latest_rows(commits), list(self.layout.partition_by)
+        if commits[0].first == 0:
+            rows = self._present(rows)
+        if self._has_parts:
+            bits = min((self._size(commits) // BUCKET_BYTES).bit_length(), _MOST_BUCKET_BITS)
+            part = self._bucket(bits) if self.layout.keys else F.col(self.layout.day_column)
+            rows, folders = rows.withColumn(_PART, part), [_PART, *folders]
+        with self._folder.commit_merged(commits[0]) as path:
+            writer = rows.hint("rebalance", *folders).write.partitionBy(*folders)
             writer.save(path, self.layout.file_format)
-            Folder(self._spark, path).write_text(_DESCRIPTION, description)
+            self._describe(path)
 
-    def _resolve(self, version: int | None, scan: Callable[[list[Commit]], DataFrame]) -> DataFrame:
+    def _write(self, rows: DataFrame, commit: AbstractContextManager[str]) -> None:
+        writer = rows.to(self.schema).write.partitionBy(*self.layout.partition_by)
+        with commit as path:
+            writer.save(f"{path}/{_PART}={_WHOLE}" if self._has_parts else path, self.layout.file_format)
+            self._describe(path)
+
+    def _describe(self, path: str) -> None:
+        description = {"schema": self.schema.jsonValue(), **asdict(self.layout)}
+        Folder(self._spark, path).write_text(_DESCRIPTION, json.dumps(description))
+
+    def _latest_rows(self, commits: Sequence[Commit]) -> DataFrame:
         """Keep the latest row of each key, without sorting the oldest and largest commit."""
-        commits, keys = self._folder.live(version), list(self.layout.keys)
-        if keys and len(commits) > 1:
-            newer = scan(commits[1:])
-            untouched = scan(commits[:1]).join(self._scan(commits[1:]), keys, "left_anti")
-            if len(commits) > 2:
-                newer = first_per_key(newer, keys, [F.desc("commit")])
-            rows = newer.unionByName(untouched)
-        else:
-            rows = scan(commits)
+        keys = list(self.layout.keys)
+        if not keys or len(commits) < 2:
+            return self._scan(commits).select(*self.schema.names)
+        newer = self._scan(commits[1:])
+        untouched = self._scan(commits[:1]).join(newer, keys, "left_anti")
+        if len(commits) > 2:
+            newer = first_per_key(newer, keys, [F.desc("commit")])
+        return newer.unionByName(untouched).select(*self.schema.names)
+
+    def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"({self.layout.deleted_if}) IS NOT TRUE").select(*self.schema.names)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """The commits' rows. Spark adds each folder's name as the partition column ``commit``."""
+        """The commits' rows, with the names of their folders in the columns ``commit`` and ``part``."""
         options = {"basePath": self._folder.path} if commits else {}
+        schema = StructType([*self.schema])
+        if self._has_parts:
+            schema.add("commit", "string").add(_PART, "long")
         paths = [commit.path for commit in commits]
-        return self._spark.read.load(paths, self.layout.file_format, self.schema, **options)
+        return self._spark.read.load(paths, self.layout.file_format, schema, **options)
+
+
+def _among(column: str, numbers: Collection[int]) -> str:
+    """A condition as SQL text, which unlike ``isin`` takes one call to the JVM for any length."""
+    return f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false"
 
 
 class Output:
@@ -171,6 +254,9 @@ class Output:
         """Replace a table with ``rows`` and return what was stored."""
         return self.table(name, rows.schema).replace(rows).read()
 
+    def has(self, name: str) -> bool:
+        return CommitFolder(self.spark, self.path(name)).version is not None
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table that some job has stored here."""
         return StoredTable.open(self.spark, self.path(name)).read()

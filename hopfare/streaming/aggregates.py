@@ -1,7 +1,8 @@
-"""Live tables kept by streaming aggregations.
+"""Live tables that sum up a stream by key.
 
-An aggregation combines rows before the shuffle, so a hot key costs one state update per task. None
-of these sets a watermark: a row counts however late it comes, and state is kept for every key.
+The stored table is the only state. A micro-batch looks up the rows of its own keys, aggregates them with
+its events and upserts the result. Aggregation combines rows before the shuffle, so a hot key costs one
+row per task. There is no watermark: an event counts however late it comes.
 """
 
 from pyspark.sql import DataFrame
@@ -10,50 +11,36 @@ from pyspark.sql import functions as F
 from hopfare.functions.times import HOUR, period_index, utc_hour
 from hopfare.operators.lifecycle import ORDER_TERMS, is_decision
 from hopfare.operators.settlement import has_valid_quantity
+from hopfare.operators.skew import first_per_key
 from hopfare.runtime import union_all
-from hopfare.sources.stored import Output, StoredTable
+from hopfare.sources.stored import Output
 from hopfare.states import CREATED, PENDING
 from hopfare.streaming.runner import StreamJob, for_each_version
 
-
-def _store_updates(
-    updates: DataFrame, table: StoredTable, output: Output, interval: str | None
-) -> StreamJob:
-    """Write the rows that each micro-batch changed: by key if the table has one, else appended."""
-
-    def write(batch: DataFrame, version: int) -> None:
-        if table.has(version):
-            # Spark saves a batch's state as a side effect of computing it, so it can't be skipped.
-            batch.write.format("noop").mode("append").save()
-        elif table.layout.keys:
-            table.upsert(batch, version)
-        else:
-            table.append(batch, version)
-
-    return StreamJob(for_each_version(updates, write, output, interval, "update"), table.read)
+STATUS = (
+    "id string, state string, requested_at timestamp, quoted_at timestamp, decided_at timestamp,"
+    " decision_seq bigint"
+)
 
 
 def start_first_deliveries(
     decisions: DataFrame, output: Output, interval: str | None = None
 ) -> StreamJob:
-    """Append each distinct decision to ``decisions`` once, as its lowest-``seq`` row.
+    """Add each distinct decision to ``decisions`` once, as its lowest-``seq`` row.
 
-    ``dropDuplicates`` would keep any one of the copies that share a micro-batch. An aggregation keeps
-    the first, and a decision is new if the only micro-batch that has seen it is the current one.
+    The table's key is a digest of all that makes a decision the same, since any of that may be null.
     """
     identity = ["id", *ORDER_TERMS, "state"]
-    passed = (
-        decisions.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*identity)
-        .agg(
-            F.min("seq").alias("seq"),
-            F.min_by("decided_at", "seq").alias("decided_at"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("seq", *identity, "decided_at")
-    )
-    return _store_updates(passed, output.table("decisions", passed.schema), output, interval)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256)).alias("digest")
+    events = decisions.select("seq", *identity, "decided_at", digest)
+    passed = output.table("decisions", events.schema, keys=["digest"])
+
+    def write(batch: DataFrame, version: int) -> None:
+        firsts = first_per_key(batch, ["digest"], ["seq"])
+        passed.upsert(firsts.join(passed.lookup(batch, version - 1), "digest", "left_anti"), version)
+
+    query = for_each_version(events, write, output, interval)
+    return StreamJob(query, lambda: passed.read().drop("digest"))
 
 
 def start_order_status(
@@ -64,43 +51,41 @@ def start_order_status(
     interval: str | None = None,
 ) -> StreamJob:
     """Keep each order's current state in ``status``, whatever order its events arrive in."""
-    decision = F.when(is_decision(), F.struct("seq", "state", "decided_at"))
+    status = output.table("status", STATUS, keys=["id"])
     events = [
-        requests.select("id", "received_at"),
-        replies.select("id", "replied_at"),
-        decisions.select("id", decision.alias("decision")),
+        requests.selectExpr("id", "received_at AS requested_at"),
+        replies.selectExpr("id", "replied_at AS quoted_at"),
+        decisions.selectExpr("id", "seq AS decision_seq", "state", "decided_at"),
     ]
-    state = F.coalesce(
-        "decision.state",
-        F.when(F.isnotnull("quoted_at"), PENDING),
-        F.when(F.isnotnull("requested_at"), CREATED),
-    )
-    status = (
-        union_all(events)
-        .groupBy("id")
-        .agg(
-            F.min("received_at").alias("requested_at"),
-            F.min("replied_at").alias("quoted_at"),
-            F.min("decision").alias("decision"),
-        )
-        .select("id", state.alias("state"), "requested_at", "quoted_at", "decision.decided_at")
-    )
-    table = output.table("status", status.schema, keys=["id"])
-    return _store_updates(status, table, output, interval)
+    decision = F.when(is_decision(), F.struct("decision_seq", "state", "decided_at"))
+    times = [F.min(name).alias(name) for name in ("requested_at", "quoted_at")]
+    undecided = F.when(F.isnotnull("quoted_at"), PENDING).when(F.isnotnull("requested_at"), CREATED)
+
+    def write(batch: DataFrame, version: int) -> None:
+        known = status.lookup(batch, version - 1).unionByName(batch)
+        earliest = known.groupBy("id").agg(*times, F.min(decision).alias("decision"))
+        merged = earliest.select("*", "decision.*")
+        status.upsert(merged.withColumn("state", F.coalesce("state", undecided)), version)
+
+    query = for_each_version(union_all(events), write, output, interval)
+    return StreamJob(query, lambda: status.read().drop("decision_seq"))
 
 
 def start_store_demand(requests: DataFrame, output: Output, interval: str | None = None) -> StreamJob:
     """Keep each store's totals in ``demand`` by the hour in which the orders were made."""
+    hour = ["id_store", "hour_start"]
     arrived_late = period_index("received_at", HOUR) > period_index("date", HOUR)
-    demand = (
+    amounts = {"requests": F.lit(1), "units": F.col("quantity"), "late_requests": arrived_late}
+    events = (
         requests.where(has_valid_quantity())
         .dropna(subset=["date", "id_store"])
-        .groupBy("id_store", utc_hour("date").alias("hour_start"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.sum("quantity").alias("units"),
-            F.count_if(arrived_late).alias("late_requests"),
-        )
+        .withColumn("hour_start", utc_hour("date"))
+        .select(*hour, *[amount.cast("bigint").alias(name) for name, amount in amounts.items()])
     )
-    table = output.table("demand", demand.schema, keys=["id_store", "hour_start"])
-    return _store_updates(demand, table, output, interval)
+    demand = output.table("demand", events.schema, keys=hour)
+
+    def write(batch: DataFrame, version: int) -> None:
+        known = demand.lookup(batch, version - 1).unionByName(batch)
+        demand.upsert(known.groupBy(*hour).agg(*[F.sum(name).alias(name) for name in amounts]), version)
+
+    return StreamJob(for_each_version(events, write, output, interval), demand.read)

@@ -1,6 +1,6 @@
 """Feed an operations dashboard: hourly figures on the queue and the cache, and the live stock."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopfare.functions.cache import key_part
@@ -39,6 +39,8 @@ CACHE_FIGURES = {
 }
 FIGURES = [*MESSAGE_FIGURES, *ORDER_FIGURES, *CACHE_FIGURES]
 
+CLOCKS = "id_product string, id_store string, stamp struct<at: timestamp, turn: int, seq: bigint>"
+
 
 def operations_log(messages: DataFrame, writes: DataFrame) -> DataFrame:
     """Queue messages and cache writes as one log, or one stream, of events that happened ``at``."""
@@ -51,22 +53,32 @@ def _tally(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
     return rows.select(utc_hour("at").alias("hour_start"), *amounts)
 
 
-def _last_quantities(settled: DataFrame, counts: DataFrame) -> DataFrame:
-    """What each stock row holds after its last order or count."""
-    taken = settled.where(was_fulfilled()).selectExpr(*STOCK_KEY, "at", "1", "seq", "stock_after")
-    counted = counts.selectExpr(*STOCK_KEY, "written_at", "0", "seq", "quantity")
-    changes = taken.union(counted).toDF(*STOCK_KEY, "at", "turn", "seq", "quantity")
-    return changes.groupBy(*STOCK_KEY).agg(F.expr("max_by(quantity, (at, turn, seq)) AS quantity"))
+def _last_changes(settled: DataFrame, counts: DataFrame, clocks: DataFrame) -> DataFrame:
+    """What each stock row holds after its last order or count, and its latest ``stamp`` so far."""
+    taken = settled.where(was_fulfilled()).select(*STOCK_KEY, _stamp("at", turn=1), "stock_after")
+    counted = counts.select(*STOCK_KEY, _stamp("written_at", turn=0), "quantity")
+    last = [F.max_by("quantity", "stamp").alias("quantity"), F.max("stamp").alias("newest")]
+    changes = counted.union(taken).groupBy(*STOCK_KEY).agg(*last)
+    return changes.join(clocks, STOCK_KEY, "left").withColumn("stamp", F.greatest("stamp", "newest"))
+
+
+def _stamp(at: str, turn: int) -> Column:
+    """The order in which events act on a stock row: by time, then counts before orders, then ``seq``."""
+    return F.struct(F.col(at).alias("at"), F.lit(turn).alias("turn"), "seq").alias("stamp")
 
 
 def start_dashboard(
     events: DataFrame, stock: DataFrame, output: Output, interval: str | None = None
 ) -> StreamJob:
-    """Keep ``hourly`` and ``stock`` current from an :func:`operations_log` that arrives in time order.
+    """Keep ``hourly`` and ``stock`` current from an :func:`operations_log`.
 
-    Stock falls with fulfilled orders and is reset by the counts written to the cache.
+    Stock falls with fulfilled orders and is reset by the counts written to the cache. A write that is
+    delivered again is ignored. A count that arrives after a later order or count of its stock row has
+    been applied is tallied, but no longer resets the stock.
     """
     balances = RunningStock(output, stock)
+    applied = output.table("applied_writes", "seq bigint", keys=["seq"])
+    clocks = output.table("stock_clocks", CLOCKS, keys=STOCK_KEY)
     schema = ", ".join(["hour_start timestamp", *[f"{name} bigint" for name in FIGURES]])
     hourly = output.table("hourly", schema, keys=["hour_start"])
     totals = [F.expr(f"ifnull(sum({name}), 0) AS {name}") for name in FIGURES]
@@ -74,9 +86,13 @@ def start_dashboard(
     def write(batch: DataFrame, version: int) -> None:
         batch = materialize(batch)
         messages, writes = batch.where("cache_key IS NULL"), batch.where("cache_key IS NOT NULL")
+        writes = materialize(writes.join(applied.lookup(writes, version - 1), "seq", "left_anti"))
         counts = stock_counts(writes)
         orders = messages.where((F.col("task") == SETTLE_TASK) & is_approved())
         orders = orders.select("seq", "at", *STOCK_KEY, "quantity", "state")
+        stamps = materialize(clocks.lookup(union_all([orders, counts]), version - 1))
+        outdated = F.coalesce(_stamp("written_at", turn=0) < F.col("stamp"), F.lit(False))
+        counts = counts.join(stamps, STOCK_KEY, "left").where(~outdated).drop("stamp")
         opening = balances.before(version, orders)
         settled = materialize(settle_between_counts(orders, opening, counts, at="at"))
 
@@ -88,10 +104,13 @@ def start_dashboard(
         ]
         so_far = hourly.lookup(_tally(batch, {}), version - 1)
         updated = union_all([so_far, *added]).groupBy("hour_start").agg(*totals)
+        changes = materialize(_last_changes(settled, counts, stamps))
         concurrently(
             output.spark,
             lambda: hourly.upsert(updated, version),
-            lambda: balances.table.upsert(_last_quantities(settled, counts), version),
+            lambda: balances.table.upsert(changes, version),
+            lambda: clocks.upsert(changes, version),
+            lambda: applied.upsert(written, version),
         )
 
     def read() -> DataFrame:

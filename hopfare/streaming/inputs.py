@@ -1,80 +1,119 @@
-"""Where streams come from: a folder that files arrive in, or a stored log played back."""
+"""Where streams come from: a folder that files arrive in, or stored logs played back."""
 
+import json
 import math
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from hopfare.runtime import concurrently
+from hopfare.runtime import concurrently, materialize, union_all
 from hopfare.schemas import SCHEMAS
 from hopfare.sources.commits import CommitFolder
 from hopfare.sources.folders import Folder
-from hopfare.sources.stored import Output
-from hopfare.sources.tables import Tables
-
-# The order in which each log's rows arrived. Where no column tells, it is the order they lie in.
-_AS_STORED = ("_metadata.file_path", "_metadata.row_index")
-ARRIVAL_ORDER = {
-    "order_requests": ("seq",),
-    "order_decisions": ("seq",),
-    "queue_messages": ("seq",),
-    "quote_replies": _AS_STORED,
-    "cache_writes": _AS_STORED,
-}
-
-FEWEST_BATCHES = 3
-SMALLEST_FILE_BYTES = 1 << 20
-LARGEST_FILE_BYTES = 128 << 20
-
 
-def open_streams(tables: Tables, output: Output, inbox: str | None, *logs: str) -> list[DataFrame]:
-    """Each log as a stream: from its folder in ``inbox``, or else played back from ``tables``."""
+# The column that tells when each log's rows arrived.
+ARRIVAL_TIMES = {
+    "order_requests": "received_at",
+    "order_decisions": "decided_at",
+    "queue_messages": "received_at",
+    "quote_replies": "replied_at",
+    "cache_writes": "written_at",
+}
 
-    def open_one(log: str) -> DataFrame:
-        if inbox:
-            return follow(tables.spark, f"{inbox}/{log}", log)
-        return replay(tables[log], ARRIVAL_ORDER[log], tables.size(log), output.path(f"_replay/{log}"))
+FEWEST_BATCHES, MOST_BATCHES = 3, 1000
+BATCH_BYTES_PER_CORE = 128 << 20
 
-    return concurrently(tables.spark, *[partial(open_one, log) for log in logs])
+_SLICES = "_slices.json"
+_LINES_PER_BATCH = 10**12
 
 
 def follow(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, with a table's declared schema."""
-    batch_bytes = spark.sparkContext.defaultParallelism * LARGEST_FILE_BYTES
-    # By default Spark passes over a file that arrives with a time more than a week old.
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return reader.schema(SCHEMAS[table]).parquet(folder)
+    return _bounded_reader(spark).schema(SCHEMAS[table]).parquet(folder)
 
 
-def replay(log: DataFrame, order: Sequence[str], size: int, folder: str) -> DataFrame:
-    """Play a stored log of about ``size`` bytes back as a stream, for a backfill.
+def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Queue messages that arrive as lines of JSON, in the text files of ``folder/<task>``.
 
-    The log is copied to ``folder`` as files of consecutive rows, once: a stream that resumes finds
-    the same files. A micro-batch takes at most one file per core, so it stays bounded. The folder
-    must be on a file system that can set modification times, such as HDFS.
+    A message is received when its file is. It has no ``seq`` until :func:`with_seq` gives it one.
     """
-    spark = log.sparkSession
-    worth_splitting = math.ceil(size / FEWEST_BATCHES / SMALLEST_FILE_BYTES)
-    files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, worth_splitting))
-    files = max(FEWEST_BATCHES * files_per_batch, math.ceil(size / LARGEST_FILE_BYTES))
+    return _bounded_reader(spark).text(f"{folder}/*").selectExpr(
+        "_metadata.file_modification_time AS received_at",
+        "element_at(split(_metadata.file_path, '/'), -2) AS task",
+        "value AS body",
+        "(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start) AS origin",
+    )
+
+
+def with_seq(batch: DataFrame, version: int) -> DataFrame:
+    """Number the lines of a micro-batch by file time, name and place. Other rows keep their ``seq``."""
+    if "seq" in batch.columns:
+        return batch
+    lines = materialize(batch.withColumn("line", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("origin").agg(F.min("line").alias("first"), F.count("*").alias("lines"))
+    earlier = F.sum("lines").over(Window.orderBy("origin")) - F.col("lines")
+    shifts = blocks.select("origin", (earlier - F.col("first")).alias("shift"))
+    seq = F.col("line") + F.col("shift") + version * _LINES_PER_BATCH
+    return lines.join(shifts, "origin").withColumn("seq", seq).drop("origin", "line", "shift")
+
+
+def replay(
+    logs: Mapping[str, DataFrame], arrival: Mapping[str, Column], size: int, folder: str
+) -> Iterator[list[DataFrame]]:
+    """Play stored logs of about ``size`` bytes back for a backfill, as one slice after another.
+
+    The logs are cut at the same quantiles of their ``arrival`` numbers and copied to ``folder``, once
+    and without a shuffle. Each item is a stream of every log's next slice; run the job on it until it
+    has caught up, always with the same checkpoint. So a slice is one micro-batch, and one that the job
+    has seen before is passed over. Logs that have changed since they were copied are refused.
+    """
+    spark = next(iter(logs.values())).sparkSession
+    batches = min(max(FEWEST_BATCHES, math.ceil(size / _batch_bytes(spark))), MOST_BATCHES)
+    arrivals = union_all(log.select(arrival[name].alias("at")) for name, log in logs.items())
+    quantiles = F.percentile_approx("at", [(number + 1) / batches for number in range(batches)])
+    ends, *contents = arrivals.agg(quantiles, F.count("*"), F.bit_xor(F.xxhash64("at"))).first()
+
+    def write_copy(name: str, path: str) -> None:
+        sliced = logs[name].withColumn("slice", _slice_of(arrival[name], (ends or [])[:-1]))
+        sliced.write.partitionBy("slice").parquet(f"{path}/{name}")
 
     copy = CommitFolder(spark, folder)
     if copy.version is None:
         with copy.commit(full=True) as path:
-            ranges = log.withColumn("_arrival", F.struct(*order)).repartitionByRange(files, "_arrival")
-            ranges.drop("_arrival").write.parquet(path)
-            _date_in_name_order(Folder(spark, path))
-    reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(copy.latest_path())
-
-
-def _date_in_name_order(folder: Folder) -> None:
-    """Spark's file source goes by modification time, whereas tasks finish in any order."""
-    names = [name for name in folder.names() if name.startswith("part-")]
-    names.sort(key=lambda name: int(name.split("-")[1]))
-    first_second = int(time.time()) - len(names)
-    for position, name in enumerate(names):
-        folder.set_modified(name, (first_second + position) * 1000)
+            concurrently(spark, *[partial(write_copy, name, path) for name in logs])
+            Folder(spark, path).write_text(_SLICES, json.dumps([batches, contents]))
+    slices, copied = json.loads(Folder(spark, copy.latest_path()).read_text(_SLICES))
+    if copied != contents:
+        raise ValueError(
+            f"The logs have changed since they were copied to {folder}:"
+            " play them back into a new output, or deliver new rows through an inbox"
+        )
+    for number in range(slices):
+        # As a pattern, the path may match nothing, and a resumed batch may lie in another slice.
+        paths = {name: f"{copy.latest_path()}/{name}/{{slice={number}}}" for name in logs}
+        yield [_reader(spark).schema(log.schema).parquet(paths[name]) for name, log in logs.items()]
+
+
+def _slice_of(arrival: Column, ends: Sequence[int], first: int = 0) -> Column:
+    """How many of the sorted ``ends`` lie before a row's arrival, by bisection."""
+    if not ends:
+        return F.lit(first)
+    middle = len(ends) // 2
+    later = _slice_of(arrival, ends[middle + 1 :], first + middle + 1)
+    return F.when(arrival <= ends[middle], _slice_of(arrival, ends[:middle], first)).otherwise(later)
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+
+
+def _reader(spark: SparkSession) -> DataStreamReader:
+    # By default Spark passes over a file that arrives with a time more than a week old.
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def _bounded_reader(spark: SparkSession) -> DataStreamReader:
+    return _reader(spark).option("maxBytesPerTrigger", _batch_bytes(spark))

@@ -2,7 +2,7 @@
 
 A watermarked stream-stream join loses late rows, and its outer form holds back the newest ones. So
 the events are kept in a stored table instead, and each micro-batch is joined with the stored events
-that share its ids and lie near it in time.
+that share its ids and lie on the days within its reach.
 """
 
 from collections.abc import Callable
@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hopfare.functions.times import MICROS_PER_SECOND, MINUTE, millis_between, period_index
+from hopfare.functions.times import DAY, MINUTE, millis_between, period_index
 from hopfare.operators.lifecycle import is_decision
 from hopfare.operators.skew import as_lookup
 from hopfare.operators.waiting import TIMEOUT_SECONDS, timeout_verdicts
 from hopfare.runtime import concurrently, materialize_with, union_all
 from hopfare.sources.stored import Output
-from hopfare.streaming.runner import StreamJob, for_each_version, launch
+from hopfare.streaming.runner import StreamJob, for_each_version
 
 # A decision answers a quote if it comes at most this long after it.
 QUOTE_VALID_SECONDS = 10 * MINUTE
@@ -39,16 +39,16 @@ def _with_history(
 
     ``streams`` maps each stream's time column to the stream. All events are kept in ``history``.
     """
-    events = union_all(streams.values()).withColumn("micros", F.unix_micros(F.coalesce(*streams)))
-    history, reach = output.table("history", events.schema), reach_seconds * MICROS_PER_SECOND
+    time, reach = F.coalesce(*streams), F.make_dt_interval(secs=F.lit(reach_seconds))
+    events = union_all(streams.values()).withColumn("day", period_index(time, DAY))
+    history = output.table("history", events.schema, day_column="day")
+    days_in_reach = F.sequence(period_index(time - reach, DAY), period_index(time + reach, DAY))
 
     def earlier(batch: DataFrame, version: int) -> DataFrame:
-        spans = batch.groupBy("id").agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
-        ids, seen = materialize_with(
-            spans, ids=F.count("*"), start=F.min("first") - reach, end=F.max("last") + reach
-        )
-        nearby = history.read(version - 1).where(F.col("micros").between(seen["start"], seen["end"]))
-        return nearby.join(as_lookup(ids.select("id"), seen["ids"]), "id", "left_semi")
+        wanted = batch.select("id", F.explode(days_in_reach).alias("day")).distinct()
+        wanted, seen = materialize_with(wanted, count=F.count("*"), days=F.collect_set("day"))
+        nearby = history.read_days(seen["days"], version - 1)
+        return nearby.join(as_lookup(wanted, seen["count"]), ["id", "day"], "left_semi")
 
     def process(batch: DataFrame, version: int) -> None:
         known, _ = concurrently(
@@ -80,29 +80,12 @@ def match_decisions(quotes: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def start_decision_matching(
-    replies: DataFrame,
-    decisions: DataFrame,
-    output: Output,
-    interval: str | None = None,
-    max_lateness: str | None = None,
+    replies: DataFrame, decisions: DataFrame, output: Output, interval: str | None = None
 ) -> StreamJob:
-    """Append each pair of a quote and a timely decision to ``matches``, once.
-
-    With ``max_lateness``, such as ``"3 days"``, no history is stored. A watermarked join keeps only
-    that much state and writes the plain Parquet folder ``timely_matches``; later rows are lost.
-    """
+    """Append each pair of a quote and a timely decision to ``matches``, once, however late it comes."""
     quotes = replies.select("id", "replied_at")
     answers = decisions.where(is_decision()).select("seq", "id", "state", "decided_at")
     matches = output.table("matches", MATCHES)
-    if max_lateness:
-        pairs = match_decisions(
-            quotes.withWatermark("replied_at", max_lateness).distinct(),
-            answers.withWatermark("decided_at", max_lateness),
-        )
-        path = output.path("timely_matches")
-        writer = pairs.select(*matches.schema.names).writeStream.format("parquet").option("path", path)
-        query = launch(writer, output, interval)
-        return StreamJob(query, lambda: output.spark.read.schema(MATCHES).parquet(path))
 
     def write(events: DataFrame, version: int) -> None:
         quoted = events.where("replied_at IS NOT NULL").groupBy(*quotes.columns)

@@ -4,27 +4,15 @@ Spark replays an unfinished micro-batch with the same number and rows after a re
 table ignores a version that it already has. Together that makes every write happen exactly once.
 """
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from hopfare.runtime import is_local, scratch_scope
+from hopfare.runtime import scratch_scope
 from hopfare.sources.stored import Output
 
-# State grows with the logs, so it is kept on the executors' disks and not on their heaps.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = threading.Lock()
-
 
 class StreamJob(NamedTuple):
     """A running stream, and a function that reads the table it keeps as it stands now."""
@@ -38,42 +26,18 @@ class StreamJob(NamedTuple):
         return self.read()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session lacks, for as long as a query takes to copy them."""
-    defaults = dict(STATE_DEFAULTS)
-    if is_local(spark):
-        # Each shuffle partition gets a state store, and Spark's 200 are far too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
-def launch(writer: DataStreamWriter, output: Output, interval: str | None) -> StreamingQuery:
-    """Run a micro-batch every ``interval``, or without one, catch up with the input and stop."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_defaults(output.spark):
-        return writer.trigger(**trigger).start(checkpointLocation=output.path("_checkpoint"))
-
-
 def for_each_version(
-    stream: DataFrame,
-    write: Callable[[DataFrame, int], object],
-    output: Output,
-    interval: str | None,
-    mode: str = "append",
+    stream: DataFrame, write: Callable[[DataFrame, int], object], output: Output, interval: str | None
 ) -> StreamingQuery:
-    """Call ``write`` with each micro-batch and its version. Version 0 is left for opening contents."""
+    """Call ``write`` with each micro-batch and its version. Version 0 is left for opening contents.
+
+    A micro-batch runs every ``interval``. Without one, the stream catches up with its input and stops.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(output.spark):
             write(batch, batch_id + 1)
 
-    return launch(stream.writeStream.outputMode(mode).foreachBatch(process), output, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
+    return writer.start(checkpointLocation=output.path("_checkpoint"))

@@ -2,15 +2,17 @@
 
 The balances live in a stored stock table rather than in operator state. Anybody can query that
 table, and each micro-batch goes through the batch operator, which splits a hot stock row over tasks.
-Micro-batches must arrive in ``seq`` order, as they do from a queue.
+Micro-batches must arrive in ``seq`` order, as from a queue; one that doesn't stops the stream.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopfare.operators.settlement import settle, settle_claims, stock_left, was_fulfilled
 from hopfare.runtime import concurrently, materialize
 from hopfare.schemas import SCHEMAS, STOCK_KEY
+from hopfare.sources.commits import CommitFolder
+from hopfare.sources.folders import Folder
 from hopfare.sources.stored import Output
 from hopfare.streaming.runner import StreamJob, for_each_version
 
@@ -27,11 +29,28 @@ ALERTS = (
 )
 
 
+def batch_extent() -> dict[str, Column]:
+    """The aggregates of a micro-batch that :meth:`RunningStock.admit` takes."""
+    return {"count": F.count("*"), "first_seq": F.min("seq"), "last_seq": F.max("seq")}
+
+
 class RunningStock:
     """The stock table of a stream. Version ``n`` is what the ``n``-th micro-batch left."""
 
     def __init__(self, output: Output, opening: DataFrame):
-        self.table = output.table("stock", SCHEMAS["stock"], keys=STOCK_KEY).create(opening)
+        self.table = output.table("stock", SCHEMAS["stock"], keys=STOCK_KEY).create(opening).in_buckets()
+        self._spark, self._admitted = output.spark, CommitFolder(output.spark, output.path("_queue/seq"))
+
+    def admit(self, version: int, count: int, first_seq: int | None, last_seq: int | None) -> int:
+        """Refuse a micro-batch that doesn't follow the earlier ones in ``seq``; return its count."""
+        earlier = self._admitted.live(version - 1)
+        settled = int(Folder(self._spark, earlier[-1].path).read_text("last")) if earlier else None
+        if count and earlier and first_seq <= settled:
+            raise ValueError(f"seq {first_seq} arrived after {settled}, so it can't be settled in order")
+        if count and self._admitted.version != version:
+            with self._admitted.commit(full=True, version=version) as path:
+                Folder(self._spark, path).write_text("last", str(last_seq))
+        return count
 
     def before(self, version: int, orders: DataFrame) -> DataFrame:
         """The rows that ``orders`` name, as the previous version left them, even on a replay."""
@@ -49,7 +68,8 @@ def start_settlement(
 
     def write(batch: DataFrame, version: int) -> None:
         if not outcomes.has(version):
-            outcomes.append(settle(batch, balances.before(version, batch)), version)
+            count = balances.admit(version, *batch.agg(*batch_extent().values()).first())
+            outcomes.append(settle(batch, balances.before(version, batch), count=count), version)
         balances.record(version, outcomes.added_in(version))
 
     orders = decisions.select("seq", "id", *STOCK_KEY, "quantity", "state")
@@ -71,7 +91,8 @@ def start_stock_alerts(
     balances, alerts = RunningStock(output, stock), output.table("alerts", ALERTS)
 
     def write(batch: DataFrame, version: int) -> None:
-        settled = settle_claims(batch, balances.before(version, batch))
+        count = balances.admit(version, *batch.agg(*batch_extent().values()).first())
+        settled = settle_claims(batch, balances.before(version, batch), count=count)
         taken = materialize(settled.where(was_fulfilled()))
         concurrently(
             output.spark,

@@ -11,7 +11,7 @@ visit, so a customer has at most one row per slot to put in order, however much
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopfare.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, period_index
+from hopfare.functions.times import DAY, MICROS_PER_SECOND, MINUTE, micros_between, period_index
 from hopfare.runtime import concurrently, materialize_with, union_all
 from hopfare.sources.stored import Output
 from hopfare.streaming.runner import StreamJob, for_each_version
@@ -23,7 +23,7 @@ VISITS = (
     "id_user string, visit_start timestamp, visit_end timestamp,"
     " requests bigint, distinct_orders bigint, distinct_stores bigint"
 )
-ACTIVITY = "id_user string, received_at timestamp, id string, id_store string"
+ACTIVITY = "id_user string, received_at timestamp, id string, id_store string, day bigint"
 
 
 def _slot(time: str) -> Column:
@@ -40,8 +40,7 @@ def extend_visits(visits: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.min("received_at").alias("start"), F.max("received_at").alias("end"))
         .selectExpr("id_user", "start", "end", "true AS is_new")
     )
-    stored = visits.join(requests.select("id_user").distinct(), "id_user", "left_semi")
-    stored = stored.selectExpr("id_user", "visit_start AS start", "visit_end AS end", "false AS is_new")
+    stored = visits.selectExpr("id_user", "visit_start AS start", "visit_end AS end", "false AS is_new")
 
     in_order = Window.partitionBy("id_user").orderBy("start", "is_new")
     last_active = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -75,21 +74,25 @@ def count_visits(visits: DataFrame, requests: DataFrame) -> DataFrame:
 
 def start_visits(requests: DataFrame, output: Output, interval: str | None = None) -> StreamJob:
     """Keep every customer's visits in ``visits``, the open ones included."""
-    activity = output.table("activity", ACTIVITY)
-    visits = output.table("visits", VISITS, keys=VISIT, deleted_if="requests IS NULL")
+    activity = output.table("activity", ACTIVITY, day_column="day")
+    visits = output.table(
+        "visits", VISITS, keys=VISIT, lookup_by=["id_user"], deleted_if="requests IS NULL"
+    )
+    spans = F.collect_set(F.array(period_index("visit_start", DAY), period_index("visit_end", DAY)))
+    days = F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span[0], span[1]))))
 
     def write(batch: DataFrame, version: int) -> None:
-        merged = extend_visits(visits.read(version - 1), batch)
+        merged = extend_visits(visits.lookup(batch, version - 1), batch)
         (pieces, measured), _ = concurrently(
             output.spark,
-            lambda: materialize_with(merged, since=F.min(F.unix_micros("visit_start"))),
+            lambda: materialize_with(merged, days=days),
             lambda: activity.append(batch, version),
         )
-        since = F.timestamp_micros(F.lit(measured["since"]).cast("bigint"))
-        recent = activity.read(version).where(F.col("received_at") >= since)
+        recent = activity.read_days(measured["days"], version)
         counted = count_visits(pieces.select(*VISIT, "visit_end").distinct(), recent)
         absorbed = pieces.where("NOT is_new AND start <> visit_start").select("id_user", "start")
         visits.upsert(union_all([counted, absorbed.toDF(*VISIT)]), version)
 
-    known = requests.dropna(subset="id_user").select("id_user", "received_at", "id", "id_store")
+    day = period_index("received_at", DAY).alias("day")
+    known = requests.dropna(subset="id_user").select("id_user", "received_at", "id", "id_store", day)
     return StreamJob(for_each_version(known, write, output, interval), visits.read)

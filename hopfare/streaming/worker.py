@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hopfare.operators.messages import as_new_orders, has_known_task, parse_messages, screen_messages
 from hopfare.operators.quoting import Marketplace, answer_messages, quote
 from hopfare.operators.settlement import settle_parsed
-from hopfare.runtime import concurrently, materialize, union_all
+from hopfare.runtime import concurrently, materialize, materialize_with, union_all
 from hopfare.sources.stored import Output
 from hopfare.states import QUOTE_TASK, SETTLE_TASK
+from hopfare.streaming.inputs import with_seq
 from hopfare.streaming.runner import StreamJob, for_each_version
-from hopfare.streaming.settlement import RunningStock
+from hopfare.streaming.settlement import RunningStock, batch_extent
 
 ACCEPTED = (
     "seq bigint, received_at timestamp, task string, id string, date timestamp, id_user string,"
@@ -40,7 +41,7 @@ def start_intake(messages: DataFrame, output: Output, interval: str | None = Non
     quarantine = output.table("quarantine", REFUSED)
 
     def write(batch: DataFrame, version: int) -> None:
-        screened = materialize(batch)
+        screened = materialize(with_seq(batch, version))
         concurrently(
             output.spark,
             lambda: orders.append(screened.where("verdict = 'accepted'"), version),
@@ -92,12 +93,13 @@ def start_worker(
     reason = F.when(~known, "unknown_task").when(F.col("malformed"), "malformed")
 
     def write(batch: DataFrame, version: int) -> None:
-        parsed = materialize(batch)
+        parsed, extent = materialize_with(with_seq(batch, version), **batch_extent())
+        count = balances.admit(version, **extent)
         asked, decided = parsed.where(task == QUOTE_TASK), parsed.where(task == SETTLE_TASK)
         quotes, settled = concurrently(
             output.spark,
             lambda: answer_messages(asked, current_market()),
-            lambda: settle_parsed(decided, balances.before(version, decided)),
+            lambda: settle_parsed(decided, balances.before(version, decided), count),
         )
         unknown = parsed.where(~known).select("seq", "task", "id", reason.alias("outcome"))
         handled = [quotes.withColumnRenamed("quote_status", "outcome"), settled, unknown]

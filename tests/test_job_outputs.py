@@ -1,17 +1,13 @@
 """What the batch jobs store besides their results, and how later runs build on it."""
 
-import sqlite3
-from contextlib import closing
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from hopfare.functions.cache import ENTITIES
 from hopfare.operators.cache import from_records
-from hopfare.plans import cache, master_data, orders, roads, routing, settlement
+from hopfare.plans import cache, master_data, orders, quoting, roads, routing, settlement
 from hopfare.schemas import MASTER_KEYS
-from hopfare.sources import sqlite
 from hopfare.sources.commits import CommitFolder
 from hopfare.sources.snapshot import DuplicateKeyError, current_snapshot
 from hopfare.sources.stored import Output
@@ -22,7 +18,6 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
-    run_sql,
     sql_rows,
     write_tables,
 )
@@ -55,21 +50,6 @@ def test_products_may_call_their_weight_a_fee(spark, tmp_path, file_format):
     assert_rows(products, rows)
 
 
-def test_master_tables_load_from_sqlite_files(spark, tmp_path, monkeypatch, awkward, output):
-    monkeypatch.setattr(sqlite, "ROWS_PER_RANGE", 16)
-    as_stored = {Decimal: float, date: date.isoformat}
-    for table, entity in ENTITIES.items():
-        names, rows = run_sql(awkward, f"FROM {table}")
-        values = [[as_stored.get(type(v), lambda same: same)(v) for v in row] for row in rows]
-        with closing(sqlite3.connect(tmp_path / f"{entity}.sqlite3")) as file, file:
-            file.execute(f"CREATE TABLE {entity} ({', '.join(names)})")
-            file.executemany(f"INSERT INTO {entity} VALUES ({', '.join('?' * len(names))})", values)
-    master_data.load_master_tables(spark, tmp_path, output.folder, file_format="sqlite3")
-    snapshot = current_snapshot(spark, output.path("snapshot"))
-    for table in MASTER_KEYS:
-        assert_matches_sql(snapshot[table], awkward, f"FROM {table}")
-
-
 def test_published_records_read_back_as_the_master_tables(spark, sample, output):
     master_data.publish_lookup_cache(spark, sample, output.folder)
     for table in MASTER_KEYS:
@@ -171,3 +151,49 @@ def test_days_can_be_settled_in_any_number_of_runs(spark, awkward, output):
     left = f"""SELECT id_product, id_store, coalesce(min(closing_quantity), min(quantity))
                FROM stock LEFT JOIN ({statement}) USING (id_product, id_store) GROUP BY ALL"""
     assert_rows(output.read("stock"), sql_rows(awkward, left))
+
+
+def test_an_approval_for_a_settled_day_is_set_aside(spark, tmp_path, output):
+    def approval(seq: int, when) -> tuple:
+        return seq, f"o{seq}", when, "ana", "shop", "tea", 2, "Aprovado", when
+
+    first, late, next_day = approval(1, at()), approval(2, at(hours=23)), approval(3, at(days=1))
+    for decisions in ([first], [first, late, next_day], [first, late, next_day]):
+        source = write_tables(tmp_path, stock=[("tea", "shop", 10)], order_decisions=decisions)
+        ledger = settlement.settle_days(spark, source, output.folder)
+    assert_rows(ledger.select("opening_quantity", "closing_quantity"), [(10, 8), (8, 6)])
+    assert_rows(output.read("late_decisions"), [(*late, "day_already_settled")])
+
+
+def test_a_second_batch_of_links_builds_on_the_first(spark, tmp_path, output):
+    chain = {
+        "neighborhoods": [(str(n), None) for n in range(7)],
+        "neighbors": [(str(n), str(n + 1), 1) for n in range(6)],
+        "stores": [("shop", None, None, "0", None)],
+    }
+    for link in [("0", "6", 1), ("4", "6", 1)]:
+        source = write_tables(tmp_path, **chain, new_links=[link])
+        routing.refresh_hops_after_new_links(spark, source, output.folder)
+    assert [row.hops for row in sorted(output.read("hops").collect())] == [0, 1, 2, 3, 2, 2, 1]
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000, 2])
+def test_quotes_can_use_stored_hops_and_merged_tables(spark, tmp_path, output, task_size, rows_per_task):
+    tables = {
+        "neighborhoods": [(name, None) for name in "abc"],
+        "app_users": [("ana", None, None, None, "a")],
+        "stores": [("shop", None, None, "a", Decimal(1))],
+        "products": [("tea", None, Decimal(10), Decimal(3))],
+        "order_requests": [(1, "o1", at(), "ana", "shop", "tea", 1, at())],
+        "cache_writes": [
+            (1, at(), "user:ana", [{"name": "neighborhood_id", "value": b"c"}]),
+            (2, at(), "product:tea", [{"name": "price", "value": b"20"}]),
+        ],
+    }
+    source = write_tables(tmp_path, **tables, neighbors=[("a", "b", 1), ("b", "c", 1)])
+    for job in (routing.landmark_hops, cache.merge_user_changes, cache.merge_tariff_changes):
+        job(spark, source, output.folder)
+    task_size(rows_per_task)
+    without_roads = write_tables(tmp_path, **tables)
+    quotes = quoting.quote_orders(spark, without_roads, stored=output.folder)
+    assert_rows(quotes.select("hops", "price"), [(2, 26)])

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hopfare.sources import stored
@@ -63,7 +64,7 @@ def test_merging_the_same_rows_again_writes_nothing(reopen, rows):
 
 
 def test_upserts_and_deletes_survive_rewrites(spark, tmp_path, monkeypatch, reopen, rows):
-    monkeypatch.setattr(stored, "UPSERTS_BETWEEN_REWRITES", 3)
+    monkeypatch.setattr(stored, "WRITES_BETWEEN_MERGES", 3)
     layout = {"keys": ["id"], "deleted_if": "value = 'gone'"}
     states = [{0: "opening", 9: "untouched"}]
     reopen(**layout).create(rows(*states[0].items()))
@@ -75,5 +76,41 @@ def test_upserts_and_deletes_survive_rewrites(spark, tmp_path, monkeypatch, reop
         removable = {Path(path).name for path in CommitFolder(spark, tmp_path).superseded_paths()}
         for needed in (version - 1, version):
             assert_rows(table.read(needed), list(states[needed].items()))
-            assert removable.isdisjoint(Path(f).parent.name for f in table.read(needed).inputFiles())
+            assert all(removable.isdisjoint(Path(f).parts) for f in table.read(needed).inputFiles())
     assert len(removable) == 8
+
+
+def spoil(files) -> int:
+    """Overwrite files with zeros for the test, so that whatever opens one fails."""
+    return sum(file.write_bytes(bytes(file.stat().st_size)) > 0 for file in files)
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch, reopen, rows):
+    monkeypatch.setattr(stored, "BUCKET_BYTES", 10_000)
+    many = spark.range(3_000).selectExpr("int(id)", "if(id = 7, 'wanted', md5(string(id))) AS value")
+    table = reopen(keys=["id"]).create(many).in_buckets().upsert(rows((8, "newer")), 1)
+    files = tmp_path.glob("*merged*/*/*.parquet")
+    assert spoil(file for file in files if 7 not in pq.read_table(file)["id"].to_pylist()) >= 15
+    assert_rows(table.lookup(rows((7, None))), [(7, "wanted")])
+
+
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(stored, "WRITES_BETWEEN_MERGES", 2)
+    table = StoredTable(spark, tmp_path, SCHEMA, keys=["id"], deleted_if="value = 'gone'")
+    table.create(spark.range(3_000).selectExpr("int(id)", "md5(string(id)) AS value"))
+    for version in range(1, 13):
+        table.upsert(rows((version, "gone"), (0, str(version))), version)
+        live = CommitFolder(spark, tmp_path).live()
+        assert live[0].version == 0 and len(live) <= 4
+    assert_rows(table.read().where("id <= 12"), [(0, "12")])
+    assert_rows(table.lookup(rows((0, None), (1, None))), [(0, "12")])
+
+
+def test_a_history_is_read_by_day_from_a_bounded_number_of_files(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(stored, "WRITES_BETWEEN_MERGES", 3)
+    history = StoredTable(spark, tmp_path, SCHEMA, day_column="id")
+    for day in range(101, 114):
+        history.append(rows((day, "event")), version=day)
+        assert len(CommitFolder(spark, tmp_path).live()) <= 5
+    assert spoil(file for file in tmp_path.glob("*merged*/*/*.parquet") if "part=104" not in file.parts)
+    assert_rows(history.read_days([104, 113]), [(104, "event"), (113, "event")])

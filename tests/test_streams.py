@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from hopfare.plans import streams
+from hopfare.graph.network import RoadNetwork
+from hopfare.plans import orders, streams
 from hopfare.runtime import in_background
 from hopfare.sources.folders import Folder
 from hopfare.sources.stored import Output
@@ -24,14 +25,22 @@ from tests.support import (
     write_tables,
 )
 
+TOWN = {
+    "neighborhoods": [("north", None), ("south", None)],
+    "neighbors": [("north", "south", 7)],
+    "app_users": [("ana", None, None, None, "north")],
+    "stores": [("shop", None, None, "north", Decimal(1))],
+    "products": [("tea", None, Decimal(10), Decimal(3))],
+}
+
 
 @pytest.fixture
 def feed(spark, tmp_path, empty):
     """Deliver rows to the inbox, run a job until it has caught up, and return its table."""
 
-    def run(job, source=empty, options=None, **rows):
+    def run(job, source=empty, **rows):
         deliver(tmp_path / "inbox", **rows)
-        return job(spark, source, tmp_path / "output", str(tmp_path / "inbox"), **options or {})
+        return job(spark, source, tmp_path / "output", str(tmp_path / "inbox"))
 
     return run
 
@@ -44,18 +53,59 @@ def decision(seq: int, when, order="o1", state="Aprovado") -> tuple:
     return seq, order, when, "ana", "shop", "tea", 2, state, when
 
 
-def test_a_stored_log_is_played_back_in_order_over_several_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inputs, "SMALLEST_FILE_BYTES", 10)
-    log = spark.range(5_000).selectExpr("id * 7919 % 5000 AS seq")
-    batches = []
-    writer = inputs.replay(log, ["seq"], 120, str(tmp_path / "copy")).writeStream.foreachBatch(
-        lambda batch, _: batches.append(sorted(row.seq for row in batch.collect()))
-    )
-    writer = writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+def test_a_stored_log_is_played_back_in_order_over_several_batches(spark, tmp_path):
+    log, batches = spark.range(5_000).selectExpr("id * 7919 % 5000 AS seq"), []
+    for [stream] in inputs.replay({"log": log}, {"log": log["seq"]}, 120, str(tmp_path / "copy")):
+        writer = stream.writeStream.foreachBatch(
+            lambda batch, _: batches.append(sorted(row.seq for row in batch.collect()))
+        )
+        writer = writer.trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(batches) == 3 and sum(batches, []) == list(range(5_000))
 
 
+def test_playback_refuses_a_log_that_has_grown_since_the_last_run(spark, tmp_path):
+    source = write_tables(tmp_path, order_requests=[request(1, at())])
+    streams.stream_store_demand(spark, source, tmp_path / "output")
+    write_tables(tmp_path, order_requests=[request(1, at()), request(2, at())])
+    with pytest.raises(ValueError, match="have changed"):
+        streams.stream_store_demand(spark, source, tmp_path / "output")
+
+
+def test_settlement_refuses_a_batch_out_of_order(feed):
+    feed(streams.stream_settlement, order_decisions=[decision(5, at())])
+    with pytest.raises(Exception, match="seq 4 arrived after 5"):
+        feed(streams.stream_settlement, order_decisions=[decision(4, at()), decision(6, at())])
+
+
+def test_the_worker_takes_encoded_orders_as_lines_of_json(spark, tmp_path):
+    source = write_tables(
+        tmp_path, **TOWN, stock=[("tea", "shop", 5)], order_requests=[request(1, at())]
+    )
+    asking = orders.encode_new_orders(spark, source).first().message
+    approving = asking.replace("Criado", "Aprovado")
+    for task, lines in [("quote", [asking]), ("settle", [approving, "", approving, approving])]:
+        (tmp_path / "inbox/queue_messages" / task).mkdir(parents=True)
+        (tmp_path / "inbox/queue_messages" / task / "sent.txt").write_text("\n".join(lines))
+        outcomes = streams.stream_order_worker(
+            spark, source, tmp_path / "output", str(tmp_path / "inbox"), inbox_format="lines"
+        )
+    assert [(row.outcome, row.price, row.stock_after) for row in sorted(outcomes.collect())] == [
+        ("ok", 20, None),
+        ("fulfilled", None, 3),
+        ("malformed", None, None),
+        ("fulfilled", None, 1),
+        ("insufficient_stock", None, 1),
+    ]
+
+
+def test_the_roads_are_searched_once_for_all_batches(spark, awkward, monkeypatch):
+    searches, solve = [], RoadNetwork.solve
+    monkeypatch.setattr(RoadNetwork, "solve", lambda *a, **k: searches.append(a) or solve(*a, **k))
+    streams.stream_quotes(spark, awkward)
+    assert len(searches) == 1
+
+
 def test_a_file_with_an_old_date_is_still_read(tmp_path, feed):
     feed(streams.stream_store_demand, order_requests=[request(1, at())])
     restored = tmp_path / "inbox" / "order_requests" / "restored.parquet"
@@ -72,14 +122,7 @@ def test_the_worker_carries_stock_across_restarts(feed, awkward):
 
 
 def test_a_running_stream_picks_up_new_prices_and_stores(spark, tmp_path):
-    masters = {
-        "neighborhoods": [("north", None), ("south", None)],
-        "neighbors": [("north", "south", 7)],
-        "app_users": [("ana", None, None, None, "north")],
-        "stores": [("shop", None, None, "north", Decimal(1))],
-        "products": [("tea", None, Decimal(10), Decimal(3))],
-    }
-    source, inbox = Path(write_tables(tmp_path / "tables", **masters)), tmp_path / "inbox"
+    source, inbox = Path(write_tables(tmp_path / "tables", **TOWN)), tmp_path / "inbox"
     deliver(inbox, order_requests=[request(1, at()), request(2, at(), store="kiosk")])
     job = in_background(
         spark,
@@ -119,14 +162,12 @@ def test_a_late_event_does_not_undo_an_answer_that_lies_beyond_its_reach(feed):
     assert_rows(verdicts.select("timed_out", "latency_ms"), [(False, 50_000)])
 
 
-@pytest.mark.parametrize("max_lateness, matches", [(None, 1), ("40 days", 1), ("1 day", 0)])
-def test_a_late_quote_matches_within_the_allowed_lateness(feed, max_lateness, matches):
-    job, options = streams.stream_decisions, {"max_lateness": max_lateness}
-    decisions = [decision(1, at(minutes=65)), decision(2, at(days=30), "o2")]
-    feed(job, options=options, quote_replies=[("o3", at(days=30), None)], order_decisions=decisions)
-    late = [("o1", at(minutes=55), worker) for worker in ("first", "copy")]
-    table = feed(job, options=options, quote_replies=late)
-    assert_rows(table.select("seq", "wait_ms"), [(1, 600_000)] * matches)
+def test_a_quote_matches_however_late_it_comes(feed):
+    job = streams.stream_decisions
+    decisions = [decision(1, at(minutes=5)), decision(2, at(days=30), "o2")]
+    feed(job, quote_replies=[("o3", at(days=30), None)], order_decisions=decisions)
+    table = feed(job, quote_replies=[("o1", at(minutes=-5), worker) for worker in ("first", "copy")])
+    assert_rows(table.select("seq", "wait_ms"), [(1, 600_000)])
 
 
 def test_a_late_request_joins_two_visits(feed):
@@ -150,12 +191,25 @@ def test_a_batch_that_is_replayed_after_its_write_still_leaves_its_state(feed, m
     assert_rows(feed(job, order_decisions=again).select("seq"), [[1], [4]])
 
 
-def test_the_dashboard_follows_orders_and_recounts(spark, tmp_path, feed):
-    # The message bodies are made up for the test.
-    def approval(seq: int, when, quantity: int) -> tuple:
-        terms = f'"id_store": "shop", "id_product": "tea", "quantity": {quantity}'
-        return seq, when, "settle", f'{{"id": "o{seq}", "id_user": "ana", {terms}, "state": "Aprovado"}}'
+def approval(seq: int, when, quantity: int) -> tuple:
+    """A queue message with a body that is made up for the tests."""
+    terms = f'"id_store": "shop", "id_product": "tea", "quantity": {quantity}'
+    return seq, when, "settle", f'{{"id": "o{seq}", "id_user": "ana", {terms}, "state": "Aprovado"}}'
+
+
+def test_a_redelivered_or_outdated_recount_does_not_restock(spark, tmp_path, feed):
+    def recount(seq: int, when) -> tuple:
+        return seq, when, "stock:tea:shop", [{"name": "quantity", "value": b"10"}]
 
+    job = streams.live_dashboard_feed
+    feed(job, queue_messages=[approval(1, at(30), 10)], cache_writes=[recount(1, at(10))])
+    stale = [recount(1, at(10)), recount(2, at(20))]
+    hourly = feed(job, queue_messages=[approval(2, at(40), 10)], cache_writes=stale)
+    assert_rows(hourly.select("units_sold", "cancelled_orders", "stock_writes"), [(10, 1, 2)])
+    assert_rows(Output(spark, tmp_path / "output").read("stock"), [("tea", "shop", 0)])
+
+
+def test_the_dashboard_follows_orders_and_recounts(spark, tmp_path, feed):
     job, source = streams.live_dashboard_feed, write_tables(tmp_path, stock=[("tea", "shop", 12)])
     first = [approval(1, at(1), 12), approval(2, at(2), 1)]
     feed(job, source, queue_messages=first, cache_writes=[])
