@@ -75,8 +75,8 @@ def deliver(inbox: Path, **rows: list[tuple]) -> None:
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for file in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
