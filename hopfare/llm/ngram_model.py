@@ -144,7 +144,8 @@ def score_documents(
         ngrams, kind = partial(_key_lists, smoothing.order), "array<long>"
     read = partial(_read_texts, frequent=_share_frequent_words(model.vocabulary), ngrams=ngrams)
     fields = f"n_tokens long, known long, log_counts double, rare_words array<string>, ngrams {kind}"
-    readings = documents.select("doc_id", map_slices(text_or_empty(), lambda: read, fields).alias("read"))
+    reading = map_slices(text_or_empty(), lambda: read, fields)
+    readings = documents.select("doc_id", reading.alias("read"))
     rows, measured = materialize_with(
         readings.select(F.monotonically_increasing_id().alias("row"), "doc_id", "read.*"),
         tokens=F.sum("n_tokens"),
