@@ -62,9 +62,10 @@ class Hits(NamedTuple):
     text_words: np.ndarray
 
     def evidence(self, terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each pair of a text and a term, with a value that is 1 for a plain hit and slow to grow."""
+        """Each pair of a text and a term, with a value that is 1 for a plain hit and stays below 2."""
         pairs, pair = np.unique(self.text * terms + self.term, return_inverse=True)
-        return *np.divmod(pairs, max(terms, 1)), np.log2(1 + np.bincount(pair, self.strength))
+        strength = np.bincount(pair, self.strength)
+        return *np.divmod(pairs, max(terms, 1)), 2 * strength / (1 + strength)
 
 
 def spelled_words(texts: pa.Array) -> Words:

@@ -31,11 +31,14 @@ from hopfare.runtime import materialize, materialize_counted, materialize_with
 THRESHOLD = 0.3
 
 _LETTERS_PER_EDIT = 4
-_TYPICAL_WORDS = 300
+_SHORT_TEXT_WORDS = 50
 _PRIOR_LOG_ODDS = -3.0
-_PENALTY = 0.1
-_FIT_STEPS = 1500
-_SMALLEST_WEIGHT = 0.25
+_FIT_STEPS = 1000
+
+# Weights are pulled towards a centre with some stiffness: first loosely to below zero, so that only
+# needed terms stay above the smallest weight, then firmly to a weight at which a few hits flag a text.
+_LOOSE, _SELECTING_CENTRE, _SMALLEST_WEIGHT = 0.1, -1.5, 0.25
+_FIRM, _USUAL_WEIGHT = 1.0, 2.0
 
 
 class ToxicityModel(NamedTuple):
@@ -49,7 +52,7 @@ class ToxicityModel(NamedTuple):
     bias: float
 
     length_slope: float = 0.0
-    """Long texts meet terms by accident; this is added per unit of log length beyond a typical text."""
+    """Long texts meet terms by accident; this is added per unit of log length beyond a short text."""
 
 
 def train_toxicity(
@@ -116,8 +119,8 @@ def _scorer(model: ToxicityModel) -> ArrayFunction:
     return score
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[dict[str, int], list[str]]:
-    """The terms with the edits that each tolerates, best first; and the innocent words within reach."""
+def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[dict[str, int], dict[str, int]]:
+    """The terms with the edits they tolerate, best first; and innocent neighbors with their counts."""
     words = F.array_distinct(map_slices(F.col("text"), lambda: _word_lists, "array<string>"))
     counts, totals = materialize_with(
         examples.select("toxic", F.explode_outer(words).alias("word"))
@@ -129,7 +132,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[dict[str, int],
         good=F.sum("good"),
     )
     if not totals["bad"]:
-        return {}, []
+        return {}, {}
     surprise = _surprise(totals["bad"] / (totals["bad"] + totals["good"] + 1))
     promising = counts.where((F.col("bad") > F.col("good")) & (F.length("word") <= LONGEST_TERM))
     best = promising.select("word", surprise).orderBy(F.desc("surprise"), "word").take(max_terms)
@@ -161,7 +164,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[dict[str, int],
     )
     allowed_edits = {term: min(safe, candidates[term]) for term, _, safe in chosen.take(max_terms)}
     innocent = neighbors.where("good >= bad").join(F.broadcast(chosen), "term", "left_semi")
-    return allowed_edits, sorted(row.word for row in innocent.select("word").distinct().collect())
+    return allowed_edits, dict(innocent.select("word", "good").distinct().collect())
 
 
 def _surprise(usual_share: float) -> Column:
@@ -174,37 +177,55 @@ def _surprise(usual_share: float) -> Column:
     return sum(parts).alias("surprise")
 
 
-def _fit_weights(examples: DataFrame, edits: dict[str, int], innocent: list[str]) -> ToxicityModel:
-    """Logistic regression on each example's hits, in which no term may speak for a text."""
+def _fit_weights(examples: DataFrame, edits: dict[str, int], innocent: dict[str, int]) -> ToxicityModel:
+    """Logistic regression on each example's hits, in which no term may speak for a text.
+
+    A first fit weeds out the terms that only keep bad company. A second draws the others towards a
+    common weight, which steadies those with few examples.
+    """
     kind = "struct<words: long, hits: array<struct<term: long, value: double>>>"
-    described = map_slices(F.col("text"), partial(_describer, edits, innocent), kind)
+    # No example is excused by its own words, so the fit meets as many false hits as new texts will.
+    attested = [word for word, documents in innocent.items() if documents > 1]
+    described = map_slices(F.col("text"), partial(_describer, edits, attested), kind)
     rows = examples.select("toxic", F.xxhash64("text").alias("hash"), described.alias("found"))
     rows = rows.select("toxic", "hash", "found.*").toArrow().sort_by("hash")
     hits, each, terms = rows["hits"].combine_chunks(), np.arange(len(rows)), len(edits)
     term, value = (field.to_numpy() for field in hits.flatten().flatten())
-    *weights, length_slope, bias = _regress(
+    regress = partial(
+        _regress,
         row=np.concatenate([pc.list_parent_indices(hits).to_numpy(), each, each]),
         feature=np.concatenate([term, np.full_like(each, terms), np.full_like(each, terms + 1)]),
-        value=np.concatenate([value, -_excess_length(rows["words"].to_numpy()), np.ones(len(rows))]),
+        value=np.concatenate([value, _excess_length(rows["words"].to_numpy()), np.ones(len(rows))]),
         target=rows["toxic"].to_numpy(),
-        features=terms + 2,
-    ).tolist()
-    kept = {term: weight for term, weight in zip(edits, weights) if weight >= _SMALLEST_WEIGHT}
+    )
+    needed = regress(np.ones(terms, bool), _SELECTING_CENTRE, _LOOSE)[:terms] >= _SMALLEST_WEIGHT
+    *weights, length_slope, bias = regress(needed, _USUAL_WEIGHT, _FIRM).tolist()
+    kept = {term: weight for term, weight in zip(edits, weights) if weight}
     edits = {term: edits[term] for term in kept}
-    return ToxicityModel(kept, edits, innocent, bias + _PRIOR_LOG_ODDS, -length_slope)
+    return ToxicityModel(kept, edits, sorted(innocent), bias + _PRIOR_LOG_ODDS, length_slope)
 
 
 def _regress(
-    row: np.ndarray, feature: np.ndarray, value: np.ndarray, target: np.ndarray, features: int
+    usable: np.ndarray,
+    centre: float,
+    stiffness: float,
+    row: np.ndarray,
+    feature: np.ndarray,
+    value: np.ndarray,
+    target: np.ndarray,
 ) -> np.ndarray:
-    """Accelerated projected gradient descent on sparse rows. Only the last weight may be negative."""
-    lowest, size = np.append(np.zeros(features - 1), -np.inf), abs(value)
-    curvature = np.bincount(feature, size * np.bincount(row, size)[row], features) / 4 + _PENALTY
-    weights = ahead = np.zeros(features)
+    """Weights for the ``usable`` terms, the length and the bias, by accelerated projected descent."""
+    lowest = np.append(np.zeros(len(usable)), [-np.inf, -np.inf])
+    highest = np.append(np.where(usable, np.inf, 0), [0, np.inf])
+    centres = np.append(np.full(len(usable), centre), [0, 0])
+    pull = np.append(np.full(len(usable), stiffness), [_LOOSE, _LOOSE])
+    size = abs(value)
+    curvature = np.bincount(feature, size * np.bincount(row, size)[row], len(pull)) / 4 + pull
+    weights = ahead = np.zeros(len(pull))
     for step in range(_FIT_STEPS):
         errors = _logistic(_PRIOR_LOG_ODDS + np.bincount(row, ahead[feature] * value)) - target
-        slope = np.bincount(feature, errors[row] * value, features) + _PENALTY * ahead
-        before, weights = weights, np.maximum(ahead - slope / curvature, lowest)
+        slope = np.bincount(feature, errors[row] * value, len(pull)) + pull * (ahead - centres)
+        before, weights = weights, np.clip(ahead - slope / curvature, lowest, highest)
         ahead = weights + step / (step + 3) * (weights - before)
     return weights
 
@@ -242,7 +263,7 @@ def _per_row(values: pa.Array, owners: np.ndarray, rows: int) -> pa.ListArray:
 
 
 def _excess_length(words: np.ndarray) -> np.ndarray:
-    return np.log(np.maximum(words / _TYPICAL_WORDS, 1))
+    return np.log(np.maximum(words / _SHORT_TEXT_WORDS, 1))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
