@@ -13,7 +13,7 @@ from hopfare.llm.packing import pack_pieces
 from hopfare.llm.piece_model import read_piece_model
 from hopfare.llm.sharding import assign_shards
 from hopfare.llm.simhash import group_near_duplicates
-from hopfare.llm.subwords import decode_ids, encode_text
+from hopfare.llm.subwords import encode_and_decode
 from hopfare.llm.toxicity import THRESHOLD, score_toxicity
 from hopfare.runtime import materialize, spread
 
@@ -71,12 +71,12 @@ def subword_ids(spark: SparkSession, source: str, tokenizer_dir: str | None = No
     """Encode every document as SentencePiece ids, and tell whether decoding them gives the text back."""
     model = read_piece_model(tokenizer_path(SUBWORD_MODEL, tokenizer_dir))
     documents = Corpus(spark, source)["documents"].select("doc_id", text_or_empty().alias("text"))
-    encoded = spread(documents).withColumn("ids", encode_text(F.col("text"), model))
-    return encoded.select(
+    coded = spread(documents).withColumn("coded", encode_and_decode(F.col("text"), model))
+    return coded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (decode_ids(F.col("ids"), model) == F.col("text")).alias("round_trip"),
+        "bigint(size(coded.ids)) AS n_tokens",
+        "coded.ids",
+        "coded.decoded = text AS round_trip",
     )
 
 

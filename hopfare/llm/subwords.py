@@ -20,6 +20,7 @@ from hopfare.llm.arrays import (
     WordMemo,
     as_binaries,
     as_lists,
+    as_structs,
     bounds_of,
     flat_bytes,
     list_lengths,
@@ -41,12 +42,18 @@ def encode_text(text: Column, model: PieceModel) -> Column:
 
     Ties between equal merges go to the leftmost.
     """
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    if model.squeeze_spaces:
-        text = F.rtrim(F.ltrim(F.regexp_replace(text, " {2,}", " ")), F.lit(" " + SPACE_MARK))
-    if model.dummy_prefix:
-        text = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")
-    return map_slices(text, partial(_encoder, Transducer(model)), "array<int>")
+    return map_slices(_spaced(text, model), partial(_encoder, Transducer(model)), "array<int>")
+
+
+def encode_and_decode(text: Column, model: PieceModel) -> Column:
+    """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker per task."""
+    transducer = Transducer(model)
+
+    def start_task() -> ArrayFunction:
+        encode, decode = _encoder(transducer), _decoder(model)
+        return lambda texts: as_structs(ids=(ids := encode(texts)), decoded=decode(ids))
+
+    return map_slices(_spaced(text, model), start_task, "ids array<int>, decoded string")
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
@@ -59,6 +66,16 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
     return map_slices(F.coalesce(ids.cast("array<int>"), F.array()), partial(_decoder, model), "string")
 
 
+def _spaced(text: Column, model: PieceModel) -> Column:
+    """The part of the normaliser that looks at a text's ends and at runs of spaces."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    if model.squeeze_spaces:
+        text = F.rtrim(F.ltrim(F.regexp_replace(text, " {2,}", " ")), F.lit(" " + SPACE_MARK))
+    if model.dummy_prefix:
+        text = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")
+    return text
+
+
 def _encoder(transducer: Transducer) -> ArrayFunction:
     def encode_words(words: pa.Array) -> pa.ListArray:
         parts = list(slices(words, _LATTICE_BYTES)) or [words]
