@@ -112,13 +112,17 @@ class Words(NamedTuple):
     """Where each occurrence begins in :func:`flat_bytes`."""
 
 
-def split_words(texts: pa.Array, translation: bytes) -> Words:
-    """Translate the bytes of the texts and split them at spaces."""
+def split_words(texts: pa.Array, translation: bytes, marks: bytes = b"") -> Words:
+    """Translate the texts' bytes; split at spaces, and where one of the ``marks`` follows a-z."""
     data, bounds = flat_bytes(texts)
     data = np.frombuffer(data.tobytes().translate(translation), np.uint8)
     space = data == ord(" ")
     after_gap = np.append(True, space)
     after_gap[bounds] = True
+    if marks:
+        letter = (data >= ord("a")) & (data <= ord("z"))
+        ends = 1 + np.flatnonzero(letter[:-1] & ~letter[1:])
+        after_gap[ends[np.isin(data[ends], list(marks))]] = True
     starts = np.flatnonzero(after_gap[:-1] & ~space)
     with_gaps = as_binaries(data, np.append(starts, len(data)), pa.string())
     encoded = pc.ascii_rtrim(with_gaps, " ").dictionary_encode()

@@ -39,8 +39,12 @@ from hopfare.llm.tables import with_rank
 
 SEQUENCE_TOKENS = 4096
 
+# Punctuation that word tokenizers part from the letters before it, and that no special token holds.
+WORD_ENDINGS = b'!"#$%&()*+,-.:;=?@'
+
 _ID_BYTES = 4
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 64
+_WORD_MARK = " \x01 "
 
 
 class Pattern(NamedTuple):
@@ -70,8 +74,8 @@ def cut_into_pieces(
     ignored, and an empty table gives no rows.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the submitting machine. If that
-    tokenizer splits at white space and drops it, ``by_word`` gives the same ids several times faster, by
-    encoding each distinct word once per task.
+    tokenizer drops white space and splits there and before ``WORD_ENDINGS``, ``by_word`` gives the same
+    ids several times faster, by encoding each distinct word once per task.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -172,10 +176,9 @@ class _Cutter:
     """Turns texts into lists of pieces, inside a task."""
 
     def __init__(self, definition: str, end_id: int, capacity: int, by_word: bool):
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenize = partial(tokenizer.encode, add_special_tokens=False)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._end_id, self._capacity, self._by_word = end_id, capacity, by_word
         self._word_ids = WordMemo(self._encode_words)
 
@@ -188,18 +191,26 @@ class _Cutter:
         return as_lists(as_binaries(ids, np.append(starts, len(ids)) * _ID_BYTES), bounds_of(pieces))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self._tokenize(text).ids, np.int32) for text in texts.to_pylist()]
+        encoded = [np.array(self._tokenize(text), np.int32) for text in texts.to_pylist()]
         return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts, KEEP_CASE)
+        words = split_words(texts, KEEP_CASE, WORD_ENDINGS)
         encoded = self._word_ids(words.vocabulary).take(words.codes)
         return encoded.flatten().to_numpy(), bounds_of(list_lengths(encoded))[words.bounds]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, lengths = [], []
+        """Many words share a call, each followed by a mark that shows where its ids end."""
+        mark, ids = self._tokenize(_WORD_MARK), []
         for some in batched(words.to_pylist(), _WORDS_PER_CALL):
-            encoded = self._tokenize(some, is_pretokenized=True)
-            ids += encoded.ids
-            lengths += np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)).tolist()
-        return as_lists(np.array(ids, np.int32), bounds_of(lengths))
+            marked = self._tokenize(_WORD_MARK.join(some) + _WORD_MARK)
+            if len(mark) == 1 and marked.count(mark[0]) == len(some):
+                ids += [-1 if id_ == mark[0] else id_ for id_ in marked]
+            else:
+                ids += [id_ for word in some for id_ in (*self._tokenize(word), -1)]
+        ids = np.array(ids, np.int32)
+        ends = np.flatnonzero(ids < 0)
+        return as_lists(ids[ids >= 0], np.append(0, ends - np.arange(len(ends))))
+
+    def _tokenize(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
