@@ -47,12 +47,15 @@ def fit_index(sample: np.ndarray, centroids: int, threshold: float, target_recal
     """Learn codebooks of so many centroids by k-means, then find how many cells reach the recall.
 
     Recall is measured on the hardest pairs that must be found: sampled vectors and partners at exactly
-    the ``threshold``. A pair is found once either of the two has visited the other's home.
+    the ``threshold``. A pair is found once either of the two has visited the other's home. Those vectors
+    are kept from k-means, which would draw its centroids towards them and make them too easy.
     """
     random = np.random.default_rng(0)
-    sample = unit_vectors(sample)
-    index = MultiIndex([_k_means(half, centroids, random) for half in _halves(sample)], probes=0)
-    anchors = sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)]
+    sample = random.permutation(unit_vectors(sample))
+    held_out = min(len(sample) // 4, _CALIBRATION_PAIRS)
+    codebooks = [_k_means(half, centroids, random) for half in _halves(sample[held_out:])]
+    index = MultiIndex(codebooks, probes=0)
+    anchors = sample[np.arange(_CALIBRATION_PAIRS) % max(held_out, 1)]
     pairs = np.vstack([anchors, _partners(anchors, threshold, random)])
     partners_homes = np.roll(next(index.traverse(pairs)), _CALIBRATION_PAIRS)
     found = np.zeros(_CALIBRATION_PAIRS, bool)

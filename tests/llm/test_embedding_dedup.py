@@ -32,6 +32,14 @@ def test_the_traversal_visits_all_cells_nearest_first():
     assert 1 <= index.probes < fit_index(vectors, 5, 0.95, 0.999).probes < 25
 
 
+def test_large_codebooks_reach_the_target_recall_beyond_their_sample():
+    random = np.random.default_rng(3)
+    index = fit_index(random.normal(size=(4000, 64)), 250, 0.95, 0.98)
+    fresh = unit_vectors(random.normal(size=(3000, 64)))
+    one, other = index.cells(fresh), index.cells(at_cosine(fresh, 0.95, random))
+    assert ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean() > 0.965
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     random = np.random.default_rng(1)
     anchors = unit_vectors(random.normal(size=(1000, 64)))
