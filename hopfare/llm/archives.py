@@ -125,6 +125,7 @@ def write_gzip_members(
 
     Spark's text writer does the writing, so files are committed once however often a task runs. It ends
     every row with a separator; that is set to the zero byte in which a member's length ends anyway.
+    The files keep that writer's names, and are told to be gzip by their first bytes.
     """
 
     def without_last_zero(record: bytes) -> bytes:

@@ -12,6 +12,7 @@ import numpy as np
 _LLOYD_PASSES = 12
 _CALIBRATION_PAIRS = 4000
 _VECTORS_AT_ONCE = 2048
+_THINNED_AT_ONCE = 256
 
 
 class MultiIndex(NamedTuple):
@@ -53,8 +54,8 @@ def fit_index(sample: np.ndarray, centroids: int, threshold: float, target_recal
     random = np.random.default_rng(0)
     sample = random.permutation(unit_vectors(sample))
     held_out = min(len(sample) // 4, _CALIBRATION_PAIRS)
-    codebooks = [_k_means(half, centroids, random) for half in _halves(sample[held_out:])]
-    index = MultiIndex(codebooks, probes=0)
+    training = _thinned(sample[held_out:], threshold)
+    index = MultiIndex([_k_means(half, centroids, random) for half in _halves(training)], probes=0)
     anchors = sample[np.arange(_CALIBRATION_PAIRS) % max(held_out, 1)]
     pairs = np.vstack([anchors, _partners(anchors, threshold, random)])
     partners_homes = np.roll(next(index.traverse(pairs)), _CALIBRATION_PAIRS)
@@ -92,6 +93,19 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
 
 
+def _thinned(units: np.ndarray, threshold: float) -> np.ndarray:
+    """Leave out the near copies of earlier vectors.
+
+    A large group of them would draw many centroids, and be scattered over more cells than are visited.
+    """
+    rough, first = units.astype(np.float32), []
+    for start in range(0, len(rough), _THINNED_AT_ONCE):
+        stop = start + _THINNED_AT_ONCE
+        close = rough[start:stop] @ rough[:stop].T >= threshold
+        first.append(~np.tril(close, start - 1).any(axis=1))
+    return units[np.concatenate(first)]
+
+
 def _k_means(points: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
     centroids = points[random.permutation(len(points))[:size]]
     for _ in range(_LLOYD_PASSES):

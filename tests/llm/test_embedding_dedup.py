@@ -40,6 +40,16 @@ def test_large_codebooks_reach_the_target_recall_beyond_their_sample():
     assert ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean() > 0.965
 
 
+def test_a_hot_group_of_near_copies_stays_within_a_few_cells():
+    random = np.random.default_rng(4)
+    scattered = unit_vectors(random.normal(size=(4000, 64)))
+    crowd = at_cosine(scattered[[0] * 2000], 0.99, random)
+    index = fit_index(np.vstack([scattered, crowd]), 64, 0.95, 0.98)
+    cells = index.cells(crowd[:300])
+    visits = (cells[:, None] == cells[:, :1]).any(axis=2)
+    assert index.probes < 25 and (visits | visits.T).mean() > 0.98
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     random = np.random.default_rng(1)
     anchors = unit_vectors(random.normal(size=(1000, 64)))
