@@ -79,7 +79,8 @@ def split_by_filter(hashed: DataFrame, count: int, max_filter_words: int) -> tup
 
     probes = hashed.withColumns({"word": block % max_filter_words, "mask": _interleave(counters)})
     probed = probes.join(F.broadcast(repeat_filter), "word", "left")
-    suspect = F.coalesce("repeats", F.lit(0)).bitwiseAND(F.col("mask")) == F.col("mask")
+    # From a plain equality Spark infers a null check, and hashes the text again for every lane of it.
+    suspect = F.col("repeats").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
     return probed.where(~suspect).select(*hashed.columns), probed.where(suspect).select(*hashed.columns)
 
 
