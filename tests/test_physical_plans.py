@@ -11,6 +11,7 @@ from hopfare.plans import master_data, settlement
 from hopfare.plans.inputs import marketplace
 from hopfare.runtime import materialize
 from hopfare.sources.tables import Tables
+from hopfare.streaming.matching import match_decisions
 
 
 @pytest.fixture
@@ -49,12 +50,26 @@ def test_redeliveries_are_dropped_before_the_shuffle(tables, plan_of):
     assert "row_number(), 1, Partial" in plan_of(first_requests(tables["order_requests"]))
 
 
-def test_a_busy_store_is_split_when_stores_are_too_many_to_broadcast(tables, configure, plan_of):
-    requests = materialize(tables["order_requests"].repartition(8))
+@pytest.fixture
+def small_partitions(configure):
+    """Make a few thousand rows look too many to broadcast, or to leave in one partition."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 100)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
-    joined = join_store(requests, tables["stores"])
+
+
+def test_a_busy_store_is_split_when_stores_are_too_many_to_broadcast(tables, small_partitions, plan_of):
+    joined = join_store(materialize(tables["order_requests"].repartition(8)), tables["stores"])
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_decisions_of_one_order_in_one_time_slot_are_split(spark, small_partitions, plan_of):
+    events = spark.range(9_000, numPartitions=8).selectExpr(
+        "id AS seq", "if(id % 3 = 0, 'hot', string(id)) AS id", "timestamp_millis(id) AS decided_at"
+    )
+    quotes = events.selectExpr("id", "timestamp_millis(seq % 2) AS replied_at").distinct()
+    matched = match_decisions(quotes, events)
+    matched.collect()
+    assert "skew=true" in plan_of(matched)
