@@ -138,11 +138,13 @@ def score_documents(
     ignored, and an empty table gives no rows.
     """
     smoothing, fits = model.smoothing, model.filter_bytes <= max_broadcast_bytes
+    shared = [_share_frequent_words(model.vocabulary)]
     if fits:
-        ngrams, kind = partial(_probe_in_place, smoothing, _share_filter(model)), "double"
+        shared.append(_share_filter(model))
+        ngrams, kind = partial(_probe_in_place, smoothing, shared[1]), "double"
     else:
         ngrams, kind = partial(_key_lists, smoothing.order), "array<long>"
-    read = partial(_read_texts, frequent=_share_frequent_words(model.vocabulary), ngrams=ngrams)
+    read = partial(_read_texts, frequent=shared[0], ngrams=ngrams)
     fields = f"n_tokens long, known long, log_counts double, rare_words array<string>, ngrams {kind}"
     reading = map_slices(text_or_empty(), lambda: read, fields)
     readings = documents.select("doc_id", reading.alias("read"))
@@ -150,6 +152,8 @@ def score_documents(
         readings.select(F.monotonically_increasing_id().alias("row"), "doc_id", "read.*"),
         tokens=F.sum("n_tokens"),
     )
+    for broadcast in shared:
+        broadcast.unpersist()
     gain = F.log10(F.col("count") / ADDED_COUNT + 1)
     rare = (
         rows.select("row", F.explode("rare_words").alias("word"))
