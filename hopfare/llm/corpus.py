@@ -7,7 +7,6 @@ The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``), ``label
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopfare.llm.columns import in_fold
 from hopfare.llm.language import LanguageIdentifier, train_identifier
@@ -18,9 +17,17 @@ SUBWORD_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
 
 class Corpus:
     def __init__(self, spark: SparkSession, folder: str):
+        """Unless the session has its own size for Arrow batches, this gives it a small one.
+
+        Executors hold several copies of a batch outside their heap, and texts fill any size.
+        """
+        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
         self._spark, self._folder = spark, str(folder).rstrip("/")
 
     def __getitem__(self, table: str) -> DataFrame:
