@@ -10,16 +10,19 @@ import pytest
 from hopfare.graph.network import RoadNetwork
 from hopfare.plans import orders, streams
 from hopfare.runtime import in_background
+from hopfare.sources import stored
 from hopfare.sources.folders import Folder
 from hopfare.sources.stored import Output
 from hopfare.streaming import inputs
 from tests.awkward import awkward_tables
 from tests.support import (
+    JOBS,
     STATEMENTS,
     assert_matches_sql,
     assert_rows,
     at,
     deliver,
+    run_together,
     sql_rows,
     write_rows,
     write_tables,
@@ -64,6 +67,19 @@ def test_a_stored_log_is_played_back_in_order_over_several_batches(spark, tmp_pa
     assert len(batches) == 3 and sum(batches, []) == list(range(5_000))
 
 
+def test_results_hold_once_commits_are_merged_into_buckets_and_days(spark, awkward, monkeypatch):
+    monkeypatch.setattr(inputs, "FEWEST_BATCHES", 5)
+    monkeypatch.setattr(stored, "WRITES_BETWEEN_MERGES", 2)
+    monkeypatch.setattr(stored, "BUCKET_BYTES", 1_500)
+    jobs = ["order_intake", "order_worker", "quote_timeouts", "customer_sessions", "first_deliveries"]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
+
+    for comparison in run_together([f"stream_{job}" for job in jobs], compare).values():
+        comparison.result()
+
+
 def test_playback_refuses_a_log_that_has_grown_since_the_last_run(spark, tmp_path):
     source = write_tables(tmp_path, order_requests=[request(1, at())])
     streams.stream_store_demand(spark, source, tmp_path / "output")
