@@ -10,20 +10,22 @@ A text without words, null included, has the fingerprint zero and links like any
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopfare.llm.arrays import bounds_of, list_lengths, map_slices, run_bounds, unite
-from hopfare.llm.columns import lower_ascii, row_hash, text_or_empty, whole_row, words
+from hopfare.llm.arrays import bounds_of, map_slices, run_bounds, unite
+from hopfare.llm.columns import row_hash, text_or_empty, whole_row
 from hopfare.llm.golay import MAX_DISTANCE, GolayHash
 from hopfare.llm.tables import with_components
 from hopfare.operators.skew import as_lookup, first_per_key
 from hopfare.runtime import materialize, materialize_counted, rows_per_task
 
+SEED = 42
 TILE_ROWS = 1024
 
 
@@ -60,19 +62,12 @@ def drop_near_duplicates(
     return alone.unionByName(first_per_key(leaders, ["member"], [row_hash()])).select("row.*")
 
 
-def fingerprints(documents: DataFrame, key: Column, shingle_words: int) -> DataFrame:
-    """Each row's ``key`` and the 64 ``bits`` that are set in over half of its shingles' XXH64 hashes.
+def fingerprint(text: Column, shingle_words: int) -> Column:
+    """The 64 bits that are each set in over half the XXH64 hashes of the text's word shingles.
 
-    A-Z is lower-cased first. A text with too few words is a single shingle.
+    A-Z is lower-cased first, and words end at ASCII white space. Too few words are a single shingle.
     """
-
-    def hashed(first: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", F.slice("words", first, shingle_words)))
-
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.when(F.size("words") > 0, F.transform(firsts, hashed))
-    split = documents.select(key, words(lower_ascii(text_or_empty())).alias("words"))
-    return split.withColumn("bits", map_slices(hashes, lambda: _majority_bits, "long")).drop("words")
+    return map_slices(text.cast("binary"), lambda: partial(_fingerprints, width=shingle_words), "long")
 
 
 def close_links(distinct: DataFrame, max_distance: int) -> DataFrame:
@@ -108,7 +103,8 @@ def _hex(column: str) -> Column:
 def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"shingle_words must be positive and max_distance from 0 to {MAX_DISTANCE}")
-    members = materialize(fingerprints(documents, _member(), shingle_words))
+    bits = fingerprint(text_or_empty(), shingle_words).alias("bits")
+    members = materialize(documents.select(_member(), bits))
     classes, size = materialize_counted(
         members.groupBy("bits")
         .agg(F.min("member").alias("first"), F.count("*").alias("copies"))
@@ -118,11 +114,18 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     return members.join(as_lookup(with_components(classes, links), size), "bits")
 
 
-def _majority_bits(hashes: pa.ListArray) -> pa.Array:
-    lengths = list_lengths(hashes)
+def _shingle_hashes(text: bytes, width: int) -> np.ndarray:
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*[words[skipped:] for skipped in range(min(width, len(words)))]))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+
+
+def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
+    hashes = [_shingle_hashes(text or b"", width) for text in texts.to_pylist()]
+    lengths = np.array(list(map(len, hashes)))
     filled = np.flatnonzero(lengths)
     starts = bounds_of(lengths)[filled]
-    octets = np.ascontiguousarray(hashes.flatten().to_numpy().view(np.uint8).reshape(-1, 8).T)
+    octets = np.ascontiguousarray(np.concatenate(hashes).view(np.uint8).reshape(-1, 8).T)
     bits = np.zeros((len(hashes), 64), bool)
     for bit in range(64):
         votes = np.add.reduceat((octets[bit // 8] >> bit % 8) & 1, starts, dtype=np.int32)
