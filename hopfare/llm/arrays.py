@@ -31,6 +31,9 @@ def map_slices(values: Column, start_task: Callable[[], ArrayFunction], result_t
         for batch in batches:
             function = function or start_task()
             yield from map(function, slices(batch))
+            # Arrow's allocator and the system's would each keep the most that they ever held.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     return F.arrow_udf(apply, result_type)(values)
 
