@@ -2,7 +2,8 @@
 
 With ``inbox``, a job follows the Parquet files that arrive in ``<inbox>/<table>``, and running it
 again with the same ``output`` takes up where it left off. With ``interval`` as well, such as
-``"30 seconds"``, it keeps running. Without an inbox it plays back the logs stored in ``source``.
+``"30 seconds"``, it keeps running. Without an inbox it plays back the logs stored in ``source``, and
+on a later run the rows that have been added to their ends.
 
 With the ``inbox_format`` ``lines``, queue messages arrive as lines of JSON in
 ``<inbox>/queue_messages/<task>``. ``stored`` is an output folder of the merge jobs and of

@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,33 +69,77 @@ def replay(
     The logs are cut at the same quantiles of their ``arrival`` numbers and copied to ``folder``, once
     and without a shuffle. Each item is a stream of every log's next slice; run the job on it until it
     has caught up, always with the same checkpoint. So a slice is one micro-batch, and one that the job
-    has seen before is passed over. Logs that have changed since they were copied are refused.
+    has seen before is passed over.
+
+    A later playback adds slices for the rows that have arrived after the end of their log. Logs that
+    have changed before that end are refused, because those rows can no longer be played in order.
     """
     spark = next(iter(logs.values())).sparkSession
+    copy = CommitFolder(spark, folder)
+    _copy_new_rows(logs, arrival, size, copy)
+    for commit in copy.commits:
+        for number in range(_Copied.read(spark, commit.path).slices):
+            # As a pattern, the path may match nothing, and a resumed batch may lie in another slice.
+            paths = {name: f"{commit.path}/{name}/{{slice={number}}}" for name in logs}
+            yield [_reader(spark).schema(log.schema).parquet(paths[name]) for name, log in logs.items()]
+
+
+class _Copied(NamedTuple):
+    """The slices that one copy added, and what the logs held at the time."""
+
+    slices: int
+    rows: int
+    checksum: int | None
+    last_arrivals: dict[str, int | None]
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "_Copied":
+        return cls(**json.loads(Folder(spark, path).read_text(_SLICES)))
+
+
+def _copy_new_rows(
+    logs: Mapping[str, DataFrame], arrival: Mapping[str, Column], size: int, copy: CommitFolder
+) -> None:
+    spark = next(iter(logs.values())).sparkSession
+    before = _Copied.read(spark, copy.latest_path()) if copy.commits else _Copied(0, 0, None, {})
+
+    def is_new(name: str) -> Column:
+        last = before.last_arrivals.get(name)
+        return F.lit(True) if last is None else (arrival[name] > last).eqNullSafe(True)
+
     batches = min(max(FEWEST_BATCHES, math.ceil(size / _batch_bytes(spark))), MOST_BATCHES)
-    arrivals = union_all(log.select(arrival[name].alias("at")) for name, log in logs.items())
-    quantiles = F.percentile_approx("at", [(number + 1) / batches for number in range(batches)])
-    ends, *contents = arrivals.agg(quantiles, F.count("*"), F.bit_xor(F.xxhash64("at"))).first()
+    arrivals = union_all(
+        log.select(F.lit(name).alias("log"), arrival[name].alias("at"), is_new(name).alias("is_new"))
+        for name, log in logs.items()
+    )
+    at, new = F.col("at"), F.col("is_new")
+    ends, rows, checksum, old_rows, old_checksum, *last_arrivals = arrivals.agg(
+        F.percentile_approx(F.when(new, at), [(number + 1) / batches for number in range(batches)]),
+        F.count("*"),
+        F.bit_xor(F.xxhash64(at)),
+        F.count_if(~new),
+        F.bit_xor(F.when(~new, F.xxhash64(at))),
+        *[F.max(F.when(F.col("log") == name, at)) for name in logs],
+    ).first()
+    if (old_rows, old_checksum) != (before.rows, before.checksum):
+        raise ValueError(
+            f"The logs have changed before the point up to which they were copied to {copy.path}:"
+            " play them back into a new output, or deliver late rows through an inbox"
+        )
+    if copy.commits and rows == old_rows:
+        return
+    # A small addition to a large log needs fewer slices than the whole.
+    stride = max(min(rows // max(rows - old_rows, 1), batches // FEWEST_BATCHES), 1)
+    cuts = (ends or [])[stride - 1 : -1 : stride]
 
     def write_copy(name: str, path: str) -> None:
-        sliced = logs[name].withColumn("slice", _slice_of(arrival[name], (ends or [])[:-1]))
+        sliced = logs[name].where(is_new(name)).withColumn("slice", _slice_of(arrival[name], cuts))
         sliced.write.partitionBy("slice").parquet(f"{path}/{name}")
 
-    copy = CommitFolder(spark, folder)
-    if copy.version is None:
-        with copy.commit(full=True) as path:
-            concurrently(spark, *[partial(write_copy, name, path) for name in logs])
-            Folder(spark, path).write_text(_SLICES, json.dumps([batches, contents]))
-    slices, copied = json.loads(Folder(spark, copy.latest_path()).read_text(_SLICES))
-    if copied != contents:
-        raise ValueError(
-            f"The logs have changed since they were copied to {folder}:"
-            " play them back into a new output, or deliver new rows through an inbox"
-        )
-    for number in range(slices):
-        # As a pattern, the path may match nothing, and a resumed batch may lie in another slice.
-        paths = {name: f"{copy.latest_path()}/{name}/{{slice={number}}}" for name in logs}
-        yield [_reader(spark).schema(log.schema).parquet(paths[name]) for name, log in logs.items()]
+    with copy.commit(full=False) as path:
+        concurrently(spark, *[partial(write_copy, name, path) for name in logs])
+        copied = _Copied(len(cuts) + 1, rows, checksum, dict(zip(logs, last_arrivals)))
+        Folder(spark, path).write_text(_SLICES, json.dumps(copied._asdict()))
 
 
 def _slice_of(arrival: Column, ends: Sequence[int], first: int = 0) -> Column:

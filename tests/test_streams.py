@@ -80,12 +80,18 @@ def test_results_hold_once_commits_are_merged_into_buckets_and_days(spark, awkwa
         comparison.result()
 
 
-def test_playback_refuses_a_log_that_has_grown_since_the_last_run(spark, tmp_path):
-    source = write_tables(tmp_path, order_requests=[request(1, at())])
-    streams.stream_store_demand(spark, source, tmp_path / "output")
-    write_tables(tmp_path, order_requests=[request(1, at()), request(2, at())])
-    with pytest.raises(ValueError, match="have changed"):
-        streams.stream_store_demand(spark, source, tmp_path / "output")
+def test_playback_takes_up_added_rows_and_refuses_other_changes(spark, tmp_path):
+    def settle(*seqs: int):
+        decisions = [decision(seq, at()) for seq in seqs]
+        source = write_tables(tmp_path, stock=[("tea", "shop", 5)], order_decisions=decisions)
+        return streams.stream_settlement(spark, source, tmp_path / "output").select("seq", "stock_after")
+
+    assert_rows(settle(), [])
+    assert_rows(settle(2), [(2, 3)])
+    assert_rows(settle(6, 2, 4), [(2, 3), (4, 1), (6, 1)])
+    for changed in [(2, 3, 4, 6), (2, 6, 7), (1, 4, 6)]:
+        with pytest.raises(ValueError, match="have changed"):
+            settle(*changed)
 
 
 def test_settlement_refuses_a_batch_out_of_order(feed):
