@@ -103,9 +103,14 @@ def settle_claims(
     return with_outcome(served.where(F.isnotnull("on_hand")))
 
 
-def settle_parsed(messages: DataFrame, stock: DataFrame, count: float = math.inf) -> DataFrame:
-    """Settle parsed queue messages. The outcome of an unreadable one is ``malformed``."""
-    orders = messages.select("seq", "task", "malformed", "id", *STOCK_KEY, "quantity", "state")
+def settle_parsed(
+    messages: DataFrame, stock: DataFrame, count: float = math.inf, keep: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Settle parsed queue messages. The outcome of an unreadable one is ``malformed``.
+
+    Of the columns that settlement has no use for, only those in ``keep`` are carried through it.
+    """
+    orders = messages.select("seq", "task", "malformed", "id", *STOCK_KEY, "quantity", "state", *keep)
     outcome = F.when(F.col("malformed"), "malformed").otherwise(F.col("outcome"))
     return settle(orders, stock, count=count).withColumn("outcome", outcome)
 

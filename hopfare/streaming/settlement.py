@@ -29,9 +29,9 @@ ALERTS = (
 )
 
 
-def batch_extent() -> dict[str, Column]:
-    """The aggregates of a micro-batch that :meth:`RunningStock.admit` takes."""
-    return {"count": F.count("*"), "first_seq": F.min("seq"), "last_seq": F.max("seq")}
+def batch_extent(seq: Column | str = "seq") -> dict[str, Column]:
+    """The aggregates that :meth:`RunningStock.admit` takes, over the rows for which ``seq`` is set."""
+    return {"count": F.count(seq), "first_seq": F.min(seq), "last_seq": F.max(seq)}
 
 
 class RunningStock:

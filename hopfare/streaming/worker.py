@@ -1,6 +1,7 @@
 """The jobs that face the order queue: intake, quoting, and the worker that quotes and settles."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ QUOTES = (
     " base_price decimal(38,2), delivery_fee decimal(38,2), price decimal(38,2)"
 )
 WORKER_OUTCOMES = (
-    "seq bigint, task string, id string, id_product string, id_store string, outcome string,"
-    " state string, price decimal(38,2), stock_after bigint, reply string"
+    "seq bigint, received_at timestamp, task string, id string, id_product string, id_store string,"
+    " outcome string, state string, price decimal(38,2), claimed_price decimal(38,2),"
+    " stock_after bigint, reply string"
 )
 QUARANTINE = "seq bigint, received_at timestamp, task string, body string, reason string"
 
@@ -85,6 +87,7 @@ def start_worker(
 
     Every message gets a row in ``outcomes``. Quotes also go to ``replies`` as JSON, settlement keeps
     ``stock`` current, and malformed messages and unknown tasks are set aside in ``quarantine``.
+    Only the decisions have to arrive in ``seq`` order.
     """
     balances, replies = RunningStock(output, stock), output.lines("replies")
     outcomes = output.table("outcomes", WORKER_OUTCOMES)
@@ -92,25 +95,36 @@ def start_worker(
     task, known = F.col("task"), has_known_task()
     reason = F.when(~known, "unknown_task").when(F.col("malformed"), "malformed")
 
+    def answer(parsed: DataFrame) -> DataFrame:
+        quotes = answer_messages(parsed.where(task == QUOTE_TASK), current_market())
+        return quotes.withColumnRenamed("quote_status", "outcome")
+
+    def take_stock(parsed: DataFrame, version: int, count: int) -> DataFrame:
+        decided = parsed.where(task == SETTLE_TASK)
+        keep = ["received_at", F.col("price").alias("claimed_price")]
+        return settle_parsed(decided, balances.before(version, decided), count, keep)
+
     def write(batch: DataFrame, version: int) -> None:
-        parsed, extent = materialize_with(with_seq(batch, version), **batch_extent())
-        count = balances.admit(version, **extent)
-        asked, decided = parsed.where(task == QUOTE_TASK), parsed.where(task == SETTLE_TASK)
-        quotes, settled = concurrently(
-            output.spark,
-            lambda: answer_messages(asked, current_market()),
-            lambda: settle_parsed(decided, balances.before(version, decided), count),
+        parsed, extent = materialize_with(
+            with_seq(batch, version),
+            requests=F.count_if(task == QUOTE_TASK),
+            **batch_extent(F.when(task == SETTLE_TASK, F.col("seq"))),
         )
-        unknown = parsed.where(~known).select("seq", "task", "id", reason.alias("outcome"))
-        handled = [quotes.withColumnRenamed("quote_status", "outcome"), settled, unknown]
-        done = outcomes.append(union_all(handled), version).added_in(version)
+        # A batch without requests reads no master table, and one without decisions no stock.
+        steps = [partial(answer, parsed)] if extent.pop("requests") else []
+        if decisions := balances.admit(version, **extent):
+            steps.append(partial(take_stock, parsed, version, decisions))
+        unknown = parsed.where(~known).select("seq", "received_at", task, "id", reason.alias("outcome"))
+        handled = union_all([*concurrently(output.spark, *steps), unknown])
+        done = outcomes.append(handled, version).added_in(version)
         refused = parsed.withColumn("reason", reason).dropna(subset="reason")
-        concurrently(
-            output.spark,
-            lambda: replies.append(done.selectExpr("reply AS value").dropna(), version),
-            lambda: quarantine.append(refused, version),
-            lambda: balances.record(version, done),
-        )
+        writes = [
+            partial(replies.append, done.selectExpr("reply AS value").dropna(), version),
+            partial(quarantine.append, refused, version),
+        ]
+        if decisions:
+            writes.append(partial(balances.record, version, done))
+        concurrently(output.spark, *writes)
 
     stream = parse_messages(messages)
     return StreamJob(for_each_version(stream, write, output, interval), outcomes.read)
