@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from hopfare.functions.cache import SEPARATOR, build_key, last_entry, parse_exact_decimal
+from hopfare.functions.cache import SEPARATOR, is_key_of, last_entry, parse_exact_decimal
 from hopfare.operators.enrich import PARTIES
 from hopfare.operators.quoting import TRIP, Marketplace, apply_tariff, join_distance
 from hopfare.operators.timeline import Timeline, as_of, running_max, running_sum
@@ -40,6 +40,10 @@ QUOTE_INPUTS = {
 RATES = [field for field in QUOTE_INPUTS.values() if field.number]
 
 
+def inputs_of(entity: str) -> dict[str, CachedField]:
+    return {name: field for name, field in QUOTE_INPUTS.items() if field.entity == entity}
+
+
 def rate_versions(products: DataFrame, stores: DataFrame, writes: DataFrame) -> DataFrame:
     """Every value that each rate has had, with the times between which it held.
 
@@ -81,17 +85,23 @@ def rate_versions(products: DataFrame, stores: DataFrame, writes: DataFrame) ->
 
 
 def with_current_rates(rows: DataFrame, writes: DataFrame, entity: str) -> DataFrame:
-    """The products or stores that the cache has news on, with the last usable value of each input."""
-    fields = [field for field in QUOTE_INPUTS.values() if field.entity == entity]
+    """The products or stores that the cache has news on, with the last usable value of each input.
+
+    One that only the cache knows is included, unless its id is empty or holds a colon.
+    """
+    fields, prefix, key = inputs_of(entity).values(), entity + SEPARATOR, F.col("cache_key")
     latest = [f"max_by({f.name}, if({f.name} IS NULL, NULL, seq)) AS new_{f.name}" for f in fields]
     news = (
-        writes.where(F.col("cache_key").startswith(entity + SEPARATOR))
+        writes.where(key.startswith(prefix))
         .withColumns({field.name: field.written() for field in fields})
-        .groupBy("cache_key")
+        .groupBy(key)
         .agg(*map(F.expr, latest))
+        .dropna(how="all", subset=[f"new_{field.name}" for field in fields])
+        .withColumn("id", F.substr(key, F.lit(len(prefix) + 1)))
     )
     return (
-        rows.join(news, build_key(entity, "id") == F.col("cache_key"))
+        news.join(rows.withColumn("listed", F.lit(True)), "id", "left")
+        .where(F.col("listed") | is_key_of(key, entity))
         .withColumns({field.name: F.coalesce(f"new_{field.name}", field.name) for field in fields})
         .select(*rows.columns)
     )
@@ -99,8 +109,7 @@ def with_current_rates(rows: DataFrame, writes: DataFrame, entity: str) -> DataF
 
 def _cached_on_arrival(orders: DataFrame, writes: DataFrame, entity: str) -> DataFrame:
     """Per order ``seq``: the entity's inputs that had been written by then, as ``cached_<name>``."""
-    key, prefix = f"id_{entity}", entity + SEPARATOR
-    fields = {name: field for name, field in QUOTE_INPUTS.items() if field.entity == entity}
+    key, prefix, fields = f"id_{entity}", entity + SEPARATOR, inputs_of(entity)
     changes = materialize(
         writes.where(F.col("cache_key").startswith(prefix))
         .withColumns({name: field.written() for name, field in fields.items()})

@@ -106,7 +106,8 @@ def tariff_history(spark: SparkSession, source: str, output: str | None = None)
 def merge_tariff_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge cached prices, weights, fees and store moves into ``products`` and ``stores``.
 
-    Returns each value that now differs from the source's, as text. Unusable values are passed over.
+    Those that only the cache knows are inserted, and unusable values are passed over. Returns each value
+    that now differs from the source's, as text.
     """
     tables, folder = Tables(spark, source), Output(spark, output)
 

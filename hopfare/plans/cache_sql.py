@@ -111,11 +111,12 @@ FROM changes WINDOW history AS (PARTITION BY entity, id, field ORDER BY seq NULL
 """
 
 MERGE_TARIFF_CHANGES = f"WITH {ENTRIES} " + " UNION ALL ".join(
-    f"""SELECT '{entity}' AS entity, id, field, {column}::VARCHAR AS old_value,
-               arg_max(value, seq)::{kind}::VARCHAR AS new_value
-        FROM {entity}s JOIN {writes} ON cache_key = '{entity}:' || id AND field = '{column}'
-        WHERE value IS NOT NULL
-        GROUP BY ALL HAVING new_value IS DISTINCT FROM old_value"""
+    f"""SELECT '{entity}' AS entity, cache_key[{len(entity) + 2}:] AS id, field,
+               {column}::VARCHAR AS old_value, arg_max(value, seq)::{kind}::VARCHAR AS new_value
+        FROM {writes} LEFT JOIN {entity}s listed ON cache_key = '{entity}:' || listed.id
+        WHERE field = '{column}' AND value IS NOT NULL
+          AND (listed.id IS NOT NULL OR regexp_full_match(cache_key, '{entity}:[^:]+'))
+        GROUP BY 1, 2, 3, 4 HAVING new_value IS DISTINCT FROM old_value"""
     for entity, column, kind, writes in [
         ("product", "price", "DECIMAL(12, 2)", "rate_writes"),
         ("product", "weight", "DECIMAL(6, 1)", "rate_writes"),

@@ -107,10 +107,16 @@ def test_merge_tariff_changes(run):
         write(3, 0, "product:tea", price=b"12.555"),
         write(4, 0, "store:shop", weight_fee=None, neighborhood_id=b"b"),
         write(5, 0, "product:unlisted", price=b"1"),
+        write(6, 0, "product:un:listed", price=b"1"),
+        write(7, 0, "product:unpriced", price=b"-1"),
     ]
     assert_rows(
         run("merge_tariff_changes", cache_writes=writes),
-        [("product", "tea", "price", "10.00", "12.50"), ("store", "shop", "neighborhood_id", "a", "b")],
+        [
+            ("product", "tea", "price", "10.00", "12.50"),
+            ("product", "unlisted", "price", None, "1.00"),
+            ("store", "shop", "neighborhood_id", "a", "b"),
+        ],
     )
 
 
