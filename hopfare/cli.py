@@ -33,7 +33,7 @@ _OPTION_HELP = {
     "inbox": "follow the Parquet files that arrive in INBOX/<table> instead of playing back the source",
     "interval": 'keep running with a micro-batch this often, such as "30 seconds"',
     "inbox_format": "parquet, or lines for JSON messages in INBOX/queue_messages/<task>",
-    "stored": "an output folder whose app_users, stores, products and hops replace those of the source",
+    "stored": "an output folder whose app_users, stores, products, graph and hops replace the source's",
     "last_day": "as yyyy-mm-dd; without it, every day up to the latest decision",
 }
 

@@ -126,28 +126,42 @@ class KnownHops(NamedTuple):
 class LandmarkHops:
     """The hops to every landmark that has been asked for, on roads that don't change.
 
-    ``stored`` is a result of :func:`landmark_distances` to start from. The network is built only if some
-    landmark isn't in it, and each landmark is searched from once.
+    ``stored`` is a result of :func:`landmark_distances` to start from. The network is built only for a
+    landmark that is among the ``neighborhoods`` but not in the table, and each is searched from once.
     """
 
-    def __init__(self, build_network: Callable[[], RoadNetwork], stored: DataFrame | None = None):
-        self._network, self._known, self._searched = cache(build_network), None, None
+    def __init__(
+        self,
+        build_network: Callable[[], RoadNetwork],
+        neighborhoods: DataFrame,
+        stored: DataFrame | None = None,
+    ):
+        self._network, self._parts, self._searched = cache(build_network), [], None
+        self._places = neighborhoods
         if stored is not None:
-            self._known = KnownHops(stored.withColumnRenamed("landmark", "source"), stored.count())
+            self._parts.append(KnownHops(stored.withColumnRenamed("landmark", "source"), stored.count()))
             self._searched = materialize(stored.where("hops = 0").selectExpr("id AS neighborhood_id"))
 
     def covering(self, landmarks: DataFrame) -> KnownHops:
         """The table, once it has every ``neighborhood_id`` of ``landmarks``."""
-        new = landmarks.select("neighborhood_id").dropna()
-        if self._known:
-            new = new.join(self._searched, "neighborhood_id", "left_anti")
-            if new.isEmpty():
-                return self._known
+        asked = landmarks.select("neighborhood_id").dropna()
         with lasting_scratch():
-            searched = materialize(new.distinct())
-            rows = landmark_distances(self._network(), searched).withColumnRenamed("landmark", "source")
-            if self._known:
-                rows = rows.unionByName(self._known.rows)
-                searched = materialize(searched.union(self._searched))
-            self._known, self._searched = KnownHops(*materialize_counted(rows)), searched
-        return self._known
+            if self._searched is None:
+                self._searched = materialize(asked.distinct())
+                self._search_from(self._searched)
+            elif not (new := asked.join(self._searched, "neighborhood_id", "left_anti")).isEmpty():
+                new = materialize(new.distinct())
+                if not new.toDF("id").join(self._places, "id", "left_semi").isEmpty():
+                    self._search_from(new)
+                self._searched = materialize(new.union(self._searched))
+        rows, counts = zip(*self._parts)
+        return KnownHops(union_all(rows), sum(counts))
+
+    def _search_from(self, landmarks: DataFrame) -> None:
+        """Add a part. Only parts of like size are merged, so a few landmarks don't cost a whole copy."""
+        found = landmark_distances(self._network(), landmarks).withColumnRenamed("landmark", "source")
+        part = KnownHops(*materialize_counted(found))
+        while self._parts and self._parts[-1].count <= 2 * part.count:
+            part = KnownHops(*materialize_counted(part.rows.unionByName(self._parts.pop().rows)))
+        self._parts.append(part)
+        self._places = self._network().places

@@ -10,12 +10,33 @@ from hopfare.graph.network import RoadNetwork
 from hopfare.operators.lifecycle import final_orders
 from hopfare.operators.quoting import Marketplace
 from hopfare.runtime import in_background
+from hopfare.schemas import LINK_KEY
 from hopfare.sources.stored import Output
 from hopfare.sources.tables import Tables
 
 
-def road_network(tables: Tables) -> RoadNetwork:
-    return RoadNetwork(tables["neighborhoods"], tables["neighbors"])
+def _has(tables: Tables, stored: str | None, name: str) -> bool:
+    return bool(stored) and Output(tables.spark, stored).has(name)
+
+
+def _roads(tables: Tables, stored: str | None) -> tuple[DataFrame, DataFrame]:
+    if not _has(tables, stored, "edges"):
+        return tables["neighborhoods"], tables["neighbors"]
+    folder = Output(tables.spark, stored)
+    links = folder.read("edges").where("NOT reversed").select("src", "dst", "distance")
+    return folder.read("vertices"), links.toDF(*LINK_KEY, "distance")
+
+
+def road_network(tables: Tables, stored: str | None = None) -> RoadNetwork:
+    """The source's roads, or the ``vertices`` and ``edges`` of the output folder ``stored``."""
+    return RoadNetwork(*_roads(tables, stored))
+
+
+def hop_table(tables: Tables, stored: str | None = None) -> LandmarkHops:
+    """The hops on those roads, starting from the ``hops`` of the folder ``stored`` if it has them."""
+    neighborhoods, links = _roads(tables, stored)
+    known = Output(tables.spark, stored).read("hops") if _has(tables, stored, "hops") else None
+    return LandmarkHops(partial(RoadNetwork, neighborhoods, links), neighborhoods, known)
 
 
 def marketplace(tables: Tables, stored: str | None = None) -> Marketplace:
@@ -29,17 +50,14 @@ def live_marketplace(tables: Tables, stored: str | None = None) -> Callable[[],
     """A function that gives the customers, stores and products as they are when it is called.
 
     The roads are fixed, so the hops are worked out once, and later only for new store neighborhoods.
-    ``stored`` is an output folder of the merge jobs and of ``landmark_hops``. Whichever of the tables
-    ``app_users``, ``stores``, ``products`` and ``hops`` it has take the place of the source's.
+    ``stored`` is an output folder of the merge, graph and distance jobs. Whichever of ``app_users``,
+    ``stores``, ``products``, the graph and ``hops`` it has take the place of the source's.
     """
 
-    def is_stored(name: str) -> bool:
-        return bool(stored) and Output(tables.spark, stored).has(name)
-
     def latest(name: str) -> DataFrame:
-        return Output(tables.spark, stored).read(name) if is_stored(name) else tables[name]
+        return Output(tables.spark, stored).read(name) if _has(tables, stored, name) else tables[name]
 
-    hops = LandmarkHops(partial(road_network, tables), latest("hops") if is_stored("hops") else None)
+    hops = hop_table(tables, stored)
     prepared = in_background(tables.spark, lambda: hops.covering(latest("stores")))
 
     def current() -> Marketplace:
