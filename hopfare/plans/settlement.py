@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hopfare.functions.times import start_of_day, utc_day
 from hopfare.operators.cache import stock_counts
-from hopfare.operators.messages import parse_messages
+from hopfare.operators.messages import has_known_task, parse_messages
+from hopfare.operators.reconciliation import reconcile_prices
 from hopfare.operators.settlement import (
     check_stock,
     close_stock,
@@ -197,3 +198,15 @@ def reroute_cancelled_orders(spark: SparkSession, source: str) -> DataFrame:
     """For each order cancelled for lack of stock, the nearest other store that still has enough."""
     tables = Tables(spark, source)
     return reroute_cancelled(tables["order_decisions"], tables["stock"], marketplace(tables))
+
+
+def reconcile_settled_prices(spark: SparkSession, source: str, messages: str | None = None) -> DataFrame:
+    """Check the price that each fulfilled message claims against the price that was quoted for it.
+
+    ``messages`` is where the queue is, if not with the master tables in ``source``.
+    """
+    tables = Tables(spark, source, queue_messages=messages)
+    parsed = parse_messages(spread(tables["queue_messages"].where(has_known_task())))
+    return reconcile_prices(parsed, tables["stock"], marketplace(tables)).select(
+        "seq", "id", "id_store", "claimed_price", "quote_seq", "quoted_price", "difference", "verdict"
+    )

@@ -1,6 +1,6 @@
 """The results of the settlement jobs, stated in DuckDB SQL."""
 
-from hopfare.plans.shared_sql import ENTRIES, HOPS, PARSED, SETTLED_DECISIONS, settled, utc_day
+from hopfare.plans.shared_sql import ENTRIES, HOPS, PARSED, SETTLED_DECISIONS, quoted, settled, utc_day
 
 SETTLE_ORDERS = f"""
 WITH RECURSIVE {SETTLED_DECISIONS}
@@ -151,3 +151,21 @@ SELECT seq, id, count(o.alt_store) AS candidates,
 FROM cancelled LEFT JOIN options o USING (seq)
 GROUP BY seq, id
 """
+
+RECONCILE_SETTLED_PRICES = f"""
+WITH RECURSIVE {PARSED},
+{quoted("(FROM parsed WHERE task = 'quote')")},
+{settled("(FROM parsed WHERE task = 'settle')")}
+SELECT s.seq, s.id, s.id_store, s.claimed AS claimed_price, q.seq AS quote_seq, q.price AS quoted_price,
+       try(s.claimed - q.price) AS difference,
+       CASE WHEN q.seq IS NULL THEN 'unquoted'
+            WHEN (s.id_user, s.id_store, s.id_product, s.quantity)
+                 IS DISTINCT FROM (q.id_user, q.id_store, q.id_product, q.quantity) THEN 'altered'
+            WHEN s.claimed IS NULL THEN 'no_price'
+            WHEN s.claimed < q.price THEN 'under'
+            WHEN s.claimed > q.price THEN 'over'
+            ELSE 'matches' END AS verdict
+FROM settled s LEFT JOIN (FROM quotes WHERE quote_status = 'ok') q ON q.id = s.id AND q.seq < s.seq
+WHERE s.outcome = 'fulfilled'
+QUALIFY row_number() OVER (PARTITION BY s.seq ORDER BY q.seq DESC) = 1
+"""
