@@ -32,6 +32,12 @@ def first_decisions(decisions: DataFrame) -> DataFrame:
     return first_per_key(decisions.where(is_decision()), ["id"], ["seq"])
 
 
+def open_orders(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The first request of each order that its customer has neither approved nor declined."""
+    decided = decisions.where(is_decision()).select("id").distinct()
+    return first_requests(requests).join(decided, "id", "left_anti")
+
+
 def apply_decisions(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
     """Give each pending quote its customer's first answer, and add that row's ``decision_seq``.
 

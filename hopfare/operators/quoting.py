@@ -48,12 +48,6 @@ class Marketplace(NamedTuple):
         joined = join_parties(orders, self.users, self.stores, self.products)
         if not metrics:
             return joined
-        known = isinstance(self.network, KnownHops)
-        if known and metrics != (HOPS,):
-            raise ValueError("A table of hops can't measure road lengths")
-        if known and can_broadcast(orders.sparkSession, self.network.count):
-            hops = self.network.rows.select("source", "id", HOPS).toDF(*TRIP, HOPS)
-            return joined.join(F.broadcast(hops), TRIP, "left")
         trips = count_trips(orders if trips_of is None else trips_of, self.users, self.stores)
         return join_distance(joined, trips, self.network, metrics)
 
@@ -83,9 +77,15 @@ def join_distance(
     ``trips`` counts the orders by ``source`` and ``id``. Only those pairs are measured, each once, and
     the counts show which are so busy that their orders have to be dealt out over several tasks.
     """
+    known = isinstance(network, KnownHops)
+    if known and tuple(metrics) != (HOPS,):
+        raise ValueError("A table of hops can't measure road lengths")
+    if known and can_broadcast(orders.sparkSession, network.count):
+        hops = network.rows.select("source", "id", HOPS).toDF(*TRIP, HOPS)
+        return orders.join(F.broadcast(hops), TRIP, "left")
     trips, measured = materialize_with(trips, busiest=F.max("trips"), pairs=F.count("*"))
     pairs = trips.select("source", "id")
-    if isinstance(network, KnownHops):
+    if known:
         found = [network.rows.join(as_lookup(pairs, measured["pairs"]), pairs.columns, "left_semi")]
     else:
         found = [trip_distances(network, pairs, metric) for metric in metrics]
@@ -135,16 +135,41 @@ def price_orders(orders: DataFrame, market: Marketplace, metric: Metric = HOPS)
     return apply_tariff(market.join_to(orders, metric), metric)
 
 
+def price_joined(orders: DataFrame, network: RoadNetwork | KnownHops) -> DataFrame:
+    """Price stored orders that already have the values of their customer, store and product."""
+    trips = orders.groupBy(*TRIP).count().toDF("source", "id", "trips")
+    return apply_tariff(join_distance(orders, trips, network))
+
+
 def quote(orders: DataFrame, market: Marketplace, metric: Metric = HOPS) -> DataFrame:
     """Price orders and move their ``state`` on."""
     return mark_pending(price_orders(orders, market, metric))
 
 
-def answer_messages(parsed: DataFrame, market: Marketplace) -> DataFrame:
-    """Quote parsed messages and add the JSON ``reply`` to those that get a price."""
+def with_replies(priced: DataFrame) -> DataFrame:
+    """Add the JSON ``reply`` to the messages that got a price, and mark the malformed ones."""
     status = F.when(F.col("malformed"), "malformed").otherwise(F.col("quote_status"))
     reply = F.when(is_priced(), amend_message(F.col("body"), F.col("price"), PENDING))
-    return quote(parsed, market).withColumns({"quote_status": status, "reply": reply})
+    return priced.withColumns({"quote_status": status, "reply": reply})
+
+
+def answer_messages(parsed: DataFrame, market: Marketplace) -> DataFrame:
+    """Quote parsed messages and add the JSON ``reply`` to those that get a price."""
+    return with_replies(quote(parsed, market))
+
+
+def requote(orders: DataFrame, before: Marketplace, after: Marketplace) -> DataFrame:
+    """Add each order's status, hops and price in both markets, as ``old_*`` and ``new_*``.
+
+    ``difference`` is the rise in price. ``orders`` is read three times; materialize it if it is costly.
+    """
+    terms = {"status": "quote_status", "hops": HOPS, "price": "price"}
+    compared = orders
+    for age, market in [("old", before), ("new", after)]:
+        priced = apply_tariff(market.join_to(compared, HOPS, trips_of=orders))
+        labelled = [F.col(column).alias(f"{age}_{name}") for name, column in terms.items()]
+        compared = priced.select(*compared.columns, *labelled)
+    return compared.withColumn("difference", F.col("new_price") - F.col("old_price"))
 
 
 def compare_tariffs(orders: DataFrame, market: Marketplace) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from hopfare.functions.cache import SEPARATOR, is_key_of, last_entry, parse_exact_decimal
 from hopfare.operators.enrich import PARTIES
-from hopfare.operators.quoting import TRIP, Marketplace, apply_tariff, join_distance
+from hopfare.operators.quoting import Marketplace, price_joined
 from hopfare.operators.timeline import Timeline, as_of, running_max, running_sum
 from hopfare.runtime import concurrently, materialize, union_all
 from hopfare.schemas import UNIT_PRICE, WEIGHT, WEIGHT_FEE
@@ -144,6 +144,4 @@ def price_on_arrival(orders: DataFrame, writes: DataFrame, market: Marketplace)
         *[f"{entity}_known" for entity in PARTIES],
         *[f"coalesce(cached_{name}, {name}) AS {name}" for name in QUOTE_INPUTS],
     )
-    in_force = materialize(in_force)
-    trips = in_force.groupBy(*TRIP).count().toDF("source", "id", "trips")
-    return apply_tariff(join_distance(in_force, trips, market.network))
+    return price_joined(materialize(in_force), market.network)

@@ -1,17 +1,23 @@
 """Jobs that price orders.
 
-``stored`` is an output folder of the merge jobs and of ``landmark_hops``, whose tables are then used in
-place of the source's.
+``stored`` is an output folder of the merge, graph and distance jobs, or of ``refresh_and_requote``,
+which runs them all. Its tables are then used in place of the source's.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopfare.graph.distances import landmark_distances
+from hopfare.operators.lifecycle import ORDER_TERMS, open_orders
 from hopfare.operators.messages import as_new_orders, parse_messages
-from hopfare.operators.quoting import answer_messages, compare_tariffs, is_priced, quote
+from hopfare.operators.quoting import answer_messages, compare_tariffs, is_priced, quote, requote
 from hopfare.operators.sourcing import cheapest_offers
 from hopfare.operators.tariffs import price_on_arrival
-from hopfare.plans.inputs import marketplace
+from hopfare.plans.cache import merge_tariff_changes, merge_user_changes, rebuild_graph_from_cache
+from hopfare.plans.inputs import marketplace, road_network
+from hopfare.plans.routing import landmark_hops
 from hopfare.runtime import concurrently, materialize, spread
 from hopfare.sources.stored import Output
 from hopfare.sources.tables import Tables
@@ -77,6 +83,35 @@ def quote_as_of_arrival(spark: SparkSession, source: str) -> DataFrame:
     return priced.select("seq", "id", "quote_status", "hops", "price")
 
 
+def refresh_and_requote(
+    spark: SparkSession, source: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
+    """Bring what quoting reads up to date with the cache, and price every undecided order anew.
+
+    Stores the merged ``app_users``, ``stores`` and ``products``, the graph's ``vertices`` and ``edges``,
+    and its ``hops`` to every store; the source's hops go to ``before/hops``. ``requotes`` then gets each
+    open order's old and new quote. With ``stored``, an earlier run's output, only that last step runs.
+    """
+    tables, folder = Tables(spark, source), Output(spark, output)
+    undecided = open_orders(tables["order_requests"], tables["order_decisions"])
+    steps = [partial(materialize, undecided.select("seq", "id", *ORDER_TERMS))]
+    after = stored or folder.folder
+    before = f"{after}/before"
+    if not stored:
+        steps += [partial(_refresh, source, folder), partial(landmark_hops, spark, source, before)]
+    orders, *_ = concurrently(spark, *steps)
+    markets = [partial(marketplace, tables, kept) for kept in (before, after)]
+    compared = requote(orders, *concurrently(spark, *markets))
+    return folder.publish("requotes", compared.drop("seq", *ORDER_TERMS))
+
+
+def _refresh(source: str, folder: Output) -> None:
+    merges = [merge_user_changes, merge_tariff_changes, rebuild_graph_from_cache]
+    concurrently(folder.spark, *[partial(job, folder.spark, source, folder.folder) for job in merges])
+    network = road_network(Tables(folder.spark, source), folder.folder)
+    folder.publish("hops", landmark_distances(network, folder.read("stores")))
+
+
 def cheapest_store_offer(spark: SparkSession, source: str) -> DataFrame:
     """For each request, the store that has the goods and could deliver them most cheaply."""
     tables = Tables(spark, source)

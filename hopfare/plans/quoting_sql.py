@@ -1,14 +1,7 @@
 """The results of the quoting jobs, stated in DuckDB SQL."""
 
-from hopfare.plans.shared_sql import (
-    ALL_HOPS,
-    ENTRIES,
-    PARSED,
-    ROAD_LENGTHS,
-    priced,
-    quoted,
-    with_parties,
-)
+from hopfare.plans.cache_sql import MERGE_TARIFF_CHANGES, MERGE_USER_CHANGES, REBUILD_GRAPH_FROM_CACHE
+from hopfare.plans.shared_sql import ALL_HOPS, ENTRIES, PARSED, ROAD_LENGTHS, on_arrival, priced, quoted
 
 QUOTE_ORDERS = f"""
 WITH RECURSIVE {quoted("order_requests")}
@@ -31,27 +24,52 @@ FROM quotes q LEFT JOIN road_lengths r ON r.source = site AND r.id = home
 WHERE quote_status = 'ok'
 """
 
+QUOTE_AS_OF_ARRIVAL = f"""
+WITH RECURSIVE {ENTRIES}, {ALL_HOPS},
+{priced(on_arrival("order_requests"))}
+SELECT seq, id, quote_status, hops, price FROM quotes
+"""
 
-def _in_force(column: str, writes: str, entity: str, field: str) -> str:
-    return f"""coalesce((
-        SELECT arg_max(w.value, w.seq) FROM {writes} w
-        WHERE w.cache_key = '{entity}:' || o.id_{entity} AND w.field = '{field}'
-          AND w.value IS NOT NULL AND w.written_at <= o.received_at), {column})"""
 
+def _with_changes(entity: str, **kinds: str) -> str:
+    values = [f"coalesce(text['{name}']::{kind}, {name}) AS {name}" for name, kind in kinds.items()]
+    return f"""(
+    SELECT id, {", ".join(values)}
+    FROM {entity}s FULL JOIN (
+        SELECT id, map(list(field), list(new_value)) AS text
+        FROM tariff_changes WHERE entity = '{entity}' GROUP BY id) USING (id)
+)"""
 
-QUOTE_AS_OF_ARRIVAL = f"""
-WITH RECURSIVE {ENTRIES}, {ALL_HOPS},
-arrivals AS (
-    SELECT * REPLACE (
-        {_in_force("unit_price", "rate_writes", "product", "price")} AS unit_price,
-        {_in_force("weight", "rate_writes", "product", "weight")}::DECIMAL(6, 1) AS weight,
-        {_in_force("weight_fee", "rate_writes", "store", "weight_fee")}::DECIMAL(4, 1) AS weight_fee,
-        {_in_force("site", "last_entries", "store", "neighborhood_id")} AS site,
-        {_in_force("home", "last_entries", "user", "neighborhood_id")} AS home)
-    FROM {with_parties("order_requests")} o
+
+REFRESH_AND_REQUOTE = f"""
+WITH {ENTRIES},
+open_orders AS (
+    SELECT * FROM order_requests
+    WHERE id NOT IN (SELECT id FROM order_decisions WHERE state IN ('Aprovado', 'Reprovado'))
+    QUALIFY seq = min(seq) OVER (PARTITION BY id)
 ),
-{priced("arrivals")}
-SELECT seq, id, quote_status, hops, price FROM quotes
+tariff_changes AS ({MERGE_TARIFF_CHANGES}),
+new_users AS ({MERGE_USER_CHANGES}),
+new_stores AS {_with_changes("store", neighborhood_id="VARCHAR", weight_fee="DECIMAL(4, 1)")},
+new_products AS {_with_changes("product", price="DECIMAL(12, 2)", weight="DECIMAL(6, 1)")},
+new_edges AS ({REBUILD_GRAPH_FROM_CACHE}),
+new_vertices AS (
+    SELECT id FROM neighborhoods
+    UNION SELECT parts[2] FROM winners
+    WHERE regexp_full_match(cache_key, 'neighborhood:[^:]+') AND field = 'name'
+),
+old_quotes AS (WITH RECURSIVE {quoted("open_orders")} FROM quotes),
+new_quotes AS (
+    WITH RECURSIVE app_users AS (FROM new_users), stores AS (FROM new_stores),
+    products AS (FROM new_products), neighborhoods AS (FROM new_vertices),
+    neighbors AS (SELECT src AS neighborhood1_id, dst AS neighborhood2_id, distance FROM new_edges),
+    {quoted("open_orders")}
+    FROM quotes
+)
+SELECT id, o.quote_status AS old_status, o.hops AS old_hops, o.price AS old_price,
+       n.quote_status AS new_status, n.hops AS new_hops, n.price AS new_price,
+       n.price - o.price AS difference
+FROM old_quotes o JOIN new_quotes n USING (id)
 """
 
 CHEAPEST_STORE_OFFER = f"""

@@ -159,6 +159,27 @@ rate_writes AS (
         WHEN 'weight_fee' THEN '0*[0-9]{1,3}([.][0-9]0*)?' END)
 )"""
 
+
+def _in_force(column: str, writes: str, entity: str, field: str) -> str:
+    return f"""coalesce((
+        SELECT arg_max(w.value, w.seq) FROM {writes} w
+        WHERE w.cache_key = '{entity}:' || o.id_{entity} AND w.field = '{field}'
+          AND w.value IS NOT NULL AND w.written_at <= o.received_at), {column})"""
+
+
+def on_arrival(orders: str) -> str:
+    """Like :func:`with_parties`, with the values in force at ``received_at``. Needs ``ENTRIES``."""
+    return f"""(
+    SELECT * REPLACE (
+        {_in_force("unit_price", "rate_writes", "product", "price")} AS unit_price,
+        {_in_force("weight", "rate_writes", "product", "weight")}::DECIMAL(6, 1) AS weight,
+        {_in_force("weight_fee", "rate_writes", "store", "weight_fee")}::DECIMAL(4, 1) AS weight_fee,
+        {_in_force("site", "last_entries", "store", "neighborhood_id")} AS site,
+        {_in_force("home", "last_entries", "user", "neighborhood_id")} AS home)
+    FROM {with_parties(orders)} o
+)"""
+
+
 _INTEGER = "-?(0|[1-9][0-9]*)"
 
 
