@@ -107,7 +107,7 @@ def encode_order() -> Column:
     return F.when(price.isNull(), with_price(F.lit(""))).otherwise(with_price(price))
 
 
-def amend_message(body: Column, price: Column, state: str) -> Column:
+def amend_message(body: Column, price: Column, state: Column | str) -> Column:
     """A well-formed body on one line, with a new price and state and all other text as it came.
 
     The old top-level members are cut out and the new ones go last. The body is read from comma to comma
@@ -131,5 +131,5 @@ def amend_message(body: Column, price: Column, state: str) -> Column:
     members = F.regexp_replace(F.substr(one_line, F.lit(2)), r"\}\z", ",")
     parts = F.regexp_extract_all(members, F.lit(_UP_TO_COMMA), 0)
     others = F.aggregate(parts, progress(F.lit(0), F.lit(False), F.lit("")), copy)["kept"]
-    ending = F.lit(f' "state": "{state}", "price": ')
+    ending = F.format_string(' "state": "%s", "price": ', F.lit(state))
     return F.concat(F.lit("{"), others, ending, price.cast("string"), F.lit("}"))

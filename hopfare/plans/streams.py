@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopfare.plans.inputs import live_marketplace
+from hopfare.plans.inputs import hop_table, live_marketplace
 from hopfare.sources.stored import Output
 from hopfare.sources.tables import Tables
 from hopfare.streaming.aggregates import (
@@ -25,8 +25,10 @@ from hopfare.streaming.aggregates import (
     start_store_demand,
 )
 from hopfare.streaming.cache import start_cache_upsert
+from hopfare.streaming.client import sent_messages, start_deciding, start_requesting
 from hopfare.streaming.dashboard import operations_log, start_dashboard
 from hopfare.streaming.inputs import ARRIVAL_TIMES, follow, follow_lines, replay
+from hopfare.streaming.live_quoting import start_live_quoting
 from hopfare.streaming.matching import start_decision_matching, start_timeout_watch
 from hopfare.streaming.runner import StreamJob
 from hopfare.streaming.settlement import start_settlement, start_stock_alerts
@@ -117,6 +119,46 @@ def stream_order_worker(
     return outcomes.select("seq", "task", "id", "outcome", "state", "price", "stock_after")
 
 
+def stream_live_quoting(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    inbox: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Merge the cache log into stored customers, stores and products, and quote the queue from them.
+
+    Each request gets the prices, fees and addresses that were in force when it arrived. The roads are
+    fixed, and a neighborhood is searched from when a quote first needs a store in it.
+    """
+    feed = _Feed(spark, source, output, inbox, interval)
+    opening = {name: feed.tables[name] for name in ("app_users", "stores", "products")}
+    start = partial(start_live_quoting, opening=opening, hops=hop_table(feed.tables))
+    quotes = feed.run(start, "queue_messages", "cache_writes")
+    return quotes.select("seq", "id", "quote_status", "hops", "price")
+
+
+def stream_order_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Run client and worker together over lines of JSON: request, reply, decision and settlement.
+
+    The two take turns, batch by batch. All requests go first, because ``seq`` needn't follow time and
+    so any of them may be the one that a decision answers. Returns the outcome of every message sent;
+    the price of a decision is that of the reply which it sends back.
+    """
+    tables, folder = Tables(spark, source), Output(spark, output)
+    market = live_marketplace(tables)
+    # Opened in this order, growing logs show no decision without the requests that came before it.
+    logs = {name: tables[name] for name in ("order_decisions", "order_requests")}
+    clients = {"order_requests": start_requesting, "order_decisions": start_deciding}
+    for name, start_client in clients.items():
+        copy = folder.path(f"_replay/{name}")
+        for [arrived] in replay({name: logs[name]}, {name: F.col("seq")}, tables.size(name), copy):
+            start_client(arrived, folder).awaitTermination()
+            outcomes = start_worker(sent_messages(folder), market, tables["stock"], folder).finish()
+    price = F.coalesce("price", "claimed_price").alias("price")
+    return outcomes.select("task", "seq", "id", "outcome", "state", price, "stock_after")
+
+
 def stream_settlement(
     spark: SparkSession,
     source: str,

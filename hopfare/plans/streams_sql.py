@@ -3,10 +3,13 @@
 from hopfare.plans.quoting_sql import QUOTE_ORDERS
 from hopfare.plans.settlement_sql import SETTLE_ORDERS
 from hopfare.plans.shared_sql import (
+    ALL_HOPS,
     ENTRIES,
     PARSED,
     SETTLED_DECISIONS,
     millis_between,
+    on_arrival,
+    priced,
     quoted,
     settled,
     utc_day,
@@ -41,6 +44,42 @@ SELECT seq, task, id, 'unknown_task', NULL, NULL, NULL
 FROM parsed WHERE task IS NULL OR task NOT IN ('quote', 'settle')
 """
 
+
+def _known(party: str, *inputs: str) -> str:
+    """An unlisted id counts as known once one of its inputs is in force."""
+    in_force = " OR ".join(f"{name} IS NOT NULL" for name in inputs)
+    signed_up = f"regexp_full_match(id_{party}, '[^:]+') AND ({in_force})"
+    return f"if({signed_up}, id_{party}, known_{party}) AS known_{party}"
+
+
+STREAM_LIVE_QUOTING = f"""
+WITH RECURSIVE {PARSED}, {ENTRIES}, {ALL_HOPS},
+arrivals AS (
+    SELECT * REPLACE (
+        {_known("user", "home")},
+        {_known("store", "site", "weight_fee")},
+        {_known("product", "unit_price", "weight")})
+    FROM {on_arrival("(FROM parsed WHERE task = 'quote')")}
+),
+{priced("arrivals")}
+SELECT seq, id, if(malformed, 'malformed', quote_status) AS quote_status, hops, price FROM quotes
+"""
+
+STREAM_ORDER_ROUND_TRIP = f"""
+WITH RECURSIVE {quoted("order_requests")},
+sent AS (
+    SELECT d.seq, d.id, d.state, q.id_product, q.id_store, q.quantity, q.price
+    FROM order_decisions d JOIN quotes q ON q.id = d.id AND q.received_at <= d.decided_at
+    WHERE d.state IN ('Aprovado', 'Reprovado') AND q.quote_status = 'ok'
+    QUALIFY q.seq = max(q.seq) OVER (PARTITION BY d.seq)
+),
+{settled("sent")}
+SELECT 'quote' AS task, seq, id, quote_status AS outcome,
+       if(quote_status = 'ok', 'Pendente', 'Criado') AS state, price, NULL::BIGINT AS stock_after
+FROM quotes
+UNION ALL SELECT 'settle', seq, id, outcome, final_state, price, stock_after FROM settled
+"""
+
 STREAM_SETTLEMENT = f"SELECT seq, id, outcome, state, stock_after FROM ({SETTLE_ORDERS})"
 
 STREAM_LOW_STOCK_ALERTS = f"""

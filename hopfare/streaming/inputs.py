@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from hopfare.runtime import concurrently, materialize, union_all
 from hopfare.schemas import SCHEMAS
-from hopfare.sources.commits import CommitFolder
+from hopfare.sources.commits import DELTA, CommitFolder
 from hopfare.sources.folders import Folder
 
 # The column that tells when each log's rows arrived.
@@ -49,6 +49,17 @@ def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def follow_latest_commit(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the last append to a stored table of text, but none that a stopped job left behind.
+
+    Run the reading job on such a stream after every append, always with the same checkpoint.
+    """
+    appends = [commit.path for commit in CommitFolder(spark, folder).commits if commit.kind == DELTA]
+    name = appends[-1].rpartition("/")[2] if appends else "none"
+    # As a pattern, the path may match nothing, and a resumed batch may lie in another commit.
+    return _reader(spark).text(f"{folder}/{{{name}}}")
+
+
 def with_seq(batch: DataFrame, version: int) -> DataFrame:
     """Number the lines of a micro-batch by file time, name and place. Other rows keep their ``seq``."""
     if "seq" in batch.columns:
