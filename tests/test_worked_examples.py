@@ -7,40 +7,15 @@ from decimal import Decimal
 
 import pytest
 
+from tests.examples import TOWN, decision, reply, request, write
 from tests.support import JOBS, assert_rows, at, write_tables
 
-# A street a - b - c and a lone neighborhood z. Tea costs 10 plus 3 per hop at a fee of 1.
-TOWN = {
-    "neighborhoods": [(name, None) for name in "abcz"],
-    "neighbors": [("a", "b", 5), ("c", "b", None)],
-    "app_users": [("ana", None, None, None, "c")],
-    "stores": [("shop", None, None, "a", Decimal(1))],
-    "products": [("tea", None, Decimal(10), Decimal(3))],
-}
-
 
 @pytest.fixture
 def run(spark, tmp_path):
     return lambda job, **tables: JOBS[job](spark, write_tables(tmp_path, **TOWN | tables))
 
 
-def request(seq, seconds=0, order=None, user="ana", store="shop", product="tea", quantity=1) -> tuple:
-    return seq, order or f"o{seq}", None, user, store, product, quantity, at(seconds)
-
-
-def decision(seq, seconds=0, order=None, state="Aprovado", **terms) -> tuple:
-    return *request(seq, seconds, order, **terms)[:-1], state, at(seconds)
-
-
-def reply(order: str, seconds: float) -> tuple:
-    return order, at(seconds), None
-
-
-def write(seq: int, seconds: float, key: str, *entries: tuple, **fields) -> tuple:
-    listed = [{"name": name, "value": value} for name, value in (*entries, *fields.items())]
-    return seq, at(seconds), key, listed
-
-
 def living_in(*homes: str | None) -> list[tuple]:
     return [(f"u{number}", None, None, None, home) for number, home in enumerate(homes)]
 
