@@ -5,8 +5,8 @@ text. The boundary is also the context of a text's first word. A null text is em
 
 Training counts every n-gram of every document. Tasks count a slice of texts first and send one row to
 each shard of the filter (:mod:`hopfare.llm.frequency_filter`), so a frequent n-gram makes no hot key.
-The filter grows with the corpus. It is broadcast while a check of its size allows; beyond that the
-probes travel to its shards instead, and give the same scores.
+The filter grows with the corpus. It is broadcast while a check of its size allows; beyond that each
+slice sends its distinct probes to the shards in the same way, and gets the same scores.
 
 Exact word counts give a unigram baseline beside the model's score. The frequent words are broadcast, and
 the long tail is joined.
@@ -15,6 +15,7 @@ the long tail is joined.
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,7 +46,7 @@ from hopfare.llm.frequency_filter import (
     scramble,
     shard_of,
 )
-from hopfare.runtime import materialize, materialize_with, rows_per_task
+from hopfare.runtime import materialize, materialize_with, rows_per_task, union_all
 
 MAX_BROADCAST_BYTES = 256 << 20
 MAX_BROADCAST_WORDS = 500_000
@@ -141,17 +142,14 @@ def score_documents(
     shared = [_share_frequent_words(model.vocabulary)]
     if fits:
         shared.append(_share_filter(model))
-        ngrams, kind = partial(_probe_in_place, smoothing, shared[1]), "double"
+        ngrams, kind, kept = partial(_probe_in_place, smoothing, shared[1]), "double", []
     else:
-        ngrams, kind = partial(_key_lists, smoothing.order), "array<long>"
+        ngrams, kind, kept = _places_in_slice, "long", [text_or_empty().alias("text")]
     read = partial(_read_texts, frequent=shared[0], ngrams=ngrams)
     fields = f"n_tokens long, known long, log_counts double, rare_words array<string>, ngrams {kind}"
     reading = map_slices(text_or_empty(), lambda: read, fields)
-    readings = documents.select("doc_id", reading.alias("read"))
-    rows, measured = materialize_with(
-        readings.select(F.monotonically_increasing_id().alias("row"), "doc_id", "read.*"),
-        tokens=F.sum("n_tokens"),
-    )
+    readings = documents.select("doc_id", *kept, reading.alias("read")).select("*", "read.*")
+    rows = materialize(readings.drop("read").withColumn("row", F.monotonically_increasing_id()))
     for broadcast in shared:
         broadcast.unpersist()
     gain = F.log10(F.col("count") / ADDED_COUNT + 1)
@@ -164,7 +162,8 @@ def score_documents(
     if fits:
         scored = rows.withColumnRenamed("ngrams", "score")
     else:
-        scored = rows.join(_probe_by_shuffle(rows, model, measured["tokens"] or 0), "row")
+        texts = rows.selectExpr("row - ngrams AS slice", "row", "text")
+        scored = rows.join(_probe_by_shuffle(texts, model), "row")
     log_total = F.col("n_tokens") * math.log10(smoothing.unigram_total)
     return scored.join(rare, "row", "left").select(
         "doc_id",
@@ -215,14 +214,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.codes)})
 
 
+def _ngrams_by_shard(tokens: _Tokens, order: int, shards: int) -> pa.RecordBatch:
+    """The distinct n-grams as one row per ``shard``, with their ``tags`` and ``counts``."""
+    meaningful = _depths(tokens.bounds) >= np.arange(-1, order - 1)[:, None]
+    keys, counts = np.unique(tokens.keys(order)[meaningful], return_counts=True)
+    shard = shard_of(keys, shards)
+    bounds = run_bounds(shard)
+    tags, counts = (as_lists(values.astype(np.int32), bounds) for values in (keys, counts))
+    return pa.record_batch({"shard": shard[bounds[:-1]], "tags": tags, "counts": counts})
+
+
 def _count_ngrams(texts: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
     for tokens in _tokenized(texts):
-        meaningful = _depths(tokens.bounds) >= np.arange(-1, order - 1)[:, None]
-        keys, counts = np.unique(tokens.keys(order)[meaningful], return_counts=True)
-        shard = shard_of(keys, shards)
-        bounds = run_bounds(shard)
-        tags, counts = (as_lists(values.astype(np.int32), bounds) for values in (keys, counts))
-        yield pa.record_batch({"shard": shard[bounds[:-1]], "tags": tags, "counts": counts})
+        yield _ngrams_by_shard(tokens, order, shards)
 
 
 def _merge_counts(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
@@ -276,38 +280,59 @@ def _probe_in_place(smoothing: Smoothing, shared: Broadcast, tokens: _Tokens) ->
     return pa.array(smoothing.log_probabilities(levels.reshape(smoothing.order, -1), tokens.bounds))
 
 
-def _key_lists(order: int, tokens: _Tokens) -> pa.ListArray:
-    return as_lists(tokens.keys(order).T.ravel().view(np.int64), tokens.bounds * order)
-
+def _places_in_slice(tokens: _Tokens) -> pa.Array:
+    return pa.array(np.arange(len(tokens.bounds) - 1))
 
-def _probe_by_shuffle(rows: DataFrame, model: NgramModel, tokens: int) -> DataFrame:
-    """The ``score`` of each ``row`` from the keys in its ``ngrams``, without broadcasting the filter."""
-    smoothing = model.smoothing
 
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        words = np.frombuffer(b"".join(shard["bits"].to_pylist()), np.uint64)
-        alone, keys = FrequencyFilter(words, np.array([0, len(words)])), asked["key"].to_numpy()
-        return pa.table({"key": keys, "level": alone.levels(keys.view(np.uint64))})
+def _probe_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
+    """The ``score`` of each ``row`` of ``text``, without broadcasting the filter.
 
-    def score(levels: pa.ListArray) -> pa.Array:
-        by_order = levels.flatten().to_numpy().reshape(-1, smoothing.order).T
-        bounds = bounds_of(list_lengths(levels) // smoothing.order)
-        return pa.array(smoothing.log_probabilities(by_order, bounds))
-
-    # More text than the model was trained on asks each shard more than one task should answer.
-    copies = tokens // smoothing.tokens + 1
-    probes = rows.select("row", F.posexplode("ngrams").alias("position", "key"))
-    asked = (
-        probes.select("key")
-        .distinct()
-        .withColumn("shard", F.shiftright(F.shiftrightunsigned("key", 32) * model.shards, 32))
-        .withColumn("copy", F.pmod("key", F.lit(copies)).cast("int"))
-    )
-    shards = model.filter_shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    answers = asked.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-    return (
-        probes.join(materialize(answers.applyInArrow(probe, "key long, level byte")), "key")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "level")))["level"].alias("levels"))
-        .select("row", map_slices(F.col("levels"), lambda: score, "double").alias("score"))
+    A ``slice`` of a few megabytes asks about each of its n-grams once, so the most frequent one costs
+    four bytes per slice. The texts then meet their slice's answers, and no row is made for a token.
+    """
+    smoothing, shards = model.smoothing, model.shards
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, part in _runs(batches, "slice"):
+            asked = _ngrams_by_shard(_Tokens.of(part["text"]), smoothing.order, shards)
+            yield asked.drop_columns("counts").append_column("slice", pa.repeat(name, len(asked)))
+
+    def score(part: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, tags = _Tokens.of(part["text"].combine_chunks()), answers["tags"].combine_chunks()
+        keys = tokens.keys(smoothing.order).ravel()
+        wanted = shard_of(keys, shards) << 32 | keys.astype(np.uint32)
+        owners = np.repeat(answers["shard"].to_numpy(), list_lengths(tags))
+        answered = owners << 32 | tags.flatten().to_numpy().view(np.uint32)
+        levels = pc.list_flatten(answers["levels"]).take(pc.index_in(wanted, pa.array(answered)))
+        by_order = levels.fill_null(0).to_numpy().reshape(smoothing.order, -1)
+        scores = smoothing.log_probabilities(by_order, tokens.bounds)
+        return pa.table({"row": part["row"], "score": scores})
+
+    questions = texts.drop("row").mapInArrow(ask, "shard long, tags array<int>, slice long")
+    answers = (
+        union_all([model.filter_shards, questions])
+        .repartition("shard")
+        .sortWithinPartitions("shard", "slice")
+        .mapInArrow(_answer, "slice long, shard long, tags array<int>, levels array<byte>")
     )
+    met = texts.groupBy("slice").cogroup(answers.groupBy("slice"))
+    return met.applyInArrow(score, "row long, score double")
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one shard at a time. Its ``bits``, if it has any, come ahead of the questions to it."""
+    held = None
+    for shard, part in _runs(batches, "shard"):
+        if shard != held:
+            held, words = shard, np.frombuffer(part["bits"][0].as_py() or b"", np.uint64)
+        asked = part.select(["slice", "shard", "tags"]).drop_null()
+        tags = asked["tags"].flatten().to_numpy().view(np.uint32).astype(np.uint64)
+        levels = FrequencyFilter(words, np.array([0, len(words)])).levels(tags)
+        yield asked.append_column("levels", as_lists(levels, bounds_of(list_lengths(asked["tags"]))))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each stretch of a batch that has one value of ``key``, with that value."""
+    for batch in filter(len, batches):
+        for start, stop in pairwise(run_bounds(batch[key].to_numpy())):
+            yield batch[key][start].as_py(), batch[start:stop]

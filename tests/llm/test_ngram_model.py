@@ -72,6 +72,15 @@ def test_scores_match_brute_force_wherever_the_filter_is_probed(
         assert row.score == pytest.approx(score, rel=1e-3)
 
 
+def test_scores_do_not_depend_on_where_slices_and_batches_end(spark, monkeypatch, configure):
+    monkeypatch.setattr(ngram_model, "_SHARD_KEYS", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    model = train_ngram_model(documents(spark, [(n, prose(0)) for n in range(3)]), order=3)
+    assert model.filter_shards.count() < model.shards
+    texts = documents(spark, [(None, None), *[(n, prose(n % 4)) for n in range(40)]])
+    assert_rows(score_documents(texts, model, max_broadcast_bytes=0), score_documents(texts, model))
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_baseline(spark):
     model = train_ngram_model(documents(spark, [(n, prose(n % 5)) for n in range(200)]))
     shuffled = " ".join(random.Random(0).sample(prose(0).split(), 60))
