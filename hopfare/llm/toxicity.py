@@ -136,11 +136,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[dict[str, int],
     surprise = _surprise(totals["bad"] / (totals["bad"] + totals["good"] + 1))
     promising = counts.where((F.col("bad") > F.col("good")) & (F.length("word") <= LONGEST_TERM))
     best = promising.select("word", surprise).orderBy(F.desc("surprise"), "word").take(max_terms)
-    candidates = {
-        word: min(len(word) // _LETTERS_PER_EDIT, MAX_EDITS)
-        for word, evidence in best
-        if evidence >= best[0].surprise / 50
-    }
+    candidates = {word: min(len(word) // _LETTERS_PER_EDIT, MAX_EDITS) for word, _ in best}
 
     matches = "array<struct<term: string, edits: long>>"
     near = map_slices(F.col("word"), partial(_matcher, candidates), matches)

@@ -99,6 +99,24 @@ def test_learned_terms_catch_unseen_misspellings_but_not_known_neighbors(spark):
     assert [row.score >= THRESHOLD for row in sorted(scored.collect())] == [True, False, False]
 
 
+def test_a_small_language_keeps_its_terms_beside_a_far_more_common_one(spark):
+    # Language, last word and number of documents: the first insult is 60 times as common as the others.
+    groups = [
+        ("aa", "blorfnik", 1200),
+        ("aa", "", 3000),
+        ("bb", "zunkhead", 20),
+        ("bb", "grawlix", 20),
+        ("bb", "", 400),
+    ]
+    kinds = [(language, insult) for language, insult, size in groups for _ in range(size)]
+    rows = [(n, f"{prose(n, 20, language)} {insult}") for n, (language, insult) in enumerate(kinds)]
+    marks = [(n, int(bool(insult))) for n, (_, insult) in enumerate(kinds)]
+    model = train_toxicity(documents(spark, rows), labels(spark, marks).where("doc_id % 4 > 0"))
+    held_out = score_toxicity(documents(spark, rows[::4]), model)
+    flagged = held_out.where(F.col("score") >= THRESHOLD).select("doc_id")
+    assert_rows(flagged, [(n,) for n, toxic in marks[::4] if toxic])
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_without_labels_every_text_gets_the_same_low_score(spark, rows):
     model = train_toxicity(documents(spark, rows), labels(spark, []))
