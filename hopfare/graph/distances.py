@@ -105,12 +105,14 @@ def shortened_hops(
 
     ``hops`` is the table for the network ``before``. Only areas with a new road are searched again.
     """
-    opened = after.roads.join(before.roads, ["src", "dst"], "left_anti").select("area").distinct()
+    # A stored distance takes about a byte, so going by file size Spark would broadcast millions.
+    old_roads, old_hops = before.roads.hint("merge"), hops.hint("merge")
+    opened = after.roads.join(old_roads, ["src", "dst"], "left_anti").select("area").distinct()
     affected = after.locate(landmarks, "neighborhood_id").join(opened, "area", "left_semi")
     return (
         landmark_distances(after, affected)
         .withColumnRenamed("hops", "new_hops")
-        .join(hops.withColumnRenamed("hops", "old_hops"), ["id", "landmark"], "left")
+        .join(old_hops.withColumnRenamed("hops", "old_hops"), ["id", "landmark"], "left")
         .where("old_hops IS NULL OR new_hops < old_hops")
         .select("id", "landmark", "old_hops", "new_hops")
     )

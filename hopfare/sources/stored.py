@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopfare.operators.skew import first_per_key
+from hopfare.operators.skew import can_broadcast, first_per_key
 from hopfare.runtime import materialize_counted, scratch_path
 from hopfare.sources.commits import DELTA, FULL, Commit, CommitFolder
 from hopfare.sources.folders import Folder
@@ -124,7 +124,7 @@ class StoredTable:
         """Upsert only the rows that differ from the stored ones; write nothing if none does."""
         stored = self.read().toDF(*[f"stored_{name}" for name in self.schema.names])
         same = F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in self.schema.names))
-        changed, count = materialize_counted(rows.join(stored, same, "left_anti"))
+        changed, count = materialize_counted(rows.join(stored.hint("merge"), same, "left_anti"))
         return self.upsert(changed) if count else self
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -204,12 +204,16 @@ class StoredTable:
         Folder(self._spark, path).write_text(_DESCRIPTION, json.dumps(description))
 
     def _latest_rows(self, commits: Sequence[Commit]) -> DataFrame:
-        """Keep the latest row of each key, without sorting the oldest and largest commit."""
+        """Keep the latest row of each key. A few newer rows don't cost a sort of the oldest commit.
+
+        The newer rows are counted, because small files can hold far more than a broadcast should.
+        """
         keys = list(self.layout.keys)
         if not keys or len(commits) < 2:
             return self._scan(commits).select(*self.schema.names)
         newer = self._scan(commits[1:])
-        untouched = self._scan(commits[:1]).join(newer, keys, "left_anti")
+        replaced = newer if can_broadcast(self._spark, newer.count()) else newer.hint("merge")
+        untouched = self._scan(commits[:1]).join(replaced, keys, "left_anti")
         if len(commits) > 2:
             newer = first_per_key(newer, keys, [F.desc("commit")])
         return newer.unionByName(untouched).select(*self.schema.names)

@@ -2,6 +2,8 @@
 
 import pytest
 
+from hopfare.graph.distances import landmark_distances, shortened_hops
+from hopfare.graph.network import RoadNetwork
 from hopfare.operators.cache import stock_counts
 from hopfare.operators.enrich import join_store
 from hopfare.operators.lifecycle import first_requests
@@ -9,9 +11,13 @@ from hopfare.operators.messages import parse_messages, screen_messages
 from hopfare.operators.quoting import price_orders
 from hopfare.plans import master_data, settlement
 from hopfare.plans.inputs import marketplace
-from hopfare.runtime import materialize
+from hopfare.runtime import materialize, materialize_counted
+from hopfare.schemas import SCHEMAS
+from hopfare.sources import stored
 from hopfare.sources.tables import Tables
 from hopfare.streaming.matching import match_decisions
+from tests.examples import TOWN
+from tests.support import assert_rows, write_tables
 
 
 @pytest.fixture
@@ -73,3 +79,32 @@ def test_the_decisions_of_one_order_in_one_time_slot_are_split(spark, small_part
     matched = match_decisions(quotes, events)
     matched.collect()
     assert "skew=true" in plan_of(matched)
+
+
+def test_stored_distances_are_not_broadcast_however_small_their_files(spark, tmp_path, plan_of):
+    town = Tables(spark, write_tables(tmp_path, **TOWN))
+    shortcut = spark.createDataFrame([("a", "c", 1)], SCHEMAS["neighbors"])
+    before = RoadNetwork(town["neighborhoods"], town["neighbors"])
+    after = RoadNetwork(town["neighborhoods"], town["neighbors"].union(shortcut))
+    hops = stored.Output(spark).publish("hops", landmark_distances(before, town["stores"]))
+    changes = shortened_hops(hops, before, after, town["stores"])
+    assert_rows(changes, [("c", "a", 2, 1)])
+    plan = plan_of(changes)
+    assert "SortMergeJoin LeftOuter" in plan and "BroadcastHashJoin LeftOuter" not in plan
+
+
+def test_many_stored_rows_are_merged_and_read_without_broadcast(spark, monkeypatch, task_size, plan_of):
+    task_size(100)
+    plans = []
+
+    def record_plan(rows):
+        plans.append(plan_of(rows))
+        return materialize_counted(rows)
+
+    monkeypatch.setattr(stored, "materialize_counted", record_plan)
+    table = stored.Output(spark).table("hops", "id bigint, hops int", keys=["id"])
+    table.create(spark.range(400).selectExpr("id", "2 AS hops"))
+    merged = table.merge(spark.range(200).selectExpr("id", "1 AS hops")).read()
+    assert_rows(merged, [(n, 1 if n < 200 else 2) for n in range(400)])
+    [merging] = plans
+    assert "Broadcast" not in merging + plan_of(merged)
