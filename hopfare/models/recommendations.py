@@ -5,61 +5,103 @@ by how much of the customer's custom each store gets, times the product's share
 term for overall popularity orders the products that nobody has asked any of the customer's stores for.
 
 The best products under that score are found exactly, without scoring the catalog for every customer.
+The pairs of a customer and a product to score are counted first, and get as many tasks as they fill. A
+store's products travel to its customers as lists, which are unfolded only in the task that ranks them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopfare.operators.skew import top_per_key
+from hopfare.operators.skew import tasks_for, top_per_key
 from hopfare.operators.timeline import Timeline, running_sum
-from hopfare.runtime import concurrently, materialize, union_all
+from hopfare.runtime import concurrently, materialize, materialize_with, union_all
 
 # The score of the most popular product overall; the n-th gets an n-th of it.
 POPULARITY_SCORE = 0.02
 
+PRODUCTS_PER_SHELF = 256
+
 
 def recommend(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Each customer's ``count`` best new products, by ``place``; fewer only if fewer are left.
 
     ``history`` has each ``id_user, id_store, id_product`` that was asked for, once.
     """
-    seen = history.select("id_user", "id_product").distinct()
-    shares, chart = concurrently(
-        history.sparkSession,
-        lambda: materialize(_demand_shares(history)),
+    spark, seen = history.sparkSession, history.select("id_user", "id_product").distinct()
+    custom, demand, chart = concurrently(
+        spark,
+        lambda: materialize(history.groupBy("id_user", "id_store").count()),
+        lambda: materialize(history.groupBy("id_store", "id_product").count()),
         lambda: materialize(popularity_chart(seen, products)),
     )
-    from_stores = (
-        history.groupBy("id_user", "id_store")
-        .count()
-        .join(shares, "id_store")
-        .selectExpr("id_user", "id_product", "sqrt(count) * share AS score")
-    )
+    pairs = F.expr(f"sum(customers * (products + {count}) + 2 * total)")
+    stores, measured = materialize_with(_store_sizes(custom, demand), tasks=tasks_for(spark, pairs))
+    tasks = max(measured["tasks"] or 0, spark.sparkContext.defaultParallelism)
+    from_stores = _hand_out(_demand_shares(demand, stores, chart), custom, stores, tasks)
     # The chart's first seen + count products hold count new ones, which no other can beat on fame alone.
     from_chart = (
         seen.groupBy("id_user")
         .count()
         .selectExpr("id_user", f"explode(sequence(1, count + {count})) AS rank")
         .join(chart, "rank")
-        .selectExpr("id_user", "id_product", "0D AS score")
+        .selectExpr("id_user", "0D AS weight", "array(struct(id_product, rank, 0D AS share)) AS shelf")
+    )
+    known = seen.selectExpr(
+        "id_user", "true AS seen", "array(struct(id_product, 0L AS rank, 0D AS share)) AS shelf"
     )
     scores = (
-        union_all([from_stores, from_chart, seen.withColumn("seen", F.lit(True))])
+        union_all([from_stores, from_chart, known])
+        .repartition(tasks, "id_user")
+        .selectExpr("id_user", "weight", "seen", "inline(shelf)")
         .groupBy("id_user", "id_product")
-        # Fixed-point sums don't depend on the order of their terms, so reruns rank ties alike.
-        .agg(F.expr("sum(bigint(score * 1e9)) / 1e9 AS score"), F.bool_or("seen").alias("seen"))
+        .agg(
+            # Fixed-point sums don't depend on the order of their terms, so reruns rank ties alike.
+            F.expr("sum(bigint(weight * share * 1e9)) / 1e9 AS score"),
+            F.max("rank").alias("rank"),
+            F.bool_or("seen").alias("seen"),
+        )
         .where("seen IS NULL")
-        .join(chart, "id_product")
         .selectExpr("id_user", "id_product", f"score + {POPULARITY_SCORE}D / rank AS score")
     )
     best = top_per_key(scores, ["id_user"], [F.desc("score"), "id_product"], count)
     return best.select("id_user", "place", "id_product")
 
 
-def _demand_shares(history: DataFrame) -> DataFrame:
-    demand = history.dropna(subset="id_store").groupBy("id_store", "id_product").count()
-    totals = materialize(history.groupBy("id_store").agg(F.count("*").alias("total")))
-    return demand.join(totals, "id_store").selectExpr("id_store", "id_product", "count / total AS share")
+def _store_sizes(custom: DataFrame, demand: DataFrame) -> DataFrame:
+    """Each store's ``customers``, ``products`` and ``total`` demand, and the ``tasks`` it needs."""
+    sizes = ["count(customer) AS customers", "count(count) AS products", "sum(count) AS total"]
+    return (
+        union_all([custom.selectExpr("id_store", "true AS customer"), demand])
+        .groupBy("id_store")
+        .agg(*map(F.expr, sizes))
+        .withColumn("tasks", tasks_for(custom.sparkSession, F.col("customers") * F.col("products")))
+    )
+
+
+def _demand_shares(demand: DataFrame, stores: DataFrame, chart: DataFrame) -> DataFrame:
+    """Each store's products with their ``rank`` and ``share``, a ``shelf`` of bounded length per row."""
+    number = F.expr(f"pmod(xxhash64(id_product), ceil(products / {PRODUCTS_PER_SHELF})) AS number")
+    return (
+        demand.join(stores, "id_store")
+        .join(chart, "id_product")
+        .groupBy("id_store", "tasks", number)
+        .agg(F.expr("collect_list(struct(id_product, rank, count / total AS share)) AS shelf"))
+    )
+
+
+def _hand_out(shelves: DataFrame, custom: DataFrame, stores: DataFrame, tasks: int) -> DataFrame:
+    """Give each customer the shelves of their stores, and the ``weight`` of their custom there.
+
+    Adaptive execution sees only the small inputs of this join, so a busy store is split here.
+    """
+    keys = ["id_store", "salt"]
+    dealt = custom.join(stores, "id_store").withColumn("salt", F.pmod(F.xxhash64("id_user"), "tasks"))
+    copied = shelves.withColumn("salt", F.expr("explode(sequence(0L, tasks - 1))"))
+    return (
+        dealt.repartition(tasks, *keys)
+        .join(copied.repartition(tasks, *keys).hint("merge"), keys)
+        .selectExpr("id_user", "sqrt(count) AS weight", "shelf")
+    )
 
 
 def popularity_chart(seen: DataFrame, products: DataFrame) -> DataFrame:

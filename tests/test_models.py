@@ -8,8 +8,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from hopfare.models import recommendations
 from hopfare.models.recommendations import recommend
+from hopfare.operators.skew import top_per_key
 from hopfare.plans import models
 from hopfare.plans.shared_sql import FIRST_DECISIONS, FIRST_REQUESTS, quoted, utc_day
 from hopfare.sources.stored import Output
@@ -208,3 +211,21 @@ def test_a_model_that_has_not_converged_is_refused(spark, sample, monkeypatch, m
     monkeypatch.setattr(f"hopfare.models.{module}.MOST_ITERATIONS", 1)
     with pytest.raises(RuntimeError, match="converge"):
         job(spark, sample)
+
+
+def test_customers_of_a_busy_store_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch, task_size):
+    asked = {(f"u{n}", "busy", f"p{n * k % 60}") for n in range(400) for k in (1, 2)}
+    asked |= {(f"u{n}", f"s{n % 7}" if n % 5 else None, f"p{50 + n % 23}") for n in range(0, 450, 2)}
+    history = spark.createDataFrame(sorted(asked, key=repr), ["id_user", "id_store", "id_product"])
+    products = spark.range(80).selectExpr("concat('p', id) AS id")
+    expected, largest = recommend(history, products, 3).collect(), []
+
+    def measure_tasks(scores, *ranking):
+        largest.extend(scores.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first())
+        return top_per_key(scores, *ranking)
+
+    task_size(1_000)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_SHELF", 16, raising=False)
+    monkeypatch.setattr(recommendations, "top_per_key", measure_tasks)
+    assert_rows(recommend(history, products, 3), expected)
+    assert max(largest) <= 2_000
