@@ -24,6 +24,7 @@ Columns = dict[str, np.ndarray | pa.Array | pa.ChunkedArray]
 
 UNREACHED = np.iinfo(np.int64).max
 CELLS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 250_000
 
 
 class Level(NamedTuple):
@@ -139,6 +140,15 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return ordered[np.diff(ordered, prepend=-1) != 0]
 
 
+def _matches(wanted: np.ndarray, ordered: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions in both arrays of every pair of equal values, a bounded number at a time."""
+    ends = np.searchsorted(ordered, wanted, "right")
+    counts = ends - np.searchsorted(ordered, wanted)
+    cuts = np.searchsorted(np.cumsum(counts), np.arange(PAIRS_AT_ONCE, counts.sum(), PAIRS_AT_ONCE))
+    for piece in np.split(np.arange(len(wanted)), cuts):
+        yield np.repeat(piece, counts[piece]), _ranges(ends[piece], counts[piece])
+
+
 def label_pieces(batches: Iterator[pa.RecordBatch], most_links: int) -> Iterator[pa.RecordBatch]:
     """Take up to ``most_links`` links at a time, and add the smallest id that each reaches in them."""
     held = []
@@ -183,6 +193,60 @@ def surroundings(area: Area, sources: pa.Table) -> Iterator[Columns]:
             yield {"source": rows["source"].take(lane), "id": area.ids.take(vertex), "hops": hops}
 
 
+def best_offers(area: Area, needs: pa.Table) -> Iterator[Columns]:
+    """For each need, the offer with enough ``on_hand`` and the least ``rate * hops``, then store id.
+
+    The offers are sent along with the links. The search for a need ends once it has met all of its
+    ``contenders``, or when even the ``least_rate`` would cost more from farther out.
+    """
+    products = pc.unique(needs["id_product"])
+
+    def first_shelf(rows: pa.Table) -> np.ndarray:
+        """Each product has a shelf in every neighborhood, and they are numbered product by product."""
+        return pc.index_in(rows["id_product"], products).to_numpy().astype(np.int64) * area.size
+
+    def numbers(rows: pa.Table, *names: str) -> list[np.ndarray]:
+        return [rows[name].to_numpy().astype(np.int64) for name in names]
+
+    offers = area.links.filter(area.links["on_hand"].is_valid())
+    offers = offers.filter(pc.is_in(offers["id_product"], products))
+    offers = offers.sort_by([("id_store", "ascending"), ("rate", "ascending")])
+    site, (on_hand, rate) = area.index(offers["src"]), numbers(offers, "on_hand", "rate")
+    is_site, shelves = np.bincount(site, minlength=area.size) > 0, first_shelf(offers) + site
+    shelves, by_shelf = np.sort(shelves), np.argsort(shelves)
+
+    def offers_at(cells: np.ndarray, lane: np.ndarray, shelf: np.ndarray) -> Iterator[tuple]:
+        """Pair needs with the offers of their product in the cells that their search has reached."""
+        found_by, sites = np.divmod(np.sort(cells[is_site[cells % area.size]]), area.size)
+        for visitor, visited in _matches(lane, found_by):
+            for visit, offer in _matches(shelf[visitor] + sites[visited], shelves):
+                yield visitor[visit], by_shelf[offer]
+
+    for starts, rows, origin in area.sweeps(needs):
+        lane, shelf = origin // area.size, first_shelf(rows)
+        quantity, unseen, least_rate = numbers(rows, "quantity", "contenders", "least_rate")
+        cost, best, hops = np.full((3, len(rows)), UNREACHED)
+        waiting, radius = np.arange(len(rows)), np.full(len(starts), UNREACHED)
+        for level in area.levels(starts, radius):
+            for place, offer in offers_at(level.cells, lane[waiting], shelf[waiting]):
+                enough = on_hand[offer] >= quantity[waiting[place]]
+                need, offer = waiting[place[enough]], offer[enough]
+                np.subtract.at(unseen, need, 1)
+                asked = rate[offer] * level.hops
+                best[need[asked < cost[need]]] = UNREACHED
+                np.minimum.at(cost, need, asked)
+                np.minimum.at(best, need, np.where(asked == cost[need], offer, UNREACHED))
+                hops[need[best[need] == offer]] = level.hops
+            floor = least_rate[waiting] * (level.hops + 1)
+            waiting = waiting[(unseen[waiting] > 0) & ((floor <= 0) | (cost[waiting] >= floor))]
+            radius[np.bincount(lane[waiting], minlength=len(starts)) == 0] = 0
+        yield {name: rows[name] for name in rows.column_names} | {
+            "supplier": offers["id_store"].take(best),
+            "rate": rate[best],
+            "supplier_hops": hops,
+        }
+
+
 def hops_by_place(area: Area, sources: pa.Table) -> Iterator[Columns]:
     """Every neighborhood with a list of its hops to the sources."""
     for starts, _, _ in area.sweeps(sources):

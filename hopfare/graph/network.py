@@ -42,6 +42,16 @@ class _Areas(NamedTuple):
     oversized: DataFrame | None
 
 
+class _Lots(NamedTuple):
+    """The number of ``lots`` into which each ``area``'s values are cut by their ``topic`` column."""
+
+    topic: str
+    areas: DataFrame
+    most: int
+    tasks: int
+    crowded: DataFrame | None
+
+
 def _find_areas(neighborhoods: DataFrame, neighbors: DataFrame) -> _Areas:
     """Label each link with its area. A link from every neighborhood to itself keeps the lone ones."""
     limit = rows_per_task(neighborhoods.sparkSession)
@@ -109,6 +119,7 @@ class RoadNetwork:
         by_joins: JoinSearch,
         values: DataFrame | None = None,
         split: bool = True,
+        topic: str | None = None,
     ) -> DataFrame:
         """Answer ``rows``, which each name an ``area`` and a ``source`` neighborhood in it.
 
@@ -118,12 +129,19 @@ class RoadNetwork:
 
         ``values`` holds facts about neighborhoods, by ``area`` and ``id``, that ``in_memory`` needs.
         There is at most one value per neighborhood, and one row per pair of them.
+
+        There may be any number of both if they share a ``topic`` column, and a row needs only the values
+        of its topic. An area's topics are then dealt out in lots that fit a task, and an area where a
+        single topic has too many values for that is left to ``by_joins``.
         """
         oversized = self._areas.result().oversized
+        lots = _count_lots(values, topic) if topic else None
+        if lots and lots.crowded is not None:
+            oversized = lots.crowded if oversized is None else oversized.union(lots.crowded)
         if oversized is None:
-            return self._solve_in_memory(rows, schema, in_memory, values, split)
+            return self._solve_in_memory(rows, schema, in_memory, values, split, lots)
         small = rows.join(oversized, "area", "left_anti")
-        solved = self._solve_in_memory(small, schema, in_memory, values, split)
+        solved = self._solve_in_memory(small, schema, in_memory, values, split, lots)
         edges = symmetric_edges(self.roads.join(oversized, "area", "left_semi"))
         joined = by_joins(
             materialize(edges.select("src", "dst", "length")),
@@ -132,7 +150,13 @@ class RoadNetwork:
         return solved.union(joined.select([F.col(f.name).cast(f.dataType) for f in solved.schema]))
 
     def _solve_in_memory(
-        self, rows: DataFrame, schema: str, kernel: Kernel, values: DataFrame | None, split: bool
+        self,
+        rows: DataFrame,
+        schema: str,
+        kernel: Kernel,
+        values: DataFrame | None,
+        split: bool,
+        lots: _Lots | None,
     ) -> DataFrame:
         """Shuffle rows and links together by area. In a group, the rows are those without a ``src``."""
         areas = self._areas.result()
@@ -144,9 +168,14 @@ class RoadNetwork:
         cores = self._spark.sparkContext.defaultParallelism
         partitions = max(cores, areas.link_count // LINKS_PER_PARTITION)
         large = max(areas.link_count, areas.most_places**2) > rows_per_task(self._spark)
-        if split and large:
-            shares, extra_shares = _count_shares(rows)
-            rows, *context = _deal_out(rows, context, shares)
+        if lots:
+            partitions = max(partitions, lots.tasks)
+            if lots.most > 1:
+                rows, *context = _cut_into_lots(rows, *context, lots)
+                groups.append("lot")
+        if split and (large or lots):
+            shares, extra_shares = _count_shares(rows, groups)
+            rows, *context = _deal_out(rows, context, shares, groups)
             groups.append("share")
             partitions += extra_shares
         result = to_arrow_schema(StructType.fromDDL(schema))
@@ -163,7 +192,32 @@ class RoadNetwork:
         return work.groupBy(*groups).applyInArrow(answer, schema)
 
 
-def _count_shares(rows: DataFrame) -> tuple[DataFrame, int]:
+def _count_lots(values: DataFrame, topic: str) -> _Lots:
+    spark = values.sparkSession
+    measures = ["sum(count) AS size", f"max(count) > {rows_per_task(spark)} AS crowded"]
+    sizes = values.groupBy("area", topic).count().groupBy("area").agg(*map(F.expr, measures))
+    sizes, measured = materialize_with(
+        sizes.withColumn("lots", tasks_for(spark, F.col("size"))),
+        most=F.max("lots"),
+        tasks=tasks_for(spark, F.sum("size")),
+        crowded=F.count_if("crowded"),
+    )
+    crowded = sizes.where("crowded").select("area") if measured["crowded"] else None
+    most, tasks = measured["most"] or 0, measured["tasks"] or 0
+    return _Lots(topic, sizes.select("area", "lots"), most, tasks, crowded)
+
+
+def _cut_into_lots(rows: DataFrame, links: DataFrame, values: DataFrame, lots: _Lots) -> list[DataFrame]:
+    """Put rows and values into the ``lot`` of their topic, and give every lot a copy of the links."""
+
+    def with_lot(side: DataFrame, lot: Column) -> DataFrame:
+        return side.join(lots.areas, "area").withColumn("lot", lot).drop("lots")
+
+    own, every = F.pmod(F.hash(lots.topic), "lots"), F.expr("explode(sequence(0, lots - 1))")
+    return [with_lot(rows, own), with_lot(links, every), with_lot(values, own)]
+
+
+def _count_shares(rows: DataFrame, groups: list[str]) -> tuple[DataFrame, int]:
     """The ``shares`` that each area's rows need, and how many more there are than areas.
 
     ``splits`` is the number of shares that the rows of the area's busiest source need.
@@ -173,12 +227,14 @@ def _count_shares(rows: DataFrame) -> tuple[DataFrame, int]:
     for_sources = F.least(F.ceil(F.count("*") / SOURCES_PER_TASK), F.lit(enough))
     needed = F.greatest(for_sources, tasks_for(spark, F.sum("count"))).cast("int").alias("shares")
     splits = tasks_for(spark, F.max("count")).alias("splits")
-    shares = rows.groupBy("area", "source").count().groupBy("area").agg(needed, splits)
+    shares = rows.groupBy(*groups, "source").count().groupBy(*groups).agg(needed, splits)
     shares, measured = materialize_with(shares, extra=F.expr("sum(shares - 1)"))
     return shares, measured["extra"] or 0
 
 
-def _deal_out(rows: DataFrame, context: list[DataFrame], shares: DataFrame) -> list[DataFrame]:
+def _deal_out(
+    rows: DataFrame, context: list[DataFrame], shares: DataFrame, groups: list[str]
+) -> list[DataFrame]:
     """Cut each area's rows into its shares, and give every share a copy of the context.
 
     The rows of a source stay in as few shares as can hold them, since each share searches from it anew.
@@ -186,7 +242,7 @@ def _deal_out(rows: DataFrame, context: list[DataFrame], shares: DataFrame) -> l
     """
 
     def with_share(side: DataFrame, share: Column) -> DataFrame:
-        return side.join(shares, "area").withColumn("share", share).drop("shares", "splits")
+        return side.join(shares, groups).withColumn("share", share).drop("shares", "splits")
 
     own = F.pmod(F.hash("source").cast("long") + F.pmod(F.hash(*rows.columns), "splits"), "shares")
     copies = [with_share(side, F.expr("explode(sequence(0L, shares - 1))")) for side in context]

@@ -1,8 +1,11 @@
 """Find, for each need, the reachable stores that can meet it and the best one among them.
 
 No need is paired with every offer. Offers are counted in one sort by quantity. The best is sought only
-among those that no other offer in their neighborhood beats, within a radius that doubles until all of
+among those that no other offer in their neighborhood beats, within a radius that grows until all of
 these have been seen or none farther out could be cheaper.
+
+Needs and offers meet in the tasks that search their area, so their pairs aren't shuffled. Only an area
+too large for that is searched with joins, its radius doubling from pass to pass.
 """
 
 from itertools import count
@@ -10,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopfare.graph import kernels
 from hopfare.graph.distances import hops_within
 from hopfare.graph.network import RoadNetwork
 from hopfare.operators.timeline import Timeline, as_of, running_min, running_sum
@@ -17,6 +21,7 @@ from hopfare.runtime import concurrently, materialize, materialize_with, union_a
 
 NEED = ["source", "id_product", "quantity"]
 
+_OFFER = ["id", "id_product", "id_store", "on_hand", "rate"]
 _FIRST_RADIUS = 4
 
 
@@ -34,9 +39,20 @@ def best_suppliers(network: RoadNetwork, needs: DataFrame, offers: DataFrame) ->
         lambda: materialize(network.locate(distinct_needs, "source")),
         lambda: materialize(_mark_contenders(materialize(network.locate(in_stock, "id")))),
     )
-    contenders = offers.where("contends").select("id", "id_product", "id_store", "on_hand", "rate")
-    sites = contenders.select("id").distinct()
-    waiting, matched = materialize(_count_offers(needs, offers)), []
+    contenders = offers.where("contends").select("area", *_OFFER)
+    counted = materialize(_count_offers(needs, offers))
+    chosen = offers.selectExpr("id_store AS supplier", "rate", "0 AS supplier_hops")
+    schema = ", ".join(map(" ".join, counted.select(*NEED, "offers").dtypes + chosen.dtypes))
+
+    def by_joins(_: DataFrame, waiting: DataFrame) -> DataFrame:
+        return _search_by_joins(network, network.locate(waiting, "source"), contenders.drop("area"))
+
+    best = network.solve(counted, schema, kernels.best_offers, by_joins, contenders, topic="id_product")
+    return materialize(best)
+
+
+def _search_by_joins(network: RoadNetwork, waiting: DataFrame, contenders: DataFrame) -> DataFrame:
+    sites, matched = contenders.select("id").distinct(), []
     cheapest = F.expr("min(struct(bigint(rate) * hops AS cost, id_store, rate, hops)) AS best")
     for radius in (_FIRST_RADIUS << doublings for doublings in count()):
         nearby = hops_within(network, waiting, radius).join(sites, "id", "left_semi")

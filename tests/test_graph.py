@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 
+from hopfare.graph import kernels, suppliers
 from hopfare.graph.coverage import closest_stores
 from hopfare.graph.distances import ROAD_LENGTH, landmark_distances, trip_distances
 from hopfare.graph.network import RoadNetwork
@@ -207,3 +208,42 @@ def test_zones_and_reach_are_the_same_at_any_task_size(spark, awkward, task_size
     whole = job(spark, awkward).collect()
     task_size(25)
     assert_rows(job(spark, awkward), whole)
+
+
+@pytest.mark.parametrize(
+    ("stores", "products", "by_joins"), [(12, 30, False), (60, 1, True)], ids=["in lots", "crowded"]
+)
+def test_needs_are_joined_to_nearby_places_only_if_a_product_overfills_a_task(
+    spark, monkeypatch, task_size, stores, products, by_joins
+):
+    task_size(50)
+    size, radii, hops_within = 6, [], suppliers.hops_within
+
+    def record_radius(network, sources, radius):
+        radii.append(radius)
+        return hops_within(network, sources, radius)
+
+    monkeypatch.setattr(suppliers, "hops_within", record_radius)
+    monkeypatch.setattr(kernels, "PAIRS_AT_ONCE", 5, raising=False)
+    offers = [
+        (name((store + product) % size), f"s{store}", f"p{product}", store + 1, store + 1 - product % 4)
+        for store in range(stores)
+        for product in range(products)
+    ]
+    needs = [(name(n), f"p{k}", 1 + n * (k + 1) % 12) for n in range(size) for k in range(products)]
+    expected = []
+    for home, product, quantity in needs:
+        usable = [
+            (rate * abs(int(site) - int(home)), store, rate, abs(int(site) - int(home)))
+            for site, store, sold, on_hand, rate in offers
+            if sold == product and on_hand >= quantity
+        ]
+        expected.append((home, product, quantity, len(usable), *min(usable)[1:]))
+
+    found = best_suppliers(
+        network_of(spark, size, pairwise(range(size))),
+        spark.createDataFrame(needs, "source string, id_product string, quantity int"),
+        spark.createDataFrame(offers, ["id", "id_store", "id_product", "on_hand", "rate"]),
+    )
+    assert_rows(found, expected)
+    assert bool(radii) == by_joins
