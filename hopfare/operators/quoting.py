@@ -20,10 +20,10 @@ from hopfare.functions.messages import amend_message
 from hopfare.functions.money import base_price, delivery_fee, total_price
 from hopfare.graph.distances import HOPS, ROAD_LENGTH, KnownHops, Metric, trip_distances
 from hopfare.graph.network import RoadNetwork
-from hopfare.operators.enrich import count_trips, join_parties
+from hopfare.operators.enrich import count_trips, join_parties, join_product, join_store, join_user
 from hopfare.operators.settlement import has_valid_quantity
 from hopfare.operators.skew import as_lookup, can_broadcast, hot_among, salted_join
-from hopfare.runtime import materialize_counted, materialize_with, rows_per_task
+from hopfare.runtime import materialize, materialize_counted, materialize_with, rows_per_task
 from hopfare.states import PENDING
 
 TRIP = ["store_neighborhood_id", "user_neighborhood_id"]
@@ -51,6 +51,27 @@ class Marketplace(NamedTuple):
         trips = count_trips(orders if trips_of is None else trips_of, self.users, self.stores)
         return join_distance(joined, trips, self.network, metrics)
 
+    def join_to_bulky(self, orders: DataFrame, metric: Metric) -> DataFrame:
+        """Add only what a price depends on, to orders that are costly to shuffle.
+
+        Customer, store and distance are looked up per pair of customer and store, and join as one table.
+        """
+        pairs = orders.groupBy("id_user", "id_store").agg(F.min("seq").alias("seq"))
+        terms = ["_user", "_store", "user_known", "store_known", "weight_fee"]
+        placed = materialize(
+            join_store(join_user(pairs, self.users), self.stores)
+            .withColumnsRenamed({"id_user": "_user", "id_store": "_store"})
+            .select("seq", *TRIP, *terms)
+        )
+        measured = join_distance(placed, _trips_of_joined(placed), self.network, [metric])
+        lookup = as_lookup(*materialize_counted(measured.select(*terms, metric)))
+        joined = orders.join(lookup, F.expr("id_user <=> _user AND id_store <=> _store"), "left")
+        return join_product(joined.drop("_user", "_store"), self.products)
+
+
+def _trips_of_joined(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(*TRIP).count().toDF("source", "id", "trips")
+
 
 def is_priced() -> Column:
     return F.col("quote_status") == "ok"
@@ -127,23 +148,28 @@ def mark_pending(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("state", F.when(is_priced(), PENDING).otherwise(F.col("state")))
 
 
-def price_orders(orders: DataFrame, market: Marketplace, metric: Metric = HOPS) -> DataFrame:
+def price_orders(
+    orders: DataFrame, market: Marketplace, metric: Metric = HOPS, bulky: bool = False
+) -> DataFrame:
     """Price rows that have ``seq``, ``id_user``, ``id_store``, ``id_product`` and ``quantity``.
 
     ``orders`` is read twice, once for the trips to measure. Materialize it first if it is costly.
+    ``bulky`` orders, such as whole messages, are shuffled less often and get no names or neighborhoods.
     """
-    return apply_tariff(market.join_to(orders, metric), metric)
+    join = market.join_to_bulky if bulky else market.join_to
+    return apply_tariff(join(orders, metric), metric)
 
 
 def price_joined(orders: DataFrame, network: RoadNetwork | KnownHops) -> DataFrame:
     """Price stored orders that already have the values of their customer, store and product."""
-    trips = orders.groupBy(*TRIP).count().toDF("source", "id", "trips")
-    return apply_tariff(join_distance(orders, trips, network))
+    return apply_tariff(join_distance(orders, _trips_of_joined(orders), network))
 
 
-def quote(orders: DataFrame, market: Marketplace, metric: Metric = HOPS) -> DataFrame:
+def quote(
+    orders: DataFrame, market: Marketplace, metric: Metric = HOPS, bulky: bool = False
+) -> DataFrame:
     """Price orders and move their ``state`` on."""
-    return mark_pending(price_orders(orders, market, metric))
+    return mark_pending(price_orders(orders, market, metric, bulky))
 
 
 def with_replies(priced: DataFrame) -> DataFrame:
@@ -155,7 +181,7 @@ def with_replies(priced: DataFrame) -> DataFrame:
 
 def answer_messages(parsed: DataFrame, market: Marketplace) -> DataFrame:
     """Quote parsed messages and add the JSON ``reply`` to those that get a price."""
-    return with_replies(quote(parsed, market))
+    return with_replies(quote(parsed, market, bulky=True))
 
 
 def requote(orders: DataFrame, before: Marketplace, after: Marketplace) -> DataFrame:

@@ -6,18 +6,24 @@ It can't do so for windows, or for a join whose other side is an aggregate on th
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hopfare.runtime import materialize_with, rows_per_task
+from hopfare.runtime import materialize, materialize_with, rows_per_task
 
 MOST_BROADCAST_KEYS = 200_000
 
 # Salts land in partitions at random, so several small ones even out better than one large one.
 SALTS_PER_TASK = 8
 
+_COUNTING_BUCKETS = 1 << 14
+
+# A Bloom filter of 16 MB, which has eight bits for each of 16 million keys.
+_FILTER_BLOCKS, _WORDS_PER_BLOCK, _BITS_PER_KEY = 1 << 17, 16, 4
+
 
 class HotKeys(NamedTuple):
     """The keys that are too large for one task."""
@@ -68,6 +74,36 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return hot_among(rows.groupBy(*keys).count())
 
 
+def most_rows_per_key(rows: DataFrame, keys: Sequence[str]) -> int:
+    """A number of rows that no key exceeds. Keys are counted in hash buckets, so none is shuffled."""
+    buckets = rows.groupBy(F.pmod(F.hash(*keys), F.lit(_COUNTING_BUCKETS))).count()
+    return buckets.agg(F.max("count")).first()[0] or 0
+
+
+def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match one of the ``keys``, and a few that don't, without shuffling ``rows``.
+
+    The columns of ``keys`` must have the same types in ``rows``. Only a Bloom filter of bounded size is
+    broadcast; the more keys it holds, the more other rows get through.
+    """
+
+    def hash_bits(first: int, values: int) -> Column:
+        return F.shiftright(F.xxhash64(*keys.columns), first).bitwiseAND(values - 1).cast("int")
+
+    offsets = [hash_bits(6 * n, 64) for n in range(_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.expr("1L"), offset) for offset in offsets]
+    place = {
+        "_block": hash_bits(40, _FILTER_BLOCKS),
+        "_word": hash_bits(32, _WORDS_PER_BLOCK),
+        "_mask": reduce(lambda mask, bit: mask.bitwiseOR(bit), bits),
+    }
+    words = F.array(*[F.expr(f"bit_or(if(_word = {n}, _mask, 0))") for n in range(_WORDS_PER_BLOCK)])
+    # A block is far larger than a key's place in it, so places are shuffled before they are combined.
+    blocks = keys.withColumns(place).repartition("_block").groupBy("_block").agg(words.alias("_words"))
+    probed = rows.withColumns(place).join(F.broadcast(materialize(blocks)), "_block")
+    return probed.where("(_words[_word] & _mask) = _mask").select(*rows.columns)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None, count: float = math.inf
 ) -> DataFrame:

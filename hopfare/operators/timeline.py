@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hopfare.operators.skew import find_hot_keys
+from hopfare.operators.skew import find_hot_keys, most_rows_per_key
 from hopfare.runtime import materialize, rows_per_task, union_all
 
 BLOCK = "_block"
@@ -62,7 +62,7 @@ class Timeline:
     ) -> "Timeline":
         """Keys must not be null, and ``order`` must tell the rows of a key apart.
 
-        Where ``count`` shows that all rows together fit a task, no hot keys are looked for.
+        ``count`` is a number of rows that no key exceeds. If it fits a task, no hot keys are looked for.
         """
         keys, order = list(keys), list(order)
         hot = find_hot_keys(rows, keys) if count > rows_per_task(rows.sparkSession) else None
@@ -134,5 +134,5 @@ def as_of(
     both = union_all(
         [events.withColumn("_probe", F.lit(False)), probes.withColumn("_probe", F.lit(True))]
     )
-    timeline = Timeline.of(both, keys, [at, "_probe", tiebreak]).with_earlier(**columns)
-    return timeline.rows.where("_probe").select(*probes.columns, *columns)
+    timeline = Timeline.of(both, keys, [at, "_probe", tiebreak], most_rows_per_key(both, keys))
+    return timeline.with_earlier(**columns).rows.where("_probe").select(*probes.columns, *columns)

@@ -25,7 +25,7 @@ from hopfare.streaming.aggregates import (
     start_store_demand,
 )
 from hopfare.streaming.cache import start_cache_upsert
-from hopfare.streaming.client import sent_messages, start_deciding, start_requesting
+from hopfare.streaming.client import LINE_CODEC, sent_messages, start_deciding, start_requesting
 from hopfare.streaming.dashboard import operations_log, start_dashboard
 from hopfare.streaming.inputs import ARRIVAL_TIMES, follow, follow_lines, replay
 from hopfare.streaming.live_quoting import start_live_quoting
@@ -33,7 +33,7 @@ from hopfare.streaming.matching import start_decision_matching, start_timeout_wa
 from hopfare.streaming.runner import StreamJob
 from hopfare.streaming.settlement import start_settlement, start_stock_alerts
 from hopfare.streaming.visits import start_visits
-from hopfare.streaming.worker import start_intake, start_quoting, start_worker
+from hopfare.streaming.worker import MESSAGE_CODEC, start_intake, start_quoting, start_worker
 
 
 class _Feed:
@@ -150,11 +150,12 @@ def stream_order_round_trip(spark: SparkSession, source: str, output: str | None
     # Opened in this order, growing logs show no decision without the requests that came before it.
     logs = {name: tables[name] for name in ("order_decisions", "order_requests")}
     clients = {"order_requests": start_requesting, "order_decisions": start_deciding}
+    serve = partial(start_worker, output=folder, reply_codec=LINE_CODEC)
     for name, start_client in clients.items():
-        copy = folder.path(f"_replay/{name}")
-        for [arrived] in replay({name: logs[name]}, {name: F.col("seq")}, tables.size(name), copy):
+        copy, size = folder.path(f"_replay/{name}"), tables.size(name)
+        for [arrived] in replay({name: logs[name]}, {name: F.col("seq")}, size, copy, MESSAGE_CODEC):
             start_client(arrived, folder).awaitTermination()
-            outcomes = start_worker(sent_messages(folder), market, tables["stock"], folder).finish()
+            outcomes = serve(sent_messages(folder), market, tables["stock"]).finish()
     price = F.coalesce("price", "claimed_price").alias("price")
     return outcomes.select("task", "seq", "id", "outcome", "state", price, "stock_after")
 

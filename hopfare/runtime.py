@@ -103,23 +103,26 @@ class LoopScratch:
             self._folders.pop(0).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of that copy.
 
     This cuts lineage in a way that survives lost executors. It also gives the optimizer true
-    sizes, where estimates would grow with every pass of a loop.
+    sizes, where estimates would grow with every pass of a loop. ``compression`` is a Parquet codec
+    to use in place of the session's.
     """
     path = scratch_path(rows.sparkSession)
     # Dictionaries cost time, and can shrink millions of rows to a size that Spark would broadcast.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(
+    rows: DataFrame, compression: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), compression), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

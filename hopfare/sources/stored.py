@@ -11,11 +11,11 @@ from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopfare.operators.skew import can_broadcast, first_per_key
+from hopfare.operators.skew import can_broadcast, first_per_key, sieve
 from hopfare.runtime import materialize_counted, scratch_path
 from hopfare.sources.commits import DELTA, FULL, Commit, CommitFolder
 from hopfare.sources.folders import Folder
@@ -23,6 +23,9 @@ from hopfare.sources.folders import Folder
 WRITES_BETWEEN_MERGES = 8
 BUCKET_BYTES = 64 << 20
 
+# A compressed text file can't be split among tasks, so it is kept short.
+LINES_PER_COMPRESSED_FILE = 50_000
+
 _DESCRIPTION = "_table.json"
 
 # A bucket is named by a one followed by the leading bits of its keys' hashes, so 1 holds every row.
@@ -36,6 +39,7 @@ class Layout:
     With ``keys``, a row in a later commit replaces the row with the same key in earlier ones, or
     deletes it if it meets the SQL condition ``deleted_if``. Rows are looked up by all their keys, or
     by those in ``lookup_by``. A table without keys can be read by the day numbers in a ``day_column``.
+    ``compression`` is a codec to use in place of the session's.
     """
 
     keys: Sequence[str] = ()
@@ -44,6 +48,7 @@ class Layout:
     deleted_if: str = "false"
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    compression: str | None = None
 
 
 class StoredTable:
@@ -134,17 +139,20 @@ class StoredTable:
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows whose keys occur in ``wanted``. Only the buckets of those keys are read."""
         commits = self._folder.live(version)
-        keys = wanted.to(StructType([self.schema[name] for name in self._lookup_keys])).distinct()
-        rows = self._scan(commits)
-        if self._size([commit for commit in commits if commit.merged]) > BUCKET_BYTES:
-            finest = keys.select(self._bucket(_MOST_BUCKET_BITS)).distinct().collect()
-            levels = range(_MOST_BUCKET_BITS + 1)
-            rows = rows.where(_among(_PART, {bucket >> up for (bucket,) in finest for up in levels}))
-        rows = rows.join(keys, keys.columns, "left_semi")
+        keys = self._keys_in(wanted).distinct()
+        rows = self._scan_buckets(commits, keys).join(keys, keys.columns, "left_semi")
         if len(commits) > 1:
             rows = first_per_key(rows, self.layout.keys, [F.desc("commit")])
         return self._present(rows)
 
+    def candidates(self, wanted: DataFrame) -> DataFrame:
+        """All that :meth:`lookup` finds, among replaced rows and a few of other keys.
+
+        No stored row is shuffled, which suits a caller that goes on to match the keys exactly.
+        """
+        keys = self._keys_in(wanted)
+        return self._present(sieve(self._scan_buckets(self._folder.live(), keys), keys))
+
     def read_days(self, days: Collection[int], version: int | None = None) -> DataFrame:
         """The rows of these days. Of all but the newest commits, no other day's files are opened."""
         rows = self._scan(self._folder.live(version)).where(_among(self.layout.day_column, days))
@@ -167,6 +175,17 @@ class StoredTable:
         marked = F.xxhash64(*self._lookup_keys).bitwiseOR(F.lit(-(1 << 63)))
         return F.shiftrightunsigned(marked, 63 - bits)
 
+    def _keys_in(self, wanted: DataFrame) -> DataFrame:
+        return wanted.to(StructType([self.schema[name] for name in self._lookup_keys]))
+
+    def _scan_buckets(self, commits: Sequence[Commit], keys: DataFrame) -> DataFrame:
+        rows = self._scan(commits)
+        if self._size([commit for commit in commits if commit.merged]) > BUCKET_BYTES:
+            finest = keys.select(self._bucket(_MOST_BUCKET_BITS)).distinct().collect()
+            levels = range(_MOST_BUCKET_BITS + 1)
+            rows = rows.where(_among(_PART, {bucket >> up for (bucket,) in finest for up in levels}))
+        return rows
+
     def _size(self, commits: Sequence[Commit]) -> int:
         for commit in set(commits) - self._sizes.keys():
             self._sizes[commit] = Folder(self._spark, commit.path).size()
@@ -189,16 +208,24 @@ class StoredTable:
             part = self._bucket(bits) if self.layout.keys else F.col(self.layout.day_column)
             rows, folders = rows.withColumn(_PART, part), [_PART, *folders]
         with self._folder.commit_merged(commits[0]) as path:
-            writer = rows.hint("rebalance", *folders).write.partitionBy(*folders)
+            writer = self._writer(rows.hint("rebalance", *folders)).partitionBy(*folders)
             writer.save(path, self.layout.file_format)
             self._describe(path)
 
     def _write(self, rows: DataFrame, commit: AbstractContextManager[str]) -> None:
-        writer = rows.to(self.schema).write.partitionBy(*self.layout.partition_by)
+        writer = self._writer(rows.to(self.schema)).partitionBy(*self.layout.partition_by)
         with commit as path:
             writer.save(f"{path}/{_PART}={_WHOLE}" if self._has_parts else path, self.layout.file_format)
             self._describe(path)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.layout.compression:
+            return rows.write
+        writer = rows.write.option("compression", self.layout.compression)
+        if self.layout.file_format == "text":
+            return writer.option("maxRecordsPerFile", LINES_PER_COMPRESSED_FILE)
+        return writer
+
     def _describe(self, path: str) -> None:
         description = {"schema": self.schema.jsonValue(), **asdict(self.layout)}
         Folder(self._spark, path).write_text(_DESCRIPTION, json.dumps(description))
@@ -250,9 +277,9 @@ class Output:
         """Declare a table to write to; ``layout`` takes the fields of :class:`Layout`."""
         return StoredTable(self.spark, self.path(name), schema, **layout)
 
-    def lines(self, name: str) -> StoredTable:
+    def lines(self, name: str, compression: str | None = None) -> StoredTable:
         """Declare a table of one string column ``value``, stored as one line of text per row."""
-        return self.table(name, "value string", file_format="text")
+        return self.table(name, "value string", file_format="text", compression=compression)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return what was stored."""

@@ -2,7 +2,7 @@
 
 Messages go to the tables ``requests`` and ``decisions`` as lines of JSON, which the worker follows. A
 line holds a queue message: its ``seq``, its ``task``, the time ``sent_at`` in microseconds, and the
-order in ``body``.
+order in ``body``. The files are gzipped, since the lines repeat most of their text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,9 @@ from hopfare.sources.stored import Output
 from hopfare.states import QUOTE_TASK, SETTLE_TASK
 from hopfare.streaming.inputs import follow_latest_commit
 from hopfare.streaming.runner import for_each_version
-from hopfare.streaming.worker import WORKER_OUTCOMES
+from hopfare.streaming.worker import MESSAGE_CODEC, WORKER_OUTCOMES
 
+LINE_CODEC = "gzip"
 QUEUE_LINE = "seq bigint, task string, sent_at bigint, body string"
 RECEIVED_QUOTES = "id string, seq bigint, received_at timestamp, price decimal(38,2), reply string"
 UNSENT = "seq bigint, id string, state string, decided_at timestamp, reason string"
@@ -36,7 +37,8 @@ def sent_messages(output: Output) -> DataFrame:
 def start_requesting(requests: DataFrame, output: Output) -> StreamingQuery:
     """Send every request as a new order that asks for a quote."""
     lines = as_new_orders(requests).select(_line(QUOTE_TASK, "received_at", encode_order()))
-    return for_each_version(lines, output.lines("requests").append, _progress(output, "requests"), None)
+    sent = output.lines("requests", LINE_CODEC)
+    return for_each_version(lines, sent.append, _progress(output, "requests"), None)
 
 
 def answer_quotes(decisions: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -61,13 +63,17 @@ def start_deciding(decisions: DataFrame, output: Output) -> StreamingQuery:
     are set aside in ``unsent_decisions``.
     """
     outcomes = output.table("outcomes", WORKER_OUTCOMES)
-    quotes = output.table("received_quotes", RECEIVED_QUOTES, keys=["id", "seq"], lookup_by=["id"])
+    by_order = {"keys": ["id", "seq"], "lookup_by": ["id"]}
+    quotes = output.table("received_quotes", RECEIVED_QUOTES, compression=MESSAGE_CODEC, **by_order)
     for version in outcomes.versions_after(quotes.version):
         quotes.upsert(outcomes.added_in(version).dropna(subset=["id", "reply"]), version)
-    lines, unsent = output.lines("decisions"), output.table("unsent_decisions", UNSENT)
+    lines, unsent = output.lines("decisions", LINE_CODEC), output.table("unsent_decisions", UNSENT)
 
     def write(batch: DataFrame, version: int) -> None:
-        answers = materialize(answer_quotes(batch, materialize(quotes.lookup(batch))))
+        answers = answer_quotes(batch, quotes.candidates(batch))
+        # A decision that is sent has its id in the body.
+        unsent_id = F.when(F.isnotnull("reason"), F.col("id"))
+        answers = materialize(answers.withColumn("id", unsent_id), MESSAGE_CODEC)
         sent = answers.where("reason IS NULL").select(_line(SETTLE_TASK, "decided_at", F.col("body")))
         concurrently(
             output.spark,

@@ -73,21 +73,25 @@ def with_seq(batch: DataFrame, version: int) -> DataFrame:
 
 
 def replay(
-    logs: Mapping[str, DataFrame], arrival: Mapping[str, Column], size: int, folder: str
+    logs: Mapping[str, DataFrame],
+    arrival: Mapping[str, Column],
+    size: int,
+    folder: str,
+    compression: str | None = None,
 ) -> Iterator[list[DataFrame]]:
     """Play stored logs of about ``size`` bytes back for a backfill, as one slice after another.
 
     The logs are cut at the same quantiles of their ``arrival`` numbers and copied to ``folder``, once
     and without a shuffle. Each item is a stream of every log's next slice; run the job on it until it
     has caught up, always with the same checkpoint. So a slice is one micro-batch, and one that the job
-    has seen before is passed over.
+    has seen before is passed over. ``compression`` is the copy's Parquet codec, if not the session's.
 
     A later playback adds slices for the rows that have arrived after the end of their log. Logs that
     have changed before that end are refused, because those rows can no longer be played in order.
     """
     spark = next(iter(logs.values())).sparkSession
     copy = CommitFolder(spark, folder)
-    _copy_new_rows(logs, arrival, size, copy)
+    _copy_new_rows(logs, arrival, size, copy, compression)
     for commit in copy.commits:
         for number in range(_Copied.read(spark, commit.path).slices):
             # As a pattern, the path may match nothing, and a resumed batch may lie in another slice.
@@ -109,7 +113,11 @@ class _Copied(NamedTuple):
 
 
 def _copy_new_rows(
-    logs: Mapping[str, DataFrame], arrival: Mapping[str, Column], size: int, copy: CommitFolder
+    logs: Mapping[str, DataFrame],
+    arrival: Mapping[str, Column],
+    size: int,
+    copy: CommitFolder,
+    compression: str | None,
 ) -> None:
     spark = next(iter(logs.values())).sparkSession
     before = _Copied.read(spark, copy.latest_path()) if copy.commits else _Copied(0, 0, None, {})
@@ -145,7 +153,7 @@ def _copy_new_rows(
 
     def write_copy(name: str, path: str) -> None:
         sliced = logs[name].where(is_new(name)).withColumn("slice", _slice_of(arrival[name], cuts))
-        sliced.write.partitionBy("slice").parquet(f"{path}/{name}")
+        sliced.write.partitionBy("slice").parquet(f"{path}/{name}", compression=compression)
 
     with copy.commit(full=False) as path:
         concurrently(spark, *[partial(write_copy, name, path) for name in logs])

@@ -36,6 +36,9 @@ WORKER_OUTCOMES = (
 )
 QUARANTINE = "seq bigint, received_at timestamp, task string, body string, reason string"
 
+# Whole messages are mostly repeated text, which this codec packs far tighter than Parquet's default.
+MESSAGE_CODEC = "zstd"
+
 
 def start_intake(messages: DataFrame, output: Output, interval: str | None = None) -> StreamJob:
     """Land sound messages in ``orders`` as typed rows by day, and the rest in ``quarantine``."""
@@ -82,18 +85,20 @@ def start_worker(
     stock: DataFrame,
     output: Output,
     interval: str | None = None,
+    reply_codec: str | None = None,
 ) -> StreamJob:
     """Serve both tasks of the queue.
 
     Every message gets a row in ``outcomes``. Quotes also go to ``replies`` as JSON, settlement keeps
     ``stock`` current, and malformed messages and unknown tasks are set aside in ``quarantine``.
-    Only the decisions have to arrive in ``seq`` order.
+    Only the decisions have to arrive in ``seq`` order. A ``reply_codec`` compresses the replies' files.
     """
-    balances, replies = RunningStock(output, stock), output.lines("replies")
-    outcomes = output.table("outcomes", WORKER_OUTCOMES)
+    balances, replies = RunningStock(output, stock), output.lines("replies", reply_codec)
+    outcomes = output.table("outcomes", WORKER_OUTCOMES, compression=MESSAGE_CODEC)
     quarantine = output.table("quarantine", QUARANTINE)
     task, known = F.col("task"), has_known_task()
     reason = F.when(~known, "unknown_task").when(F.col("malformed"), "malformed")
+    needed_body = F.when((task == QUOTE_TASK) | reason.isNotNull(), F.col("body"))
 
     def answer(parsed: DataFrame) -> DataFrame:
         quotes = answer_messages(parsed.where(task == QUOTE_TASK), current_market())
@@ -106,7 +111,8 @@ def start_worker(
 
     def write(batch: DataFrame, version: int) -> None:
         parsed, extent = materialize_with(
-            with_seq(batch, version),
+            with_seq(batch, version).withColumn("body", needed_body).drop("date"),
+            MESSAGE_CODEC,
             requests=F.count_if(task == QUOTE_TASK),
             **batch_extent(F.when(task == SETTLE_TASK, F.col("seq"))),
         )
