@@ -31,7 +31,7 @@ def serve_in_order(
 
     ``claims`` has non-null ``keys`` and a ``quantity``; one that isn't positive takes nothing.
     ``balances`` has one row per key with the opening ``on_hand``. Without one, it stays null.
-    ``count`` is the most claims that there can be, if that is known.
+    ``count`` is the most claims that one key can have, if that is known.
     """
     keys = list(keys)
     queues = Timeline.of(claims, keys, order, count)

@@ -87,7 +87,7 @@ def settle(
 ) -> DataFrame:
     """Settle all orders one after another, in ``order_by`` order. A repeated order counts again.
 
-    Giving the ``count`` of orders, where it is known, can save a pass over them.
+    Giving a ``count`` of orders that no stock row exceeds, such as their total, can save a pass.
     """
     queued = is_approved() & names_stock_row()
     served = serve_in_order(orders.where(queued), stock_on_hand(stock), STOCK_KEY, order_by, count)

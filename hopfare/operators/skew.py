@@ -21,6 +21,9 @@ SALTS_PER_TASK = 8
 
 _COUNTING_BUCKETS = 1 << 14
 
+# Beside a write, every task reports its own counts, so there are fewer of them.
+_REPORTED_BUCKETS = 1 << 10
+
 # A Bloom filter of 16 MB, which has eight bits for each of 16 million keys.
 _FILTER_BLOCKS, _WORDS_PER_BLOCK, _BITS_PER_KEY = 1 << 17, 16, 4
 
@@ -74,8 +77,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return hot_among(rows.groupBy(*keys).count())
 
 
-def most_rows_per_key(rows: DataFrame, keys: Sequence[str]) -> int:
-    """A number of rows that no key exceeds. Keys are counted in hash buckets, so none is shuffled."""
+def rows_per_key_bound(keys: Sequence[str]) -> Column:
+    """A number of rows that no key exceeds, as an aggregate to evaluate while the rows are written.
+
+    It is the count of the fullest hash bucket. The sketch has room for all buckets, so that is exact.
+    """
+    buckets = F.lit(_REPORTED_BUCKETS)
+    fullest = F.call_function("approx_top_k", F.pmod(F.hash(*keys), buckets), F.lit(1), buckets)
+    return F.coalesce(F.get(fullest, 0)["count"], F.lit(0))
+
+
+def most_rows_per_key(rows: DataFrame, keys: Sequence[str], known: float = math.inf) -> int:
+    """A number of rows that no key exceeds. Keys are counted in hash buckets, so none is shuffled.
+
+    The rows aren't read if such a number is ``known`` already and fits a task.
+    """
+    if known <= rows_per_task(rows.sparkSession):
+        return int(known)
     buckets = rows.groupBy(F.pmod(F.hash(*keys), F.lit(_COUNTING_BUCKETS))).count()
     return buckets.agg(F.max("count")).first()[0] or 0
 

@@ -124,15 +124,18 @@ def as_of(
     keys: Sequence[str],
     at: str,
     tiebreak: str,
+    rows_per_key: float = math.inf,
     **columns: Running,
 ) -> DataFrame:
     """Add to each probe aggregates over the events of its key at or before its ``at`` value.
 
     Both sides are sorted together once, so no probe is ever paired with an event. ``tiebreak`` is a
-    column that tells apart the rows of one side that share a key and an ``at`` value.
+    column that tells apart the rows of one side that share a key and an ``at`` value. Giving the most
+    ``rows_per_key`` that both sides can have together, where it is known, can save a pass over them.
     """
     both = union_all(
         [events.withColumn("_probe", F.lit(False)), probes.withColumn("_probe", F.lit(True))]
     )
-    timeline = Timeline.of(both, keys, [at, "_probe", tiebreak], most_rows_per_key(both, keys))
+    most = most_rows_per_key(both, keys, rows_per_key)
+    timeline = Timeline.of(both, keys, [at, "_probe", tiebreak], most)
     return timeline.with_earlier(**columns).rows.where("_probe").select(*probes.columns, *columns)

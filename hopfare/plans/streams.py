@@ -25,7 +25,13 @@ from hopfare.streaming.aggregates import (
     start_store_demand,
 )
 from hopfare.streaming.cache import start_cache_upsert
-from hopfare.streaming.client import LINE_CODEC, sent_messages, start_deciding, start_requesting
+from hopfare.streaming.client import (
+    LINE_CODEC,
+    ReceivedQuotes,
+    sent_messages,
+    start_deciding,
+    start_requesting,
+)
 from hopfare.streaming.dashboard import operations_log, start_dashboard
 from hopfare.streaming.inputs import ARRIVAL_TIMES, follow, follow_lines, replay
 from hopfare.streaming.live_quoting import start_live_quoting
@@ -149,7 +155,8 @@ def stream_order_round_trip(spark: SparkSession, source: str, output: str | None
     market = live_marketplace(tables)
     # Opened in this order, growing logs show no decision without the requests that came before it.
     logs = {name: tables[name] for name in ("order_decisions", "order_requests")}
-    clients = {"order_requests": start_requesting, "order_decisions": start_deciding}
+    decide = partial(start_deciding, quotes=ReceivedQuotes(folder))
+    clients = {"order_requests": start_requesting, "order_decisions": decide}
     serve = partial(start_worker, output=folder, reply_codec=LINE_CODEC)
     for name, start_client in clients.items():
         copy, size = folder.path(f"_replay/{name}"), tables.size(name)

@@ -5,13 +5,17 @@ line holds a queue message: its ``seq``, its ``task``, the time ``sent_at`` in m
 order in ``body``. The files are gzipped, since the lines repeat most of their text.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopfare.functions.messages import amend_message, encode_order
+from hopfare.functions.times import DAY, period_index
 from hopfare.operators.lifecycle import is_decision
 from hopfare.operators.messages import as_new_orders
+from hopfare.operators.skew import rows_per_key_bound
 from hopfare.operators.timeline import as_of, running_max
 from hopfare.runtime import concurrently, materialize, union_all
 from hopfare.sources.stored import Output
@@ -22,7 +26,9 @@ from hopfare.streaming.worker import MESSAGE_CODEC, WORKER_OUTCOMES
 
 LINE_CODEC = "gzip"
 QUEUE_LINE = "seq bigint, task string, sent_at bigint, body string"
-RECEIVED_QUOTES = "id string, seq bigint, received_at timestamp, price decimal(38,2), reply string"
+RECEIVED_QUOTES = (
+    "id string, seq bigint, received_at timestamp, price decimal(38,2), reply string, day bigint"
+)
 UNSENT = "seq bigint, id string, state string, decided_at timestamp, reason string"
 
 
@@ -41,36 +47,68 @@ def start_requesting(requests: DataFrame, output: Output) -> StreamingQuery:
     return for_each_version(lines, sent.append, _progress(output, "requests"), None)
 
 
-def answer_quotes(decisions: DataFrame, quotes: DataFrame) -> DataFrame:
+class ReceivedQuotes:
+    """The worker's replies, filed by order in ``received_quotes``.
+
+    They are counted as they are filed, so that no batch of decisions has to search them for hot orders.
+    """
+
+    def __init__(self, output: Output):
+        layout = {"keys": ["id", "seq"], "lookup_by": ["id"], "compression": MESSAGE_CODEC}
+        self._output, self._table = output, output.table("received_quotes", RECEIVED_QUOTES, **layout)
+        # What an earlier run has filed is uncounted.
+        self._per_order = 0 if self._table.version is None else math.inf
+
+    def catch_up(self) -> None:
+        """File the replies that the worker has made since the last call."""
+        outcomes = self._output.table("outcomes", WORKER_OUTCOMES)
+        for version in outcomes.versions_after(self._table.version):
+            replies = outcomes.added_in(version).where("id IS NOT NULL AND reply IS NOT NULL")
+            replies = replies.withColumn("day", period_index("received_at", DAY))
+            filed, per_order = Observation(), rows_per_key_bound(["id"]).alias("per_order")
+            self._table.upsert(replies.observe(filed, per_order), version)
+            self._per_order += filed.get["per_order"]
+
+    def open_to(self, decisions: DataFrame) -> tuple[DataFrame, float]:
+        """The quotes that ``decisions`` may answer, and the most rows of both that an order can have."""
+        last_day, per_order = decisions.agg(
+            F.max(period_index("decided_at", DAY)), rows_per_key_bound(["id"])
+        ).first()
+        # Unlike a timestamp in Spark's default encoding, a day number lets the scan skip later quotes.
+        asked_by_then = F.isnull("day") | (F.col("day") <= last_day)
+        return self._table.candidates(decisions).where(asked_by_then), self._per_order + per_order
+
+
+def answer_quotes(decisions: DataFrame, quotes: DataFrame, per_order: float = math.inf) -> DataFrame:
     """Add the ``body`` that each decision sends, or the ``reason`` why it sends none.
 
     A decision answers the quote with the highest ``seq`` that its order had asked for by ``decided_at``.
     The body is that quote's reply with the decision's state, so the quoted terms are what is settled.
+    ``per_order`` is the most quotes and decisions that one order can have together, if that is known.
     """
     offer = F.struct("seq", "price", "reply").alias("offer")
     offers = quotes.select("id", "seq", F.col("received_at").alias("decided_at"), offer)
-    readable, unreadable = decisions.where(is_decision()), decisions.where(~is_decision())
-    matched = as_of(readable, offers, ["id"], "decided_at", "seq", quote=running_max("offer"))
+    latest = running_max("offer")
+    matched = as_of(decisions, offers, ["id"], "decided_at", "seq", per_order, quote=latest)
     body = amend_message(F.col("quote.reply"), F.col("quote.price"), F.col("state"))
-    answers = matched.withColumns({"body": body, "reason": F.when(F.isnull("quote"), "no_quote")})
-    return union_all([answers.drop("quote"), unreadable.withColumn("reason", F.lit("unreadable_state"))])
+    reason = F.when(~is_decision(), "unreadable_state").when(F.isnull("quote"), "no_quote")
+    return matched.withColumns({"body": F.when(is_decision(), body), "reason": reason}).drop("quote")
 
 
-def start_deciding(decisions: DataFrame, output: Output) -> StreamingQuery:
+def start_deciding(
+    decisions: DataFrame, output: Output, quotes: ReceivedQuotes | None = None
+) -> StreamingQuery:
     """Send the decisions on the quotes that the worker has made so far; see :func:`answer_quotes`.
 
-    The worker's replies are first filed by order in ``received_quotes``. Decisions that send nothing
-    are set aside in ``unsent_decisions``.
+    The worker's replies are first filed in ``quotes``, which all starts of one run should share.
+    Decisions that send nothing are set aside in ``unsent_decisions``.
     """
-    outcomes = output.table("outcomes", WORKER_OUTCOMES)
-    by_order = {"keys": ["id", "seq"], "lookup_by": ["id"]}
-    quotes = output.table("received_quotes", RECEIVED_QUOTES, compression=MESSAGE_CODEC, **by_order)
-    for version in outcomes.versions_after(quotes.version):
-        quotes.upsert(outcomes.added_in(version).dropna(subset=["id", "reply"]), version)
+    quotes = quotes or ReceivedQuotes(output)
+    quotes.catch_up()
     lines, unsent = output.lines("decisions", LINE_CODEC), output.table("unsent_decisions", UNSENT)
 
     def write(batch: DataFrame, version: int) -> None:
-        answers = answer_quotes(batch, quotes.candidates(batch))
+        answers = answer_quotes(batch, *quotes.open_to(batch))
         # A decision that is sent has its id in the body.
         unsent_id = F.when(F.isnotnull("reason"), F.col("id"))
         answers = materialize(answers.withColumn("id", unsent_id), MESSAGE_CODEC)
@@ -78,7 +116,7 @@ def start_deciding(decisions: DataFrame, output: Output) -> StreamingQuery:
         concurrently(
             output.spark,
             lambda: lines.append(sent, version),
-            lambda: unsent.append(answers.dropna(subset="reason"), version),
+            lambda: unsent.append(answers.where("reason IS NOT NULL"), version),
         )
 
     decided = decisions.select("seq", "id", "state", "decided_at")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from hopfare.operators.messages import as_new_orders, has_known_task, parse_messages, screen_messages
 from hopfare.operators.quoting import Marketplace, answer_messages, quote
 from hopfare.operators.settlement import settle_parsed
+from hopfare.operators.skew import rows_per_key_bound
 from hopfare.runtime import concurrently, materialize, materialize_with, union_all
+from hopfare.schemas import STOCK_KEY
 from hopfare.sources.stored import Output
 from hopfare.states import QUOTE_TASK, SETTLE_TASK
 from hopfare.streaming.inputs import with_seq
@@ -111,22 +113,28 @@ def start_worker(
 
     def write(batch: DataFrame, version: int) -> None:
         parsed, extent = materialize_with(
-            with_seq(batch, version).withColumn("body", needed_body).drop("date"),
+            with_seq(batch, version).withColumns({"body": needed_body, "reason": reason}).drop("date"),
             MESSAGE_CODEC,
             requests=F.count_if(task == QUOTE_TASK),
+            refusals=F.count("reason"),
+            longest_queue=rows_per_key_bound(STOCK_KEY),
             **batch_extent(F.when(task == SETTLE_TASK, F.col("seq"))),
         )
+        requests, refusals, longest_queue = map(extent.pop, ["requests", "refusals", "longest_queue"])
         # A batch without requests reads no master table, and one without decisions no stock.
-        steps = [partial(answer, parsed)] if extent.pop("requests") else []
+        steps = [partial(answer, parsed)] if requests else []
         if decisions := balances.admit(version, **extent):
-            steps.append(partial(take_stock, parsed, version, decisions))
-        unknown = parsed.where(~known).select("seq", "received_at", task, "id", reason.alias("outcome"))
+            steps.append(partial(take_stock, parsed, version, min(decisions, longest_queue)))
+        refused = parsed.where("reason IS NOT NULL") if refusals else parsed.limit(0)
+        unknown = refused.where(~known).select("seq", "received_at", task, "id", reason.alias("outcome"))
         handled = union_all([*concurrently(output.spark, *steps), unknown])
         done = outcomes.append(handled, version).added_in(version)
-        refused = parsed.withColumn("reason", reason).dropna(subset="reason")
+        answered = done.where("reply IS NOT NULL").selectExpr("reply AS value")
+        # The first batch creates both tables. A later one writes only to those that it has rows for.
         writes = [
-            partial(replies.append, done.selectExpr("reply AS value").dropna(), version),
-            partial(quarantine.append, refused, version),
+            partial(table.append, rows, version)
+            for table, rows, count in [(replies, answered, requests), (quarantine, refused, refusals)]
+            if count or table.version is None
         ]
         if decisions:
             writes.append(partial(balances.record, version, done))
