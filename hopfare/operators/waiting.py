stream_quote_timeouts: read each arriving batch once

Symptom: The timeout watch read almost twelve rows for each request or reply in its logs.
Evidence: Each micro-batch was scanned six times and the nearby history four times, because the count for hot keys ran the whole join before the match ran it again. History was shuffled on the way in, so scans could not skip its days.
Fix: Append a batch to the history as it arrived, and take its days and rows per order from that write. Match from the stored rows, and look up earlier events once, only for days that batch and history share. Copies now stay in the history, which gains stream and version columns, and are merged on reading. stream_decisions shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 740 -> 575 s, shuffle 5.19 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 9.50 -> 3.49 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2705 -> 1950 s, shuffle 31.02 -> 13.51 GB, spill 0.00 -> 0.00 GB, read 58.36 -> 20.80 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 734 -> 578 s, shuffle 5.19 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 3.49 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,5 +1,7 @@
 """How long customers wait for their quotes."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,12 +81,16 @@ def hourly_backlog(waits: DataFrame) -> DataFrame:
     )
 
 
-def timeout_verdicts(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Add to each request whether it ``timed_out``, or else the ``latency_ms`` of its first reply."""
+def timeout_verdicts(requests: DataFrame, replies: DataFrame, per_order: float = math.inf) -> DataFrame:
+    """Add to each request whether it ``timed_out``, or else the ``latency_ms`` of its first reply.
+
+    ``per_order`` is the most requests and replies that one order can have together, if that is known.
+    """
     # Going back in time, the last reply seen before a request is the first one sent after it.
     probes = requests.withColumn("age", -F.unix_micros("received_at"))
     events = replies.selectExpr("id", "replied_at", "-unix_micros(replied_at) AS age").distinct()
-    answered = as_of(probes, events, ["id"], "age", "seq", answered_at=running_min("replied_at"))
+    earliest = running_min("replied_at")
+    answered = as_of(probes, events, ["id"], "age", "seq", per_order, answered_at=earliest)
     in_time = micros_between("received_at", "answered_at") <= _TIMEOUT_MICROS
     latency = F.when(in_time, millis_between("received_at", "answered_at"))
     verdict = {"timed_out": latency.isNull(), "latency_ms": latency}

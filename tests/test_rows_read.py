@@ -12,8 +12,10 @@ from hopfare.plans import streams
 from hopfare.runtime import materialize_with
 from hopfare.sources.stored import Output, StoredTable
 from hopfare.streaming.client import ReceivedQuotes, answer_quotes
+from hopfare.streaming.inputs import follow
+from hopfare.streaming.matching import start_timeout_watch
 from hopfare.streaming.worker import WORKER_OUTCOMES
-from tests.examples import TOWN, decision, request
+from tests.examples import TOWN, decision, reply, request
 from tests.support import STATEMENTS, assert_matches_sql, assert_rows, at, deliver, write_tables
 
 QUOTE = "id string, seq bigint, received_at timestamp, price decimal(38,2), reply string"
@@ -116,3 +118,33 @@ def test_the_worker_writes_only_the_tables_that_a_batch_has_rows_for(spark, tmp_
     refused = [(3, "unknown_task"), (4, "malformed")]
     assert_rows(output.read("quarantine").select("seq", "reason"), refused)
     assert_rows(output.read("outcomes").where("seq > 2").select("seq", "outcome"), refused)
+
+
+def test_the_timeout_watch_reads_a_batch_once(spark, tmp_path, key_searches):
+    logs = {"order_requests": [request(1), request(2)], "quote_replies": [reply("o1", 3)]}
+    deliver(tmp_path, **logs)
+    job = start_timeout_watch(*[follow(spark, str(tmp_path / log), log) for log in logs], Output(spark))
+    assert_rows(job.finish().select("seq", "latency_ms"), [(1, 3_000), (2, None)])
+    assert sum(progress.numInputRows for progress in job.query.recentProgress) == 3
+    assert key_searches == []
+
+
+def test_odd_events_keep_their_verdicts_across_midnight_and_batches(spark, tmp_path, empty):
+    nameless, timeless = (3, None, *request(3, -5)[2:]), (*request(4)[:-1], None)
+    batches = [
+        ([request(1, -5), request(1, -5), nameless, timeless], [reply("o2", 86_410)] * 2),
+        ([], []),
+        ([request(2, 86_395)], [reply("o1", 5), reply(None, 6), ("o4", None, None)]),
+    ]
+    for requests, replies in batches:
+        deliver(tmp_path / "inbox", order_requests=requests, quote_replies=replies)
+        found = streams.stream_quote_timeouts(spark, empty, tmp_path / "output", str(tmp_path / "inbox"))
+    assert_rows(found.select("seq", "latency_ms"), [(1, 10_000), (2, 15_000), (3, None)])
+
+
+def test_a_late_quote_meets_a_repeated_decision_once_per_delivery(spark, tmp_path, empty):
+    answer = decision(1, 5)
+    for replies, decisions in [([], [answer, answer]), ([], [answer]), ([reply("o1", 0)], [])]:
+        deliver(tmp_path / "inbox", quote_replies=replies, order_decisions=decisions)
+        found = streams.stream_decisions(spark, empty, tmp_path / "output", str(tmp_path / "inbox"))
+    assert_rows(found.select("seq", "wait_ms"), [(1, 5_000)] * 2)
