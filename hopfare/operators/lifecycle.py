customer_order_summary: shuffle orders once for pricing, without their ids

Symptom: The summary shuffled about four times the size of its input.
Evidence: Orders were shuffled by id, then by customer, then back by id to meet their decisions. The last two took 143 of 347 MB and carried the long order id. Stores and distances each add such a shuffle once they outgrow a broadcast.
Fix: Join decisions while requests are still partitioned by order. Look up customer, store and distance per distinct pair of customer and store, and join the orders to that once. The pairs are broadcast only within the existing bound of 200,000 rows, which they exceed at 0.09 GB. apply_decisions, order_lifecycle and order_funnel share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 750 s, shuffle 4.42 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 2664 -> 2352 s, shuffle 28.28 -> 17.48 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 8.25 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 786 -> 722 s, shuffle 4.33 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 285 -> 201 MB.

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopfare.graph.distances import HOPS
+from hopfare.operators.enrich import join_product
 from hopfare.operators.messages import as_new_orders
 from hopfare.operators.quoting import Marketplace, apply_tariff, mark_pending
 from hopfare.operators.settlement import settle
-from hopfare.operators.skew import first_per_key
-from hopfare.runtime import materialize_counted
+from hopfare.operators.skew import as_lookup, first_per_key
+from hopfare.runtime import materialize, materialize_counted
 from hopfare.schemas import STOCK_KEY
 from hopfare.states import CREATED, DECISIONS, DECLINED, PENDING
 
@@ -48,12 +49,33 @@ def apply_decisions(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
     return quotes.join(answers, "id", "left").withColumn("state", state).drop("answer")
 
 
+def _with_price_terms(orders: DataFrame, requests: DataFrame, market: Marketplace) -> DataFrame:
+    """Add what a price depends on to orders that were made of ``requests``.
+
+    Customer, store and distance each cost a shuffle once their tables are large. Only the distinct pairs
+    of customer and store go through those, and the orders are joined once, to the result.
+    """
+    pairs = materialize(requests.groupBy("id_user", "id_store").agg(F.min("seq").alias("seq")))
+    # A pair has no product; each order gets its own afterwards.
+    placed = market.join_to(pairs.withColumn("id_product", F.lit(None).cast("string")), HOPS)
+    terms = ["id_user AS _user", "id_store AS _store", "user_known", "store_known", "weight_fee", HOPS]
+    lookup = as_lookup(*materialize_counted(placed.selectExpr(*terms)))
+    joined = orders.join(lookup, F.expr("id_user <=> _user AND id_store <=> _store"), "left")
+    return join_product(joined.drop("_user", "_store"), market.products)
+
+
 def decided_orders(requests: DataFrame, decisions: DataFrame, market: Marketplace) -> DataFrame:
-    """One row per order id: its first request, quoted, in the state that the customer left it in."""
-    orders = as_new_orders(first_requests(requests))
-    quotes = mark_pending(apply_tariff(market.join_to(orders, HOPS, trips_of=requests)))
-    columns = ["id", *ORDER_TERMS, "received_at", "quote_status", "price", "state"]
-    return apply_decisions(quotes.select(*columns), decisions)
+    """One row per order id: its first request, quoted, in the state that the customer left it in.
+
+    The answers are joined before pricing, while the requests are still partitioned by order. So the
+    orders aren't shuffled back afterwards, and their long ids travel on only if the caller uses them.
+    """
+    answered = apply_decisions(first_requests(requests).withColumn("state", F.lit(PENDING)), decisions)
+    orders = as_new_orders(answered.withColumnRenamed("state", "state_if_quoted"))
+    quotes = mark_pending(apply_tariff(_with_price_terms(orders, requests, market)))
+    state = F.when(F.col("state") == PENDING, F.col("state_if_quoted")).otherwise(F.col("state"))
+    columns = ["id", *ORDER_TERMS, "received_at", "quote_status", "price", "state", "decision_seq"]
+    return quotes.withColumn("state", state).select(*columns)
 
 
 def final_orders(

@@ -1,12 +1,16 @@
 """Properties of the plans that matter only on large inputs, where no result would reveal them."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from hopfare.graph.distances import landmark_distances, shortened_hops
 from hopfare.graph.network import RoadNetwork
+from hopfare.operators import skew
 from hopfare.operators.cache import stock_counts
 from hopfare.operators.enrich import join_store
-from hopfare.operators.lifecycle import first_requests
+from hopfare.operators.lifecycle import decided_orders, first_requests
 from hopfare.operators.messages import parse_messages, screen_messages
 from hopfare.operators.quoting import price_orders
 from hopfare.plans import master_data, settlement
@@ -16,7 +20,7 @@ from hopfare.schemas import SCHEMAS
 from hopfare.sources import stored
 from hopfare.sources.tables import Tables
 from hopfare.streaming.matching import match_decisions
-from tests.examples import TOWN
+from tests.examples import TOWN, decision, request
 from tests.support import assert_rows, write_tables
 
 
@@ -71,6 +75,58 @@ def test_a_busy_store_is_split_when_stores_are_too_many_to_broadcast(tables, sma
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.fixture
+def decide_without_broadcasts(small_partitions, monkeypatch):
+    """Follow orders to their decision as if only the products were few enough to broadcast."""
+    monkeypatch.setattr(skew, "MOST_BROADCAST_KEYS", 0)
+
+    def decide(tables: Tables):
+        market = marketplace(tables)._replace(products=F.broadcast(tables["products"]))
+        return decided_orders(tables["order_requests"], tables["order_decisions"], market)
+
+    return decide
+
+
+def test_pricing_shuffles_orders_once_and_without_their_ids(tables, decide_without_broadcasts, plan_of):
+    plan = plan_of(decide_without_broadcasts(tables).drop("id"))
+    shuffled = [set(re.findall(r"(\w+)#", row)) for row in re.findall(r"\) Exchange\nInput .*", plan)]
+    assert sorted("id" in columns for columns in shuffled if "received_at" in columns) == [False, True]
+
+
+def test_a_busy_pair_of_customer_and_store_is_split(
+    spark, tmp_path, configure, decide_without_broadcasts, plan_of
+):
+    # A partition is split by the tasks that wrote it, so these few rows must not be merged into one.
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    source = write_tables(tmp_path, **TOWN, order_requests=[request(seq, seq) for seq in range(3_000)])
+    decided = decide_without_broadcasts(Tables(spark, source))
+    assert [row.price for row in decided.collect()] == [16] * 3_000
+    assert "skew=true" in plan_of(decided)
+
+
+def test_odd_and_repeated_orders_keep_their_status(spark, tmp_path, decide_without_broadcasts):
+    faults = [{"user": None}, {"store": None}, {"store": ""}, {"user": None, "store": None}]
+    asked = [request(seq, **terms) for seq, terms in enumerate([*faults, {"product": None}, {}, {}])]
+    asked += [asked[5], request(7, order="o5", user=None), (8, None, *request(8)[2:])]
+    answers = [decision(1), decision(5, state="Reprovado"), decision(6, state=None)] * 2
+    answers += [decision(7, order="o5"), (8, None, *decision(8)[2:])]
+    source = write_tables(tmp_path, **TOWN, order_requests=asked, order_decisions=answers)
+    decided = decide_without_broadcasts(Tables(spark, source))
+    assert_rows(
+        decided.select("id", "quote_status", "price", "state", "decision_seq"),
+        [
+            ("o0", "unknown_user", None, "Criado", None),
+            ("o1", "unknown_store", None, "Criado", 1),
+            ("o2", "unknown_store", None, "Criado", None),
+            ("o3", "unknown_user", None, "Criado", None),
+            ("o4", "unknown_product", None, "Criado", None),
+            ("o5", "ok", 16, "Reprovado", 5),
+            ("o6", "ok", 16, "Pendente", None),
+            (None, "ok", 16, "Pendente", None),
+        ],
+    )
+
+
 def test_the_decisions_of_one_order_in_one_time_slot_are_split(spark, small_partitions, plan_of):
     events = spark.range(9_000, numPartitions=8).selectExpr(
         "id AS seq", "if(id % 3 = 0, 'hot', string(id)) AS id", "timestamp_millis(id) AS decided_at"
